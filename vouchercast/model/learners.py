@@ -1,0 +1,97 @@
+"""Two more ways to boost trees, whose errors differ enough from the main model's to be worth blending."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vouchercast.model.boosting import RedemptionModel, TrainingSet, with_vector
+from vouchercast.model.settings import BoostingSettings
+
+# The cap on a row's Newton step that Friedman, Hastie and Tibshirani (2000) advise for LogitBoost.
+MAX_NEWTON_STEP = 4.0
+MIN_CURVATURE = 1e-6
+# After this many trees the running margins are checkpointed, so that they are not applied again.
+TREES_PER_CHECKPOINT = 10
+
+
+def _logistic(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
+@dataclass(frozen=True)
+class LeastSquaresModel:
+    """Trees that were boosted on the squared error of the probability itself."""
+
+    inputs: tuple[str, ...]
+    ensemble: GBTRegressionModel
+
+    def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
+        """Add the predicted label, held between 0 and 1."""
+        scored = self.ensemble.transform(with_vector(rows, self.inputs))
+        probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+        return scored.withColumn(column, probability).drop("features", "prediction")
+
+
+def fit_least_squares(data: TrainingSet, settings: BoostingSettings) -> LeastSquaresModel | RedemptionModel:
+    """Least-squares boosting: every tree fits the residuals of those before it."""
+    if not data.learnable:
+        return RedemptionModel(data.inputs, data.base_rate)
+    regressor = GBTRegressor(lossType="squared", **settings.spark_parameters())
+    return LeastSquaresModel(data.inputs, regressor.fit(data.examples))
+
+
+def _take_step(rows: DataFrame, tree: DecisionTreeRegressionModel, learning_rate: float) -> DataFrame:
+    stepped = tree.transform(rows).withColumn("margin", F.col("margin") + learning_rate * F.col("prediction"))
+    return stepped.drop("prediction")
+
+
+@dataclass(frozen=True)
+class NewtonModel:
+    """Trees that each take a Newton step on the log-odds, starting from those of the base rate."""
+
+    inputs: tuple[str, ...]
+    base_margin: float
+    learning_rate: float
+    trees: tuple[DecisionTreeRegressionModel, ...]
+
+    def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
+        """Add the probability of a redemption in time."""
+        scored = with_vector(rows, self.inputs).withColumn("margin", F.lit(self.base_margin))
+        for tree in self.trees:
+            scored = _take_step(scored, tree, self.learning_rate)
+        return scored.withColumn(column, _logistic(F.col("margin"))).drop("features", "margin")
+
+
+def fit_newton(data: TrainingSet, settings: BoostingSettings) -> NewtonModel | RedemptionModel:
+    """Second-order boosting (LogitBoost), on all rows and inputs.
+
+    Each tree fits gradient over curvature, weighted by curvature. It thereby attends to the rows
+    that the model is unsure about, where plain gradient boosting weighs all rows alike.
+    """
+    if not data.learnable:
+        return RedemptionModel(data.inputs, data.base_rate)
+    base_margin = math.log(data.base_rate / (1 - data.base_rate))
+    learner = DecisionTreeRegressor(
+        labelCol="step",
+        weightCol="curvature",
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        seed=settings.seed,
+    )
+    probability = _logistic(F.col("margin"))
+    residual = F.col("label") - probability
+    # Raising the curvature caps the step without biasing the gradient, as clipping the step would.
+    curvature = F.greatest(probability * (1 - probability), F.abs(residual) / MAX_NEWTON_STEP, F.lit(MIN_CURVATURE))
+    rows = data.examples.withColumn("margin", F.lit(base_margin))
+    trees = []
+    for round_no in range(settings.round_limit):
+        if round_no and round_no % TREES_PER_CHECKPOINT == 0:
+            rows = rows.checkpoint()
+        trees.append(learner.fit(rows.withColumns({"curvature": curvature, "step": residual / curvature})))
+        rows = _take_step(rows, trees[-1], settings.learning_rate)
+    return NewtonModel(data.inputs, base_margin, settings.learning_rate, tuple(trees))
