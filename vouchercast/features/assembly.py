@@ -1,26 +1,32 @@
-"""Computing features: one aggregation per grain, and joins that bring the results to the rows.
+"""Computing features and bringing them to the rows they describe.
 
-The split name is part of every key, so any number of splits is handled by the same few stages.
+Grains that include the user have nearly as many keys as there are rows, so aggregating and joining
+each would shuffle the log many times over. Instead the rows are shuffled once, by user, and all these
+grains become windows. Users with too many rows for one task are set aside and take the longer way.
+
+The other grains describe offers. They shrink to small tables on the map side, are joined to each
+other, and then meet the rows in a single join.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.features.definition import WEB, Features, select_list
+from vouchercast.concurrency import map_concurrently
+from vouchercast.features.definition import USER, WEB, Features, select_list
 from vouchercast.functions.days import calendar_flags
-from vouchercast.operators.measures import Measure, aggregate
+from vouchercast.operators.measures import Measure, aggregate, annotate
 from vouchercast.operators.normalize import with_outcome
-from vouchercast.operators.skew import Keys, Lookup, attach, find_hot_keys
-from vouchercast.operators.slices import LABEL, SLICE, SPLIT, is_label_row
+from vouchercast.operators.skew import HotKeys, Keys, Lookup, attach, find_hot_keys
+from vouchercast.operators.slices import HISTORY, SLICE, is_label_row
 from vouchercast.sources.storage import stage
 
-_IN_LABEL_ROWS = Measure("in_label_rows", "count", "date_received", f"{SLICE} = '{LABEL}'")
+_LABEL_ROWS = Measure("label_rows", "count", "*", "in_label")
 
 
 @dataclass(frozen=True)
@@ -34,69 +40,117 @@ class Grain:
     @property
     def name(self) -> str:
         """A name for the grain's table, such as ``history_user_merchant``."""
-        return "_".join(word.removesuffix("_id") for word in (*self.origins, *self.keys) if word != SPLIT)
+        return "_".join(word.removesuffix("_id") for word in (*self.origins, *self.keys))
+
+    def table(self, facts: DataFrame, web: DataFrame | None = None, label_keys_only: bool = False) -> DataFrame:
+        """One row of measures per key. ``label_keys_only`` keeps exactly the keys of the label rows."""
+        if WEB in self.origins:
+            if web is None:
+                raise ValueError("The web features need the normalized web log")
+            return aggregate(web, self.keys, self.measures)
+        counted = " OR ".join(f"in_{origin}" for origin in self.origins)
+        if not label_keys_only:
+            return aggregate(facts.where(counted), self.keys, self.measures)
+        table = aggregate(facts.where(f"{counted} OR in_label"), self.keys, (*self.measures, _LABEL_ROWS))
+        return table.where(f"{_LABEL_ROWS.name} > 0").drop(_LABEL_ROWS.name)
+
 
+def grains_of(features: Features, within: Keys = ()) -> list[Grain]:
+    """Group what ``features`` need by keys. History and label window share their grains.
 
-def grains_of(features: Features) -> list[Grain]:
-    """Group what ``features`` need by keys. History and label window share their aggregations."""
-    needs_by_keys = defaultdict(dict)
+    The columns ``within`` become part of all keys but those of the web log. If they tell the splits
+    apart, any number of splits is handled by the same few stages.
+    """
+    needs_by_grain = defaultdict(dict)
     for feature in features.values():
         for scope, measure in feature.needs:
-            keys = scope.keys if scope.origin == WEB else (SPLIT, *scope.keys)
-            needs_by_keys[keys][measure] = scope.origin
-    return [Grain(keys, tuple(sorted(set(needs.values()))), tuple(needs)) for keys, needs in needs_by_keys.items()]
+            keys = scope.keys if scope.origin == WEB else (scope.keys[0], *within, *scope.keys[1:])
+            needs_by_grain[keys, scope.origin == WEB][measure] = scope.origin
+    return [Grain(keys, tuple(sorted({*needs.values()})), tuple(needs)) for (keys, _), needs in needs_by_grain.items()]
+
+
+def as_facts(slices: DataFrame) -> DataFrame:
+    """Add the columns that the conditions of features are stated in."""
+    roles = {"in_history": F.col(SLICE) == HISTORY, "in_label": is_label_row()}
+    return with_outcome(slices).withColumns({**roles, **calendar_flags("date_received")})
 
 
-def measure_grains(
-    grains: Sequence[Grain], slices: DataFrame, web: DataFrame | None = None, label_keys_only: bool = True
-) -> list[Lookup]:
-    """The table of each grain.
+def measure_label_rows(
+    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None = None
+) -> DataFrame:
+    """``columns`` of the label rows, with the measures of all grains. Equal rows may be merged.
 
-    With ``label_keys_only``, keys that no label row has are dropped before they reach a join.
+    ``facts`` is scanned several times and should rest on a stored table.
     """
-    rows = with_outcome(slices).withColumns(calendar_flags(F.col("date_received")))
+    by_user = [grain for grain in grains if _by_user(grain.keys)]
+    by_offer = [grain for grain in grains if not _by_user(grain.keys)]
+    label_rows = facts.where("in_label")
+    counts = [(facts, [USER]), (label_rows, _offer_key_sets([grain.keys for grain in by_offer]))]
+    hot_users, hot_offers = map_concurrently(facts.sparkSession, lambda count: find_hot_keys(*count), counts)
 
-    def measured(grain: Grain) -> DataFrame:
-        if WEB in grain.origins:
-            if web is None:
-                raise ValueError("The web features need the normalized web log")
-            return aggregate(web, grain.keys, grain.measures)
-        if not label_keys_only:
-            return aggregate(rows.where(F.col(SLICE).isin(*grain.origins)), grain.keys, grain.measures)
-        counted = rows.where(F.col(SLICE).isin(*grain.origins, LABEL))
-        table = aggregate(counted, grain.keys, (*grain.measures, _IN_LABEL_ROWS))
-        return table.where(f"{_IN_LABEL_ROWS.name} > 0").drop(_IN_LABEL_ROWS.name)
+    is_hot = hot_users[USER].holds()
+    rows = _measure_by_windows(facts.where(~is_hot), columns, by_user, web)
+    if hot_users[USER]:
+        hot_web = None if web is None else web.where(is_hot)
+        rows = rows.unionByName(_measure_by_joins(facts.where(is_hot), columns, by_user, hot_web))
+    offer_lookups = [Lookup(grain.table(facts, label_keys_only=True), grain.keys) for grain in by_offer]
+    return attach(rows, _folded_into_one(offer_lookups, label_rows, hot_offers), hot_offers)
 
-    return [Lookup(measured(grain), grain.keys) for grain in grains]
 
+def _measure_by_windows(
+    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None
+) -> DataFrame:
+    # In this order, a grain follows one whose keys extend its own, and needs no sort of its own.
+    windowed = sorted((grain for grain in grains if WEB not in grain.origins), key=lambda g: g.keys, reverse=True)
+    rows = facts.repartition(*USER)
+    for grain in windowed:
+        rows = annotate(rows, grain.keys, grain.measures)
+    rows = rows.where("in_label").selectExpr(*columns, *(m.name for grain in windowed for m in grain.measures))
+    return attach(rows, [Lookup(grain.table(facts, web), grain.keys) for grain in grains if WEB in grain.origins], {})
 
-def attach_measures(rows: DataFrame, lookups: Sequence[Lookup], stored_rows: DataFrame) -> DataFrame:
-    """Give each of ``rows`` the measures of its keys.
 
-    ``stored_rows`` has the same keys as ``rows`` and is cheap to read again; hot keys are counted
-    there. Lookups that do not depend on the user are first joined to the distinct offers, a far
-    smaller table, so that ``rows`` is shuffled once for all of them.
-    """
-    by_user = [lookup for lookup in lookups if "user_id" in lookup.keys]
-    by_offer = [lookup for lookup in lookups if "user_id" not in lookup.keys]
-    key_sets = [lookup.keys for lookup in lookups]
-    if len(by_offer) < 2:
-        return attach(rows, lookups, find_hot_keys(stored_rows, key_sets))
-    offer_keys = tuple(dict.fromkeys(key for lookup in by_offer for key in lookup.keys))
-    hot_keys = find_hot_keys(stored_rows, [*key_sets, offer_keys])
-    offers = attach(stored_rows.select(*offer_keys).distinct(), by_offer, hot_keys)
-    return attach(rows, [*by_user, Lookup(offers, offer_keys)], hot_keys)
+def _measure_by_joins(
+    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None
+) -> DataFrame:
+    label_rows = facts.where("in_label").select(*columns)
+    lookups = [Lookup(grain.table(facts, web, label_keys_only=True), grain.keys) for grain in grains]
+    return attach(label_rows.distinct(), lookups, find_hot_keys(label_rows, [grain.keys for grain in grains]))
+
+
+def attach_stored_measures(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """Give each of ``rows``, which should be cached, the measures in the stored tables of its grains."""
+    by_user = [lookup for lookup in lookups if _by_user(lookup.keys)]
+    by_offer = [lookup for lookup in lookups if not _by_user(lookup.keys)]
+    key_sets = [*(lookup.keys for lookup in by_user), *_offer_key_sets([lookup.keys for lookup in by_offer])]
+    hot_keys = find_hot_keys(rows, key_sets)
+    return attach(rows, [*by_user, *_folded_into_one(by_offer, rows, hot_keys)], hot_keys)
+
+
+def _by_user(keys: Keys) -> bool:
+    return keys[: len(USER)] == USER
+
+
+def _offer_key_sets(key_sets: Sequence[Keys]) -> list[Keys]:
+    """The given key sets and, last, all their keys together, which identify an offer."""
+    return [*key_sets, tuple(dict.fromkeys(key for keys in key_sets for key in keys))] if key_sets else []
+
+
+def _folded_into_one(lookups: Sequence[Lookup], rows: DataFrame, hot_keys: Mapping[Keys, HotKeys]) -> list[Lookup]:
+    """Join several lookups to the distinct offers in ``rows``, so that ``rows`` needs only one join."""
+    if len(lookups) < 2:
+        return list(lookups)
+    keys = _offer_key_sets([lookup.keys for lookup in lookups])[-1]
+    return [Lookup(attach(rows.select(*keys).distinct(), lookups, hot_keys), keys)]
 
 
 def feature_table(slices: DataFrame, keys: Keys, features: Features, web: DataFrame | None = None) -> DataFrame:
-    """One row of ``features`` per split and value of ``keys`` among the label rows."""
-    keys = (SPLIT, *keys)
+    """One row of ``features`` per value of ``keys`` among the label rows in the slices of one split."""
     grains = grains_of(features)
-    coarser_keys = {grain.keys for grain in grains if {SPLIT, *grain.keys} != set(keys)}
-    if coarser_keys:
-        slices = stage(slices)
-    lookups = {lookup.keys: lookup for lookup in measure_grains(grains, slices, web)}
-    described = slices.where(is_label_row())
-    rows = lookups.pop(keys).table if keys in lookups else described.select(*keys).distinct()
-    measured = attach(rows, lookups.values(), find_hot_keys(described, sorted(coarser_keys)))
+    if [grain.keys for grain in grains] != [keys]:
+        measured = measure_label_rows(as_facts(stage(slices)), keys, grains, web).distinct()
+    elif WEB in grains[0].origins:
+        label_keys = slices.where(is_label_row()).select(*keys).distinct()
+        measured = label_keys.join(grains[0].table(slices, web), list(keys), "left")
+    else:
+        measured = grains[0].table(as_facts(slices), label_keys_only=True)
     return measured.selectExpr(*keys, *select_list(features))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.features import offer, pairs, user, window
-from vouchercast.features.assembly import attach_measures, grains_of, measure_grains
+from vouchercast.features.assembly import as_facts, grains_of, measure_label_rows
 from vouchercast.features.definition import Features, select_list
 from vouchercast.features.web import WEB_ACTIVITY
 from vouchercast.functions.days import calendar_flags, day_number
-from vouchercast.functions.outcomes import RECEIPT_KEYS, redemption_label
+from vouchercast.functions.outcomes import RECEIPT_KEYS
 from vouchercast.operators.normalize import WEEKDAY_COLUMNS, with_receipt_inputs
-from vouchercast.operators.slices import SLICE, SPLIT, Split, belongs_to, is_label_row
+from vouchercast.operators.slices import SPLIT, Split, belongs_to
 
 OWN_INPUTS = ("distance", "discount_rate", "is_threshold", "min_spend", *WEEKDAY_COLUMNS)
 OPTIONAL_OWN_INPUTS = ("is_sunday", "is_saturday", "is_early", "is_mid", "is_late")
@@ -77,22 +77,27 @@ def input_names(dataset: DataFrame) -> list[str]:
 def build_datasets(slices: DataFrame, web: DataFrame, splits: Sequence[Split], extended: bool = False) -> DataFrame:
     """The datasets of ``splits``: split name, receipt keys, inputs and label (NULL if still to be scored).
 
-    Each grain scans ``slices``, so it should be a stored table. Repeated log rows count in the
+    ``slices`` is scanned several times and should be a stored table. Repeated log rows count in the
     features, but rows of a dataset that are equal in every column appear once. ``extended`` adds
     the optional inputs to the standard ones.
     """
     features = EXTENDED_FEATURES if extended else STANDARD_FEATURES
     inputs = EXTENDED_INPUTS if extended else STANDARD_INPUTS
-    slices = slices.where(belongs_to(splits))
-    described = slices.where(is_label_row())
-    label = F.when(belongs_to(split for split in splits if not split.scoring), redemption_label())
-    receipts = described.withColumn("label", label).drop(SLICE, "date_used").distinct()
-    measured = attach_measures(receipts, measure_grains(grains_of(features), slices, web), described)
+    # Numbers are cheaper than names to sort, hash and join by.
+    names = F.lit([split.name for split in splits])
+    facts = as_facts(slices.where(belongs_to(splits)).withColumn("split_no", F.array_position(names, F.col(SPLIT))))
+    own_columns = ("split_no", *RECEIPT_KEYS, "distance", "discount_rate", "min_spend", "label")
+    measured = measure_label_rows(facts, (*own_columns, "merchant_id"), grains_of(features, ("split_no",)), web)
     # The merchant is no input, so receipts at merchants with equal features merge as well.
-    own_columns = [name for name in receipts.columns if name != "merchant_id"]
     merged = measured.selectExpr(*own_columns, *select_list(features)).distinct()
-    day = F.col("date_received")
-    complete = with_receipt_inputs(merged).withColumns({**calendar_flags(day), "date_received": day_number(day)})
+    named = with_receipt_inputs(merged).withColumn(SPLIT, F.element_at(names, F.col("split_no").cast("int")))
+    complete = named.withColumns(
+        {
+            **calendar_flags("date_received"),
+            "date_received": day_number("date_received"),
+            "label": F.when(belongs_to(split for split in splits if not split.scoring), F.col("label")),
+        }
+    )
     return complete.selectExpr(SPLIT, *RECEIPT_KEYS, *inputs, "label")
 
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 from vouchercast.operators.measures import COUNT_DISTINCT, MEDIAN, Measure
 from vouchercast.operators.skew import Keys
-from vouchercast.operators.slices import SLICE
 
 # The origin of features that count the web log. All others count the history or the label slice.
 WEB = "web"
@@ -76,7 +75,7 @@ class Scope:
     def _measured(self, function: str, value: str, rows: Condition, template: str = "coalesce({}, 0)") -> Feature:
         words = (self.origin, *self.keys, rows.name, function, *(() if value == "*" else (value,)))
         name = "_".join(word.removesuffix("_id") for word in words)
-        where = rows.sql if self.origin == WEB else f"{SLICE} = '{self.origin}' AND ({rows.sql})"
+        where = rows.sql if self.origin == WEB else f"in_{self.origin} AND ({rows.sql})"
         return Feature(template.format(name), ((self, Measure(name, function, value, where)),))
 
     def count(self, rows: Condition) -> Feature:

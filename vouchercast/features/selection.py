@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -21,7 +22,9 @@ def input_values(inputs: Sequence[str]) -> Column:
 
 def input_sum(inputs: Sequence[str]) -> Column:
     """A checksum of a row's inputs, by which two builds can be compared without listing them all."""
-    return F.aggregate(input_values(inputs), F.lit(0.0), lambda total, value: total + value)
+    # Summing in groups keeps the expression shallow.
+    groups = (" + ".join(f"double({name})" for name in group) for group in itertools.batched(inputs, 16))
+    return F.expr(" + ".join(f"({group})" for group in groups))
 
 
 def check_same_inputs(datasets: Mapping[str, DataFrame]) -> None:

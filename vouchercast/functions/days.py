@@ -1,11 +1,13 @@
-"""Calendar expressions over date columns."""
+"""Calendar expressions over date columns, which are given by name."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vouchercast.functions.parsing import or_missing
+from vouchercast.functions.parsing import MISSING
 
 SATURDAY = 5
 SUNDAY = 6
@@ -14,22 +16,29 @@ SUNDAY = 6
 MONTH_THIRDS = {"early": (1, 10), "mid": (11, 20), "late": (21, 30)}
 
 
-def day_number(day: Column) -> Column:
+def day_number(column: str) -> Column:
     """The day as the integer yyyymmdd, the form that datasets and score files use."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})")
+
+
+def as_day_number(day: date) -> int:
+    """``day_number`` for a single day."""
+    return day.year * 10000 + day.month * 100 + day.day
+
+
+def _falls_on(column: str, weekday: int) -> Column:
+    return F.expr(f"int(weekday({column}) <=> {weekday})")
 
 
-def weekday_columns(day: Column) -> dict[str, Column]:
+def weekday_columns(column: str) -> dict[str, Column]:
     """``weekday`` (Monday is 0) and its seven indicators, which are all 0 without a day."""
-    weekday = F.weekday(day)
-    return {"weekday": weekday, **{f"week_{n}": weekday.eqNullSafe(n).cast("int") for n in range(7)}}
+    return {"weekday": F.weekday(column), **{f"week_{n}": _falls_on(column, n) for n in range(7)}}
 
 
-def calendar_flags(day: Column) -> dict[str, Column]:
+def calendar_flags(column: str) -> dict[str, Column]:
     """Indicators for Sunday and Saturday (0 without a day) and month thirds (-1 without a day)."""
-    weekday, day_of_month = F.weekday(day), F.dayofmonth(day)
-    return {
-        "is_sunday": weekday.eqNullSafe(SUNDAY).cast("int"),
-        "is_saturday": weekday.eqNullSafe(SATURDAY).cast("int"),
-        **{f"is_{third}": or_missing(day_of_month.between(*days).cast("int")) for third, days in MONTH_THIRDS.items()},
+    thirds = {
+        f"is_{third}": F.expr(f"coalesce(int(day({column}) >= {first} AND day({column}) <= {last}), {MISSING})")
+        for third, (first, last) in MONTH_THIRDS.items()
     }
+    return {"is_sunday": _falls_on(column, SUNDAY), "is_saturday": _falls_on(column, SATURDAY), **thirds}

@@ -1,7 +1,7 @@
 """Parsers for the text values of a CSV export.
 
-Each ignores surrounding spaces and gives NULL for text that is missing or unreadable. None of
-them raises, whether or not the session runs in ANSI mode.
+Each takes a column name, ignores surrounding spaces and gives NULL for text that is missing or
+unreadable. None of them raises, whether or not the session runs in ANSI mode.
 """
 
 from __future__ import annotations
@@ -22,73 +22,74 @@ MISSING_SPELLINGS = ("", "null")
 MISSING = -1
 
 
-def _has_form(text: Column, form: str) -> Column:
-    return text.rlike(rf"\A{form}\z")
+def _if_form(column: str, form: str, value: str) -> Column:
+    return F.expr(rf"CASE WHEN trim({column}) RLIKE r'\A{form}\z' THEN {value} END")
 
 
-def is_missing(raw: Column) -> Column:
+def _offer_part(column: str, part: int) -> str:
+    return f"try_cast(substring_index({column}, ':', {part}) AS INT)"
+
+
+def is_missing(column: str) -> Column:
     """True if the export left the value out, as opposed to holding something unreadable."""
-    return raw.isNull() | F.trim(raw).isin(*MISSING_SPELLINGS)
+    return F.expr(f"{column} IS NULL OR trim({column}) IN {MISSING_SPELLINGS}")
 
 
-def or_missing(value: Column) -> Column:
+def or_missing(value: Column | str) -> Column:
     """Replace NULL by the marker for a missing number."""
     return F.coalesce(value, F.lit(MISSING))
 
 
-def parse_number(raw: Column) -> Column:
+def parse_number(column: str) -> Column:
     """A distance class or action code."""
-    text = F.trim(raw)
-    return F.when(_has_form(text, NUMBER), text.try_cast("int"))
+    return _if_form(column, NUMBER, f"try_cast({column} AS INT)")
 
 
-def parse_identifier(raw: Column) -> Column:
+def parse_identifier(column: str) -> Column:
     """The id of a user, merchant or coupon."""
-    text = F.trim(raw)
-    return F.when(_has_form(text, IDENTIFIER), text.try_cast("bigint"))
+    return _if_form(column, IDENTIFIER, f"try_cast({column} AS BIGINT)")
 
 
-def parse_day(raw: Column) -> Column:
+def parse_day(column: str) -> Column:
     """A real calendar day written as yyyymmdd."""
-    text = F.trim(raw)
+    text = f"trim({column})"
     # Casting ISO text is cheaper than a pattern parser and independent of the session's parser policy.
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(_has_form(text, DAY), iso.try_cast("date"))
+    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return _if_form(column, DAY, f"try_cast({iso} AS DATE)")
 
 
-def may_be_day_between(raw: Column, first: int, last: int) -> Column:
+def may_be_day_between(column: str, first: int, last: int) -> Column:
     """A test that every day from ``first`` to ``last`` (yyyymmdd) passes, and that a file scan can apply.
 
     Days sort like their text unless spaces come first, so most other rows are dropped unparsed.
     """
-    return raw.between(f"{first:08d}", f"{last:08d}~") | raw.startswith(" ")
+    return F.expr(f"({column} >= '{first:08d}' AND {column} < '{last:08d}~') OR startswith({column}, ' ')")
 
 
-def parse_min_spend(raw: Column) -> Column:
+def parse_min_spend(column: str) -> Column:
     """X of a threshold offer ``X:Y`` ("spend X, save Y"); NULL for any other discount."""
-    text = F.trim(raw)
-    return F.when(_has_form(text, THRESHOLD_OFFER), F.substring_index(text, ":", 1).try_cast("int"))
+    return _if_form(column, THRESHOLD_OFFER, _offer_part(column, 1))
 
 
-def parse_discount_rate(raw: Column) -> Column:
+def parse_discount_rate(column: str) -> Column:
     """The share of the price still paid: (X-Y)/X for ``X:Y``, or a plain rate such as ``0.95``."""
-    text = F.trim(raw)
-    spend = F.substring_index(text, ":", 1).try_cast("int")
-    saving = F.substring_index(text, ":", -1).try_cast("int")
-    threshold_rate = F.when(_has_form(text, THRESHOLD_OFFER), F.try_divide(spend - saving, spend))
-    return threshold_rate.when(_has_form(text, PLAIN_RATE), text.try_cast("double"))
+    spend, saving = _offer_part(column, 1), _offer_part(column, -1)
+    return F.coalesce(
+        _if_form(column, THRESHOLD_OFFER, f"try_divide({spend} - {saving}, {spend})"),
+        _if_form(column, PLAIN_RATE, f"try_cast({column} AS DOUBLE)"),
+    )
 
 
-def is_flash_deal(raw: Column) -> Column:
+def is_flash_deal(column: str) -> Column:
     """True if a web coupon or discount stands for a flash deal."""
-    return F.trim(raw).eqNullSafe(FLASH_DEAL)
+    return F.expr(f"trim({column}) <=> '{FLASH_DEAL}'")
 
 
-def parse_web_coupon(raw: Column) -> Column:
+def parse_web_coupon(column: str) -> Column:
     """A web coupon id; flash deals share the id 0."""
-    return F.when(is_flash_deal(raw), 0).otherwise(parse_identifier(raw))
+    return F.when(is_flash_deal(column), 0).otherwise(parse_identifier(column))
 
 
-def parse_web_discount_rate(raw: Column) -> Column:
+def parse_web_discount_rate(column: str) -> Column:
     """A web discount rate; flash deals have the rate 0."""
-    return F.when(is_flash_deal(raw), 0.0).otherwise(parse_discount_rate(raw))
+    return F.when(is_flash_deal(column), 0.0).otherwise(parse_discount_rate(column))

@@ -61,7 +61,7 @@ def _raw_field(name: str) -> Column:
 
 
 def _parsed_fields() -> dict[str, Column]:
-    raw = {name: F.col(f"raw_{name}") for name in _FIELDS}
+    raw = {name: f"raw_{name}" for name in _FIELDS}
     web, coupon, discount = F.col("feed") == WEB_FEED, raw["coupon_id"], raw["discount_rate"]
     return {
         **{name: parse_identifier(raw[name]) for name in _IDS},
@@ -77,7 +77,7 @@ def _parsed_fields() -> dict[str, Column]:
 def _first_faulty_field() -> Column:
     def faulty(name: str) -> Column:
         unread = F.col(name).isNull()
-        return unread if name in _IDS else unread & ~is_missing(F.col(f"raw_{name}"))
+        return unread if name in _IDS else unread & ~is_missing(f"raw_{name}")
 
     return F.coalesce(*(F.when(faulty(name), name) for name in _FIELDS))
 
@@ -110,7 +110,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"),
         field.alias("bad_field"),
         *_IDS,
-        *(F.when(_feed_has(name), or_missing(F.col(name))).alias(name) for name in _NUMBERS),
+        *(F.when(_feed_has(name), or_missing(name)).alias(name) for name in _NUMBERS),
         *_DAYS,
     )
     # Filters are not pushed through a generator. Otherwise a filter on the status would be rewritten

@@ -1,4 +1,4 @@
-"""Conditional aggregation: many differently filtered statistics of a key in one ``groupBy``."""
+"""Conditional aggregation: many differently filtered statistics of a key in one pass."""
 
 from __future__ import annotations
 
@@ -24,11 +24,6 @@ class Measure:
     value: str
     where: str
 
-    def aggregate_expression(self) -> Column:
-        """With ``FILTER``, all distinct counts of one column share a single de-duplication."""
-        call = f"count(DISTINCT {self.value})" if self.function == COUNT_DISTINCT else f"{self.function}({self.value})"
-        return F.expr(f"{call} FILTER (WHERE {self.where}) AS {self.name}")
-
 
 def aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per key with a column for each measure.
@@ -36,7 +31,7 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure])
     Every step combines on the map side and distinct values are shuffled by key and value, so the
     rows of a hot key never meet in one task.
     """
-    combinable = [measure.aggregate_expression() for measure in measures if measure.function != MEDIAN]
+    combinable = [_aggregate_expression(measure, measures) for measure in measures if measure.function != MEDIAN]
     table = rows.groupBy(*keys).agg(*combinable) if combinable else rows.select(*keys).distinct()
     for measure in measures:
         if measure.function == MEDIAN:
@@ -45,6 +40,32 @@ def aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure])
     return table
 
 
+def _aggregate_expression(measure: Measure, others: Sequence[Measure]) -> Column:
+    call = f"{measure.function}({measure.value})"
+    if measure.function == COUNT_DISTINCT:
+        # Distinct counts of the same expression share one de-duplication. Values that none of them
+        # wants are blanked, so that they are merged before the shuffle.
+        alike = (other for other in others if (other.function, other.value) == (COUNT_DISTINCT, measure.value))
+        call = f"count(DISTINCT IF({' OR '.join(f'({other.where})' for other in alike)}, {measure.value}, NULL))"
+    return F.expr(f"{call} FILTER (WHERE {measure.where}) AS {measure.name}")
+
+
+def annotate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Give every row the measures of its key, as ``aggregate`` and a join would, for the price of a sort.
+
+    All rows of a key meet in one task, so hot keys must have been set aside.
+    """
+
+    def windowed(measure: Measure) -> str:
+        value = f"IF({measure.where}, {1 if measure.value == '*' else measure.value}, NULL)"
+        window = f"OVER (PARTITION BY {', '.join(keys)})"
+        if measure.function == COUNT_DISTINCT:
+            return f"bigint(size(collect_set({value}) {window})) AS {measure.name}"
+        return f"{measure.function}({value}) {window} AS {measure.name}"
+
+    return rows.selectExpr("*", *map(windowed, measures))
+
+
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of ``value`` per key, with the middle pair averaged.
 

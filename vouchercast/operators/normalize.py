@@ -37,22 +37,21 @@ def _is_threshold() -> Column:
 
 
 def _parse_store_values(raw: DataFrame, date_used: Column) -> DataFrame:
-    discount = F.col("discount_rate")
     return raw.select(
         "user_id",
         "merchant_id",
-        or_missing(F.col("coupon_id")).alias("coupon_id"),
-        or_missing(parse_number(F.col("distance"))).alias("distance"),
-        or_missing(parse_discount_rate(discount)).alias("discount_rate"),
-        or_missing(parse_min_spend(discount)).alias("min_spend"),
-        parse_day(F.col("date_received")).alias("date_received"),
+        or_missing("coupon_id").alias("coupon_id"),
+        or_missing(parse_number("distance")).alias("distance"),
+        or_missing(parse_discount_rate("discount_rate")).alias("discount_rate"),
+        or_missing(parse_min_spend("discount_rate")).alias("min_spend"),
+        parse_day("date_received").alias("date_received"),
         date_used.alias("date_used"),
     )
 
 
 def parse_store_log(raw: DataFrame) -> DataFrame:
     """The eight typed values of a store row. Everything else about the row follows from them."""
-    return _parse_store_values(raw, parse_day(F.col("date_used")))
+    return _parse_store_values(raw, parse_day("date_used"))
 
 
 def parse_scoring_receipts(raw: DataFrame) -> DataFrame:
@@ -67,7 +66,7 @@ def with_outcome(rows: DataFrame) -> DataFrame:
 
 def with_receipt_inputs(rows: DataFrame) -> DataFrame:
     """Add the model inputs that follow from a row's own offer and day."""
-    return rows.withColumns({"is_threshold": _is_threshold(), **weekday_columns(F.col("date_received"))})
+    return rows.withColumns({"is_threshold": _is_threshold(), **weekday_columns("date_received")})
 
 
 def normalize_store_log(raw: DataFrame) -> DataFrame:
@@ -83,17 +82,16 @@ def normalize_scoring_receipts(raw: DataFrame) -> DataFrame:
 
 def normalize_web_log(raw: DataFrame) -> DataFrame:
     """The typed, labelled web log. Flash deals are marked and get the coupon and rate 0."""
-    coupon, discount = F.col("coupon_id"), F.col("discount_rate")
-    min_spend = parse_min_spend(discount)
+    min_spend = parse_min_spend("discount_rate")
     return raw.select(
         "user_id",
         "merchant_id",
-        or_missing(parse_number(F.col("action_code"))).alias("action_code"),
-        or_missing(parse_web_coupon(coupon)).alias("coupon_id"),
-        is_flash_deal(coupon).cast("int").alias("is_fixed"),
-        or_missing(parse_web_discount_rate(discount)).alias("discount_rate"),
+        or_missing(parse_number("action_code")).alias("action_code"),
+        or_missing(parse_web_coupon("coupon_id")).alias("coupon_id"),
+        is_flash_deal("coupon_id").cast("int").alias("is_fixed"),
+        or_missing(parse_web_discount_rate("discount_rate")).alias("discount_rate"),
         min_spend.isNotNull().cast("int").alias("is_threshold"),
         or_missing(min_spend).alias("min_spend"),
-        parse_day(F.col("date_received")).alias("date_received"),
-        parse_day(F.col("date_used")).alias("date_used"),
+        parse_day("date_received").alias("date_received"),
+        parse_day("date_used").alias("date_used"),
     ).withColumn("label", redemption_label())

@@ -25,19 +25,18 @@ def log_quality(raw: DataFrame, web: bool = False) -> DataFrame:
     """
     distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     absent = {name: F.lit(None).cast("string") for name in ("distance", "date_used") if name not in raw.columns}
-    coupon, discount = F.col("coupon_id"), F.col("discount_rate")
     parsed = distinct.withColumns(absent).withColumns(
         {
-            "has_coupon": or_missing(parse_web_coupon(coupon) if web else coupon) != MISSING,
-            "rate": parse_web_discount_rate(discount) if web else parse_discount_rate(discount),
-            "distance_class": parse_number(F.col("distance")),
-            "received": parse_day(F.col("date_received")),
-            "used": parse_day(F.col("date_used")),
+            "has_coupon": or_missing(parse_web_coupon("coupon_id") if web else "coupon_id") != MISSING,
+            "rate": parse_web_discount_rate("discount_rate") if web else parse_discount_rate("discount_rate"),
+            "distance_class": parse_number("distance"),
+            "received": parse_day("date_received"),
+            "used": parse_day("date_used"),
         }
     )
 
     def unreadable(raw_name: str, parsed_name: str) -> Column:
-        return F.col(parsed_name).isNull() & ~is_missing(F.col(raw_name))
+        return F.col(parsed_name).isNull() & ~is_missing(raw_name)
 
     has_coupon, received, copies = F.col("has_coupon"), F.col("received"), F.col("copies")
     findings = {
@@ -46,7 +45,7 @@ def log_quality(raw: DataFrame, web: bool = False) -> DataFrame:
         "bad_dates": unreadable("date_received", "received") | unreadable("date_used", "used"),
         "coupon_without_day": has_coupon & received.isNull(),
         "day_without_coupon": ~has_coupon & received.isNotNull(),
-        "coupon_without_discount": has_coupon & (or_missing(F.col("rate")) == MISSING),
+        "coupon_without_discount": has_coupon & (or_missing("rate") == MISSING),
         "used_before_received": F.col("used") < received,
     }
     amounts = {

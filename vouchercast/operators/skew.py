@@ -20,7 +20,7 @@ Keys = tuple[str, ...]
 
 # A shard is a quarter of an even partition, but never so small that splitting costs more than it saves.
 SHARDS_PER_PARTITION = 4
-MIN_SHARD_ROWS = 2000
+MIN_SHARD_ROWS = 10_000
 
 
 def _fingerprint(keys: Keys) -> str:
@@ -45,6 +45,10 @@ class HotKeys:
         )
         return F.expr(f"CASE {cases} ELSE 1 END")
 
+    def holds(self) -> Column:
+        """Whether a row has one of these keys."""
+        return self._shard_count() > 1 if self else F.lit(False)
+
     def one_shard(self, spread_by: Sequence[str]) -> Column:
         """The shard of a row. It depends on the row's values alone, so a retried task repeats it."""
         return F.pmod(F.hash(*spread_by), self._shard_count())

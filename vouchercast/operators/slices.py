@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vouchercast.functions.days import as_day_number
 from vouchercast.functions.outcomes import REDEMPTION_DAYS
 from vouchercast.functions.parsing import may_be_day_between
 
@@ -48,8 +49,8 @@ class Period:
 
     def may_hold(self) -> Column:
         """A wider test on raw rows, which the file scan can apply before anything is parsed."""
-        first, last = (int(f"{day:%Y%m%d}") for day in (self.start, self.end - timedelta(1)))
-        return reduce(operator.or_, (may_be_day_between(F.col(name), first, last) for name in self.dated_by))
+        first, last = as_day_number(self.start), as_day_number(self.end - timedelta(1))
+        return reduce(operator.or_, (may_be_day_between(name, first, last) for name in self.dated_by))
 
 
 @dataclass(frozen=True)

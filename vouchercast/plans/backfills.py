@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchercast.features.assembly import grains_of, measure_grains
+from vouchercast.features.assembly import as_facts, grains_of
 from vouchercast.features.definition import MERCHANT, select_list
 from vouchercast.features.offer import MERCHANT_HISTORY
 from vouchercast.functions.outcomes import is_receipt
@@ -51,8 +51,8 @@ def trailing_receipt_features(spark: SparkSession, source: Source, days: int = H
 def merchant_features(spark: SparkSession, source: Source, split: Split) -> DataFrame:
     """The stored features of every merchant with a receipt in the history of ``split``."""
     receipts = read_slices(spark, source, [split], [HISTORY]).where(is_receipt())
-    (merchants,) = measure_grains(grains_of(STORED_MERCHANT_FEATURES), receipts, label_keys_only=False)
-    return merchants.table.selectExpr(*MERCHANT, *select_list(STORED_MERCHANT_FEATURES))
+    (merchants,) = grains_of(STORED_MERCHANT_FEATURES)
+    return merchants.table(as_facts(receipts)).selectExpr(*MERCHANT, *select_list(STORED_MERCHANT_FEATURES))
 
 
 def refresh_table(table: KeyedTable, wanted: DataFrame) -> DataFrame:

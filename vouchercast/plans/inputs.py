@@ -49,7 +49,7 @@ def read_features(spark: SparkSession, source: Source, split: Split, keys: Keys,
     origins = {scope.origin for feature in features.values() for scope, _ in feature.needs}
     slices = read_slices(spark, source, [split], [LABEL, *origins])
     web = read_web_actions(spark, source) if WEB in origins else None
-    return feature_table(slices, keys, features, web).drop(SPLIT)
+    return feature_table(slices, keys, features, web)
 
 
 def read_datasets(spark: SparkSession, source: Source, splits: Sequence[Split], extended: bool = False) -> DataFrame:

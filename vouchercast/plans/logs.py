@@ -44,7 +44,7 @@ def receipt_calendar_flags(spark: SparkSession, source: Source) -> DataFrame:
     """Give every store row the weekend day and the third of the month in which it was received."""
     rows = parse_store_log(read_table(spark, source, STORE_LOG))
     keys = rows.select("user_id", "merchant_id", "coupon_id", "date_received")
-    return keys.withColumns(calendar_flags(F.col("date_received")))
+    return keys.withColumns(calendar_flags("date_received"))
 
 
 def time_slices(

@@ -36,7 +36,7 @@ def _scores_and_labels(spark: SparkSession, source: Source) -> tuple[DataFrame,
     scores = read_table(spark, source, OUTSIDE_SCORES)
     days = scores.where(F.col("date_received").between(0, 99999999))
     first, last = (day or 0 for day in days.agg(F.min("date_received"), F.max("date_received")).first())
-    covered = read_table(spark, source, STORE_LOG).where(may_be_day_between(F.col("date_received"), first, last))
+    covered = read_table(spark, source, STORE_LOG).where(may_be_day_between("date_received", first, last))
     return scores, receipt_labels(parse_store_log(covered))
 
 

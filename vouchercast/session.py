@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # One dataset build generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -111,23 +111,20 @@ def _format_options(path: str) -> dict[str, str]:
 
 def _conform(raw: DataFrame, table: str) -> DataFrame:
     """Pick the table's columns by name and give them their types."""
-    found = {}
-    for header, found_type in raw.dtypes:
-        name = header.strip().lower()
-        found[HEADER_ALIASES.get(name, name)] = (header, found_type)
-    absent = [name for name in SCHEMAS[table] if name not in found]
+    headers = (header.strip().lower() for header in raw.columns)
+    named = raw.toDF(*(HEADER_ALIASES.get(header, header) for header in headers))
+    found, wanted = dict(named.dtypes), SCHEMAS[table]
+    absent = [name for name in wanted if name not in found]
     if absent:
         raise ValueError(f"{table} lacks the required columns {absent}; it has {raw.columns}")
-    return raw.select(*(_typed(table, name, *found[name]).alias(name) for name in SCHEMAS[table]))
+    conversions = {name: _converted(table, name, found[name]) for name in wanted if found[name] != wanted[name]}
+    return named.withColumns(conversions).selectExpr(*wanted)
 
 
-def _typed(table: str, name: str, header: str, found_type: str) -> Column:
-    column, wanted_type = F.col(header), SCHEMAS[table][name]
-    if found_type == wanted_type:
-        return column
+def _converted(table: str, name: str, found_type: str) -> Column:
     if found_type != "string" or not name.endswith("_id"):
-        return column.try_cast(wanted_type)
+        return F.col(name).try_cast(SCHEMAS[table][name])
     if name not in _REQUIRED_IDS.get(table, ()):
-        return parse_identifier(column)
-    complaint = F.concat_ws(" ", F.lit(f"{table} has a row without a readable {name}:"), column)
-    return F.coalesce(parse_identifier(column), F.raise_error(complaint))
+        return parse_identifier(name)
+    complaint = F.concat_ws(" ", F.lit(f"{table} has a row without a readable {name}:"), name)
+    return F.coalesce(parse_identifier(name), F.raise_error(complaint))
