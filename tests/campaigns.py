@@ -23,7 +23,8 @@ MISSING = [None, "", "null", " null "]
 DISCOUNTS = ["20:1", "100:5", "0.95", "200:20", "0.9", "50:10", "0.8", "30:5", "1", "1.5", "10:10", "10:15", "10:20"]
 ODD_DISCOUNTS = ["007:02", "0:5", "30:", ":5", "5.", ".5", "1e-1", "NaN", "50:10:2", "20：5", "fixed", "terms " * 3000]
 ODD_NUMBERS = ["11", "007", "999999999", "1234567890", "-1", "+3", "3.0", "2km", "３", "4\n", "\t4", "NULL"]
-ODD_DAYS = ["20160231", "2016-05-20", "00000000", "2016051", "201605160", "２０１６0516", "20160516\n", "19691231", "20170101"]
+ODD_DAYS = ["20160231", "2016-05-20", "00000000", "2016051", "201605160", "２０１６0516", "20160516\n"]
+ODD_DAYS += ["00000101", "00020101", "15821010", "19691231", "20170101", "99981231"]
 WINDOW_EDGES = "0115 0116 0131 0201 0301 0302 0315 0316 0330 0331 0416 0417 0430 0501 0515 0516 0531 0615 0616".split()
 
 

@@ -1,6 +1,7 @@
-"""Comparing Spark results with DuckDB's."""
+"""Ways to look at results: against DuckDB, against brute force, and as files and plans."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,10 +28,9 @@ def _sorted(table: pa.Table) -> pd.DataFrame:
     return frame.loc[order].reset_index(drop=True)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both must have the same columns, types and rows; the order of rows is free."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert got.num_rows == wanted.num_rows
     got_frame, wanted_frame = _sorted(got), _sorted(wanted)
@@ -39,7 +39,7 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
         pd.testing.assert_series_equal(got_frame[field.name], wanted_frame[field.name], **tolerance)
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, campaign: str) -> None:
+def assert_matches_sql(actual: pa.Table | DataFrame, statement: str, campaign: str) -> None:
     """The result must be what ``statement`` gives for the same input tables."""
     assert_same_rows(actual, run_sql(statement, campaign))
 
@@ -51,6 +51,24 @@ def rank_auc(scores, labels) -> float:
     return (ranks[positive].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def read_csv_parts(folder: Path, **options) -> pd.DataFrame:
+    """All rows of a folder of CSV files."""
+    parts = [part for part in sorted(Path(folder).glob("part-*")) if part.stat().st_size]
+    return pd.concat([pd.read_csv(part, float_precision="round_trip", **options) for part in parts], ignore_index=True)
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its time of change, to tell whether anything was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Change settings of the shared session for the length of a ``with`` block."""
@@ -61,4 +79,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,11 +1,11 @@
-"""Fixtures that all tests share: one Spark session and two campaigns to run jobs on."""
+"""Fixtures that all tests share: one Spark session and three campaigns to run jobs on."""
 
 import os
 from pathlib import Path
 
 import pytest
 
-from tests.campaigns import write_odd_campaign
+from tests.campaigns import write_campaign, write_odd_campaign
 from vouchercast.operators import skew
 from vouchercast.session import build_session
 
@@ -32,6 +32,12 @@ def odd_campaign(tmp_path_factory) -> str:
     return write_odd_campaign(tmp_path_factory.mktemp("odd_campaign"))
 
 
+@pytest.fixture(scope="session")
+def empty_campaign(tmp_path_factory) -> str:
+    """Tables without a single row."""
+    return write_campaign(tmp_path_factory.mktemp("empty_campaign"))
+
+
 @pytest.fixture
 def eager_salting(monkeypatch):
     """Split hot keys even in tables as small as those of the tests."""

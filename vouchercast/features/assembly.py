@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.concurrency import map_concurrently
+from vouchercast.features.conditions import as_facts
 from vouchercast.features.definition import USER, WEB, Features, select_list
-from vouchercast.functions.days import calendar_flags
 from vouchercast.operators.measures import Measure, aggregate, annotate
-from vouchercast.operators.normalize import with_outcome
 from vouchercast.operators.skew import HotKeys, Keys, Lookup, attach, find_hot_keys
-from vouchercast.operators.slices import HISTORY, SLICE, is_label_row
+from vouchercast.operators.slices import is_label_row
 from vouchercast.sources.storage import stage
 
 _LABEL_ROWS = Measure("label_rows", "count", "*", "in_label")
@@ -69,43 +68,38 @@ def grains_of(features: Features, within: Keys = ()) -> list[Grain]:
     return [Grain(keys, tuple(sorted({*needs.values()})), tuple(needs)) for (keys, _), needs in needs_by_grain.items()]
 
 
-def as_facts(slices: DataFrame) -> DataFrame:
-    """Add the columns that the conditions of features are stated in."""
-    roles = {"in_history": F.col(SLICE) == HISTORY, "in_label": is_label_row()}
-    return with_outcome(slices).withColumns({**roles, **calendar_flags("date_received")})
-
-
 def measure_label_rows(
-    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None = None
+    slices: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None = None
 ) -> DataFrame:
     """``columns`` of the label rows, with the measures of all grains. Equal rows may be merged.
 
-    ``facts`` is scanned several times and should rest on a stored table.
+    ``slices`` is scanned several times and should be a stored table.
     """
     by_user = [grain for grain in grains if _by_user(grain.keys)]
     by_offer = [grain for grain in grains if not _by_user(grain.keys)]
+    facts = as_facts(slices)
     label_rows = facts.where("in_label")
-    counts = [(facts, [USER]), (label_rows, _offer_key_sets([grain.keys for grain in by_offer]))]
-    hot_users, hot_offers = map_concurrently(facts.sparkSession, lambda count: find_hot_keys(*count), counts)
+    counts = [(slices, [USER]), (label_rows, _offer_key_sets([grain.keys for grain in by_offer]))]
+    hot_users, hot_offers = map_concurrently(slices.sparkSession, lambda count: find_hot_keys(*count), counts)
 
     is_hot = hot_users[USER].holds()
-    rows = _measure_by_windows(facts.where(~is_hot), columns, by_user, web)
+    rows = _measure_by_windows(slices.where(~is_hot), columns, by_user, web)
     if hot_users[USER]:
         hot_web = None if web is None else web.where(is_hot)
         rows = rows.unionByName(_measure_by_joins(facts.where(is_hot), columns, by_user, hot_web))
     offer_lookups = [Lookup(grain.table(facts, label_keys_only=True), grain.keys) for grain in by_offer]
-    return attach(rows, _folded_into_one(offer_lookups, label_rows, hot_offers), hot_offers)
+    return attach(rows, _folded_into_one(offer_lookups, label_rows, hot_offers), hot_offers, spread_by=columns)
 
 
 def _measure_by_windows(
-    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None
+    slices: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None
 ) -> DataFrame:
     # In this order, a grain follows one whose keys extend its own, and needs no sort of its own.
     windowed = sorted((grain for grain in grains if WEB not in grain.origins), key=lambda g: g.keys, reverse=True)
-    rows = facts.repartition(*USER)
+    facts = as_facts(slices.repartition(*USER))
     for grain in windowed:
-        rows = annotate(rows, grain.keys, grain.measures)
-    rows = rows.where("in_label").selectExpr(*columns, *(m.name for grain in windowed for m in grain.measures))
+        facts = annotate(facts, grain.keys, grain.measures)
+    rows = facts.where("in_label").selectExpr(*columns, *(m.name for grain in windowed for m in grain.measures))
     return attach(rows, [Lookup(grain.table(facts, web), grain.keys) for grain in grains if WEB in grain.origins], {})
 
 
@@ -147,7 +141,7 @@ def feature_table(slices: DataFrame, keys: Keys, features: Features, web: DataFr
     """One row of ``features`` per value of ``keys`` among the label rows in the slices of one split."""
     grains = grains_of(features)
     if [grain.keys for grain in grains] != [keys]:
-        measured = measure_label_rows(as_facts(stage(slices)), keys, grains, web).distinct()
+        measured = measure_label_rows(stage(slices), keys, grains, web).distinct()
     elif WEB in grains[0].origins:
         label_keys = slices.where(is_label_row()).select(*keys).distinct()
         measured = label_keys.join(grains[0].table(slices, web), list(keys), "left")

@@ -1,23 +1,46 @@
 """The kinds of store rows that features count."""
 
+from pyspark.sql import DataFrame
+
 from vouchercast.features.definition import Condition
-from vouchercast.functions.days import MONTH_THIRDS
+from vouchercast.functions.days import MONTH_THIRDS, calendar_flags
 from vouchercast.functions.outcomes import REDEMPTION_DAYS
 from vouchercast.functions.parsing import MISSING
+from vouchercast.operators.normalize import with_outcome
+from vouchercast.operators.slices import HISTORY, LABEL, SLICE
+
+
+def as_facts(slices: DataFrame) -> DataFrame:
+    """Add the columns that the conditions below are stated in.
+
+    Dozens of measures test the same few things. Working those out once, as flags that are never
+    NULL, keeps the generated code small enough for the JVM to compile.
+    """
+    receipt = f"NOT coupon_id <=> {MISSING} AND date_received IS NOT NULL"
+    flagged = with_outcome(slices).selectExpr(
+        "*",
+        f"{SLICE} <=> '{HISTORY}' AS in_history",
+        f"{SLICE} <=> '{LABEL}' AND date_received IS NOT NULL AS in_label",
+        f"{receipt} AS receipt",
+        f"{receipt} AND date_used IS NOT NULL AS redeemed",
+        f"gap >= 0 AND gap <= {REDEMPTION_DAYS} AS short_gap",
+    )
+    return flagged.withColumns(calendar_flags("date_received"))
+
 
 # What happened. "Redeemed" means used at any time, even before the receipt or after the slice.
 WITH_COUPON = Condition("with_coupon", f"coupon_id <> {MISSING}")
-RECEIPT = Condition("receipt", f"{WITH_COUPON.sql} AND date_received IS NOT NULL")
+RECEIPT = Condition("receipt", "receipt")
 PURCHASE = Condition("purchase", "date_used IS NOT NULL")
-PLAIN_PURCHASE = Condition("plain_purchase", f"{PURCHASE.sql} AND NOT ({RECEIPT.sql})")
-REDEEMED = Condition("redeemed", f"{RECEIPT.sql} AND date_used IS NOT NULL")
-UNREDEEMED = Condition("unredeemed", f"{RECEIPT.sql} AND date_used IS NULL")
+PLAIN_PURCHASE = Condition("plain_purchase", "date_used IS NOT NULL AND NOT receipt")
+REDEEMED = Condition("redeemed", "redeemed")
+UNREDEEMED = Condition("unredeemed", "receipt AND NOT redeemed")
 
 # How soon. A row that lacks one of its days has the gap 0.
-SHORT_GAP = Condition("short_gap", f"gap >= 0 AND gap <= {REDEMPTION_DAYS}")
-TIMELY = Condition("timely", f"{REDEEMED.sql} AND {SHORT_GAP.sql}")
-UNTIMELY = Condition("untimely", f"{REDEEMED.sql} AND NOT ({SHORT_GAP.sql})")
-REDEEMED_IN_ORDER = Condition("redeemed_in_order", f"{REDEEMED.sql} AND gap >= 0")
+SHORT_GAP = Condition("short_gap", "short_gap")
+TIMELY = Condition("timely", "redeemed AND short_gap")
+UNTIMELY = Condition("untimely", "redeemed AND NOT short_gap")
+REDEEMED_IN_ORDER = Condition("redeemed_in_order", "redeemed AND gap >= 0")
 POSITIVE = Condition("positive", "label = 1")
 NEGATIVE = Condition("negative", "label = 0")
 

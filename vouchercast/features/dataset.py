@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vouchercast.features import offer, pairs, user, window
-from vouchercast.features.assembly import as_facts, grains_of, measure_label_rows
+from vouchercast.features.assembly import grains_of, measure_label_rows
 from vouchercast.features.definition import Features, select_list
 from vouchercast.features.web import WEB_ACTIVITY
 from vouchercast.functions.days import calendar_flags, day_number
@@ -85,9 +85,9 @@ def build_datasets(slices: DataFrame, web: DataFrame, splits: Sequence[Split], e
     inputs = EXTENDED_INPUTS if extended else STANDARD_INPUTS
     # Numbers are cheaper than names to sort, hash and join by.
     names = F.lit([split.name for split in splits])
-    facts = as_facts(slices.where(belongs_to(splits)).withColumn("split_no", F.array_position(names, F.col(SPLIT))))
+    numbered = slices.where(belongs_to(splits)).withColumn("split_no", F.array_position(names, F.col(SPLIT)))
     own_columns = ("split_no", *RECEIPT_KEYS, "distance", "discount_rate", "min_spend", "label")
-    measured = measure_label_rows(facts, (*own_columns, "merchant_id"), grains_of(features, ("split_no",)), web)
+    measured = measure_label_rows(numbered, (*own_columns, "merchant_id"), grains_of(features, ("split_no",)), web)
     # The merchant is no input, so receipts at merchants with equal features merge as well.
     merged = measured.selectExpr(*own_columns, *select_list(features)).distinct()
     named = with_receipt_inputs(merged).withColumn(SPLIT, F.element_at(names, F.col("split_no").cast("int")))
@@ -105,12 +105,3 @@ def dataset_of(datasets: DataFrame, *splits: Split) -> DataFrame:
     """The rows of ``splits`` stacked, without the split name, and without the label if they have none."""
     unlabelled = all(split.scoring for split in splits)
     return datasets.where(belongs_to(splits)).drop(SPLIT, *(["label"] if unlabelled else []))
-
-
-def training_and_scoring(datasets: DataFrame, splits: Sequence[Split]) -> tuple[DataFrame, DataFrame]:
-    """All labelled rows stacked, and the rows to be scored."""
-    labelled = [split for split in splits if not split.scoring]
-    scoring = [split for split in splits if split.scoring]
-    if not labelled or not scoring:
-        raise ValueError("At least one labelled split and one scoring split are needed")
-    return dataset_of(datasets, *labelled), dataset_of(datasets, *scoring)

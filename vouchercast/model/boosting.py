@@ -24,7 +24,10 @@ log = logging.getLogger(__name__)
 # Boosting scans its examples once per tree level. Below the first bound a task is all overhead;
 # above the second its share no longer sits well in memory.
 MIN_EXAMPLES_PER_TASK = 5_000
-MAX_EXAMPLES_PER_TASK = 250_000
+MAX_EXAMPLES_PER_TASK = 1_000_000
+
+# A watched training first gets this many times its patience in rounds, and then this many times more.
+BUDGET_GROWTH = 4
 
 
 def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -83,13 +86,13 @@ def training_set(rows: DataFrame, inputs: Sequence[str]) -> Iterator[TrainingSet
 class RedemptionModel:
     """Boosted trees with the names of their inputs. Without trees, every row gets ``base_rate``.
 
-    ``training_aucs`` has one value per tree if the training was long enough to be watched for a stop.
+    ``watched_aucs`` has one value per tree if the training was long enough to be watched for a stop.
     """
 
     inputs: tuple[str, ...]
     base_rate: float
     ensemble: GBTClassificationModel | None = None
-    training_aucs: tuple[float, ...] = ()
+    watched_aucs: tuple[float, ...] = ()
 
     @property
     def tree_count(self) -> int:
@@ -113,8 +116,8 @@ class RedemptionModel:
         """Store the model. Its description is written last and marks it as complete."""
         if self.ensemble is not None:
             self.ensemble.write().overwrite().save(join_path(path, "trees"))
-        description = [(list(self.inputs), self.base_rate, self.tree_count, list(self.training_aucs))]
-        schema = "inputs array<string>, base_rate double, tree_count int, training_aucs array<double>"
+        description = [(list(self.inputs), self.base_rate, self.tree_count, list(self.watched_aucs))]
+        schema = "inputs array<string>, base_rate double, tree_count int, watched_aucs array<double>"
         write_table(report_table(spark, description, schema), join_path(path, "description"))
 
     @staticmethod
@@ -127,17 +130,21 @@ class RedemptionModel:
         """Read a model that ``save`` stored."""
         saved = spark.read.parquet(join_path(path, "description")).first()
         ensemble = GBTClassificationModel.load(join_path(path, "trees")) if saved.tree_count else None
-        return cls(tuple(saved.inputs), saved.base_rate, ensemble, tuple(saved.training_aucs))
+        return cls(tuple(saved.inputs), saved.base_rate, ensemble, tuple(saved.watched_aucs))
+
 
+def fit(data: TrainingSet, settings: BoostingSettings, watched: TrainingSet | None = None) -> RedemptionModel:
+    """Boost trees under logistic loss until the round limit, or until the AUC stalls.
 
-def fit(data: TrainingSet, settings: BoostingSettings) -> RedemptionModel:
-    """Boost trees under logistic loss until the round limit, or until the training AUC stalls."""
+    The AUC is that of the training rows, unless other rows are given to be ``watched``.
+    """
+    watched = watched or data
     if not data.learnable:
         log.warning("Nothing to learn from %d rows with %d positives", data.row_count, data.positives)
         return RedemptionModel(data.inputs, data.base_rate)
-    if settings.round_limit <= settings.patience:
+    if settings.round_limit <= settings.patience or not watched.learnable:
         return RedemptionModel(data.inputs, data.base_rate, _boost(data, settings))
-    return _fit_until_stalled(data, settings)
+    return _fit_until_stalled(data, settings, watched)
 
 
 def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> RedemptionModel:
@@ -150,22 +157,23 @@ def _boost(data: TrainingSet, settings: BoostingSettings) -> GBTClassificationMo
     return GBTClassifier(lossType="logistic", **settings.spark_parameters()).fit(data.examples)
 
 
-def _fit_until_stalled(data: TrainingSet, settings: BoostingSettings) -> RedemptionModel:
+def _fit_until_stalled(data: TrainingSet, settings: BoostingSettings, watched: TrainingSet) -> RedemptionModel:
     """Spark ML cannot add trees to a fitted model, but with the same seed it grows the same first ones.
 
-    So the budget is quadrupled until the AUC stalls within it, and the model is then cut to the stop.
+    So the budget of rounds grows until the AUC stalls within it, and the model is then cut to the stop.
     A model that stalls early never pays for the full round limit.
     """
-    budget = min(4 * settings.patience, settings.round_limit)
+    budget = min(BUDGET_GROWTH * settings.patience, settings.round_limit)
     while True:
         ensemble = _boost(data, settings.limited_to(budget))
-        aucs = auc_by_round(ensemble, data.examples)
+        aucs = auc_by_round(ensemble, watched.examples)
         best = best_rounds(aucs, settings.patience)
         kept = len(best)
-        log.info("Training AUC %.6f after %d rounds; the best was round %d", aucs[kept - 1], kept, best[-1])
         if kept == best[-1] + settings.patience or budget == settings.round_limit:
             break
-        budget = min(4 * budget, settings.round_limit)
+        budget = min(BUDGET_GROWTH * budget, settings.round_limit)
+    for round_no, auc in enumerate(aucs[:kept], start=1):
+        log.info("AUC after round %d: %.6f", round_no, auc)
     if kept < budget:
         ensemble = _boost(data, settings.limited_to(kept))
     return RedemptionModel(data.inputs, data.base_rate, ensemble, tuple(aucs[:kept]))

@@ -16,7 +16,7 @@ class BoostingSettings:
     """How trees are grown.
 
     ``row_share`` is drawn anew for every tree and ``input_share`` for every node. Training ends at
-    ``round_limit`` trees, or after ``patience`` rounds without a gain in training AUC.
+    ``round_limit`` trees, or after ``patience`` rounds without a gain in AUC.
     """
 
     max_depth: int

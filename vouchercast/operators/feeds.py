@@ -87,6 +87,15 @@ def _shape_fault() -> Column:
     return F.when(expected.isNull(), "unknown_feed").when(F.size("fields") != expected, "field_count")
 
 
+def _once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a generator, which filters are not pushed through.
+
+    Otherwise a filter on a line's status would be rewritten in terms of its text, and would split
+    and parse the line dozens of times.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its ``status``, a ``reason`` and ``bad_field`` if rejected, and its typed values.
 
@@ -94,18 +103,15 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     of fields, both ids are readable and every other field is readable or missing. There is no
     quoting, so a stray quote cannot swallow the lines after it.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    parsed = (
-        lines.withColumn("fields", F.split(text, ","))
-        .withColumns({f"raw_{name}": _raw_field(name) for name in _FIELDS})
-        .withColumns(_parsed_fields())
-        .withColumns({"shape_fault": _shape_fault(), "faulty_field": _first_faulty_field()})
-    )
+    fields = lines.withColumn("fields", F.split(F.regexp_replace("line_text", r"\r\z", ""), ","))
+    raw = _once(fields, {"shape_fault": _shape_fault(), **{f"raw_{name}": _raw_field(name) for name in _FIELDS}})
+    parsed = _once(_once(raw, _parsed_fields()), {"faulty_field": _first_faulty_field()})
     skipped = (F.col("line_no") == 1) | F.col("line_text").isin("", "\r")
     field = F.when(~skipped & F.col("shape_fault").isNull(), F.col("faulty_field"))
     field_fault = F.when(field.isin(*_IDS), "bad_id").when(field.isNotNull(), "bad_value")
     reason = F.when(~skipped, F.coalesce("shape_fault", field_fault))
-    verdict = F.struct(
+    return parsed.select(
+        *lines.columns,
         F.when(skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED).alias("status"),
         reason.alias("reason"),
         field.alias("bad_field"),
@@ -113,9 +119,6 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         *(F.when(_feed_has(name), or_missing(name)).alias(name) for name in _NUMBERS),
         *_DAYS,
     )
-    # Filters are not pushed through a generator. Otherwise a filter on the status would be rewritten
-    # in terms of the text, and would split and parse each line dozens of times.
-    return parsed.select(*lines.columns, F.inline(F.array(verdict)))
 
 
 def accepted_lines(judged: DataFrame, feed: str) -> DataFrame:

@@ -74,10 +74,10 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     """
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
     ascending = Window.partitionBy(*keys).orderBy(value)
-    ranked = counts.select(
-        "*",
-        F.sum("copies").over(ascending.rowsBetween(Window.unboundedPreceding, 0)).alias("up_to"),
-        F.sum("copies").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+    up_to, total = (
+        F.sum("copies").over(ascending.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
     )
+    ranked = counts.withColumns({"up_to": up_to, "total": total})
     middle = ranked.where("2 * up_to >= total AND 2 * (up_to - copies) <= total")
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Keys = tuple[str, ...]
@@ -28,26 +28,40 @@ def _fingerprint(keys: Keys) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _shard_size(spark: SparkSession, total: float) -> float:
+    """Fewer than ``SHARDS_PER_PARTITION`` keys per partition can exceed this, which bounds what is collected."""
+    return max(MIN_SHARD_ROWS, total / (_partitions(spark) * SHARDS_PER_PARTITION))
+
+
+def _power_of_two(at_least: float) -> int:
+    return 2 ** max(0, math.ceil(math.log2(at_least)))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` that need several shards: their fingerprints, by number of shards."""
+    """The values of ``keys`` that need more than one shard: the number of shards by fingerprint."""
 
     keys: Keys
-    by_shards: Mapping[int, Sequence[int]]
+    shards: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.by_shards)
+        return bool(self.shards)
 
     def _shard_count(self) -> Column:
-        cases = " ".join(
-            f"WHEN {_fingerprint(self.keys)} IN ({', '.join(f'{value}L' for value in values)}) THEN {shards}"
-            for shards, values in self.by_shards.items()
-        )
-        return F.expr(f"CASE {cases} ELSE 1 END")
+        """Counts are powers of two, so a few set lookups serve any number of keys."""
+        fingerprints = defaultdict(list)
+        for fingerprint, count in sorted(self.shards.items()):
+            fingerprints[count].append(f"{fingerprint}L")
+        cases = (f"WHEN {_fingerprint(self.keys)} IN ({', '.join(hot)}) THEN {n}" for n, hot in fingerprints.items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if self else F.lit(1)
 
     def holds(self) -> Column:
         """Whether a row has one of these keys."""
-        return self._shard_count() > 1 if self else F.lit(False)
+        return self._shard_count() > 1
 
     def one_shard(self, spread_by: Sequence[str]) -> Column:
         """The shard of a row. It depends on the row's values alone, so a retried task repeats it."""
@@ -69,29 +83,30 @@ class Lookup:
 def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys]) -> dict[Keys, HotKeys]:
     """Count ``rows`` by each of ``key_sets`` and name the values that outgrow a shard.
 
-    Fewer than ``SHARDS_PER_PARTITION`` values per shuffle partition can be that frequent, which
-    bounds what is collected. ``rows`` is read twice and should be stored or cached.
+    ``rows`` is read twice and should be stored or cached.
     """
     key_sets = list(dict.fromkeys(key_sets))
-    by_shards = [defaultdict(list) for _ in key_sets]
+    shards = [{} for _ in key_sets]
     total = rows.count() if key_sets else 0
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_rows = max(MIN_SHARD_ROWS, math.ceil(total / (partitions * SHARDS_PER_PARTITION)))
-    if total > shard_rows:
+    shard_size = _shard_size(rows.sparkSession, total)
+    if total > shard_size:
         values = rows.selectExpr(f"posexplode(array({', '.join(map(_fingerprint, key_sets))})) AS (key_set, value)")
-        frequent = values.groupBy("key_set", "value").count().where(F.col("count") > shard_rows)
-        for key_set, value, count in sorted(frequent.collect()):
-            by_shards[key_set][2 ** math.ceil(math.log2(count / shard_rows))].append(value)
-    return {keys: HotKeys(keys, dict(found)) for keys, found in zip(key_sets, by_shards)}
+        frequent = values.groupBy("key_set", "value").count().where(F.col("count") > shard_size)
+        for key_set, fingerprint, count in frequent.collect():
+            shards[key_set][fingerprint] = _power_of_two(count / shard_size)
+    return {keys: HotKeys(keys, found) for keys, found in zip(key_sets, shards)}
 
 
-def attach(rows: DataFrame, lookups: Iterable[Lookup], hot_keys: Mapping[Keys, HotKeys]) -> DataFrame:
+def attach(
+    rows: DataFrame, lookups: Iterable[Lookup], hot_keys: Mapping[Keys, HotKeys], spread_by: Sequence[str] = ()
+) -> DataFrame:
     """Left-join every lookup, which neither loses nor multiplies rows.
 
     The narrowest lookup comes first, so that the fewest columns ride through the later shuffles.
-    Equal rows share a shard: merge them, or give them a column that tells them apart.
+    A row's shard follows from the columns ``spread_by``, by default all. They should tell rows apart,
+    and must come out the same when recomputed, which a sum of doubles does not.
     """
-    spread_by = rows.columns
+    spread_by = spread_by or rows.columns
     for lookup in sorted(lookups, key=lambda lookup: len(lookup.table.columns) - len(lookup.keys)):
         hot = hot_keys.get(lookup.keys)
         if hot:
@@ -104,16 +119,40 @@ def attach(rows: DataFrame, lookups: Iterable[Lookup], hot_keys: Mapping[Keys, H
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
-    """An inner join in which either side may be hot: a hot key's matches are cut into tiles."""
-    left_columns, right_columns = left.columns, right.columns
-    left_hot, right_hot = find_hot_keys(left, [keys])[keys], find_hot_keys(right, [keys])[keys]
-    shards = []
-    if left_hot:
-        left = left.withColumn("left_shard", left_hot.one_shard(left_columns))
-        right = right.withColumn("left_shard", left_hot.every_shard())
-        shards.append("left_shard")
-    if right_hot:
-        right = right.withColumn("right_shard", right_hot.one_shard(right_columns))
-        left = left.withColumn("right_shard", right_hot.every_shard())
-        shards.append("right_shard")
-    return left.join(right, [*keys, *shards]).drop(*shards)
+    """An inner join of two stored tables in which a key may be frequent on either side or on both.
+
+    The work for a key is the product of its row counts. Where that outgrows a shard, it is cut into
+    about square tiles: each side is dealt over its own shards and repeated for those of the other.
+    """
+    left_hot, right_hot = _tiles(left, right, keys)
+    if not left_hot and not right_hot:
+        return left.join(right, list(keys))
+    tile = [*keys, "left_shard", "right_shard"]
+    left = left.withColumn("left_shard", left_hot.one_shard(left.columns))
+    right = right.withColumn("right_shard", right_hot.one_shard(right.columns))
+    # A fixed number of partitions keeps Spark from merging tiles because their input looks small.
+    partitions = _partitions(left.sparkSession)
+    left = left.withColumn("right_shard", right_hot.every_shard()).repartition(partitions, *tile)
+    right = right.withColumn("left_shard", left_hot.every_shard()).repartition(partitions, *tile)
+    return left.join(right, tile).drop("left_shard", "right_shard")
+
+
+def _tiles(left: DataFrame, right: DataFrame, keys: Keys) -> tuple[HotKeys, HotKeys]:
+    key = f"{_fingerprint(keys)} AS key"
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
+    # One is added because rows without a partner are work too.
+    sizes = sides.groupBy("key").agg(
+        F.expr("count_if(is_left) + 1D AS height"), F.expr("count_if(NOT is_left) + 1D AS width")
+    )
+    work = F.col("height") * F.col("width")
+    shard_size = _shard_size(left.sparkSession, sizes.agg(F.sum(work)).first()[0] or 0)
+    left_shards, right_shards = {}, {}
+    for fingerprint, height, width in sizes.where(work > shard_size).collect():
+        tiles = height * width / shard_size
+        down = _power_of_two(min(tiles, math.sqrt(tiles * height / width)))
+        across = _power_of_two(tiles / down)
+        if down > 1:
+            left_shards[fingerprint] = down
+        if across > 1:
+            right_shards[fingerprint] = across
+    return HotKeys(keys, left_shards), HotKeys(keys, right_shards)

@@ -22,6 +22,11 @@ from vouchercast.functions.parsing import may_be_day_between
 SPLIT = "split_name"
 SLICE = "slice_name"
 
+SLICES_SCHEMA = f"""
+    {SPLIT} string, {SLICE} string, user_id bigint, merchant_id bigint, coupon_id bigint,
+    distance int, discount_rate double, min_spend int, date_received date, date_used date
+"""
+
 HISTORY = "history"
 MIDDLE = "middle"
 LABEL = "label"
@@ -98,8 +103,19 @@ LONG_SCORING = Split("test", date(2016, 7, 1), middle_days=0, history_days=108,
 LONG_SPLITS = (LONG_FIRST, LONG_SECOND, LONG_SCORING)
 
 
-def slice_periods(splits: Iterable[Split], slice_names: Sequence[str]) -> dict[tuple[str, str], Period]:
+def by_purpose(splits: Sequence[Split]) -> tuple[list[Split], Split]:
+    """The splits to learn from, and the one to be scored."""
+    labelled = [split for split in splits if not split.scoring]
+    scoring = [split for split in splits if split.scoring]
+    if not labelled or len(scoring) != 1:
+        raise ValueError("At least one labelled split and exactly one scoring split are needed")
+    return labelled, scoring[0]
+
+
+def slice_periods(splits: Sequence[Split], slice_names: Sequence[str]) -> dict[tuple[str, str], Period]:
     """The periods of the wanted slices, by split name and slice name."""
+    if not splits or len({split.name for split in splits}) < len(splits):
+        raise ValueError(f"Expected splits with different names, not {[split.name for split in splits]}")
     return {
         (split.name, name): period
         for split in splits

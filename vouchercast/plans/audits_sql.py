@@ -39,12 +39,13 @@ def _quality(log: str, typed_rows: str, discount: str, bad_distance: str, days:
 
 _BAD_DISTANCE = _unreadable("distance", whole_number("distance"))
 _RATE = rate("discount_rate")
+_BOTH_DAYS = ["date_received", "date_used"]
 
 LOG_QUALITY_REPORT = union(
     [
-        _quality("offline_log", STORE_ROWS, _RATE, _BAD_DISTANCE, ["date_received", "date_used"]),
+        _quality("offline_log", STORE_ROWS, _RATE, _BAD_DISTANCE, _BOTH_DAYS),
         _quality("offline_test", SCORING_ROWS, _RATE, _BAD_DISTANCE, ["date_received"]),
-        _quality("online_log", WEB_ROWS, flash_deal_or("discount_rate", _RATE), "false", ["date_received", "date_used"]),
+        _quality("online_log", WEB_ROWS, flash_deal_or("discount_rate", _RATE), "false", _BOTH_DAYS),
     ]
 )
 

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchercast.features.assembly import as_facts, grains_of
+from vouchercast.features.assembly import grains_of
+from vouchercast.features.conditions import as_facts
 from vouchercast.features.definition import MERCHANT, select_list
 from vouchercast.features.offer import MERCHANT_HISTORY
 from vouchercast.functions.outcomes import is_receipt

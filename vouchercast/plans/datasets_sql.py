@@ -102,14 +102,19 @@ SELECT user_id, coupon_id, date_received, is_late, x_merchant_unredeemed_share,
     m_redeemer_share, um_plain_purchases, label, {_INPUT_SUM}
 FROM ({EXTENDED_ROWS})"""
 
+# One row that belongs to no split keeps the input names in view when all datasets are empty.
 _INPUT_VALUES = f"""
-UNPIVOT (SELECT split_name, {_INPUTS}::DOUBLE FROM ({ALL_STANDARD_ROWS}))
+UNPIVOT (
+    SELECT split_name, coalesce({_INPUTS}, 0)::DOUBLE
+    FROM ({ALL_STANDARD_ROWS} UNION ALL BY NAME SELECT NULL AS split_name)
+)
 ON COLUMNS(* EXCLUDE (split_name)) INTO NAME feature_name VALUE amount"""
 
 DATASET_INPUT_PROFILE = f"""
 SELECT split_name, feature_name, count(*) AS row_count, count(*) FILTER (amount = 0) AS zero_rows,
     min(amount) AS min_value, max(amount) AS max_value, avg(amount) AS mean_value
 FROM ({_INPUT_VALUES})
+WHERE split_name IS NOT NULL
 GROUP BY ALL"""
 
 IMPORTANCE_PRUNED_DATASETS = f"""

@@ -9,12 +9,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from vouchercast.features.assembly import feature_table
-from vouchercast.features.dataset import build_datasets
+from vouchercast.features.dataset import build_datasets, dataset_of
 from vouchercast.features.definition import WEB, Features
 from vouchercast.functions.outcomes import is_receipt
 from vouchercast.operators.normalize import normalize_web_log, parse_scoring_receipts, parse_store_log
 from vouchercast.operators.skew import Keys
-from vouchercast.operators.slices import HISTORY, LABEL, SPLIT, Split, as_label_slice, cut_slices, slice_periods
+from vouchercast.operators.slices import (
+    HISTORY,
+    LABEL,
+    SPLIT,
+    Split,
+    as_label_slice,
+    by_purpose,
+    cut_slices,
+    slice_periods,
+)
 from vouchercast.sources.storage import stage, write_table
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table
 
@@ -64,3 +73,12 @@ def store_datasets(
     """``read_datasets`` as a table with a partition per split: at ``path``, or else as a scratch table."""
     datasets = read_datasets(spark, source, splits, extended)
     return write_table(datasets, path, [SPLIT]) if path else stage(datasets, [SPLIT])
+
+
+def training_and_scoring(
+    spark: SparkSession, source: Source, splits: Sequence[Split], extended: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The datasets of all labelled splits stacked, and the dataset to be scored, both stored."""
+    labelled, scoring = by_purpose(splits)
+    datasets = store_datasets(spark, source, splits, extended=extended)
+    return dataset_of(datasets, *labelled), dataset_of(datasets, scoring)

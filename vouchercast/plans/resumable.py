@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vouchercast.concurrency import map_concurrently
 from vouchercast.features.dataset import build_datasets, dataset_of
-from vouchercast.operators.slices import SPLIT, STANDARD_SPLITS, Split
+from vouchercast.operators.slices import SLICE, SLICES_SCHEMA, SPLIT, STANDARD_SPLITS, Split
 from vouchercast.plans.inputs import read_slices, read_web_actions
+from vouchercast.sources.reports import report_table
 from vouchercast.sources.storage import is_complete, join_path, output_folder, write_table
 from vouchercast.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
+CALENDAR_STAGE = "calendar"
 WEB_STAGE = "web_actions"
 SLICES_STAGE = "slices"
 
@@ -30,36 +33,34 @@ def dataset_stage(split: Split) -> str:
 
 
 class StagedBuild:
-    """Builds the normalized web log, the slices and then one dataset after another, all below ``folder``.
+    """Saves the normalized web log, the slices and each dataset as a table of its own below ``folder``.
 
     A stage is finished once its table is completely written. Finished stages are trusted, so a
-    folder belongs to one state of the logs and one set of splits.
+    folder belongs to one state of the logs. Continuing it with other splits is refused.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, folder: str, splits: Sequence[Split] = STANDARD_SPLITS):
+    def __init__(
+        self, spark: SparkSession, source: Source, folder: str, splits: Sequence[Split] = STANDARD_SPLITS
+    ) -> None:
         self.spark = spark
+        self.source = source
         self.folder = folder
         self.splits = splits
-        self._stages: dict[str, Callable[[], DataFrame]] = {
-            WEB_STAGE: partial(read_web_actions, spark, source),
-            SLICES_STAGE: partial(read_slices, spark, source, splits),
-            **{dataset_stage(split): partial(self._dataset, split) for split in splits},
-        }
-
-    def run(self, stop_after: str | None = None) -> list[str]:
-        """Compute the unfinished stages, up to ``stop_after`` if given. Returns the names of those computed."""
-        if stop_after is not None and stop_after not in self._stages:
-            raise ValueError(f"{stop_after} is none of the stages {list(self._stages)}")
-        computed = []
-        for name, compute in self._stages.items():
-            if is_complete(self.spark, self.path(name)):
-                log.info("Stage %s is already finished", name)
-            else:
-                write_table(compute(), self.path(name))
-                computed.append(name)
-            if name == stop_after:
-                break
-        return computed
+
+    def run(self, only: Sequence[Split] | None = None) -> list[str]:
+        """Compute what is unfinished for all datasets, or for ``only`` some. Returns the stages computed."""
+        calendar = sorted((repr(split),) for split in self.splits)
+        computed = self._finish({CALENDAR_STAGE: partial(report_table, self.spark, calendar, "split string")})
+        if sorted(self.read(CALENDAR_STAGE).collect()) != calendar:
+            raise ValueError(f"{self.folder} holds a build with other splits")
+        computed += self._finish(
+            {
+                WEB_STAGE: partial(read_web_actions, self.spark, self.source),
+                SLICES_STAGE: partial(read_slices, self.spark, self.source, self.splits),
+            }
+        )
+        wanted = self.splits if only is None else [split for split in self.splits if split in only]
+        return computed + self._finish({dataset_stage(split): partial(self._dataset, split) for split in wanted})
 
     def path(self, stage: str) -> str:
         """Where a stage is stored."""
@@ -69,12 +70,22 @@ class StagedBuild:
         """The table of a finished stage."""
         if not is_complete(self.spark, self.path(stage)):
             raise FileNotFoundError(f"Stage {stage} is not finished")
-        return self.spark.read.parquet(self.path(stage))
+        schema = SLICES_SCHEMA if stage == SLICES_STAGE else None
+        return self.spark.read.load(self.path(stage), format="parquet", schema=schema)
 
     def control_totals(self) -> DataFrame:
         """One row of counts and sums for each saved dataset."""
         return reduce(DataFrame.unionByName, map(self._totals, self.splits))
 
+    def _finish(self, stages: Mapping[str, Callable[[], DataFrame]]) -> list[str]:
+        def save(name: str) -> None:
+            log.info("Computing the stage %s", name)
+            write_table(stages[name](), self.path(name), (SPLIT, SLICE) if name == SLICES_STAGE else ())
+
+        unfinished = [name for name in stages if not is_complete(self.spark, self.path(name))]
+        map_concurrently(self.spark, save, unfinished)
+        return unfinished
+
     def _dataset(self, split: Split) -> DataFrame:
         return dataset_of(build_datasets(self.read(SLICES_STAGE), self.read(WEB_STAGE), [split]), split)
 
@@ -98,7 +109,7 @@ def resumable_dataset_build(
     The second finds what is finished and builds the rest.
     """
     folder = output_folder(spark, output_dir)
-    StagedBuild(spark, source, folder, splits).run(stop_after=dataset_stage(splits[0]))
+    StagedBuild(spark, source, folder, splits).run(only=splits[:1])
     resumed = StagedBuild(spark, source, folder, splits)
     resumed.run()
     return resumed.control_totals()

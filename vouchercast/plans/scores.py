@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vouchercast.functions.outcomes import RECEIPT_KEYS
 from vouchercast.functions.parsing import may_be_day_between
+from vouchercast.model.evaluation import auc_by_coupon
 from vouchercast.operators.auc import approximate_auc, exact_auc
 from vouchercast.operators.blending import (
     auc_by_weights,
@@ -19,7 +20,6 @@ from vouchercast.operators.blending import (
     weighted_blend,
 )
 from vouchercast.operators.normalize import parse_store_log
-from vouchercast.operators.skew import Lookup, attach, find_hot_keys
 from vouchercast.sources.storage import output_path, stage, write_csv
 from vouchercast.sources.tables import OUTSIDE_SCORES, STORE_LOG, Source, read_table
 
@@ -74,11 +74,7 @@ def approx_score_auc(spark: SparkSession, source: Source) -> DataFrame:
 
 def coupon_auc(spark: SparkSession, source: Source) -> DataFrame:
     """Compute how well each model ranks the receivers of the same coupon, per coupon and on average."""
-    model = ("model_name",)
-    results = exact_auc(_labelled_scores(spark, source), [*model, "coupon_id"]).dropna(subset="auc")
-    per_coupon = stage(results.selectExpr(*model, "coupon_id", "scored AS receipts", "positives", "auc"))
-    means = per_coupon.groupBy(*model).agg(F.avg("auc").alias("model_mean_auc"))
-    return attach(per_coupon, [Lookup(means, model)], find_hot_keys(per_coupon, [model]))
+    return auc_by_coupon(_labelled_scores(spark, source))
 
 
 def blend_weight_search(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,5 +83,6 @@ def blend_weight_search(spark: SparkSession, source: Source) -> DataFrame:
     labelled = scores_side_by_side(scores, BLENDED_MODELS).join(labels, list(RECEIPT_KEYS))
     results = auc_by_weights(labelled, list(BLENDED_MODELS.values()))
     weights = [F.col("weights")[n].alias(name.replace("model", "weight")) for n, name in enumerate(BLENDED_MODELS)]
-    is_best = F.coalesce(F.col("auc") == F.max("auc").over(Window.partitionBy()), F.lit(False))
+    # All 66 rows rest on the same receipts, so they form one window.
+    is_best = F.coalesce(F.col("auc") == F.max("auc").over(Window.partitionBy("receipts")), F.lit(False))
     return results.select(*weights, "receipts", "auc", is_best.alias("is_best"))

@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    file_system, hadoop_path = _file_system(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end. A half-written folder has no success marker."""
     return exists(spark, join_path(path, SUCCESS_MARKER))

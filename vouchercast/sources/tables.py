@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vouchercast.functions.parsing import parse_identifier
-from vouchercast.sources.storage import exists, join_path
+from vouchercast.sources.storage import exists, is_file, join_path
 
 # Where the input lies: a folder with ``<table>.parquet`` or ``<table>.csv`` in it, or a mapping
 # from table name to path. A path may name a file or a folder of files.
@@ -74,17 +74,22 @@ _REQUIRED_IDS = {
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 
+def _find(spark: SparkSession, folder: str, table: str) -> str | None:
+    paths = (join_path(folder, table + suffix) for suffix in (".parquet", *_CSV_SUFFIXES, ""))
+    return next((path for path in paths if exists(spark, path)), None)
+
+
+def tables_in(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of those input tables that ``folder`` holds."""
+    return {table: path for table in SCHEMAS if (path := _find(spark, folder, table))}
+
+
 def table_path(spark: SparkSession, source: Source, table: str) -> str:
     """The file or folder that holds ``table``."""
-    if isinstance(source, Mapping):
-        if table not in source:
-            raise FileNotFoundError(f"No path is given for the table {table}")
-        return str(source[table]).rstrip("/")
-    for suffix in (".parquet", *_CSV_SUFFIXES, ""):
-        path = join_path(source, table + suffix)
-        if exists(spark, path):
-            return path
-    raise FileNotFoundError(f"{source} holds neither {table}.parquet nor {table}.csv")
+    path = source.get(table) if isinstance(source, Mapping) else _find(spark, source, table)
+    if not path:
+        raise FileNotFoundError(f"The table {table} is not in {source}")
+    return str(path).rstrip("/")
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -98,9 +103,10 @@ def read_table_stream(spark: SparkSession, source: Source, table: str, batch_byt
     path = table_path(spark, source, table)
     options = _format_options(path)
     schema = spark.read.load(path, **options).schema
-    # A file stream wants a folder or a pattern. As a pattern, the path may also be a single file.
-    pattern = path if path.endswith("*") else f"{path[:-1]}[{path[-1]}]"
-    return _conform(spark.readStream.load(pattern, schema=schema, maxBytesPerTrigger=batch_bytes, **options), table)
+    if is_file(spark, path):
+        # A file stream wants a folder or a pattern, so this is a pattern that matches the one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return _conform(spark.readStream.load(path, schema=schema, maxBytesPerTrigger=batch_bytes, **options), table)
 
 
 def _format_options(path: str) -> dict[str, str]:

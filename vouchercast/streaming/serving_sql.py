@@ -6,7 +6,8 @@ from vouchercast.plans.inputs_sql import SCORING_ROWS, SCORING_SLICES, over_spli
 def _history_of(prefix: str, keys: str) -> str:
     return f"""
     LEFT JOIN (
-        SELECT {keys}, count(*) AS {prefix}_all, count(date_used) AS {prefix}_used FROM history WHERE receipt GROUP BY ALL
+        SELECT {keys}, count(*) AS {prefix}_all, count(date_used) AS {prefix}_used
+        FROM history WHERE receipt GROUP BY ALL
     ) USING ({keys})"""
 
 
