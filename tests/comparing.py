@@ -5,8 +5,10 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,13 +21,12 @@ def run_sql(statement: str, campaign: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def _sorted(table: pa.Table) -> pd.DataFrame:
-    """Doubles are rounded for sorting only, so that noise in the last digits cannot reorder rows."""
-    frame = table.to_pandas(types_mapper=lambda kind: None if pa.types.is_floating(kind) else pd.ArrowDtype(kind))
-    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
-    exact = [name for name in frame.columns if name not in doubles]
-    order = frame.round(dict.fromkeys(doubles, 6)).sort_values(exact + doubles).index
-    return frame.loc[order].reset_index(drop=True)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Doubles sort last and rounded, so that noise in their last digits cannot reorder rows."""
+    exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
+    rounded = [pc.round(column, 6) for column in table.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(n): column for n, column in enumerate(exact + rounded)})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
@@ -33,10 +34,12 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     got, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert list(zip(got.schema.names, got.schema.types)) == list(zip(wanted.schema.names, wanted.schema.types))
     assert got.num_rows == wanted.num_rows
-    got_frame, wanted_frame = _sorted(got), _sorted(wanted)
-    for field in got.schema:
-        tolerance = {"rtol": 1e-12, "atol": 1e-9} if pa.types.is_floating(field.type) else {"check_exact": True}
-        pd.testing.assert_series_equal(got_frame[field.name], wanted_frame[field.name], **tolerance)
+    for field, ours, theirs in zip(got.schema, _sorted(got).columns, _sorted(wanted).columns):
+        if pa.types.is_floating(field.type):
+            assert ours.is_null().equals(theirs.is_null()), field.name
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-12, atol=1e-9, err_msg=field.name)
+        else:
+            assert ours.equals(theirs), field.name
 
 
 def assert_matches_sql(actual: pa.Table | DataFrame, statement: str, campaign: str) -> None:

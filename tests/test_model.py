@@ -9,9 +9,10 @@ from pytest import approx
 
 from tests.comparing import rank_auc
 from vouchercast.model import boosting, learners, trees
-from vouchercast.model.boosting import RedemptionModel, fit, train, training_set
+from vouchercast.model.boosting import RedemptionModel, fit, train
 from vouchercast.model.ensembles import THREE_LEARNERS, score_with_ensemble
 from vouchercast.model.evaluation import Evaluation, evaluate
+from vouchercast.model.examples import cached_examples
 from vouchercast.model.settings import MAIN, SHALLOW
 from vouchercast.model.subset_search import search_subsets
 from vouchercast.sources.reports import report_table
@@ -92,8 +93,8 @@ def test_with_nothing_to_learn_every_row_gets_the_base_rate(spark, training, hol
 def test_auc_after_each_round_is_that_of_a_model_with_so_many_trees(training, holdout, monkeypatch):
     monkeypatch.setattr(trees, "_TREES_PER_BLOCK", 2)
     settings = replace(MAIN, max_depth=3, learning_rate=0.3)
-    with training_set(training, INPUTS) as data, training_set(holdout, INPUTS) as watched:
-        aucs = trees.auc_by_round(fit(data, settings.limited_to(5)).ensemble, watched.examples)
+    with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS) as watched:
+        aucs = trees.auc_by_round(fit(data, settings.limited_to(5)).ensemble, watched.rows)
         for round_no in (1, 3, 5):
             scored = fit(data, settings.limited_to(round_no)).score(holdout).toPandas()
             assert aucs[round_no - 1] == approx(rank_auc(scored.prob, scored.label), abs=1e-12)
@@ -115,7 +116,7 @@ def test_training_stops_long_before_its_limit_once_the_auc_stalls(training):
 def test_the_stop_on_watched_rows_does_not_depend_on_how_the_budget_grows(training, holdout, monkeypatch):
     settings = replace(SHALLOW, max_depth=1, input_share=1, round_limit=200, patience=2)
     stopped = {}
-    with training_set(training, INPUTS) as data, training_set(holdout, INPUTS) as watched:
+    with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS) as watched:
         for growth in (3, 8):
             monkeypatch.setattr(boosting, "BUDGET_GROWTH", growth)
             stopped[growth] = fit(data, settings, watched)
@@ -147,7 +148,8 @@ def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout,
 
 def test_subset_search_adds_what_helps_in_order_of_gain(training, holdout):
     families = {name: [name] for name in ("noise", "weak", "strong")}
-    trials = search_subsets(training, holdout, F.col("id") < 1000, families, ["noise"], QUICK, ["constant"])
+    with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS, keep=["id"]) as unseen:
+        trials = search_subsets(data, unseen, F.col("id") < 1000, families, ["noise"], QUICK, ["constant"])
     accepted = [trial for trial in trials if trial.accepted]
     path = [(trial.step, trial.change, trial.family) for trial in accepted]
     assert path == [(0, "start", None), (1, "add", "strong"), (2, "add", "weak")]

@@ -15,7 +15,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vouchercast.concurrency import map_concurrently
 from vouchercast.features.conditions import as_facts
@@ -112,8 +111,17 @@ def _measure_by_joins(
 
 
 def attach_stored_measures(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Give each of ``rows``, which should be cached, the measures in the stored tables of its grains."""
-    by_user = [lookup for lookup in lookups if _by_user(lookup.keys)]
+    """Give each of ``rows``, which should be cached, the measures in the stored tables of its grains.
+
+    A left join cannot broadcast its left side, and would shuffle the large user tables however few the
+    rows. So these are first cut to the keys at hand, which Spark can broadcast if they are few.
+    """
+
+    def narrowed(lookup: Lookup) -> Lookup:
+        wanted = rows.select(*lookup.keys).distinct()
+        return Lookup(lookup.table.join(wanted, list(lookup.keys), "left_semi"), lookup.keys)
+
+    by_user = [narrowed(lookup) for lookup in lookups if _by_user(lookup.keys)]
     by_offer = [lookup for lookup in lookups if not _by_user(lookup.keys)]
     key_sets = [*(lookup.keys for lookup in by_user), *_offer_key_sets([lookup.keys for lookup in by_offer])]
     hot_keys = find_hot_keys(rows, key_sets)

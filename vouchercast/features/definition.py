@@ -7,6 +7,7 @@ that several features share is computed once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -73,7 +74,7 @@ class Scope:
     keys: Keys
 
     def _measured(self, function: str, value: str, rows: Condition, template: str = "coalesce({}, 0)") -> Feature:
-        words = (self.origin, *self.keys, rows.name, function, *(() if value == "*" else (value,)))
+        words = (self.origin, *self.keys, rows.name, function, *re.findall("[a-z_]+", value))
         name = "_".join(word.removesuffix("_id") for word in words)
         where = rows.sql if self.origin == WEB else f"in_{self.origin} AND ({rows.sql})"
         return Feature(template.format(name), ((self, Measure(name, function, value, where)),))
@@ -99,8 +100,13 @@ class Scope:
         return self._measured("max", value, rows)
 
     def mean(self, value: str, rows: Condition) -> Feature:
-        """The arithmetic mean."""
-        return self._measured("avg", value, rows)
+        """The arithmetic mean, which comes out the same in whatever order the rows are added.
+
+        Datasets are de-duplicated and shuffled by their values, so a retried task must not differ in a
+        last digit. Whole numbers add up exactly as they are; rates do as decimals.
+        """
+        exact = f"CAST({value} AS DECIMAL(28, 18))" if (value,) == RATE else value
+        return self._measured("avg", exact, rows, "coalesce(double({}), 0)")
 
     def median(self, value: str, rows: Condition) -> Feature:
         """The exact median, with the middle pair averaged."""

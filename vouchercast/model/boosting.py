@@ -3,85 +3,26 @@
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchercast.features.selection import input_values
+from vouchercast.model.examples import Examples, cached_examples, with_vector
 from vouchercast.model.settings import BoostingSettings
 from vouchercast.model.trees import auc_by_round, best_rounds, split_counts
 from vouchercast.sources.reports import report_table
-from vouchercast.sources.storage import is_complete, join_path, shared_folder, write_table
+from vouchercast.sources.storage import is_complete, join_path, write_table
 
 log = logging.getLogger(__name__)
 
-# Boosting scans its examples once per tree level. Below the first bound a task is all overhead;
-# above the second its share no longer sits well in memory.
-MIN_EXAMPLES_PER_TASK = 5_000
-MAX_EXAMPLES_PER_TASK = 1_000_000
-
 # A watched training first gets this many times its patience in rounds, and then this many times more.
 BUDGET_GROWTH = 4
 
 
-def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the dense vector ``features``. Inputs are matched by name, so column order is free."""
-    columns = set(rows.columns)
-    absent = [name for name in inputs if name not in columns]
-    if absent:
-        raise ValueError(f"The rows lack the model inputs {absent}")
-    return rows.withColumn("features", array_to_vector(input_values(inputs)))
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """Cached examples (``features`` and ``label``) that several models can be fitted on."""
-
-    examples: DataFrame
-    inputs: tuple[str, ...]
-    row_count: int
-    positives: int
-
-    @property
-    def base_rate(self) -> float:
-        """The share of positives; one half if there is no row."""
-        return self.positives / self.row_count if self.row_count else 0.5
-
-    @property
-    def learnable(self) -> bool:
-        """Whether there is anything to tell apart, and anything to tell it by."""
-        return bool(self.inputs) and 0 < self.positives < self.row_count
-
-
-@contextmanager
-def training_set(rows: DataFrame, inputs: Sequence[str]) -> Iterator[TrainingSet]:
-    """Turn labelled rows into examples that stay cached for the length of the ``with`` block.
-
-    An example's partition and place follow from its values. Row sampling therefore does not depend
-    on the layout of the input, and a partition that is lost with its executor comes back the same.
-    """
-    spark = rows.sparkSession
-    # Spark ML cuts the lineage of its running predictions only if there is a checkpoint folder.
-    shared_folder(spark)
-    row_count, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    tasks = max(
-        math.ceil(row_count / MAX_EXAMPLES_PER_TASK),
-        min(row_count // MIN_EXAMPLES_PER_TASK + 1, spark.sparkContext.defaultParallelism),
-    )
-    placed = with_vector(rows.selectExpr("*", "xxhash64(*) AS place"), inputs).select("place", "features", "label")
-    examples = placed.repartition(tasks, "place").sortWithinPartitions("place").drop("place").persist()
-    try:
-        yield TrainingSet(examples, tuple(inputs), row_count, positives)
-    finally:
-        examples.unpersist()
-
-
 @dataclass(frozen=True)
 class RedemptionModel:
     """Boosted trees with the names of their inputs. Without trees, every row gets ``base_rate``.
@@ -101,11 +42,14 @@ class RedemptionModel:
 
     def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
         """Add the probability of a redemption in time."""
+        return self.score_vectors(with_vector(rows, self.inputs), column).drop("features")
+
+    def score_vectors(self, rows: DataFrame, column: str = "prob") -> DataFrame:
+        """``score`` for rows that already hold the model's inputs as the vector ``features``."""
         if self.ensemble is None:
             return rows.withColumn(column, F.lit(self.base_rate))
-        only_probability = {self.ensemble.predictionCol: "", self.ensemble.rawPredictionCol: ""}
-        scored = self.ensemble.transform(with_vector(rows, self.inputs), only_probability)
-        return scored.withColumn(column, vector_to_array(F.col("probability"))[1]).drop("features", "probability")
+        scored = self.ensemble.transform(rows, {self.ensemble.predictionCol: "", self.ensemble.rawPredictionCol: ""})
+        return scored.withColumn(column, vector_to_array(F.col("probability"))[1]).drop("probability")
 
     def split_importance(self) -> dict[str, int]:
         """For every input, the number of nodes that split on it."""
@@ -133,7 +77,7 @@ class RedemptionModel:
         return cls(tuple(saved.inputs), saved.base_rate, ensemble, tuple(saved.watched_aucs))
 
 
-def fit(data: TrainingSet, settings: BoostingSettings, watched: TrainingSet | None = None) -> RedemptionModel:
+def fit(data: Examples, settings: BoostingSettings, watched: Examples | None = None) -> RedemptionModel:
     """Boost trees under logistic loss until the round limit, or until the AUC stalls.
 
     The AUC is that of the training rows, unless other rows are given to be ``watched``.
@@ -149,15 +93,15 @@ def fit(data: TrainingSet, settings: BoostingSettings, watched: TrainingSet | No
 
 def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> RedemptionModel:
     """``fit`` one model on labelled rows."""
-    with training_set(rows, inputs) as data:
+    with cached_examples(rows, inputs) as data:
         return fit(data, settings)
 
 
-def _boost(data: TrainingSet, settings: BoostingSettings) -> GBTClassificationModel:
-    return GBTClassifier(lossType="logistic", **settings.spark_parameters()).fit(data.examples)
+def _boost(data: Examples, settings: BoostingSettings) -> GBTClassificationModel:
+    return GBTClassifier(lossType="logistic", **settings.boosting_parameters(data.row_count)).fit(data.rows)
 
 
-def _fit_until_stalled(data: TrainingSet, settings: BoostingSettings, watched: TrainingSet) -> RedemptionModel:
+def _fit_until_stalled(data: Examples, settings: BoostingSettings, watched: Examples) -> RedemptionModel:
     """Spark ML cannot add trees to a fitted model, but with the same seed it grows the same first ones.
 
     So the budget of rounds grows until the AUC stalls within it, and the model is then cut to the stop.
@@ -166,7 +110,7 @@ def _fit_until_stalled(data: TrainingSet, settings: BoostingSettings, watched: T
     budget = min(BUDGET_GROWTH * settings.patience, settings.round_limit)
     while True:
         ensemble = _boost(data, settings.limited_to(budget))
-        aucs = auc_by_round(ensemble, watched.examples)
+        aucs = auc_by_round(ensemble, watched.rows)
         best = best_rounds(aucs, settings.patience)
         kept = len(best)
         if kept == best[-1] + settings.patience or budget == settings.round_limit:

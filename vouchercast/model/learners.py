@@ -9,7 +9,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.model.boosting import RedemptionModel, TrainingSet, with_vector
+from vouchercast.model.boosting import RedemptionModel
+from vouchercast.model.examples import Examples, with_vector
 from vouchercast.model.settings import BoostingSettings
 
 # The cap on a row's Newton step that Friedman, Hastie and Tibshirani (2000) advise for LogitBoost.
@@ -37,12 +38,12 @@ class LeastSquaresModel:
         return scored.withColumn(column, probability).drop("features", "prediction")
 
 
-def fit_least_squares(data: TrainingSet, settings: BoostingSettings) -> LeastSquaresModel | RedemptionModel:
+def fit_least_squares(data: Examples, settings: BoostingSettings) -> LeastSquaresModel | RedemptionModel:
     """Least-squares boosting: every tree fits the residuals of those before it."""
     if not data.learnable:
         return RedemptionModel(data.inputs, data.base_rate)
-    regressor = GBTRegressor(lossType="squared", **settings.spark_parameters())
-    return LeastSquaresModel(data.inputs, regressor.fit(data.examples))
+    regressor = GBTRegressor(lossType="squared", **settings.boosting_parameters(data.row_count))
+    return LeastSquaresModel(data.inputs, regressor.fit(data.rows))
 
 
 def _take_step(rows: DataFrame, tree: DecisionTreeRegressionModel, learning_rate: float) -> DataFrame:
@@ -67,7 +68,7 @@ class NewtonModel:
         return scored.withColumn(column, _logistic(F.col("margin"))).drop("features", "margin")
 
 
-def fit_newton(data: TrainingSet, settings: BoostingSettings) -> NewtonModel | RedemptionModel:
+def fit_newton(data: Examples, settings: BoostingSettings) -> NewtonModel | RedemptionModel:
     """Second-order boosting (LogitBoost), on all rows and inputs.
 
     Each tree fits gradient over curvature, weighted by curvature. It thereby attends to the rows
@@ -76,18 +77,12 @@ def fit_newton(data: TrainingSet, settings: BoostingSettings) -> NewtonModel | R
     if not data.learnable:
         return RedemptionModel(data.inputs, data.base_rate)
     base_margin = math.log(data.base_rate / (1 - data.base_rate))
-    learner = DecisionTreeRegressor(
-        labelCol="step",
-        weightCol="curvature",
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    )
+    learner = DecisionTreeRegressor(labelCol="step", weightCol="curvature", **settings.tree_parameters(data.row_count))
     probability = _logistic(F.col("margin"))
     residual = F.col("label") - probability
     # Raising the curvature caps the step without biasing the gradient, as clipping the step would.
     curvature = F.greatest(probability * (1 - probability), F.abs(residual) / MAX_NEWTON_STEP, F.lit(MIN_CURVATURE))
-    rows = data.examples.withColumn("margin", F.lit(base_margin))
+    rows = data.rows.withColumn("margin", F.lit(base_margin))
     trees = []
     for round_no in range(settings.round_limit):
         if round_no and round_no % TREES_PER_CHECKPOINT == 0:

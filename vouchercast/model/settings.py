@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, replace
 
 MAX_ROUND_LIMIT = 5000
@@ -10,6 +11,9 @@ MAX_ROUND_LIMIT = 5000
 # some hundreds of rounds.
 DEFAULT_ROUND_LIMIT = 20
 
+# A row weighs p(1-p), the curvature of the logistic loss.
+MAX_ROW_WEIGHT = 0.25
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -23,7 +27,8 @@ class BoostingSettings:
     learning_rate: float
     row_share: float
     input_share: float
-    min_leaf_rows: int
+    min_leaf_weight: float = 1.0
+    min_split_gain: float = 0.0
     round_limit: int = DEFAULT_ROUND_LIMIT
     patience: int = 50
     seed: int = 2016
@@ -38,20 +43,33 @@ class BoostingSettings:
         """The same settings with another round limit."""
         return replace(self, round_limit=round_limit)
 
-    def spark_parameters(self) -> dict[str, object]:
-        """The settings as arguments of Spark ML's gradient-boosted estimators."""
+    def tree_parameters(self, row_count: int) -> dict[str, object]:
+        """The limits of a single tree, as arguments of Spark ML's estimators.
+
+        Spark counts rows where the settings weigh them, and states gain per row of the node. The gain
+        is converted for the root, which leaves it lenient further down.
+        """
         return {
             "maxDepth": self.max_depth,
+            "minInstancesPerNode": max(1, math.ceil(self.min_leaf_weight / MAX_ROW_WEIGHT)),
+            "minInfoGain": self.min_split_gain / (MAX_ROW_WEIGHT * row_count),
+            "seed": self.seed,
+        }
+
+    def boosting_parameters(self, row_count: int) -> dict[str, object]:
+        """All settings, as arguments of Spark ML's gradient-boosted estimators."""
+        return {
+            **self.tree_parameters(row_count),
             "stepSize": self.learning_rate,
             "subsamplingRate": self.row_share,
             "featureSubsetStrategy": str(float(self.input_share)),
-            "minInstancesPerNode": self.min_leaf_rows,
             "maxIter": self.round_limit,
-            "seed": self.seed,
         }
 
 
-# Under logistic loss a row weighs at most a quarter, so leaf weights of 1 and 1.04 take 4 and 5 rows.
-MAIN = BoostingSettings(max_depth=5, learning_rate=0.01, row_share=0.9, input_share=0.7, min_leaf_rows=4)
-SHALLOW = BoostingSettings(max_depth=2, learning_rate=0.1, row_share=0.7, input_share=0.763, min_leaf_rows=5)
+# The two parameter sets: deep and slow, and shallow and fast.
+MAIN = BoostingSettings(max_depth=5, learning_rate=0.01, row_share=0.9, input_share=0.7)
+SHALLOW = BoostingSettings(
+    max_depth=2, learning_rate=0.1, row_share=0.7, input_share=0.763, min_leaf_weight=1.04, min_split_gain=0.22
+)
 PARAMETER_SETS = {"main": MAIN, "shallow": SHALLOW}

@@ -10,7 +10,8 @@ import logging
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,3 +119,12 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     scan only the columns it needs.
     """
     return write_table(rows, join_path(scratch_folder(rows.sparkSession), "rows"), partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a ``with`` block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

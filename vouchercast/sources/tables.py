@@ -98,20 +98,22 @@ def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     return _conform(spark.read.load(path, **_format_options(path)), table)
 
 
-def read_table_stream(spark: SparkSession, source: Source, table: str, batch_bytes: int) -> DataFrame:
-    """Read an input table as a stream of its files, about ``batch_bytes`` of them at a time."""
+def read_table_stream(spark: SparkSession, source: Source, table: str, batch_bytes: int | None) -> DataFrame:
+    """Read an input table as a stream of its files: all new ones at once, or ``batch_bytes`` at a time."""
     path = table_path(spark, source, table)
     options = _format_options(path)
     schema = spark.read.load(path, **options).schema
     if is_file(spark, path):
         # A file stream wants a folder or a pattern, so this is a pattern that matches the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _conform(spark.readStream.load(path, schema=schema, maxBytesPerTrigger=batch_bytes, **options), table)
+    if batch_bytes is not None:
+        options["maxBytesPerTrigger"] = str(batch_bytes)
+    return _conform(spark.readStream.load(path, schema=schema, **options), table)
 
 
 def _format_options(path: str) -> dict[str, str]:
     if path.endswith(_CSV_SUFFIXES):
-        return {"format": "csv", "header": "true"}
+        return {"format": "csv", "header": "true", "escape": '"'}
     return {"format": "parquet"}
 
 

@@ -15,10 +15,10 @@ from vouchercast.operators.measures import aggregate
 from vouchercast.operators.normalize import normalize_web_log, parse_scoring_receipts, parse_store_log
 from vouchercast.operators.slices import HISTORY, HISTORY_DAYS, VALIDATION
 from vouchercast.sources.batch_tables import KeyedTable
-from vouchercast.sources.storage import output_path
+from vouchercast.sources.storage import cached, output_path
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table_stream
 from vouchercast.streaming.arrivals import count_arrivals
-from vouchercast.streaming.runner import DEFAULT_BATCH_BYTES, cached, drain
+from vouchercast.streaming.runner import drain
 
 # Sliding histories start every 15 days, in step with the earliest history of the campaign calendar.
 SLIDE_DAYS = 15
@@ -28,7 +28,7 @@ _COUPON_MONTH = ("coupon_id", "month_start")
 
 
 def stream_web_user_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Keep the ten web features of every user current as actions arrive."""
     folder = output_path(spark, output_dir, "web_user_features")
@@ -41,7 +41,7 @@ def stream_web_user_features(
 
 
 def stream_sliding_merchant_history(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Keep each merchant's receipts and redemption rate current for overlapping 60-day windows."""
     folder = output_path(spark, output_dir, "sliding_merchant_history")
@@ -75,7 +75,7 @@ def _add_popularity(counts: DataFrame) -> DataFrame:
 
 
 def stream_coupon_month_popularity(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Keep each coupon's receipts and its exact numbers of users and merchants current, month by month.
 
@@ -136,7 +136,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def stream_first_last_receipts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Track each user's first and last receiving day per merchant, revising both when late receipts arrive."""
     folder = output_path(spark, output_dir, "first_last_receipts")

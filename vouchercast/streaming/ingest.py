@@ -19,17 +19,17 @@ from vouchercast.operators.feeds import (
 from vouchercast.operators.normalize import parse_store_log
 from vouchercast.operators.skew import balanced_join
 from vouchercast.sources.batch_tables import AppendTable, KeyedTable
-from vouchercast.sources.storage import join_path, output_path
+from vouchercast.sources.storage import cached, join_path, output_path
 from vouchercast.sources.tables import FEED_LINES, STORE_LOG, Source, read_table_stream
 from vouchercast.streaming.arrivals import count_arrivals
-from vouchercast.streaming.runner import DEFAULT_BATCH_BYTES, cached, drain
+from vouchercast.streaming.runner import drain
 
 _FILE_KEYS = ("feed", "file_name")
 _STATUSES = (SKIPPED, ACCEPTED, REJECTED)
 
 
 def stream_labelled_receipts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Type and label store receipts as they arrive, and append each distinct one exactly once."""
     folder = output_path(spark, output_dir, "labelled_receipts")
@@ -59,7 +59,7 @@ def _file_accounts(judged: DataFrame) -> DataFrame:
 
 
 def stream_csv_feed_load(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Append arriving lines to their feed's table or to the quarantine. Returns the account of every file."""
     folder = output_path(spark, output_dir, "feed_load")
@@ -93,7 +93,7 @@ def _pair_up(with_open_lines: DataFrame, with_used_lines: DataFrame) -> DataFram
 
 
 def stream_redemption_matching(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
     """Pair each line that announces a receipt with each that reports its timely use, whichever comes first.
 

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vouchercast.sources.storage import join_path
 
-# A backlog is worked off in batches of about this much input, each of which is saved for good.
-DEFAULT_BATCH_BYTES = 64 * 2**30
-
 # Without a watermark, state grows with the keys, so it is kept on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,15 +32,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch in memory while several steps read it."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def drain(stream: DataFrame, folder: str, apply: Callable[[int, DataFrame], None], output_mode: str = "append") -> None:
     """Pass every outstanding batch of ``stream`` to ``apply``, with its number, and then stop.
 
