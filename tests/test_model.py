@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests.comparing import rank_auc
 from vouchercast.model import boosting, learners, trees
-from vouchercast.model.boosting import RedemptionModel, fit, train
+from vouchercast.model.boosting import RedemptionModel, fit, learning_curve, train
 from vouchercast.model.ensembles import THREE_LEARNERS, score_with_ensemble
 from vouchercast.model.evaluation import Evaluation, evaluate
 from vouchercast.model.examples import cached_examples
@@ -91,41 +91,49 @@ def test_with_nothing_to_learn_every_row_gets_the_base_rate(spark, training, hol
 
 
 def test_auc_after_each_round_is_that_of_a_model_with_so_many_trees(training, holdout, monkeypatch):
-    monkeypatch.setattr(trees, "_TREES_PER_BLOCK", 2)
+    monkeypatch.setattr(trees, "TREES_PER_SUBTOTAL", 2)
     settings = replace(MAIN, max_depth=3, learning_rate=0.3)
     with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS) as watched:
-        aucs = trees.auc_by_round(fit(data, settings.limited_to(5)).ensemble, watched.rows)
-        for round_no in (1, 3, 5):
-            scored = fit(data, settings.limited_to(round_no)).score(holdout).toPandas()
-            assert aucs[round_no - 1] == approx(rank_auc(scored.prob, scored.label), abs=1e-12)
-    assert len(aucs) == 5
+        aucs = learning_curve(data, settings.limited_to(5), watched)
+        for round_no in (1, 4, 5):
+            model = fit(data, settings.limited_to(round_no))
+            scored = model.score(holdout).toPandas()
+            assert aucs[round_no] == approx(rank_auc(scored.prob, scored.label), abs=1e-12)
+        assert trees.auc_by_round(model.ensemble, watched.rows, every=3) == {3: aucs[3], 5: aucs[5]}
+    assert list(aucs) == [1, 2, 3, 4, 5]
 
 
 def test_the_earliest_best_round_counts_and_patience_ends_the_list():
-    assert trees.best_rounds([0.6, 0.7, 0.7, 0.65, 0.9], patience=2) == [1, 2, 2, 2]
-    assert trees.best_rounds([0.6, 0.5, 0.7], patience=2) == [1, 1, 3]
-    assert trees.best_rounds([], patience=2) == []
+    assert trees.best_rounds({1: 0.6, 2: 0.7, 3: 0.7, 4: 0.65, 5: 0.9}, patience=2) == {1: 1, 2: 2, 3: 2, 4: 2}
+    assert trees.best_rounds({1: 0.6, 2: 0.5, 3: 0.7}, patience=2) == {1: 1, 2: 1, 3: 3}
+    assert trees.best_rounds({2: 0.6, 4: 0.5, 6: 0.6, 8: 0.9}, patience=3) == {2: 2, 4: 2, 6: 2}
+    assert trees.best_rounds({}, patience=2) == {}
 
 
 def test_training_stops_long_before_its_limit_once_the_auc_stalls(training):
-    separable = training.withColumn("strong", F.col("label"))
-    stopped = train(separable, INPUTS, replace(SHALLOW, input_share=1, round_limit=5000, patience=2))
-    assert (stopped.tree_count, stopped.watched_aucs) == (3, (1.0, 1.0, 1.0))
+    settings = replace(SHALLOW, input_share=1, round_limit=5000, patience=2)
+    with cached_examples(training.withColumn("strong", F.col("label")), INPUTS) as separable:
+        assert learning_curve(separable, settings, separable) == {1: 1.0, 2: 1.0, 3: 1.0}
+        assert fit(separable, settings).tree_count == 3
+
+
+def test_there_is_no_learning_curve_without_both_labels(training):
+    with cached_examples(training.where("label = 0"), INPUTS) as negatives:
+        assert learning_curve(negatives, MAIN, negatives) == {}
 
 
 def test_the_stop_on_watched_rows_does_not_depend_on_how_the_budget_grows(training, holdout, monkeypatch):
     settings = replace(SHALLOW, max_depth=1, input_share=1, round_limit=200, patience=2)
-    stopped = {}
+    curves = {}
     with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS) as watched:
-        for growth in (3, 8):
+        for growth in (3, 10):
             monkeypatch.setattr(boosting, "BUDGET_GROWTH", growth)
-            stopped[growth] = fit(data, settings, watched)
-    aucs = stopped[3].watched_aucs
-    assert aucs == stopped[8].watched_aucs
+            curves[growth] = learning_curve(data, settings, watched)
+    aucs = curves[3]
+    assert aucs == curves[10]
     # The stop lies beyond the first budget of the one run and within that of the other.
-    assert 3 * settings.patience < stopped[3].tree_count == len(aucs) < 8 * settings.patience
-    assert aucs.index(max(aucs)) + 1 + settings.patience == len(aucs)
-    assert evaluate(stopped[3].score(holdout)).auc == approx(aucs[-1], abs=1e-12)
+    assert 200 // 3**3 < len(aucs) < 200 // 10
+    assert max(aucs, key=aucs.get) + settings.patience == len(aucs)
 
 
 @pytest.mark.parametrize("round_limit", [0, 5001])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,21 +20,17 @@ from vouchercast.sources.storage import is_complete, join_path, write_table
 
 log = logging.getLogger(__name__)
 
-# A watched training first gets this many times its patience in rounds, and then this many times more.
+# A long training is tried with ever larger budgets of rounds, each this many times the one before.
 BUDGET_GROWTH = 4
 
 
 @dataclass(frozen=True)
 class RedemptionModel:
-    """Boosted trees with the names of their inputs. Without trees, every row gets ``base_rate``.
-
-    ``watched_aucs`` has one value per tree if the training was long enough to be watched for a stop.
-    """
+    """Boosted trees with the names of their inputs. Without trees, every row gets ``base_rate``."""
 
     inputs: tuple[str, ...]
     base_rate: float
     ensemble: GBTClassificationModel | None = None
-    watched_aucs: tuple[float, ...] = ()
 
     @property
     def tree_count(self) -> int:
@@ -60,8 +57,8 @@ class RedemptionModel:
         """Store the model. Its description is written last and marks it as complete."""
         if self.ensemble is not None:
             self.ensemble.write().overwrite().save(join_path(path, "trees"))
-        description = [(list(self.inputs), self.base_rate, self.tree_count, list(self.watched_aucs))]
-        schema = "inputs array<string>, base_rate double, tree_count int, watched_aucs array<double>"
+        description = [(list(self.inputs), self.base_rate, self.tree_count)]
+        schema = "inputs array<string>, base_rate double, tree_count int"
         write_table(report_table(spark, description, schema), join_path(path, "description"))
 
     @staticmethod
@@ -74,50 +71,62 @@ class RedemptionModel:
         """Read a model that ``save`` stored."""
         saved = spark.read.parquet(join_path(path, "description")).first()
         ensemble = GBTClassificationModel.load(join_path(path, "trees")) if saved.tree_count else None
-        return cls(tuple(saved.inputs), saved.base_rate, ensemble, tuple(saved.watched_aucs))
+        return cls(tuple(saved.inputs), saved.base_rate, ensemble)
+
+
+def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> RedemptionModel:
+    """``fit`` one model on the rows of a stored, labelled dataset."""
+    with cached_examples(rows, inputs) as data:
+        return fit(data, settings)
 
 
-def fit(data: Examples, settings: BoostingSettings, watched: Examples | None = None) -> RedemptionModel:
-    """Boost trees under logistic loss until the round limit, or until the AUC stalls.
+def fit(data: Examples, settings: BoostingSettings) -> RedemptionModel:
+    """Boost trees under logistic loss until the round limit, or until the training AUC stalls.
 
-    The AUC is that of the training rows, unless other rows are given to be ``watched``.
+    An exact AUC costs more than a tree, so it is looked at only twice within the patience.
     """
-    watched = watched or data
     if not data.learnable:
         log.warning("Nothing to learn from %d rows with %d positives", data.row_count, data.positives)
         return RedemptionModel(data.inputs, data.base_rate)
-    if settings.round_limit <= settings.patience or not watched.learnable:
+    if settings.round_limit <= settings.patience:
         return RedemptionModel(data.inputs, data.base_rate, _boost(data, settings))
-    return _fit_until_stalled(data, settings, watched)
+    ensemble, aucs = _boost_until_stalled(data, settings, data, every=math.ceil(settings.patience / 2))
+    if max(aucs) < ensemble.getNumTrees:
+        ensemble = _boost(data, settings.limited_to(max(aucs)))
+    return RedemptionModel(data.inputs, data.base_rate, ensemble)
 
 
-def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> RedemptionModel:
-    """``fit`` one model on labelled rows."""
-    with cached_examples(rows, inputs) as data:
-        return fit(data, settings)
+def learning_curve(data: Examples, settings: BoostingSettings, watched: Examples) -> dict[int, float]:
+    """The AUC on ``watched`` after each round of boosting on ``data``, up to the limit or to where it stalls."""
+    if not data.learnable or not watched.learnable:
+        return {}
+    _, aucs = _boost_until_stalled(data, settings, watched, every=1)
+    return aucs
 
 
 def _boost(data: Examples, settings: BoostingSettings) -> GBTClassificationModel:
     return GBTClassifier(lossType="logistic", **settings.boosting_parameters(data.row_count)).fit(data.rows)
 
 
-def _fit_until_stalled(data: Examples, settings: BoostingSettings, watched: Examples) -> RedemptionModel:
-    """Spark ML cannot add trees to a fitted model, but with the same seed it grows the same first ones.
+def _boost_until_stalled(
+    data: Examples, settings: BoostingSettings, watched: Examples, every: int
+) -> tuple[GBTClassificationModel, dict[int, float]]:
+    """Trees that reach at least to the stop, and the AUCs up to it.
 
-    So the budget of rounds grows until the AUC stalls within it, and the model is then cut to the stop.
-    A model that stalls early never pays for the full round limit.
+    Spark ML cannot add trees to a fitted model, but with the same seed it grows the same first ones.
+    So the budget grows until the AUC stalls within it. A model that stalls early never pays for the
+    round limit, and one that never stalls pays a third more.
     """
-    budget = min(BUDGET_GROWTH * settings.patience, settings.round_limit)
-    while True:
+    budgets = [settings.round_limit]
+    while budgets[0] // BUDGET_GROWTH > settings.patience:
+        budgets.insert(0, budgets[0] // BUDGET_GROWTH)
+    for budget in budgets:
         ensemble = _boost(data, settings.limited_to(budget))
-        aucs = auc_by_round(ensemble, watched.rows)
-        best = best_rounds(aucs, settings.patience)
-        kept = len(best)
-        if kept == best[-1] + settings.patience or budget == settings.round_limit:
+        aucs = auc_by_round(ensemble, watched.rows, every)
+        last, best = max(best_rounds(aucs, settings.patience).items())
+        if last >= best + settings.patience:
             break
-        budget = min(BUDGET_GROWTH * budget, settings.round_limit)
-    for round_no, auc in enumerate(aucs[:kept], start=1):
+    aucs = {round_no: auc for round_no, auc in aucs.items() if round_no <= last}
+    for round_no, auc in aucs.items():
         log.info("AUC after round %d: %.6f", round_no, auc)
-    if kept < budget:
-        ensemble = _boost(data, settings.limited_to(kept))
-    return RedemptionModel(data.inputs, data.base_rate, ensemble, tuple(aucs[:kept]))
+    return ensemble, aucs

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vouchercast.operators.auc import LABEL_COUNTS, auc_of_counts, label_counts
+from vouchercast.operators.auc import exact_auc
 
-# Running sums restart from a subtotal every so many trees, which keeps their cost per round small.
-_TREES_PER_BLOCK = 25
+# Running sums use subtotals of so many trees, which keeps their cost per round small.
+TREES_PER_SUBTOTAL = 25
 
 
 def split_counts(ensemble: GBTClassificationModel) -> Counter[int]:
@@ -32,47 +32,44 @@ def _leaf_steps(ensemble: GBTClassificationModel) -> Column:
     return F.expr(f"array({', '.join(f'array({leaves})' for leaves in trees)})")
 
 
-def probabilities_by_round(ensemble: GBTClassificationModel, examples: DataFrame) -> DataFrame:
-    """The ``prob`` that the first ``round_no`` trees give to examples, with their ``label_counts``.
+def _sum_of(values: str, skipped: Column, count: Column) -> Column:
+    return F.aggregate(F.slice(values, skipped + 1, count), F.lit(0.0), lambda total, value: total + value)
 
-    Examples that end in the same leaves have the same probabilities, and are merged beforehand.
-    """
 
-    def total(steps: Column, start: Column) -> Column:
-        return F.aggregate(steps, start, lambda margin, step: margin + step)
+def probabilities_by_round(ensemble: GBTClassificationModel, examples: DataFrame, rounds: Sequence[int]) -> DataFrame:
+    """For each example and each of ``rounds``, its label and the ``prob`` that the first ``round_no`` trees give."""
+    size = F.lit(TREES_PER_SUBTOTAL)
 
-    located = ensemble.transform(examples, {ensemble.leafCol: "leaves"})
-    leaves = vector_to_array(F.col("leaves")).cast("array<int>").alias("leaves")
-    paths = located.groupBy(leaves).agg(*label_counts())
-    steps = paths.withColumn("steps", F.zip_with(_leaf_steps(ensemble), "leaves", F.get))
-    blocks = steps.withColumn("done", F.explode(F.lit(list(range(0, ensemble.getNumTrees, _TREES_PER_BLOCK)))))
-    blocks = blocks.withColumns(
-        {
-            "subtotal": total(F.slice("steps", 1, F.col("done")), F.lit(0.0)),
-            "steps": F.slice("steps", F.col("done") + 1, _TREES_PER_BLOCK),
-        }
+    def after(round_no: Column) -> Column:
+        blocks = F.floor(round_no / size).cast("int")
+        margin = _sum_of("subtotals", F.lit(0), blocks) + _sum_of("steps", blocks * size, round_no - blocks * size)
+        return F.struct(round_no.alias("round_no"), (1 / (1 + F.exp(-2 * margin))).alias("prob"))
+
+    leaves = vector_to_array(F.col("leaves")).cast("array<int>")
+    every_block = F.sequence(F.lit(0), F.lit(ensemble.getNumTrees // TREES_PER_SUBTOTAL))
+    return (
+        ensemble.transform(examples, {ensemble.leafCol: "leaves"})
+        .withColumn("steps", F.zip_with(_leaf_steps(ensemble), leaves, F.get))
+        .withColumn("subtotals", F.transform(every_block, lambda block: _sum_of("steps", block * size, size)))
+        .select("label", F.inline(F.transform(F.expr(f"array({', '.join(map(str, rounds))})"), after)))
     )
-    prefixes = blocks.withColumn("taken", F.explode(F.sequence(F.lit(1), F.size("steps"))))
-    margin = total(F.slice("steps", 1, F.col("taken")), F.col("subtotal"))
-    round_no, prob = F.col("done") + F.col("taken"), 1 / (1 + F.exp(-2 * margin))
-    return prefixes.select(round_no.alias("round_no"), prob.alias("prob"), *LABEL_COUNTS)
 
 
-def auc_by_round(ensemble: GBTClassificationModel, examples: DataFrame) -> list[float]:
-    """The exact AUC on ``examples`` after each round: one number per tree."""
-    groups = probabilities_by_round(ensemble, examples).groupBy("round_no", "prob")
-    counts = groups.agg(*(F.sum(name).alias(name) for name in LABEL_COUNTS))
-    return [auc for _, auc in sorted(auc_of_counts(counts, ["round_no"]).select("round_no", "auc").collect())]
+def auc_by_round(ensemble: GBTClassificationModel, examples: DataFrame, every: int = 1) -> dict[int, float]:
+    """The exact AUC on ``examples`` after every so many rounds and after the last, in order."""
+    rounds = [*range(every, ensemble.getNumTrees, every), ensemble.getNumTrees]
+    aucs = exact_auc(probabilities_by_round(ensemble, examples, rounds), ["round_no"])
+    return dict(sorted(aucs.select("round_no", "auc").collect()))
 
 
-def best_rounds(aucs: Sequence[float], patience: int) -> list[int]:
-    """After each round, the earliest round with the best AUC so far; it ends where patience runs out."""
-    best_so_far = []
-    best = 1
-    for round_no, auc in enumerate(aucs, start=1):
-        if auc > aucs[best - 1]:
+def best_rounds(aucs: Mapping[int, float], patience: int) -> dict[int, int]:
+    """For each round, the earliest one with the best AUC so far. It ends where patience runs out."""
+    best_so_far = {}
+    best = None
+    for round_no, auc in aucs.items():
+        if best is None or auc > aucs[best]:
             best = round_no
-        best_so_far.append(best)
-        if round_no == best + patience:
+        best_so_far[round_no] = best
+        if round_no >= best + patience:
             break
     return best_so_far
