@@ -16,7 +16,11 @@ from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Sou
 
 
 def log_quality_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count repeats, unreadable values and self-contradicting rows in each of the three raw logs."""
+    """Count repeats, unreadable values and self-contradicting rows in each of the three raw logs.
+
+    Other jobs take unreadable values for missing ones without a word; this is where they show. Counts
+    include repeated rows, and a row can count in several columns.
+    """
     reports = (
         log_quality(read_table(spark, source, name), web=name == WEB_LOG).select(F.lit(name).alias("log_name"), "*")
         for name in (STORE_LOG, SCORING_RECEIPTS, WEB_LOG)
@@ -25,20 +29,37 @@ def log_quality_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def duplicate_receipt_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the score-file keys that stand for several log rows, and those whose rows disagree on the label."""
+    """Find the score-file keys that stand for several log rows, and those whose rows disagree on the label.
+
+    A score file names only user, coupon and day, so it cannot tell such rows apart. ``copies`` counts a
+    key's rows, ``variants`` those that differ after typing, and ``conflicting`` says whether both
+    labels occur.
+    """
     return repeated_receipts(read_receipts(spark, source))
 
 
 def redemption_gap_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many days redemption takes for each kind of offer, and so what the 15-day label leaves out."""
+    """Show how many days redemption takes for each kind of offer, and so what the 15-day label leaves out.
+
+    ``redeemed_by_then`` counts the redemptions with at most this gap. It is also given as a share of
+    the kind's redemptions, and of all its receipts.
+    """
     return gap_distribution(read_receipts(spark, source))
 
 
 def history_coverage(spark: SparkSession, source: Source, splits: Sequence[Split] = STANDARD_SPLITS) -> DataFrame:
-    """Show per split and grain how many label rows find any history, as opposed to being filled with zeros."""
+    """Show per split and grain how many label rows find any history, as opposed to being filled with zeros.
+
+    A zero feature can mean either. A label row is covered if a history row with a coupon shares the
+    grain's keys; for the grain ``online``, if its user is in the web log at all.
+    """
     return coverage_by_grain(read_slices(spark, source, splits), read_web_actions(spark, source), splits)
 
 
 def outcome_leak_audit(spark: SparkSession, source: Source, splits: Sequence[Split] = STANDARD_SPLITS) -> DataFrame:
-    """Measure how much of each split's features rests on events from its own label window or later."""
+    """Measure how much of each split's features rests on events from its own label window or later.
+
+    Such events make a backtest look better than live scoring will be. The ``future_`` columns count
+    them, and the ``_affected`` columns count the label rows whose user has one.
+    """
     return future_evidence(read_slices(spark, source, splits), read_web_actions(spark, source), splits)

@@ -44,7 +44,11 @@ def rolling_window_features(
 
 
 def trailing_receipt_features(spark: SparkSession, source: Source, days: int = HISTORY_DAYS) -> DataFrame:
-    """Give every receipt its own trailing history, from only what was known before its day."""
+    """Give every receipt its own trailing history, from only what was known before its day.
+
+    One row per user, merchant and day, with the receipts of the ``days`` days before and those among
+    them that were already redeemed, for the user, the merchant and the pair.
+    """
     receipts = read_receipts(spark, source).select("user_id", "merchant_id", "date_received", "date_used")
     return trailing_history(stage(receipts), days)
 

@@ -27,7 +27,10 @@ from vouchercast.sources.tables import FEED_LINES, Source, read_table
 
 
 def load_csv_feeds(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Load the good lines into one typed table per feed and quarantine the bad ones. Returns the good ones."""
+    """Load the good lines into one typed table per feed and quarantine the bad ones. Returns the good ones.
+
+    In the result, a missing number is -1 and a field that the line's feed does not have is NULL.
+    """
     folder = output_path(spark, output_dir, "feeds")
     judged = judge_lines(read_table(spark, source, FEED_LINES))
     # Only the quarantine needs the text, which is most of the volume.
@@ -50,7 +53,11 @@ def merge_deliveries(table: KeyedTable, receipts: DataFrame) -> None:
 
 
 def receipt_state_upsert(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Keep one current, labelled row per receipt, merging the store feed one month of deliveries at a time."""
+    """Keep one current, labelled row per receipt, merging the store feed one month of deliveries at a time.
+
+    The feed announces a receipt and later sends it again with its redemption or a correction, not
+    always in that order. ``winning_lines`` decides which line stands.
+    """
     table = KeyedTable(spark, output_path(spark, output_dir, "receipt_state"), DELIVERY_KEYS)
     receipts = delivered_receipts(read_table(spark, source, FEED_LINES))
     by_month = stage(receipts.withColumn("month", F.trunc("delivered_at", "month")), partition_by=["month"])

@@ -46,7 +46,11 @@ def _labelled_scores(spark: SparkSession, source: Source, how: str = "inner") ->
 
 
 def blend_scores(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Blend two models evenly and three by 0.4, 0.2 and 0.4, and write the latter as a score file."""
+    """Blend two models evenly and three by 0.4, 0.2 and 0.4, and write the latter as a score file.
+
+    Weights are not rescaled: a blend is NULL if a score it needs is absent, and the file leaves such
+    receipts out.
+    """
     scores = scores_side_by_side(read_table(spark, source, OUTSIDE_SCORES), BLENDED_MODELS)
     blended = stage(scores).withColumns({name: weighted_blend(weights) for name, weights in BLENDS.items()})
     complete = blended.select(*RECEIPT_KEYS, "blend_three").dropna(subset="blend_three")
@@ -73,12 +77,19 @@ def approx_score_auc(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coupon_auc(spark: SparkSession, source: Source) -> DataFrame:
-    """Compute how well each model ranks the receivers of the same coupon, per coupon and on average."""
+    """Compute how well each model ranks the receivers of the same coupon, per coupon and on average.
+
+    Coupons whose receivers all have the same label have no AUC and get no row.
+    """
     return auc_by_coupon(_labelled_scores(spark, source))
 
 
 def blend_weight_search(spark: SparkSession, source: Source) -> DataFrame:
-    """Try all 66 ways to weigh the three models in tenths, and mark those with the best AUC."""
+    """Try all 66 ways to weigh the three models in tenths, and mark those with the best AUC.
+
+    Only receipts that all three models scored take part. Scores are rounded to eight decimals, after
+    which blends and their ties are exact.
+    """
     scores, labels = _scores_and_labels(spark, source)
     labelled = scores_side_by_side(scores, BLENDED_MODELS).join(labels, list(RECEIPT_KEYS))
     results = auc_by_weights(labelled, list(BLENDED_MODELS.values()))

@@ -43,7 +43,10 @@ def stream_web_user_features(
 def stream_sliding_merchant_history(
     spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Keep each merchant's receipts and redemption rate current for overlapping 60-day windows."""
+    """Keep each merchant's receipts and redemption rate current for overlapping 60-day windows.
+
+    A window starts every 15 days, so each receipt is in four. Unfinished windows are included.
+    """
     folder = output_path(spark, output_dir, "sliding_merchant_history")
     table = KeyedTable(spark, folder, (*MERCHANT, "window_start"))
     receipts = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
@@ -138,7 +141,10 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 def stream_first_last_receipts(
     spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Track each user's first and last receiving day per merchant, revising both when late receipts arrive."""
+    """Track each user's first and last receiving day per merchant, revising both when late receipts arrive.
+
+    ``first_day_receipts`` and ``last_day_receipts`` count the receipts that tie on those days.
+    """
     folder = output_path(spark, output_dir, "first_last_receipts")
     table = KeyedTable(spark, folder, USER + MERCHANT)
     stream = read_table_stream(spark, source, SCORING_RECEIPTS, batch_bytes)
