@@ -31,6 +31,17 @@ def test_csv_columns_are_matched_by_name_in_any_order_and_may_be_compressed(spar
     assert rows.collect() == [(7, None, "1", "fixed", "fixed", None, "20160301")]
 
 
+def test_files_of_one_table_must_agree_on_their_header(spark, tmp_path):
+    folder = tmp_path / "offline_log.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{STORE_HEADER}\n1,2,3,0.9,1,20160301,")
+    assert read_table(spark, str(tmp_path), STORE_LOG).select("merchant_id").collect() == [(2,)]
+    swapped = STORE_HEADER.replace("User_id,Merchant_id", "Merchant_id,User_id")
+    (folder / "b.csv").write_text(f"{swapped}\n2,1,3,0.9,1,20160301,")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_table(spark, str(tmp_path), STORE_LOG).select("merchant_id").collect()
+
+
 def test_only_the_store_log_needs_an_outcome_column(spark, tmp_path):
     path = tmp_path / "receipts.csv"
     path.write_text(STORE_HEADER.removesuffix(",Date") + "\n1,2,3,0.9,1,20160701")

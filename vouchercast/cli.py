@@ -33,8 +33,21 @@ from vouchercast.sources.tables import SCHEMAS, Source, tables_in
 from vouchercast.streaming import counters, ingest, serving
 
 _JOB_MODULES = (
-    *(submissions, logs, history_features, window_features, datasets, resumable, experiments),
-    *(scores, estimates, audits, backfills, feeds, ingest, counters, serving),
+    submissions,
+    logs,
+    history_features,
+    window_features,
+    datasets,
+    resumable,
+    experiments,
+    scores,
+    estimates,
+    audits,
+    backfills,
+    feeds,
+    ingest,
+    counters,
+    serving,
 )
 _PREVIEW_ROWS = 20
 

@@ -16,7 +16,7 @@ from vouchercast.model.settings import BoostingSettings
 # The cap on a row's Newton step that Friedman, Hastie and Tibshirani (2000) advise for LogitBoost.
 MAX_NEWTON_STEP = 4.0
 MIN_CURVATURE = 1e-6
-# After this many trees the running margins are checkpointed, so that they are not applied again.
+# After this many trees the running margins are checkpointed, which keeps plans short.
 TREES_PER_CHECKPOINT = 10
 
 
@@ -46,6 +46,10 @@ def fit_least_squares(data: Examples, settings: BoostingSettings) -> LeastSquare
     return LeastSquaresModel(data.inputs, regressor.fit(data.rows))
 
 
+def _cut_lineage(rows: DataFrame, trees_taken: int) -> DataFrame:
+    return rows.checkpoint() if trees_taken and trees_taken % TREES_PER_CHECKPOINT == 0 else rows
+
+
 def _take_step(rows: DataFrame, tree: DecisionTreeRegressionModel, learning_rate: float) -> DataFrame:
     stepped = tree.transform(rows).withColumn("margin", F.col("margin") + learning_rate * F.col("prediction"))
     return stepped.drop("prediction")
@@ -63,8 +67,8 @@ class NewtonModel:
     def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
         """Add the probability of a redemption in time."""
         scored = with_vector(rows, self.inputs).withColumn("margin", F.lit(self.base_margin))
-        for tree in self.trees:
-            scored = _take_step(scored, tree, self.learning_rate)
+        for taken, tree in enumerate(self.trees):
+            scored = _take_step(_cut_lineage(scored, taken), tree, self.learning_rate)
         return scored.withColumn(column, _logistic(F.col("margin"))).drop("features", "margin")
 
 
@@ -84,9 +88,8 @@ def fit_newton(data: Examples, settings: BoostingSettings) -> NewtonModel | Rede
     curvature = F.greatest(probability * (1 - probability), F.abs(residual) / MAX_NEWTON_STEP, F.lit(MIN_CURVATURE))
     rows = data.rows.withColumn("margin", F.lit(base_margin))
     trees = []
-    for round_no in range(settings.round_limit):
-        if round_no and round_no % TREES_PER_CHECKPOINT == 0:
-            rows = rows.checkpoint()
+    for taken in range(settings.round_limit):
+        rows = _cut_lineage(rows, taken)
         trees.append(learner.fit(rows.withColumns({"curvature": curvature, "step": residual / curvature})))
         rows = _take_step(rows, trees[-1], settings.learning_rate)
     return NewtonModel(data.inputs, base_margin, settings.learning_rate, tuple(trees))

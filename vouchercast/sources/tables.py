@@ -113,7 +113,8 @@ def read_table_stream(spark: SparkSession, source: Source, table: str, batch_byt
 
 def _format_options(path: str) -> dict[str, str]:
     if path.endswith(_CSV_SUFFIXES):
-        return {"format": "csv", "header": "true", "escape": '"'}
+        # A file whose header differs from that of the others is an error, not a shift of columns.
+        return {"format": "csv", "header": "true", "escape": '"', "enforceSchema": "false"}
     return {"format": "parquet"}
 
 
