@@ -143,7 +143,7 @@ def test_round_limit_is_bounded(round_limit):
 
 
 def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout, monkeypatch):
-    monkeypatch.setattr(learners, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(learners, "TREES_PER_STAGE", 2)
     scored = score_with_ensemble(THREE_LEARNERS, training, holdout, INPUTS, round_limit=5).toPandas()
     for column in (*THREE_LEARNERS, "prob"):
         assert scored[column].between(0, 1).all()

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from vouchercast.model.boosting import RedemptionModel
 from vouchercast.model.examples import Examples, with_vector
 from vouchercast.model.settings import BoostingSettings
+from vouchercast.sources.storage import stage
 
 # The cap on a row's Newton step that Friedman, Hastie and Tibshirani (2000) advise for LogitBoost.
 MAX_NEWTON_STEP = 4.0
 MIN_CURVATURE = 1e-6
-# After this many trees the running margins are checkpointed, which keeps plans short.
-TREES_PER_CHECKPOINT = 10
+# After this many trees the running margins are stored, which keeps plans short.
+TREES_PER_STAGE = 10
 
 
 def _logistic(margin: Column) -> Column:
@@ -47,7 +48,7 @@ def fit_least_squares(data: Examples, settings: BoostingSettings) -> LeastSquare
 
 
 def _cut_lineage(rows: DataFrame, trees_taken: int) -> DataFrame:
-    return rows.checkpoint() if trees_taken and trees_taken % TREES_PER_CHECKPOINT == 0 else rows
+    return stage(rows) if trees_taken and trees_taken % TREES_PER_STAGE == 0 else rows
 
 
 def _take_step(rows: DataFrame, tree: DecisionTreeRegressionModel, learning_rate: float) -> DataFrame:
