@@ -103,7 +103,7 @@ class OddRows:
             "online": [self.web_row() for _ in range(100)],
             "Offline": store[:3],
         }
-        damage = ["{}\r", "{}\r\r", "{},", "x{}", ",{}", '"{}', "﻿{}", "", "\r", " ", "1,2", "1,x,,,,,"]
+        damage = ["{}\r", "{}\r\r", "{},", "x{}", ",{}", '"{}', "\ufeff{}", "", "\r", " ", "1,2", "1,x,,,,,"]
         texts = [
             (feed, self.random.choice(["{}"] * 50 + damage).format(",".join("" if v is None else str(v) for v in row)))
             for feed, rows in feeds.items()

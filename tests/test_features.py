@@ -1,5 +1,8 @@
 """Feature values that were worked out by hand, for the rules that are easy to get wrong."""
 
+import random
+import statistics
+
 import pytest
 from pytest import approx
 
@@ -133,6 +136,15 @@ def test_exact_median_averages_the_middle_pair_however_values_repeat(spark):
     assert medians == {"one": 4, "pair": 2.5, "odd": 1, "even": 1.5, "inner": 2, "gap": 3}
 
 
+def test_exact_median_is_found_within_and_across_bands(spark):
+    draw = random.Random(4)
+    kinds = [draw.random, lambda: draw.gauss(0.9, 1e-6), lambda: draw.uniform(-1e9, 1e9), lambda: draw.randint(-2, 2)]
+    groups = {key: [float(kinds[key % 4]()) for _ in range(key // 4 + 1)] for key in range(200)}
+    rows = report_table(spark, [(key, v) for key, values in groups.items() for v in values], "key int, v double")
+    medians = dict(exact_median(rows, ["key"], "v", "median").collect())
+    assert medians == {key: statistics.median(values) for key, values in groups.items()}
+
+
 def test_windows_and_aggregation_give_the_same_measures(spark, odd_campaign):
     facts = as_facts(read_slices(spark, odd_campaign, [TRAIN]))
     (grain,) = grains_of(USER_HISTORY)

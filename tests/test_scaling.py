@@ -10,6 +10,7 @@ from vouchercast.features.assembly import grains_of, measure_label_rows
 from vouchercast.features.dataset import EXTENDED_FEATURES
 from vouchercast.features.definition import WEB
 from vouchercast.features.window import FIRST_LAST_FLAGS
+from vouchercast.operators.measures import exact_median
 from vouchercast.operators.skew import Lookup, attach, balanced_join, find_hot_keys
 from vouchercast.operators.slices import TRAIN
 from vouchercast.plans.history_features import merchant_calendar_profile
@@ -91,6 +92,13 @@ def test_a_single_grain_needs_one_narrow_filtered_scan_and_no_join(spark, odd_ca
     assert scanned == "merchant_id:bigint,coupon_id:bigint,date_received:string,date_used:string"
 
 
+def test_a_median_scans_its_rows_once(spark, odd_campaign):
+    medians = exact_median(read_slices(spark, odd_campaign, [TRAIN]), ["merchant_id"], "discount_rate", "median")
+    medians.collect()
+    executed, _ = plan_of(medians).split("== Initial Plan ==")
+    assert executed.count("Scan parquet") == 1
+
+
 def test_the_dataset_plan_forces_no_broadcast_and_stays_in_the_jvm(spark, odd_campaign, as_if_large):
     plan = plan_of(read_datasets(spark, odd_campaign, [TRAIN]))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow", plan)

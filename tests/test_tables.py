@@ -14,7 +14,7 @@ STORE_HEADER = "User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_receiv
 
 def test_csv_export_and_table_give_the_same_typed_rows(spark, tmp_path):
     lines = [STORE_HEADER, "1,2,3,20:1,0,20160301,null", " 4 ,5,null,,null,null,20160302", "6,7,x, 0.9 ,2km,20160231,"]
-    (tmp_path / "offline_log.csv").write_text("﻿" + "\r\n".join(lines), encoding="utf-8")
+    (tmp_path / "offline_log.csv").write_text("\ufeff" + "\r\n".join(lines), encoding="utf-8")
     rows = [(1, 2, 3, "20:1", "0", "20160301", None), (4, 5, *[None] * 4, "20160302"), (6, 7, None, "0.9", *[None] * 3)]
     from_csv, from_table = (
         normalize_store_log(read_table(spark, folder, STORE_LOG)).collect()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 COUNT_DISTINCT = "distinct"
 MEDIAN = "median"
 
+MEDIAN_BANDS_PER_DOUBLING = 4096
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -69,15 +71,20 @@ def annotate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure])
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The median of ``value`` per key, with the middle pair averaged.
 
-    Rows are first reduced to a count per key and value. What is then sorted for a key is its list
-    of distance classes or offer terms, however many rows it has.
+    Rows are reduced to a count per key and value. The middle is first located among narrow bands of
+    values and then within its band, so even a key whose values all differ is never sorted as a whole.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ascending = Window.partitionBy(*keys).orderBy(value)
-    up_to, total = (
-        F.sum("copies").over(ascending.rowsBetween(Window.unboundedPreceding, end))
-        for end in (Window.currentRow, Window.unboundedFollowing)
-    )
-    ranked = counts.withColumns({"up_to": up_to, "total": total})
-    middle = ranked.where("2 * up_to >= total AND 2 * (up_to - copies) <= total")
-    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+    # If a band could be NULL, the join would add a filter to one use of the counts, and they would be made twice.
+    band = F.expr(f"coalesce(floor(signum({value}) * log2(1 + abs({value})) * {MEDIAN_BANDS_PER_DOUBLING}), 0)")
+    counts = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count().withColumn("band", band)
+    bands = counts.groupBy(*keys, "band").agg(F.sum("count").alias("count"))
+    totals = bands.withColumns({"before": F.lit(0), "total": F.sum("count").over(Window.partitionBy(*keys))})
+    candidates = counts.join(_middle(totals, keys, "band").drop("count"), [*keys, "band"])
+    return _middle(candidates, [*keys, "band"], value).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def _middle(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The one or two rows that hold the middle of ``total`` values, of which ``before`` precede their group."""
+    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.withColumn("before", F.col("before") + F.sum("count").over(so_far) - F.col("count"))
+    return placed.where("2 * before <= total AND 2 * (before + count) >= total")
