@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from vouchercast.concurrency import map_concurrently
+from vouchercast.concurrency import run_concurrently
 from vouchercast.features.conditions import as_facts
 from vouchercast.features.definition import USER, WEB, Features, select_list
 from vouchercast.operators.measures import Measure, aggregate, annotate
@@ -78,12 +78,15 @@ def measure_label_rows(
     by_offer = [grain for grain in grains if not _by_user(grain.keys)]
     facts = as_facts(slices)
     label_rows = facts.where("in_label")
-    counts = [(slices, [USER]), (label_rows, _offer_key_sets([grain.keys for grain in by_offer]))]
-    hot_users, hot_offers = map_concurrently(slices.sparkSession, lambda count: find_hot_keys(*count), counts)
+    hot_users, hot_offers = run_concurrently(
+        slices.sparkSession,
+        lambda: find_hot_keys(slices, [USER])[USER],
+        lambda: find_hot_keys(label_rows, _offer_key_sets([grain.keys for grain in by_offer])),
+    )
 
-    is_hot = hot_users[USER].holds()
+    is_hot = hot_users.holds()
     rows = _measure_by_windows(slices.where(~is_hot), columns, by_user, web)
-    if hot_users[USER]:
+    if hot_users:
         hot_web = None if web is None else web.where(is_hot)
         rows = rows.unionByName(_measure_by_joins(facts.where(is_hot), columns, by_user, hot_web))
     offer_lookups = [Lookup(grain.table(facts, label_keys_only=True), grain.keys) for grain in by_offer]
