@@ -69,6 +69,14 @@ def test_feed_load_keeps_its_tables_and_accounts_in_step(spark, run_with_a_crash
         assert_matches_sql(loaded, expected, odd_campaign)
 
 
+def test_an_empty_delivery_and_a_repeated_one_add_no_receipt(spark, tmp_path):
+    receipt = (1, 2, 3, "20:1", None, "20160301", None)
+    same_in_other_words = (1, 2, 3, " 020:1 ", "null", "20160301 ", "")
+    for part, rows in enumerate([[receipt, receipt], [], [same_in_other_words]]):
+        write_rows(tmp_path, STORE_LOG, rows, f"delivery-{part}")
+        assert ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path)).count() == 1
+
+
 def test_csv_files_stream_with_state_on_disk_and_an_idle_run_changes_nothing(spark, tmp_path):
     deliveries = tmp_path / "online_log.csv"
     deliveries.mkdir()

@@ -60,10 +60,11 @@ def receipt_state_upsert(spark: SparkSession, source: Source, output_dir: str |
     """
     table = KeyedTable(spark, output_path(spark, output_dir, "receipt_state"), DELIVERY_KEYS)
     receipts = delivered_receipts(read_table(spark, source, FEED_LINES))
-    by_month = stage(receipts.withColumn("month", F.trunc("delivered_at", "month")), partition_by=["month"])
-    months = sorted(month for (month,) in by_month.select("month").distinct().collect())
+    month = F.trunc("delivered_at", "month").cast("string")
+    by_month = stage(receipts.withColumn("month", month), partition_by=["month"])
+    months = sorted(start for (start,) in by_month.select("month").distinct().collect())
     # Without any delivery, one empty batch still creates the table.
-    for month in months or [None]:
-        merge_deliveries(table, by_month.where(F.col("month") == month).drop("month"))
+    for start in months or [None]:
+        merge_deliveries(table, by_month.where(F.col("month") == start).drop("month"))
     values = ("line_id", "discount_rate", "min_spend", "distance", "date_used", "label")
     return table.read().select(*DELIVERY_KEYS, *values)

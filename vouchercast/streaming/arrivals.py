@@ -1,19 +1,43 @@
-"""Recognizing which values of a stream are new."""
+"""Relating a batch to the rows that arrived before it.
+
+Recognizing a copy however late it comes means remembering every row. A state store would hold a second
+copy of the whole log, load all of it whenever the job starts, and send all copies of a row to one task.
+The stored table remembers the same, and a batch needs only the days that it touches.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchercast.sources.batch_tables import AppendTable
+
+
+def append_by_day(table: AppendTable, batch_id: int, rows: DataFrame, day: str) -> None:
+    """Append ``rows`` in the order of the column ``day``, so that scans can skip the days they do not need."""
+    table.append(batch_id, rows.sortWithinPartitions(day))
+
+
+def earlier_rows(table: AppendTable, batch_id: int, batch: DataFrame, day: str) -> DataFrame | None:
+    """What earlier batches stored for the days in ``batch``; None for the first batch."""
+    earlier_batches = [n for n in table.batch_ids() if n < batch_id]
+    if not earlier_batches:
+        return None
+    # The calendar bounds this list. A range would do too, until one mistyped year stretches it over all days.
+    days = [text for (text,) in batch.select(day).distinct().select(F.col(day).cast("string")).collect()]
+    return table.read(earlier_batches).where(F.col(day).isin([F.lit(text).cast("date") for text in days]))
+
+
+def append_unseen(table: AppendTable, batch_id: int, rows: DataFrame, day: str) -> None:
+    """Append the distinct ``rows`` that no earlier batch has stored. NULLs count as equal."""
+    unseen = rows.distinct()
+    earlier = earlier_rows(table, batch_id, rows, day)
+    if earlier is not None:
+        # Finding the copies first lets Spark broadcast a small batch instead of shuffling the stored days.
+        unseen = _join_equal_rows(unseen, _join_equal_rows(earlier, unseen, "left_semi"), "left_anti")
+    append_by_day(table, batch_id, unseen, day)
 
-def count_arrivals(stream: DataFrame) -> DataFrame:
-    """The distinct rows of each batch, with their ``copies`` so far and whether they are ``new``.
 
-    Run it in update mode. Unlike ``dropDuplicates``, which sends every copy of a row to the same
-    task, an aggregation merges copies before the shuffle. Within a batch the clock stands still, also
-    when the batch is repeated, so a row is new if all its copies came at the same time.
-    """
-    timed = stream.withColumn("arrived_at", F.current_timestamp())
-    return timed.groupBy(*stream.columns).agg(
-        F.count("*").alias("copies"), (F.min("arrived_at") == F.max("arrived_at")).alias("new")
-    )
+def _join_equal_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    equal = F.expr(" AND ".join(f"a.{name} <=> b.{name}" for name in left.columns))
+    return left.alias("a").join(right.alias("b"), equal, how)

@@ -14,10 +14,10 @@ from vouchercast.functions.outcomes import is_receipt, safe_ratio
 from vouchercast.operators.measures import aggregate
 from vouchercast.operators.normalize import normalize_web_log, parse_scoring_receipts, parse_store_log
 from vouchercast.operators.slices import HISTORY, HISTORY_DAYS, VALIDATION
-from vouchercast.sources.batch_tables import KeyedTable
-from vouchercast.sources.storage import cached, output_path
+from vouchercast.sources.batch_tables import AppendTable, KeyedTable
+from vouchercast.sources.storage import join_path, output_path
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table_stream
-from vouchercast.streaming.arrivals import count_arrivals
+from vouchercast.streaming.arrivals import append_unseen
 from vouchercast.streaming.runner import drain
 
 # Sliding histories start every 15 days, in step with the earliest history of the campaign calendar.
@@ -69,12 +69,8 @@ def stream_sliding_merchant_history(
 
 
 def _add_popularity(counts: DataFrame) -> DataFrame:
-    """A batch brings the receipts as a running total, and the users and merchants as increments."""
-    return counts.groupBy(*_COUPON_MONTH).agg(
-        F.max("wc_receipts").alias("wc_receipts"),
-        F.sum("wc_users").alias("wc_users"),
-        F.sum("wc_merchants").alias("wc_merchants"),
-    )
+    names = ("wc_receipts", "wc_users", "wc_merchants")
+    return counts.groupBy(*_COUPON_MONTH).agg(*(F.sum(name).alias(name) for name in names))
 
 
 def stream_coupon_month_popularity(
@@ -82,26 +78,23 @@ def stream_coupon_month_popularity(
 ) -> DataFrame:
     """Keep each coupon's receipts and its exact numbers of users and merchants current, month by month.
 
-    The state holds one small entry per user and per merchant of a coupon's month, not one growing
-    set per coupon. Each batch adds its new entries to the stored counts.
+    A second table lists who has been seen, one row per user and per merchant of a coupon's month. Each
+    batch adds its receipts, and the members that are new to that list, to the stored counts.
     """
     folder = output_path(spark, output_dir, "coupon_month_popularity")
     table = KeyedTable(spark, folder, _COUPON_MONTH)
-    receipts = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
-    members = receipts.withColumn("month_start", F.trunc("date_received", "month")).selectExpr(
-        *_COUPON_MONTH, "stack(3, 'all', 0L, 'user', user_id, 'merchant', merchant_id) AS (kind, member_id)"
-    )
+    seen = AppendTable(spark, join_path(folder, "members"))
 
-    def apply(batch_id: int, arrivals: DataFrame) -> None:
-        progress = arrivals.groupBy(*_COUPON_MONTH).agg(
-            F.expr("max(copies) FILTER (WHERE kind = 'all') AS wc_receipts"),
-            F.expr("count_if(new AND kind = 'user') AS wc_users"),
-            F.expr("count_if(new AND kind = 'merchant') AS wc_merchants"),
-        )
-        with cached(progress):
-            table.merge(batch_id, progress, _add_popularity)
-
-    drain(count_arrivals(members), folder, apply, "update")
+    def apply(batch_id: int, receipts: DataFrame) -> None:
+        members = receipts.selectExpr(*_COUPON_MONTH, "stack(2, true, user_id, false, merchant_id) AS (is_user, id)")
+        append_unseen(seen, batch_id, members, "month_start")
+        arrived = receipts.selectExpr(*_COUPON_MONTH, "1 AS wc_receipts", "0 AS wc_users", "0 AS wc_merchants")
+        newcomers = seen.read([batch_id]).selectExpr(*_COUPON_MONTH, "0", "int(is_user)", "int(NOT is_user)")
+        table.merge(batch_id, _add_popularity(arrived.union(newcomers)), _add_popularity)
+
+    stream = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
+    month_start = F.trunc("date_received", "month").alias("month_start")
+    drain(stream.select(*USER, *MERCHANT, "coupon_id", month_start), folder, apply)
     return table.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from vouchercast.operators.skew import balanced_join
 from vouchercast.sources.batch_tables import AppendTable, KeyedTable
 from vouchercast.sources.storage import cached, join_path, output_path
 from vouchercast.sources.tables import FEED_LINES, STORE_LOG, Source, read_table_stream
-from vouchercast.streaming.arrivals import count_arrivals
+from vouchercast.streaming.arrivals import append_by_day, append_unseen, earlier_rows
 from vouchercast.streaming.runner import drain
 
 _FILE_KEYS = ("feed", "file_name")
@@ -35,8 +37,7 @@ def stream_labelled_receipts(
     folder = output_path(spark, output_dir, "labelled_receipts")
     table = AppendTable(spark, join_path(folder, "receipts"))
     receipts = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
-    unseen = count_arrivals(receipts).where("new").select(*receipts.columns, redemption_label().alias("label"))
-    drain(unseen, folder, table.append, "update")
+    drain(receipts.withColumn("label", redemption_label()), folder, partial(append_unseen, table, day="date_received"))
     return table.read()
 
 
@@ -104,13 +105,11 @@ def stream_redemption_matching(
     lines, pairs = (AppendTable(spark, join_path(folder, name)) for name in ("lines", "pairs"))
 
     def apply(batch_id: int, batch: DataFrame) -> None:
-        lines.append(batch_id, batch)
+        append_by_day(lines, batch_id, batch, "date_received")
         fresh = lines.read([batch_id])
         matches = _pair_up(fresh, fresh)
-        if earlier_batches := [n for n in lines.batch_ids() if n < batch_id]:
-            # Deliveries follow the calendar, so the range of days lets the scan skip most stored files.
-            first, last = fresh.agg(F.min("date_received"), F.max("date_received")).first()
-            earlier = lines.read(earlier_batches).where(F.col("date_received").between(first, last))
+        earlier = earlier_rows(lines, batch_id, fresh, "date_received")
+        if earlier is not None:
             matches = matches.union(_pair_up(fresh, earlier)).union(_pair_up(earlier, fresh))
         pairs.append(batch_id, matches)
 
