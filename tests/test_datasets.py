@@ -30,6 +30,15 @@ def test_extended_dataset_is_right_in_every_column_with_hot_keys_split(spark, od
     # This user has one receipt at each of two merchants that no feature tells apart.
     assert stored.where("user_id = 70").select("wu_receipts").collect() == [(2,)]
 
+    rows = stored.toArrow().to_pandas()
+    assert not rows.isna().any(axis=None)
+    for grain in ("u", "m", "um", "uc"):
+        assert (rows[f"{grain}_redeemed"] + rows[f"{grain}_unredeemed"]).equals(rows[f"{grain}_receipts"])
+    assert rows.filter(regex="_share$").stack().between(0, 1).all()
+    assert (rows.filter(like="week_").sum(axis=1) == 1).all()
+    assert rows.wm_mean_discount.between(rows.wm_min_discount, rows.wm_max_discount).all()
+    assert rows[rows.coupon_id != -1].groupby("user_id").first_of_user.max().eq(1).all()
+
 
 def test_scoring_dataset_has_no_label_and_reports_undated_receipts(spark, odd_campaign, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "vouchercast"):
