@@ -63,6 +63,8 @@ def test_an_appended_batch_counts_once(spark, amounts, tmp_path):
         table.read()
     for batch_id, amount in [(0, 1), (1, 2), (1, 99)]:
         table.append(batch_id, amounts(a=amount))
+    with pytest.raises(ValueError, match="already at batch 1"):
+        table.append(0, amounts(a=99))
     assert sorted(AppendTable(spark, str(tmp_path)).read().collect()) == [("a", 1), ("a", 2)]
 
 

@@ -89,8 +89,10 @@ def stream_coupon_month_popularity(
         members = receipts.selectExpr(*_COUPON_MONTH, "stack(2, true, user_id, false, merchant_id) AS (is_user, id)")
         append_unseen(seen, batch_id, members, "month_start")
         arrived = receipts.selectExpr(*_COUPON_MONTH, "1 AS wc_receipts", "0 AS wc_users", "0 AS wc_merchants")
-        newcomers = seen.read([batch_id]).selectExpr(*_COUPON_MONTH, "0", "int(is_user)", "int(NOT is_user)")
-        table.merge(batch_id, _add_popularity(arrived.union(newcomers)), _add_popularity)
+        newcomers = seen.read([batch_id]).selectExpr(
+            *_COUPON_MONTH, "0 AS wc_receipts", "int(is_user) AS wc_users", "int(NOT is_user) AS wc_merchants"
+        )
+        table.merge(batch_id, _add_popularity(arrived.unionByName(newcomers)), _add_popularity)
 
     stream = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
     month_start = F.trunc("date_received", "month").alias("month_start")
