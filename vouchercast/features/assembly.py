@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from vouchercast.concurrency import run_concurrently
 from vouchercast.features.conditions import as_facts
 from vouchercast.features.definition import USER, WEB, Features, select_list
-from vouchercast.operators.measures import Measure, aggregate, annotate
+from vouchercast.operators.measures import COUNT_DISTINCT, Measure, aggregate, annotate
 from vouchercast.operators.skew import HotKeys, Keys, Lookup, attach, find_hot_keys
 from vouchercast.operators.slices import is_label_row
 from vouchercast.sources.storage import stage
@@ -148,10 +148,15 @@ def _folded_into_one(lookups: Sequence[Lookup], rows: DataFrame, hot_keys: Mappi
     return [Lookup(attach(rows.select(*keys).distinct(), lookups, hot_keys), keys)]
 
 
+def _cheaper_as_windows(grain: Grain) -> bool:
+    """Each column that is counted distinct sends the rows through two more shuffles, and users barely shrink them."""
+    return _by_user(grain.keys) and len({m.value for m in grain.measures if m.function == COUNT_DISTINCT}) > 1
+
+
 def feature_table(slices: DataFrame, keys: Keys, features: Features, web: DataFrame | None = None) -> DataFrame:
     """One row of ``features`` per value of ``keys`` among the label rows in the slices of one split."""
     grains = grains_of(features)
-    if [grain.keys for grain in grains] != [keys]:
+    if [grain.keys for grain in grains] != [keys] or _cheaper_as_windows(grains[0]):
         measured = measure_label_rows(stage(slices), keys, grains, web).distinct()
     elif WEB in grains[0].origins:
         label_keys = slices.where(is_label_row()).select(*keys).distinct()
