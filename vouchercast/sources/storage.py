@@ -46,6 +46,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same place on every machine."""
+    file_system, hadoop_path = _file_system(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` and those above it, unless they exist."""
+    file_system, hadoop_path = _file_system(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end. A half-written folder has no success marker."""
     return exists(spark, join_path(path, SUCCESS_MARKER))
