@@ -28,27 +28,34 @@ def document_size() -> Column:
     return F.length(utf8("text")).cast("bigint") + ROW_OVERHEAD_BYTES
 
 
-def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
-    """Replace the columns ``axes``, whole numbers below ``2**bits``, by their place ``curve_index`` on the curve.
+def hilbert_index(cell: Column, dimensions: int, bits: int) -> Column:
+    """The place on the curve of a ``cell``, an array of whole numbers below ``2**bits`` (after Skilling, 2004).
 
-    This is Skilling's transform (2004). Every step is a projection of its own, which keeps the plan linear.
+    Both loops over the bits are folds, since unrolled steps would make the optimizer's work explode.
     """
-    first = F.col(axes[0])
-    for bit in reversed(range(1, bits)):
-        below = 2**bit - 1
-        for name in axes:
-            # A set bit mirrors the lower bits of the first axis; a clear one swaps them with those of this axis.
-            is_set = F.getbit(name, F.lit(bit)) == 1
-            swap = F.when(is_set, 0).otherwise(first.bitwiseXOR(F.col(name)).bitwiseAND(below))
-            mirrored = first.bitwiseXOR(F.when(is_set, below).otherwise(swap))
-            rows = rows.withColumns({name: F.col(name).bitwiseXOR(swap), axes[0]: mirrored})
-    digits = [f"CAST(getbit({name}, {bit}) AS BIGINT)" for bit in range(bits) for name in reversed(axes)]
-    interleaved = " | ".join(f"shiftleft({digit}, {place})" for place, digit in enumerate(digits))
-    rows = rows.withColumn("curve_index", F.expr(interleaved))
-    # The interleaved bits are the Gray code of the index.
-    for power in range((len(digits) - 1).bit_length()):
-        rows = rows.withColumn("curve_index", F.expr(f"curve_index ^ shiftright(curve_index, {2**power})"))
-    return rows.drop(*axes)
+    steps = F.sequence(F.lit(0), F.lit(dimensions * bits - 1))
+
+    def bit_of(step: Column) -> Column:
+        return (bits - 1 - F.floor(step / dimensions)).cast("int")
+
+    def digit(axes: Column, step: Column) -> Column:
+        return F.getbit(axes[step % dimensions], bit_of(step))
+
+    def turn(axes: Column, step: Column) -> Column:
+        """A set bit mirrors the lower bits of the first axis; a clear one swaps them with those of this axis."""
+        axis, is_set = step % dimensions, digit(axes, step) == 1
+        lower_bits = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_of(step)) - 1
+        flip = F.when(is_set, lower_bits).otherwise(axes[0].bitwiseXOR(axes[axis]).bitwiseAND(lower_bits))
+        return F.transform(
+            axes, lambda value, n: F.when((n == 0) | (n == axis) & ~is_set, value.bitwiseXOR(flip)).otherwise(value)
+        )
+
+    def decode(axes: Column) -> Column:
+        """The interleaved bits are the Gray code of the index."""
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(steps, zero, lambda index, step: 2 * index + (index + digit(axes, step)) % 2)
+
+    return F.aggregate(steps, cell.cast("array<bigint>"), turn, decode)
 
 
 def _quantile_cell(documents: DataFrame, dimension: str, cells: int) -> Column:
@@ -75,10 +82,10 @@ def shard_documents(
     """
     if shard_count < 1 or balance not in ("rows", "bytes") or not 0 < bits * len(dimensions) < 64:
         raise ValueError(f"Cannot cut {shard_count} shards by {balance} on {len(dimensions)} x {bits} bits")
-    cells = {f"axis{n}": _quantile_cell(documents, name, 2**bits) for n, name in enumerate(dimensions)}
-    rows = packed(documents, key=document_key(), size=document_size(), **cells)
-    order = ["curve_index", F.asc_nulls_last("key.doc_id"), "key.text_hash"]
-    ordered = with_position(with_hilbert_index(rows, list(cells), bits), order)
+    cell = F.array(*(_quantile_cell(documents, name, 2**bits) for name in dimensions))
+    index = hilbert_index(cell, len(dimensions), bits)
+    rows = packed(documents, key=document_key(), size=document_size(), curve_index=index)
+    ordered = with_position(rows, ["curve_index", F.asc_nulls_last("key.doc_id"), "key.text_hash"])
     row_count, total_bytes = ordered.agg(F.count("*"), F.sum("size")).first()
     if balance == "rows":
         firsts = {shard: shard * row_count // shard_count for shard in range(shard_count)}
