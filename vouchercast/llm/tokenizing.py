@@ -17,8 +17,8 @@ _BYTES_PER_CALL = 2**18
 _WORDS_PER_STRING = 256
 
 _SPACE = ord(" ")
-# Whether a character that begins with this byte cannot be white space. Four lead bytes of UTF-8 can begin some.
-_BEGINS_WORD = np.array([byte > _SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# The bytes that can begin neither white space, as four lead bytes of UTF-8 can, nor a special token.
+_BEGINS_WORD = np.array([byte > _SPACE and byte not in b"\xc2\xe1\xe2\xe3<" for byte in range(256)])
 
 
 class TextEncoder:
@@ -100,5 +100,5 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(symbol) is not None for symbol in splitter.alphabet())
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-        and all(token.content.isascii() for token in added)
+        and all(token.content.isascii() and token.content.startswith("<") for token in added)
     )
