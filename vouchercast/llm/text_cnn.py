@@ -20,6 +20,8 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 STEM_LETTERS = 4
+# The slope of the activation below 0, which keeps weak responses in order.
+LEAK = 0.1
 
 BATCH_SIZE = 32
 EPOCHS = 2
@@ -83,7 +85,8 @@ class TextCnn:
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """From the best windows of a text or a batch: their word vectors, the pooled responses and the score."""
         vectors = self.embeddings[windows].sum(axis=-2)
-        pooled = np.maximum((vectors * self.filters).sum(axis=(-2, -1)) + self.filter_biases, 0)
+        responses = (vectors * self.filters).sum(axis=(-2, -1)) + self.filter_biases
+        pooled = np.maximum(responses, LEAK * responses)
         margin = (pooled @ self.weights + self.bias).astype(np.float64)
         return vectors, pooled, np.exp(-np.logaddexp(0, -margin))
 
@@ -116,7 +119,7 @@ def gradients(network: TextCnn, windows: np.ndarray, labels: np.ndarray) -> tupl
     """The summed loss of a batch, derived by its word vectors, and by filters, their biases, weights and bias."""
     vectors, pooled, scores = network.forward(windows)
     by_margin = (scores - labels).astype(pooled.dtype)
-    by_response = by_margin[:, None] * network.weights * (pooled > 0)
+    by_response = by_margin[:, None] * network.weights * np.where(pooled > 0, 1, LEAK)
     by_filter = np.einsum("bf,bfwd->fwd", by_response, vectors) * _filter_shapes()
     by_vector = by_response[:, :, None, None] * network.filters
     return by_vector, [by_filter, by_response.sum(axis=0), by_margin @ pooled, by_margin.sum()]
