@@ -6,6 +6,7 @@ local mode, the local disk.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import posixpath
 import tempfile
@@ -13,6 +14,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -63,10 +65,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join_path(path, SUCCESS_MARKER))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern with ``*`` and ``{a,b}``."""
+    file_system, hadoop_pattern = _file_system(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or []]
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the completely written folders in ``parent``."""
-    file_system, markers = _file_system(spark, join_path(parent, "*", SUCCESS_MARKER))
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+    return [marker.split("/")[-2] for marker in matching_paths(spark, join_path(parent, "*", SUCCESS_MARKER))]
+
+
+def claim(spark: SparkSession, folder: str, kind: str, owner: str) -> None:
+    """Tie ``folder`` to the first ``owner`` of this ``kind`` that asks, and raise ``ValueError`` for any other.
+
+    The claim is the name of an empty folder, so it cannot be half-written.
+    """
+    name = f"_{kind}-{hashlib.sha256(owner.encode()).hexdigest()[:16]}"
+    claims = [posixpath.basename(path) for path in matching_paths(spark, join_path(folder, f"_{kind}-*"))]
+    if claims and claims != [name]:
+        raise ValueError(f"{folder} belongs to another {kind} than {owner}; use a new folder")
+    make_folder(spark, join_path(folder, name))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -112,6 +131,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the ``with`` block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _file_system(spark, folder)
+        file_system.delete(hadoop_path, True)
+
+
+def discard_checkpoint(superseded: RDD) -> None:
+    """Remove the files that this application checkpointed an RDD to, once nothing can need it again."""
+    file_system, hadoop_path = _file_system(SparkSession.active(), superseded.getCheckpointFile())
+    file_system.delete(hadoop_path, True)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier result, and return the written table."""
     writer = rows.write.options(partitionOverwriteMode="static", **_MARK_SUCCESS)
