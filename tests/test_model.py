@@ -2,17 +2,20 @@
 
 import random
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.comparing import rank_auc
-from vouchercast.model import boosting, learners, trees
-from vouchercast.model.boosting import RedemptionModel, fit, learning_curve, train
+from tests.comparing import rank_auc, session_settings
+from vouchercast.model import boosting, shards
+from vouchercast.model.boosting import RedemptionModel, best_rounds, fit, train
 from vouchercast.model.ensembles import THREE_LEARNERS, score_with_ensemble
 from vouchercast.model.evaluation import Evaluation, evaluate
-from vouchercast.model.examples import cached_examples
+from vouchercast.model.examples import MAX_LOCAL_BYTES_SETTING, Examples
 from vouchercast.model.settings import MAIN, SHALLOW
 from vouchercast.model.subset_search import search_subsets
 from vouchercast.sources.reports import report_table
@@ -67,9 +70,67 @@ def test_training_does_not_depend_on_the_layout_of_its_rows(model, training, hol
     assert probabilities(again, holdout) == probabilities(model, holdout)
 
 
+def test_shards_on_executors_give_the_same_trees_and_survive_the_loss_of_their_cache(spark, training, monkeypatch):
+    settings = replace(MAIN, max_depth=2, round_limit=4)
+    expected = train(training, INPUTS, settings).node_table(spark).collect()
+    context, auc = spark.sparkContext, shards.ClusterShards.auc
+
+    def auc_after_a_loss(self):
+        for rdd_id in context._jsc.getPersistentRDDs():
+            context._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        return auc(self)
+
+    monkeypatch.setattr(shards, "ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(shards.ClusterShards, "auc", auc_after_a_loss)
+    with session_settings(spark, {MAX_LOCAL_BYTES_SETTING: "0"}):
+        for tasks in (2, 5):
+            assert train(training.repartition(tasks), INPUTS, settings).node_table(spark).collect() == expected
+    assert not context._jsc.getPersistentRDDs()
+    assert not list(Path(urlparse(context.getCheckpointDir()).path).glob("rdd-*"))
+
+
+def test_every_node_holds_the_sums_of_its_rows_and_the_best_split(spark, training):
+    settings = replace(MAIN, max_depth=3, row_share=1, input_share=1, level_share=1, learning_rate=0.5, round_limit=3)
+    data, frame = Examples.of(training, INPUTS), training.toPandas()
+    nodes = fit(data, settings).node_table(spark).toPandas()
+    margins = np.full(len(frame), np.log(frame.label.mean() / (1 - frame.label.mean())))
+    assert list(nodes.base_margin.unique()) == [approx(margins[0])]
+    for _, tree in nodes.groupby("round_no"):
+        probability = 1 / (1 + np.exp(-margins))
+        amounts, members = np.stack([frame.label - probability, probability * (1 - probability)]), {1: frame.id >= 0}
+        for node in tree.itertuples():
+            rows = members.pop(node.node_id)
+            residual, weight = amounts @ rows
+            assert (node.drawn_rows, node.residual, node.weight) == approx((rows.sum(), residual, weight), abs=1e-6)
+            if node.feature_name is None:
+                assert node.leaf_value == approx(0.5 * residual / (weight + 1))
+                margins += rows * node.leaf_value
+                continue
+            below = frame[node.feature_name] < node.threshold
+            others = (frame[name] < edge for name, edges in zip(INPUTS, data.edges) for edge in edges)
+            assert merit(amounts, rows, below) == approx(max(merit(amounts, rows, other) for other in others))
+            members |= {2 * node.node_id: rows & below, 2 * node.node_id + 1: rows & ~below}
+        assert not members
+        assert list(tree.train_auc.unique()) == [approx(rank_auc(margins, frame.label), abs=1e-12)]
+
+
+def merit(amounts, rows, below):
+    residuals, weights = amounts @ np.stack([rows & below, rows & ~below], axis=1)
+    return (residuals**2 / (weights + 1)).sum() * (weights.min() >= 1)
+
+
+def test_the_default_model_draws_its_share_of_rows_and_is_calibrated(training):
+    model = train(training, INPUTS, MAIN)
+    drawn = [each.drawn_rows[1] for each in model.rounds]
+    assert (np.mean(drawn), np.std(drawn)) == approx((0.9 * 1500, (0.09 * 1500) ** 0.5), abs=3)
+    scored = model.score(training).toPandas()
+    assert scored.prob.mean() == approx(scored.label.mean(), abs=0.01)
+    assert scored.prob.min() < 0.1 and scored.prob.max() > 0.8
+
+
 def test_importance_counts_every_split_once(model):
     importance = model.split_importance()
-    assert sum(importance.values()) == (model.ensemble.totalNumNodes - model.tree_count) // 2
+    assert sum(importance.values()) == sum(len(each.tree.nodes) // 2 for each in model.rounds)
     assert importance["constant"] == 0
     assert importance["strong"] > importance["noise"]
 
@@ -90,50 +151,43 @@ def test_with_nothing_to_learn_every_row_gets_the_base_rate(spark, training, hol
     assert list(set(probabilities(RedemptionModel.load(spark, str(tmp_path)), holdout).values())) == [rate]
 
 
-def test_auc_after_each_round_is_that_of_a_model_with_so_many_trees(training, holdout, monkeypatch):
-    monkeypatch.setattr(trees, "TREES_PER_SUBTOTAL", 2)
+def test_auc_after_each_round_is_that_of_a_model_with_so_many_trees(training, holdout):
     settings = replace(MAIN, max_depth=3, learning_rate=0.3)
-    with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS) as watched:
-        aucs = learning_curve(data, settings.limited_to(5), watched)
-        for round_no in (1, 4, 5):
-            model = fit(data, settings.limited_to(round_no))
-            scored = model.score(holdout).toPandas()
-            assert aucs[round_no] == approx(rank_auc(scored.prob, scored.label), abs=1e-12)
-        assert trees.auc_by_round(model.ensemble, watched.rows, every=3) == {3: aucs[3], 5: aucs[5]}
-    assert list(aucs) == [1, 2, 3, 4, 5]
+    data = Examples.of(training, INPUTS)
+    aucs = fit(data, settings.limited_to(5), watched=Examples.of(holdout, INPUTS, data.edges)).aucs
+    for round_no in (1, 4, 5):
+        scored = fit(data, settings.limited_to(round_no)).score(holdout).toPandas()
+        assert aucs[round_no - 1] == approx(rank_auc(scored.prob, scored.label), abs=1e-12)
+    assert len(aucs) == 5
+
 
+def test_the_earliest_best_round_counts():
+    assert best_rounds([0.6, 0.7, 0.7, 0.65, 0.9]) == [1, 2, 2, 2, 5]
+    assert best_rounds([]) == []
 
-def test_the_earliest_best_round_counts_and_patience_ends_the_list():
-    assert trees.best_rounds({1: 0.6, 2: 0.7, 3: 0.7, 4: 0.65, 5: 0.9}, patience=2) == {1: 1, 2: 2, 3: 2, 4: 2}
-    assert trees.best_rounds({1: 0.6, 2: 0.5, 3: 0.7}, patience=2) == {1: 1, 2: 1, 3: 3}
-    assert trees.best_rounds({2: 0.6, 4: 0.5, 6: 0.6, 8: 0.9}, patience=3) == {2: 2, 4: 2, 6: 2}
-    assert trees.best_rounds({}, patience=2) == {}
+
+@pytest.mark.parametrize(("gains_at", "stop"), [((), 51), ((51,), 101), ((52,), 51), ((37, 60, 109), 159)])
+def test_a_gain_in_any_round_postpones_the_stop_and_no_tree_is_grown_in_vain(training, monkeypatch, gains_at, stop):
+    grown, grow_tree = [], boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda *given: grown.append(grow_tree(*given)) or grown[-1])
+    monkeypatch.setattr(shards.LocalShards, "auc", lambda _: 0.6 + len(grown) / 1000 * (len(grown) in gains_at))
+    assert train(training, INPUTS, SHALLOW.limited_to(5000)).tree_count == len(grown) == stop
 
 
 def test_training_stops_long_before_its_limit_once_the_auc_stalls(training):
     settings = replace(SHALLOW, input_share=1, round_limit=5000, patience=2)
-    with cached_examples(training.withColumn("strong", F.col("label")), INPUTS) as separable:
-        assert learning_curve(separable, settings, separable) == {1: 1.0, 2: 1.0, 3: 1.0}
-        assert fit(separable, settings).tree_count == 3
+    assert train(training.withColumn("strong", F.col("label")), INPUTS, settings).aucs == [1.0, 1.0, 1.0]
 
 
 def test_there_is_no_learning_curve_without_both_labels(training):
-    with cached_examples(training.where("label = 0"), INPUTS) as negatives:
-        assert learning_curve(negatives, MAIN, negatives) == {}
+    assert train(training.where("label = 0"), INPUTS, MAIN).aucs == []
 
 
-def test_the_stop_on_watched_rows_does_not_depend_on_how_the_budget_grows(training, holdout, monkeypatch):
-    settings = replace(SHALLOW, max_depth=1, input_share=1, round_limit=200, patience=2)
-    curves = {}
-    with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS) as watched:
-        for growth in (3, 10):
-            monkeypatch.setattr(boosting, "BUDGET_GROWTH", growth)
-            curves[growth] = learning_curve(data, settings, watched)
-    aucs = curves[3]
-    assert aucs == curves[10]
-    # The stop lies beyond the first budget of the one run and within that of the other.
-    assert 200 // 3**3 < len(aucs) < 200 // 10
-    assert max(aucs, key=aucs.get) + settings.patience == len(aucs)
+def test_watched_rows_end_a_training_that_overfits(training, holdout):
+    settings = replace(MAIN, learning_rate=0.3, round_limit=200, patience=5)
+    data = Examples.of(training, INPUTS)
+    aucs = fit(data, settings, watched=Examples.of(holdout, INPUTS, data.edges)).aucs
+    assert len(aucs) == best_rounds(aucs)[-1] + 5 < fit(data, settings).tree_count
 
 
 @pytest.mark.parametrize("round_limit", [0, 5001])
@@ -142,8 +196,7 @@ def test_round_limit_is_bounded(round_limit):
         MAIN.limited_to(round_limit)
 
 
-def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout, monkeypatch):
-    monkeypatch.setattr(learners, "TREES_PER_STAGE", 2)
+def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout):
     scored = score_with_ensemble(THREE_LEARNERS, training, holdout, INPUTS, round_limit=5).toPandas()
     for column in (*THREE_LEARNERS, "prob"):
         assert scored[column].between(0, 1).all()
@@ -156,9 +209,24 @@ def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout,
 
 def test_subset_search_adds_what_helps_in_order_of_gain(training, holdout):
     families = {name: [name] for name in ("noise", "weak", "strong")}
-    with cached_examples(training, INPUTS) as data, cached_examples(holdout, INPUTS, keep=["id"]) as unseen:
-        trials = search_subsets(data, unseen, F.col("id") < 1000, families, ["noise"], QUICK, ["constant"])
+    data, settings = Examples.of(training, INPUTS), replace(QUICK, input_share=1)
+    trials = search_subsets(data, holdout, F.col("id") < 1000, families, ["noise"], settings, ["constant"])
     accepted = [trial for trial in trials if trial.accepted]
     path = [(trial.step, trial.change, trial.family) for trial in accepted]
     assert path == [(0, "start", None), (1, "add", "strong"), (2, "add", "weak")]
     assert accepted[-1].check_auc > accepted[0].check_auc + 0.2
+
+
+def test_subset_search_returns_to_a_family_that_helps_only_beside_another(spark):
+    # The rate is 0.3 for either value of "second", unless "first" tells which way it points.
+    tenths = {(0, 0): 1, (0, 1): 3, (1, 0): 5, (1, 1): 3}
+    cases = [(*cell, n, int(n % 10 < positives)) for cell, positives in tenths.items() for n in range(200)]
+    rows = report_table(spark, cases, "first int, second int, id int, label int")
+    families, settings = {"second": ["second"], "first": ["first"]}, replace(QUICK, input_share=1, row_share=1)
+    trials = search_subsets(Examples.of(rows, list(families)), rows, F.col("id") < 100, families, [], settings)
+    assert [(trial.step, trial.family, trial.accepted) for trial in trials[1:]] == [
+        (1, "second", False),
+        (1, "first", True),
+        (2, "second", True),
+        (3, "first", False),
+    ]

@@ -19,7 +19,7 @@ MAX_CONCURRENT_ACTIONS = 4
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``action`` to every item and return the results in order.
 
-    Boosting is a long chain of short jobs, and one chain alone leaves executors idle between them.
+    A chain of short jobs alone leaves executors idle between them.
     The actions stay in the caller's job group, so cancelling it stops them all.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

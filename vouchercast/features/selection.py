@@ -6,6 +6,8 @@ import itertools
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def input_values(inputs: Sequence[str]) -> Column:
     return F.expr(f"CAST(array({', '.join(f'double({name})' for name in inputs)}) AS ARRAY<DOUBLE>)")
 
 
+def value_matrix(values: pa.ListArray, input_count: int) -> np.ndarray:
+    """A batch of ``input_values`` as one contiguous row per input, with NaN for null."""
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), input_count).T.copy()
+
+
 def input_sum(inputs: Sequence[str]) -> Column:
     """A checksum of a row's inputs, by which two builds can be compared without listing them all."""
     # Summing in groups keeps the expression shallow.

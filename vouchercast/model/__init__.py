@@ -1 +1 @@
-"""Boosted-tree redemption models on Spark ML."""
+"""Boosted-tree redemption models, grown from histograms that Spark adds up over shards of the examples."""

@@ -3,62 +3,112 @@
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import accumulate, groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchercast.model.examples import Examples, cached_examples, with_vector
+from vouchercast.features.selection import input_values, value_matrix
+from vouchercast.model.examples import Examples, check_inputs
+from vouchercast.model.objectives import margin_of, probabilities
 from vouchercast.model.settings import BoostingSettings
-from vouchercast.model.trees import auc_by_round, best_rounds, split_counts
+from vouchercast.model.shards import Round, histograms
+from vouchercast.model.trees import NO_SPLIT, Tree, grow_tree
 from vouchercast.sources.reports import report_table
 from vouchercast.sources.storage import is_complete, join_path, write_table
 
 log = logging.getLogger(__name__)
 
-# A long training is tried with ever larger budgets of rounds, each this many times the one before.
-BUDGET_GROWTH = 4
+_NODES = """
+    round_no int, node_id int, feature_name string, threshold double, drawn_rows bigint, residual double,
+    weight double, leaf_value double, base_margin double, train_auc double"""
+
+
+@dataclass(frozen=True)
+class BoostingRound:
+    """A tree, the number of drawn rows in each of its nodes, and the watched AUC of all trees up to it."""
+
+    tree: Tree
+    drawn_rows: np.ndarray
+    auc: float
 
 
 @dataclass(frozen=True)
 class RedemptionModel:
-    """Boosted trees with the names of their inputs. Without trees, every row gets ``base_rate``."""
+    """Boosted trees with the names of their inputs. Without trees, every row gets the base rate."""
 
     inputs: tuple[str, ...]
-    base_rate: float
-    ensemble: GBTClassificationModel | None = None
+    objective: str
+    base_margin: float
+    rounds: tuple[BoostingRound, ...] = ()
 
     @property
     def tree_count(self) -> int:
-        """The number of boosting rounds that the model keeps."""
-        return 0 if self.ensemble is None else self.ensemble.getNumTrees
+        """The number of boosting rounds that the model took."""
+        return len(self.rounds)
+
+    @property
+    def aucs(self) -> list[float]:
+        """The learning curve."""
+        return [each.auc for each in self.rounds]
+
+    @property
+    def final_auc(self) -> float | None:
+        """The AUC of the whole model on the rows that were watched; None if there was nothing to learn."""
+        return self.rounds[-1].auc if self.rounds else None
 
     def score(self, rows: DataFrame, column: str = "prob") -> DataFrame:
         """Add the probability of a redemption in time."""
-        return self.score_vectors(with_vector(rows, self.inputs), column).drop("features")
+        check_inputs(rows, self.inputs)
+
+        @F.arrow_udf("double")
+        def predict(values: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(value_matrix(values, len(self.inputs))))
+
+        return rows.withColumn(column, predict(input_values(self.inputs)))
 
-    def score_vectors(self, rows: DataFrame, column: str = "prob") -> DataFrame:
-        """``score`` for rows that already hold the model's inputs as the vector ``features``."""
-        if self.ensemble is None:
-            return rows.withColumn(column, F.lit(self.base_rate))
-        scored = self.ensemble.transform(rows, {self.ensemble.predictionCol: "", self.ensemble.rawPredictionCol: ""})
-        return scored.withColumn(column, vector_to_array(F.col("probability"))[1]).drop("probability")
+    def probabilities(self, values: np.ndarray) -> np.ndarray:
+        """``score`` for a matrix with one row per input."""
+        margins = np.full(values.shape[1], self.base_margin)
+        for each in self.rounds:
+            margins += each.tree.steps.take(each.tree.leaves_of(values))
+        return probabilities(self.objective, margins)
 
     def split_importance(self) -> dict[str, int]:
         """For every input, the number of nodes that split on it."""
-        counts = {} if self.ensemble is None else split_counts(self.ensemble)
-        return {name: counts.get(position, 0) for position, name in enumerate(self.inputs)}
+        counts = Counter(position for each in self.rounds for position in each.tree.inputs.tolist())
+        return {name: counts[position] for position, name in enumerate(self.inputs)}
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """One row per round and node, which is all that another system needs to score with the model.
+
+        Node ``n`` sends a row to ``2n`` if its ``feature_name`` is below ``threshold``, and else to ``2n + 1``.
+        The row's margin is ``base_margin`` plus the ``leaf_value`` that it reaches in each round.
+        """
+        return report_table(spark, self._nodes(), _NODES)
+
+    def _nodes(self) -> Iterator[tuple]:
+        for round_no, each in enumerate(self.rounds, 1):
+            tree = each.tree
+            for node in tree.nodes:
+                is_leaf = tree.inputs[node] == NO_SPLIT
+                split = (None, None) if is_leaf else (self.inputs[tree.inputs[node]], tree.thresholds[node])
+                sums = each.drawn_rows[node], tree.residuals[node], tree.weights[node]
+                yield round_no, node, *split, *sums, tree.steps[node] if is_leaf else None, self.base_margin, each.auc
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model. Its description is written last and marks it as complete."""
-        if self.ensemble is not None:
-            self.ensemble.write().overwrite().save(join_path(path, "trees"))
-        description = [(list(self.inputs), self.base_rate, self.tree_count)]
-        schema = "inputs array<string>, base_rate double, tree_count int"
+        write_table(self.node_table(spark), join_path(path, "trees"))
+        description = [(list(self.inputs), self.objective, self.base_margin)]
+        schema = "inputs array<string>, objective string, base_margin double"
         write_table(report_table(spark, description, schema), join_path(path, "description"))
 
     @staticmethod
@@ -70,63 +120,92 @@ class RedemptionModel:
     def load(cls, spark: SparkSession, path: str) -> RedemptionModel:
         """Read a model that ``save`` stored."""
         saved = spark.read.parquet(join_path(path, "description")).first()
-        ensemble = GBTClassificationModel.load(join_path(path, "trees")) if saved.tree_count else None
-        return cls(tuple(saved.inputs), saved.base_rate, ensemble)
+        nodes = sorted(spark.read.parquet(join_path(path, "trees")).toArrow().to_pylist(), key=itemgetter("round_no"))
+        rounds = (_round_of(list(group), saved.inputs) for _, group in groupby(nodes, itemgetter("round_no")))
+        return cls(tuple(saved.inputs), saved.objective, saved.base_margin, tuple(rounds))
+
+
+def _round_of(nodes: Sequence[dict], inputs: Sequence[str]) -> BoostingRound:
+    tree = Tree.stump(max(node["node_id"] for node in nodes).bit_length() - 1)
+    drawn_rows = np.zeros(len(tree.steps), np.int64)
+    for node in nodes:
+        at = node["node_id"]
+        drawn_rows[at], tree.residuals[at], tree.weights[at] = node["drawn_rows"], node["residual"], node["weight"]
+        if node["feature_name"] is None:
+            tree.steps[at] = node["leaf_value"]
+        else:
+            tree.inputs[at], tree.thresholds[at] = inputs.index(node["feature_name"]), node["threshold"]
+    return BoostingRound(tree, drawn_rows, nodes[0]["train_auc"])
 
 
 def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> RedemptionModel:
     """``fit`` one model on the rows of a stored, labelled dataset."""
-    with cached_examples(rows, inputs) as data:
-        return fit(data, settings)
+    return fit(Examples.of(rows, inputs), settings)
 
 
-def fit(data: Examples, settings: BoostingSettings) -> RedemptionModel:
-    """Boost trees under logistic loss until the round limit, or until the training AUC stalls.
+def fit(
+    data: Examples, settings: BoostingSettings, inputs: Sequence[str] | None = None, watched: Examples | None = None
+) -> RedemptionModel:
+    """Add one tree per round to the base rate, until the round limit or until the AUC stalls.
 
-    An exact AUC costs more than a tree, so it is looked at only twice within the patience.
+    The exact AUC is taken after every round, on the training rows or else on ``watched`` ones, which must have
+    the same bins. Every tree is grown once and kept. ``inputs`` restricts the model to some of the examples'.
     """
-    if not data.learnable:
+    inputs = data.inputs if inputs is None else tuple(inputs)
+    model = RedemptionModel(inputs, settings.objective, margin_of(settings.objective, data.base_rate))
+    if not (inputs and data.has_both_labels and (watched or data).has_both_labels):
         log.warning("Nothing to learn from %d rows with %d positives", data.row_count, data.positives)
-        return RedemptionModel(data.inputs, data.base_rate)
-    if settings.round_limit <= settings.patience:
-        return RedemptionModel(data.inputs, data.base_rate, _boost(data, settings))
-    ensemble, aucs = _boost_until_stalled(data, settings, data, every=math.ceil(settings.patience / 2))
-    if max(aucs) < ensemble.getNumTrees:
-        ensemble = _boost(data, settings.limited_to(max(aucs)))
-    return RedemptionModel(data.inputs, data.base_rate, ensemble)
-
-
-def learning_curve(data: Examples, settings: BoostingSettings, watched: Examples) -> dict[int, float]:
-    """The AUC on ``watched`` after each round of boosting on ``data``, up to the limit or to where it stalls."""
-    if not data.learnable or not watched.learnable:
-        return {}
-    _, aucs = _boost_until_stalled(data, settings, watched, every=1)
-    return aucs
-
-
-def _boost(data: Examples, settings: BoostingSettings) -> GBTClassificationModel:
-    return GBTClassifier(lossType="logistic", **settings.boosting_parameters(data.row_count)).fit(data.rows)
-
-
-def _boost_until_stalled(
-    data: Examples, settings: BoostingSettings, watched: Examples, every: int
-) -> tuple[GBTClassificationModel, dict[int, float]]:
-    """Trees that reach at least to the stop, and the AUCs up to it.
-
-    Spark ML cannot add trees to a fitted model, but with the same seed it grows the same first ones.
-    So the budget grows until the AUC stalls within it. A model that stalls early never pays for the
-    round limit, and one that never stalls pays a third more.
-    """
-    budgets = [settings.round_limit]
-    while budgets[0] // BUDGET_GROWTH > settings.patience:
-        budgets.insert(0, budgets[0] // BUDGET_GROWTH)
-    for budget in budgets:
-        ensemble = _boost(data, settings.limited_to(budget))
-        aucs = auc_by_round(ensemble, watched.rows, every)
-        last, best = max(best_rounds(aucs, settings.patience).items())
-        if last >= best + settings.patience:
-            break
-    aucs = {round_no: auc for round_no, auc in aucs.items() if round_no <= last}
-    for round_no, auc in aucs.items():
-        log.info("AUC after round %d: %.6f", round_no, auc)
-    return ensemble, aucs
+        return model
+    rounds, best = [], 0
+    with closing(_boost(model, data, settings, watched)) as endless:
+        for position, latest in enumerate(endless):
+            log.info("AUC after round %d: %.6f", position + 1, latest.auc)
+            rounds.append(latest)
+            best = position if latest.auc > rounds[best].auc else best
+            if len(rounds) == settings.round_limit or position == best + settings.patience:
+                break
+    return replace(model, rounds=tuple(rounds))
+
+
+def best_rounds(aucs: Sequence[float]) -> list[int]:
+    """For each round, the earliest one with the best AUC so far. Rounds count from 1."""
+    return list(accumulate(range(1, len(aucs) + 1), lambda best, now: now if aucs[now - 1] > aucs[best - 1] else best))
+
+
+def _boost(
+    start: RedemptionModel, data: Examples, settings: BoostingSettings, watched: Examples | None
+) -> Iterator[BoostingRound]:
+    """Grow a tree whenever one is asked for. Each row keeps one running margin, so no tree is applied twice."""
+    positions = [data.inputs.index(name) for name in start.inputs]
+    # A constant input would only take the place of another in the draws.
+    usable = np.array([position for position in positions if len(data.edges[position])] or positions)
+    # The finest unit in which a shard's sums stay exact as doubles, and those of all rows fit 64 bits.
+    unit = 2.0 ** -min(32, 62 - data.row_count.bit_length())
+    random = np.random.default_rng(settings.seed)
+
+    def next_round() -> Round:
+        return Round(settings.objective, settings.row_share, unit, int.from_bytes(random.bytes(8)))
+
+    with ExitStack() as stack:
+        every = [stack.enter_context(closing(examples.shards())) for examples in (data, watched) if examples]
+        training, current = every[0], next_round()
+        for shards in every:
+            shards.update(partial(current.prepare, margins=start.base_margin))
+        while True:
+            tree = grow_tree(
+                lambda *wanted: training.total(partial(histograms, *wanted)), unit, usable, settings, current.seed
+            )
+            current = next_round()
+            for shards in every:
+                shards.update(partial(current.follow, tree))
+            yield _finished(tree, training.total(itemgetter("leaf_rows")), every[-1].auc(), data, start.inputs)
+
+
+def _finished(tree: Tree, leaf_rows: np.ndarray, auc: float, data: Examples, inputs: Sequence[str]) -> BoostingRound:
+    """Restate a tree on bins as one on the values of ``inputs``, and count the rows of its inner nodes."""
+    positions, thresholds, drawn_rows = tree.inputs.copy(), tree.thresholds.copy(), leaf_rows.copy()
+    for node in np.flatnonzero(tree.inputs != NO_SPLIT)[::-1]:
+        positions[node] = inputs.index(data.inputs[tree.inputs[node]])
+        thresholds[node] = data.edges[tree.inputs[node]][int(tree.thresholds[node]) - 1]
+        drawn_rows[node] = drawn_rows[2 * node] + drawn_rows[2 * node + 1]
+    return BoostingRound(replace(tree, inputs=positions, thresholds=thresholds), drawn_rows, auc)

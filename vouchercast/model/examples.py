@@ -1,43 +1,62 @@
-"""Dataset rows in the form that Spark ML learns from."""
+"""Dataset rows in the form that trees are grown from: every input as the number of its quantile bin."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vouchercast.features.selection import input_values
-from vouchercast.sources.storage import cached, shared_folder
+from vouchercast.features.selection import input_values, value_matrix
+from vouchercast.model.shards import BIN_COUNT, ClusterShards, LocalShards, Shard
+from vouchercast.sources.storage import stage
 
-# Boosting scans its examples once per tree level. Below the first bound a task is all overhead;
-# above the second its share no longer sits well in memory.
-MIN_EXAMPLES_PER_TASK = 5_000
-MAX_EXAMPLES_PER_TASK = 1_000_000
+# The edges of the bins come from about so many rows, picked by hash. All rows are then binned and learnt from.
+EDGE_SAMPLE_ROWS = 50_000
+# Examples that take up to so many bytes once binned are boosted on the submitting machine, all others on executors.
+MAX_LOCAL_BYTES_SETTING = "spark.vouchercast.maxLocalExampleBytes"
+DEFAULT_MAX_LOCAL_BYTES = 2**27
+# The arrays of a shard this large still fit the processor's cache.
+ROWS_PER_SHARD = 2**17
 
+_STATE_BYTES_PER_ROW = 34
+_BLOCKS = "bins binary, labels binary, places binary"
 
-def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the dense vector ``features``. Inputs are matched by name, so column order is free."""
-    columns = set(rows.columns)
-    absent = [name for name in inputs if name not in columns]
-    if absent:
+
+def check_inputs(rows: DataFrame, inputs: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless the rows have all inputs. These are matched by name, so column order is free."""
+    if absent := [name for name in inputs if name not in set(rows.columns)]:
         raise ValueError(f"The rows lack the model inputs {absent}")
-    return rows.withColumn("features", array_to_vector(input_values(inputs)))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached rows of ``features`` and ``label`` that several models can be fitted or judged on."""
+    """Labelled, binned rows that any number of models can be fitted on. Bin ``b`` ends just below ``edges[b]``."""
 
-    rows: DataFrame
     inputs: tuple[str, ...]
+    edges: Sequence[np.ndarray]
     row_count: int
     positives: int
+    blocks: DataFrame | Sequence[Shard]
+
+    @classmethod
+    def of(cls, dataset: DataFrame, inputs: Sequence[str], edges: Sequence[np.ndarray] | None = None) -> Examples:
+        """The examples of a stored, labelled dataset, in bins of its own unless their ``edges`` are given."""
+        check_inputs(dataset, inputs)
+        row_count, positives = dataset.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        place = F.expr(f"xxhash64({', '.join(sorted(dataset.columns))})")
+        rows = dataset.select(input_values(inputs).alias("values"), "label", place.alias("place"))
+        edges = _quantile_edges(rows, len(inputs), row_count) if edges is None else edges
+        blocks = rows.mapInArrow(partial(_binned, edges), _BLOCKS)
+        bound = int(dataset.sparkSession.conf.get(MAX_LOCAL_BYTES_SETTING, str(DEFAULT_MAX_LOCAL_BYTES)))
+        is_small = row_count * (len(inputs) + _STATE_BYTES_PER_ROW) <= bound
+        stored = list(_as_shards(blocks.collect())) if is_small else stage(blocks)
+        return cls(tuple(inputs), edges, row_count, positives, stored)
 
     @property
     def base_rate(self) -> float:
@@ -45,34 +64,60 @@ class Examples:
         return self.positives / self.row_count if self.row_count else 0.5
 
     @property
-    def learnable(self) -> bool:
-        """Whether there is anything to tell apart, and anything to tell it by."""
-        return bool(self.inputs) and 0 < self.positives < self.row_count
-
-    def restricted_to(self, inputs: Sequence[str]) -> Examples:
-        """The same examples with fewer inputs, read from the same cache."""
-        positions = [self.inputs.index(name) for name in inputs]
-        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=positions)
-        rows = slicer.transform(self.rows.withColumnRenamed("features", "all_features")).drop("all_features")
-        return replace(self, rows=rows, inputs=tuple(inputs))
-
-
-@contextmanager
-def cached_examples(dataset: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> Iterator[Examples]:
-    """The examples of a stored, labelled dataset, with the columns ``keep``, for the length of a ``with`` block.
-
-    An example's partition and place follow from its values. Row sampling therefore does not depend
-    on the layout of the input, and a partition that is lost with its executor comes back the same.
-    """
-    spark = dataset.sparkSession
-    # Spark ML cuts the lineage of its running predictions only if there is a checkpoint folder.
-    shared_folder(spark)
-    row_count, positives = dataset.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    tasks = max(
-        math.ceil(row_count / MAX_EXAMPLES_PER_TASK),
-        min(row_count // MIN_EXAMPLES_PER_TASK + 1, spark.sparkContext.defaultParallelism),
-    )
-    placed = with_vector(dataset.selectExpr("*", "xxhash64(*) AS place"), inputs)
-    arranged = placed.repartition(tasks, "place").sortWithinPartitions("place")
-    with cached(arranged.select("features", "label", *keep)) as rows:
-        yield Examples(rows, tuple(inputs), row_count, positives)
+    def has_both_labels(self) -> bool:
+        """Whether there is anything to tell apart."""
+        return 0 < self.positives < self.row_count
+
+    def shards(self) -> LocalShards | ClusterShards:
+        """Fresh working state for one model, to be closed after use."""
+        if isinstance(self.blocks, DataFrame):
+            return ClusterShards(self.blocks.rdd.mapPartitions(_as_shards))
+        return LocalShards(self.blocks)
+
+
+def _quantile_edges(rows: DataFrame, input_count: int, row_count: int) -> list[np.ndarray]:
+    stride = max(1, math.ceil(row_count / EDGE_SAMPLE_ROWS))
+    # Copies of a row share their hash, and would otherwise let the sample grow without bound.
+    sample = rows.where(F.pmod("place", F.lit(stride)) == 0).select("place", "values").distinct()
+    return [_edges_of(values) for values in value_matrix(sample.toArrow()["values"].combine_chunks(), input_count)]
+
+
+def _edges_of(values: np.ndarray) -> np.ndarray:
+    """Edges halfway between values, so that bins are about equally full, apart from values that fill one alone."""
+    # Values that differ only in their last digits are not worth telling apart.
+    distinct, counts = np.unique(values[np.isfinite(values)].astype(np.float32), return_counts=True)
+    gaps = (distinct[:-1].astype(np.float64) + distinct[1:]) / 2
+    if len(distinct) <= BIN_COUNT:
+        return gaps
+    filled = np.cumsum(np.minimum(counts, counts.sum() / BIN_COUNT))
+    return np.unique(gaps.take(np.searchsorted(filled, filled[-1] * np.arange(1, BIN_COUNT) / BIN_COUNT), mode="clip"))
+
+
+def _binned(edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values = value_matrix(batch["values"], len(edges))
+        arrays = {
+            "bins": np.array([np.searchsorted(*pair, side="right") for pair in zip(edges, values)], np.uint8),
+            "labels": batch["label"].to_numpy(zero_copy_only=False) == 1,
+            "places": batch["place"].to_numpy(),
+        }
+        yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+
+def _as_shards(blocks: Iterable[Row]) -> Iterator[Shard]:
+    held = []
+    for block in blocks:
+        held.append(block)
+        if sum(len(block.labels) for block in held) >= ROWS_PER_SHARD:
+            yield _joined(held)
+            held = []
+    if held:
+        yield _joined(held)
+
+
+def _joined(blocks: Sequence[Row]) -> Shard:
+    return {
+        "bins": np.hstack([np.frombuffer(block.bins, np.uint8).reshape(-1, len(block.labels)) for block in blocks]),
+        "labels": np.frombuffer(b"".join(block.labels for block in blocks), np.int8),
+        "places": np.frombuffer(b"".join(block.places for block in blocks), np.uint64),
+    }

@@ -1,0 +1,34 @@
+"""Three ways to boost trees toward a probability. They differ in what trees add up to, and in what a row weighs."""
+
+from __future__ import annotations
+
+import numpy as np
+
+# Logistic loss with Newton steps: a row weighs its curvature, so trees attend to the rows still in doubt.
+NEWTON = "newton"
+# Logistic loss with plain gradient steps: every row weighs the greatest curvature there is.
+GRADIENT = "gradient"
+# Squared error on the probability itself.
+SQUARES = "squares"
+OBJECTIVES = (NEWTON, GRADIENT, SQUARES)
+
+_MAX_CURVATURE = 0.25
+
+
+def margin_of(objective: str, rate: float) -> float:
+    """The margin that stands for the probability ``rate``; infinite log-odds for a rate of 0 or 1."""
+    with np.errstate(divide="ignore"):
+        return rate if objective == SQUARES else float(np.log(rate) - np.log1p(-rate))
+
+
+def probabilities(objective: str, margins: np.ndarray) -> np.ndarray:
+    """The inverse of ``margin_of``."""
+    with np.errstate(over="ignore"):
+        return margins.clip(0, 1) if objective == SQUARES else 1 / (1 + np.exp(-margins))
+
+
+def row_weights(objective: str, probability: np.ndarray) -> np.ndarray:
+    """What each row adds to the weight of its node."""
+    if objective == NEWTON:
+        return probability * (1 - probability)
+    return np.full(len(probability), _MAX_CURVATURE if objective == GRADIENT else 1.0)

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 
-MAX_ROUND_LIMIT = 5000
+from vouchercast.model.objectives import NEWTON, OBJECTIVES
 
-# Enough for a quick, well-ordered score. At a learning rate of 0.01, calibrated probabilities take
-# some hundreds of rounds.
-DEFAULT_ROUND_LIMIT = 20
+MAX_ROUND_LIMIT = 5000
 
-# A row weighs p(1-p), the curvature of the logistic loss.
-MAX_ROW_WEIGHT = 0.25
+# With the main settings, the AUC on a later window has all but levelled off by then; see ``validation_early_stop``.
+DEFAULT_ROUND_LIMIT = 400
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown.
 
-    ``row_share`` is drawn anew for every tree and ``input_share`` for every node. Training ends at
-    ``round_limit`` trees, or after ``patience`` rounds without a gain in AUC.
+    Every tree draws ``row_share`` of the rows and ``input_share`` of the inputs, and each of its levels
+    ``level_share`` of those. A leaf's step is ``learning_rate`` times its residual over its weight plus
+    ``leaf_penalty``. Training ends at ``round_limit`` trees, or after ``patience`` rounds without a gain in AUC.
     """
 
     max_depth: int
     learning_rate: float
     row_share: float
     input_share: float
+    level_share: float = 1.0
+    leaf_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     min_split_gain: float = 0.0
+    objective: str = NEWTON
     round_limit: int = DEFAULT_ROUND_LIMIT
     patience: int = 50
     seed: int = 2016
@@ -36,40 +37,25 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if not 1 <= self.round_limit <= MAX_ROUND_LIMIT:
             raise ValueError(f"round_limit must lie between 1 and {MAX_ROUND_LIMIT}, not {self.round_limit}")
-        if self.patience < 1:
-            raise ValueError(f"patience must be at least 1, not {self.patience}")
+        if min(self.patience, self.max_depth, self.min_leaf_weight) <= 0:
+            raise ValueError(f"patience, max_depth and min_leaf_weight must be positive: {self}")
+        if self.objective not in OBJECTIVES:
+            raise ValueError(f"objective must be one of {OBJECTIVES}, not {self.objective}")
 
     def limited_to(self, round_limit: int) -> BoostingSettings:
         """The same settings with another round limit."""
         return replace(self, round_limit=round_limit)
 
-    def tree_parameters(self, row_count: int) -> dict[str, object]:
-        """The limits of a single tree, as arguments of Spark ML's estimators.
-
-        Spark counts rows where the settings weigh them, and states gain per row of the node. The gain
-        is converted for the root, which leaves it lenient further down.
-        """
-        return {
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": max(1, math.ceil(self.min_leaf_weight / MAX_ROW_WEIGHT)),
-            "minInfoGain": self.min_split_gain / (MAX_ROW_WEIGHT * row_count),
-            "seed": self.seed,
-        }
-
-    def boosting_parameters(self, row_count: int) -> dict[str, object]:
-        """All settings, as arguments of Spark ML's gradient-boosted estimators."""
-        return {
-            **self.tree_parameters(row_count),
-            "stepSize": self.learning_rate,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(float(self.input_share)),
-            "maxIter": self.round_limit,
-        }
-
 
 # The two parameter sets: deep and slow, and shallow and fast.
-MAIN = BoostingSettings(max_depth=5, learning_rate=0.01, row_share=0.9, input_share=0.7)
+MAIN = BoostingSettings(max_depth=5, learning_rate=0.01, row_share=0.9, input_share=0.7, level_share=0.7)
 SHALLOW = BoostingSettings(
-    max_depth=2, learning_rate=0.1, row_share=0.7, input_share=0.763, min_leaf_weight=1.04, min_split_gain=0.22
+    max_depth=2,
+    learning_rate=0.1,
+    row_share=0.7,
+    input_share=0.763,
+    leaf_penalty=11,
+    min_leaf_weight=1.04,
+    min_split_gain=0.22,
 )
 PARAMETER_SETS = {"main": MAIN, "shallow": SHALLOW}

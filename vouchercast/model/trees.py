@@ -1,75 +1,106 @@
-"""What a fitted ensemble tells about itself: its splits, and its quality round by round."""
+"""One regression tree: how it routes rows, and how it grows level by level from histograms."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Mapping, Sequence
-
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from vouchercast.operators.auc import exact_auc
-
-# Running sums use subtotals of so many trees, which keeps their cost per round small.
-TREES_PER_SUBTOTAL = 25
-
-
-def split_counts(ensemble: GBTClassificationModel) -> Counter[int]:
-    """How many nodes split on each position of the feature vector."""
-    return Counter(map(int, re.findall(r"If \(feature (\d+) ", ensemble.toDebugString)))
-
-
-def _leaf_steps(ensemble: GBTClassificationModel) -> Column:
-    """For each tree, what its leaves add to the margin. Spark lists and numbers leaves in preorder."""
-    descriptions = re.split(r"Tree \d+ \(weight", ensemble.toDebugString)[1:]
-    trees = (
-        ", ".join(f"{float(value) * weight!r}D" for value in re.findall(r"Predict: (\S+)", description))
-        for description, weight in zip(descriptions, ensemble.treeWeights, strict=True)
-    )
-    return F.expr(f"array({', '.join(f'array({leaves})' for leaves in trees)})")
-
-
-def _sum_of(values: str, skipped: Column, count: Column) -> Column:
-    return F.aggregate(F.slice(values, skipped + 1, count), F.lit(0.0), lambda total, value: total + value)
-
-
-def probabilities_by_round(ensemble: GBTClassificationModel, examples: DataFrame, rounds: Sequence[int]) -> DataFrame:
-    """For each example and each of ``rounds``, its label and the ``prob`` that the first ``round_no`` trees give."""
-    size = F.lit(TREES_PER_SUBTOTAL)
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+from vouchercast.model.settings import BoostingSettings
+
+ROOT = 1
+NO_SPLIT = -1
+
+# A smaller gain is rounding noise.
+_LEAST_GAIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Arrays by node. Node ``n`` sends a row to ``2n`` if its input is below the threshold, else to ``2n + 1``.
+
+    ``residuals`` and ``weights`` are sums over the rows that the tree was grown on. Nodes that do not exist
+    weigh nothing, and only leaves have ``steps``.
+    """
+
+    inputs: np.ndarray
+    thresholds: np.ndarray
+    residuals: np.ndarray
+    weights: np.ndarray
+    steps: np.ndarray
+
+    @classmethod
+    def stump(cls, max_depth: int) -> Tree:
+        """A tree that is only a root, with room to grow."""
+        size = 2 ** (max_depth + 1)
+        return cls(np.full(size, NO_SPLIT), *np.zeros((4, size)))
+
+    @property
+    def nodes(self) -> np.ndarray:
+        """The nodes that exist, ascending."""
+        inner = np.flatnonzero(self.inputs != NO_SPLIT)
+        return np.sort(np.concatenate([[ROOT], 2 * inner, 2 * inner + 1]))
+
+    def leaves_of(self, values: np.ndarray) -> np.ndarray:
+        """The leaf that each example ends in. ``values`` has one contiguous row per input."""
+        count = values.shape[1]
+        inner, nodes = self.inputs != NO_SPLIT, np.arange(len(self.inputs))
+        # A leaf leads to itself, so that all examples can take the same number of steps.
+        right, limits = np.where(inner, 2 * nodes + 1, nodes), np.where(inner, self.thresholds, -np.inf)
+        starts, examples, at = inner * self.inputs * count, np.arange(count), np.full(count, ROOT)
+        for _ in range(int(nodes[inner].max(initial=0)).bit_length()):
+            at = right.take(at) - (values.take(starts.take(at) + examples) < limits.take(at))
+        return at
+
+
+# Given the tree so far, some of its leaves and some inputs: the sums of residual and weight by leaf, input and bin.
+Histograms = Callable[[Tree, np.ndarray, np.ndarray], np.ndarray]
+
+
+def grow_tree(histograms: Histograms, unit: float, inputs: np.ndarray, settings: BoostingSettings, seed: int) -> Tree:
+    """Grow the tree that lowers the penalized loss most, with bin numbers as thresholds.
+
+    ``histograms`` counts in whole multiples of ``unit``. It is asked once per level, and only about the lighter
+    child of each split, since the other is the exact difference to their parent.
+    """
+    random, tree, nodes = np.random.default_rng(seed), Tree.stump(settings.max_depth), np.array([ROOT])
+    inputs = inputs[_draw(random, len(inputs), settings.input_share)]
+    sums = histograms(tree, nodes, inputs)
+    tree.residuals[ROOT], tree.weights[ROOT] = sums[:, 0, 0].sum(axis=-1) * unit
+    for level in range(settings.max_depth):
+        seen = _draw(random, len(inputs), settings.level_share)
+        below = sums[:, :, seen].cumsum(axis=-1)
+        left, right = below * unit, (below[..., -1:] - below) * unit
+        splitting, chosen, bins = _best_splits(left, right, settings)
+        nodes = nodes[splitting]
+        tree.inputs[nodes], tree.thresholds[nodes] = inputs[seen[chosen]], bins + 1
+        for children, side in ((2 * nodes, left), (2 * nodes + 1, right)):
+            tree.residuals[children], tree.weights[children] = side[:, splitting, chosen, bins]
+        if level == settings.max_depth - 1 or not len(nodes):
+            break
+        lighter = 2 * nodes + (tree.weights[2 * nodes + 1] < tree.weights[2 * nodes])
+        measured = histograms(tree, lighter, inputs)
+        nodes, sums = np.append(lighter, lighter ^ 1), np.hstack([measured, sums[:, splitting] - measured])
+    leaves = (tree.inputs == NO_SPLIT) & (tree.weights + settings.leaf_penalty > 0)
+    shrunk = settings.learning_rate * tree.residuals[leaves]
+    tree.steps[leaves] = shrunk / (tree.weights[leaves] + settings.leaf_penalty)
+    return tree
 
-    def after(round_no: Column) -> Column:
-        blocks = F.floor(round_no / size).cast("int")
-        margin = _sum_of("subtotals", F.lit(0), blocks) + _sum_of("steps", blocks * size, round_no - blocks * size)
-        return F.struct(round_no.alias("round_no"), (1 / (1 + F.exp(-2 * margin))).alias("prob"))
 
-    leaves = vector_to_array(F.col("leaves")).cast("array<int>")
-    every_block = F.sequence(F.lit(0), F.lit(ensemble.getNumTrees // TREES_PER_SUBTOTAL))
-    return (
-        ensemble.transform(examples, {ensemble.leafCol: "leaves"})
-        .withColumn("steps", F.zip_with(_leaf_steps(ensemble), leaves, F.get))
-        .withColumn("subtotals", F.transform(every_block, lambda block: _sum_of("steps", block * size, size)))
-        .select("label", F.inline(F.transform(F.expr(f"array({', '.join(map(str, rounds))})"), after)))
-    )
+def _draw(random: np.random.Generator, count: int, share: float) -> np.ndarray:
+    return np.sort(random.permutation(count)[: math.ceil(share * count)])
 
 
-def auc_by_round(ensemble: GBTClassificationModel, examples: DataFrame, every: int = 1) -> dict[int, float]:
-    """The exact AUC on ``examples`` after every so many rounds and after the last, in order."""
-    rounds = [*range(every, ensemble.getNumTrees, every), ensemble.getNumTrees]
-    aucs = exact_auc(probabilities_by_round(ensemble, examples, rounds), ["round_no"])
-    return dict(sorted(aucs.select("round_no", "auc").collect()))
+def _best_splits(left: np.ndarray, right: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
+    """The nodes that are worth splitting, and for each the best input and the last bin to go left."""
 
+    def merit(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return residual * residual / (np.maximum(weight, settings.min_leaf_weight) + settings.leaf_penalty)
 
-def best_rounds(aucs: Mapping[int, float], patience: int) -> dict[int, int]:
-    """For each round, the earliest one with the best AUC so far. It ends where patience runs out."""
-    best_so_far = {}
-    best = None
-    for round_no, auc in aucs.items():
-        if best is None or auc > aucs[best]:
-            best = round_no
-        best_so_far[round_no] = best
-        if round_no >= best + patience:
-            break
-    return best_so_far
+    allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
+    merits = ((merit(*left) + merit(*right)) * allowed).reshape(len(allowed), -1)
+    gains = merits.max(axis=1) - merit(*left[:, :, 0, -1])
+    splitting = np.flatnonzero(gains > max(settings.min_split_gain, _LEAST_GAIN))
+    return splitting, *np.divmod(merits[splitting].argmax(axis=1), left.shape[-1])
