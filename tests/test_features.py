@@ -149,7 +149,7 @@ def test_windows_and_aggregation_give_the_same_measures(spark, odd_campaign):
     facts = as_facts(read_slices(spark, odd_campaign, [TRAIN]))
     (grain,) = grains_of(USER_HISTORY)
     aggregated = aggregate(facts, grain.keys, grain.measures)
-    assert_same_rows(annotate(facts, grain.keys, grain.measures).select(*aggregated.columns).distinct(), aggregated)
+    assert_same_rows(annotate(facts, {grain.keys: grain.measures}).select(*aggregated.columns).distinct(), aggregated)
 
 
 def test_no_two_measures_share_a_column_name():

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, session_settings
-from vouchercast.features.assembly import grains_of, measure_label_rows
+from vouchercast.features.assembly import feature_table, grains_of, measure_label_rows
 from vouchercast.features.dataset import EXTENDED_FEATURES
 from vouchercast.features.definition import WEB
+from vouchercast.features.user import USER_HISTORY
 from vouchercast.features.window import FIRST_LAST_FLAGS
+from vouchercast.operators import skew
 from vouchercast.operators.measures import exact_median
 from vouchercast.operators.skew import Lookup, attach, balanced_join, find_hot_keys
 from vouchercast.operators.slices import TRAIN
@@ -77,6 +79,31 @@ def test_a_hot_user_does_not_end_up_in_one_window(spark, as_if_large):
     assert largest_partition_share(measured) < 0.12
 
 
+def test_keys_above_the_ceiling_are_hot_however_large_the_partitions_but_only_the_heaviest(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SHARD_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 40)
+    rows = spark.range(100).selectExpr("id AS key", "explode(sequence(0, id))")
+    hot = rows.where(find_hot_keys(rows, [KEY])[KEY].holds()).select("key").distinct()
+    assert sorted(key for (key,) in hot.collect()) == list(range(60, 100))
+
+
+def test_distinct_counts_of_a_busy_user_who_is_not_set_aside_gather_no_sets(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 10**6)
+    slices = spark.range(200_001).selectExpr(
+        "IF(id = 0, 'label', 'history') AS slice_name",
+        "1L AS user_id",
+        "id AS merchant_id",
+        "id % 1000 AS coupon_id",
+        "1 AS distance",
+        "0.9D AS discount_rate",
+        "DATE '2016-03-02' AS date_received",
+        "IF(id % 2 = 1, DATE '2016-03-03', NULL) AS date_used",
+    )
+    features = feature_table(slices, ("user_id",), USER_HISTORY)
+    assert "Window" in plan_of(features) and "collect_set" not in plan_of(features)
+    assert features.select("u_merchants", "u_timely_merchants", "u_timely_coupons").first() == (200_000, 100_000, 500)
+
+
 def test_all_user_grains_share_one_shuffle(spark, odd_campaign):
     grains = [g for g in grains_of(EXTENDED_FEATURES) if g.keys[0] == "user_id" and WEB not in g.origins]
     assert len(grains) == 6
@@ -101,4 +128,4 @@ def test_a_median_scans_its_rows_once(spark, odd_campaign):
 
 def test_the_dataset_plan_forces_no_broadcast_and_stays_in_the_jvm(spark, odd_campaign, as_if_large):
     plan = plan_of(read_datasets(spark, odd_campaign, [TRAIN]))
-    assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow", plan)
+    assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow|collect_set", plan)

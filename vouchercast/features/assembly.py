@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from vouchercast.concurrency import run_concurrently
 from vouchercast.features.conditions import as_facts
 from vouchercast.features.definition import USER, WEB, Features, select_list
-from vouchercast.operators.measures import COUNT_DISTINCT, Measure, aggregate, annotate
+from vouchercast.operators.measures import COUNT_DISTINCT, MEDIAN, Measure, aggregate, annotate
 from vouchercast.operators.skew import HotKeys, Keys, Lookup, attach, find_hot_keys
 from vouchercast.operators.slices import is_label_row
 from vouchercast.sources.storage import stage
@@ -84,33 +84,35 @@ def measure_label_rows(
         lambda: find_hot_keys(label_rows, _offer_key_sets([grain.keys for grain in by_offer])),
     )
 
-    is_hot = hot_users.holds()
-    rows = _measure_by_windows(slices.where(~is_hot), columns, by_user, web)
+    in_store = [grain for grain in by_user if WEB not in grain.origins]
+    on_web = [grain.table(facts, web) for grain in by_user if WEB in grain.origins]
     if hot_users:
-        hot_web = None if web is None else web.where(is_hot)
-        rows = rows.unionByName(_measure_by_joins(facts.where(is_hot), columns, by_user, hot_web))
+        # The web log is aggregated once for both ways, and the hot rows are picked out once for all grains.
+        is_hot, on_web = hot_users.holds(), list(map(stage, on_web))
+        hot_facts, hot_on_web = as_facts(stage(slices.where(is_hot))), [table.where(is_hot) for table in on_web]
+        rows = _measure_by_windows(slices.where(~is_hot), columns, in_store, on_web)
+        rows = rows.unionByName(_measure_by_joins(hot_facts, columns, in_store, hot_on_web))
+    else:
+        rows = _measure_by_windows(slices, columns, in_store, on_web)
     offer_lookups = [Lookup(grain.table(facts, label_keys_only=True), grain.keys) for grain in by_offer]
     return attach(rows, _folded_into_one(offer_lookups, label_rows, hot_offers), hot_offers, spread_by=columns)
 
 
 def _measure_by_windows(
-    slices: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None
+    slices: DataFrame, columns: Sequence[str], grains: Sequence[Grain], user_tables: Sequence[DataFrame]
 ) -> DataFrame:
-    # In this order, a grain follows one whose keys extend its own, and needs no sort of its own.
-    windowed = sorted((grain for grain in grains if WEB not in grain.origins), key=lambda g: g.keys, reverse=True)
-    facts = as_facts(slices.repartition(*USER))
-    for grain in windowed:
-        facts = annotate(facts, grain.keys, grain.measures)
-    rows = facts.where("in_label").selectExpr(*columns, *(m.name for grain in windowed for m in grain.measures))
-    return attach(rows, [Lookup(grain.table(facts, web), grain.keys) for grain in grains if WEB in grain.origins], {})
+    facts = annotate(as_facts(slices.repartition(*USER)), {grain.keys: grain.measures for grain in grains})
+    rows = facts.where("in_label").selectExpr(*columns, *(m.name for grain in grains for m in grain.measures))
+    return attach(rows, [Lookup(table, USER) for table in user_tables], {})
 
 
 def _measure_by_joins(
-    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None
+    facts: DataFrame, columns: Sequence[str], grains: Sequence[Grain], user_tables: Sequence[DataFrame]
 ) -> DataFrame:
     label_rows = facts.where("in_label").select(*columns)
-    lookups = [Lookup(grain.table(facts, web, label_keys_only=True), grain.keys) for grain in grains]
-    return attach(label_rows.distinct(), lookups, find_hot_keys(label_rows, [grain.keys for grain in grains]))
+    lookups = [Lookup(grain.table(facts, label_keys_only=True), grain.keys) for grain in grains]
+    lookups += [Lookup(table, USER) for table in user_tables]
+    return attach(label_rows.distinct(), lookups, find_hot_keys(label_rows, [lookup.keys for lookup in lookups]))
 
 
 def attach_stored_measures(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
@@ -162,5 +164,7 @@ def feature_table(slices: DataFrame, keys: Keys, features: Features, web: DataFr
         label_keys = slices.where(is_label_row()).select(*keys).distinct()
         measured = label_keys.join(grains[0].table(slices, web), list(keys), "left")
     else:
-        measured = grains[0].table(as_facts(slices), label_keys_only=True)
+        # Each median takes a pass of its own, which should not parse the log again.
+        has_median = any(measure.function == MEDIAN for measure in grains[0].measures)
+        measured = grains[0].table(as_facts(stage(slices) if has_median else slices), label_keys_only=True)
     return measured.selectExpr(*keys, *select_list(features))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,20 +53,27 @@ def _aggregate_expression(measure: Measure, others: Sequence[Measure]) -> Column
     return F.expr(f"{call} FILTER (WHERE {measure.where}) AS {measure.name}")
 
 
-def annotate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
-    """Give every row the measures of its key, as ``aggregate`` and a join would, for the price of a sort.
+def annotate(rows: DataFrame, measures_by_keys: Mapping[tuple[str, ...], Sequence[Measure]]) -> DataFrame:
+    """Give every row the measures of its keys, as ``aggregate`` and joins would, for the price of some sorts.
 
-    All rows of a key meet in one task, so hot keys must have been set aside.
+    A distinct count flags the first row that counts for each value and adds up the flags, so all work is linear
+    in the rows of a key. Those meet in one task, so hot keys must have been set aside.
     """
-
-    def windowed(measure: Measure) -> str:
-        value = f"IF({measure.where}, {1 if measure.value == '*' else measure.value}, NULL)"
-        window = f"OVER (PARTITION BY {', '.join(keys)})"
-        if measure.function == COUNT_DISTINCT:
-            return f"bigint(size(collect_set({value}) {window})) AS {measure.name}"
-        return f"{measure.function}({value}) {window} AS {measure.name}"
-
-    return rows.selectExpr("*", *map(windowed, measures))
+    windows = defaultdict(list)
+    for keys, measures in measures_by_keys.items():
+        for measure in measures:
+            value = f"IF({measure.where}, {1 if measure.value == '*' else measure.value}, NULL)"
+            call = f"{measure.function}({value})"
+            if measure.function == COUNT_DISTINCT:
+                finer, flag = (*keys, measure.value), f"{measure.name}_first"
+                so_far = f"count({value}) OVER (PARTITION BY {', '.join(finer)} ROWS UNBOUNDED PRECEDING)"
+                windows[finer].append(f"{value} IS NOT NULL AND {so_far} = 1 AS {flag}")
+                call = f"count_if({flag})"
+            windows[keys].append(f"{call} OVER (PARTITION BY {', '.join(keys)}) AS {measure.name}")
+    # In this order, keys follow those that extend them: their flags are ready, and they need no sort of their own.
+    for keys in sorted(windows, reverse=True):
+        rows = rows.selectExpr("*", *windows[keys])
+    return rows
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -21,6 +21,9 @@ Keys = tuple[str, ...]
 # A shard is a quarter of an even partition, but never so small that splitting costs more than it saves.
 SHARDS_PER_PARTITION = 4
 MIN_SHARD_ROWS = 10_000
+# However large the partitions, a key with more rows than this is split as well, if it is among so many heaviest.
+MAX_SHARD_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
 
 
 def _fingerprint(keys: Keys) -> str:
@@ -88,11 +91,12 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys]) -> dict[Keys, HotKe
     key_sets = list(dict.fromkeys(key_sets))
     shards = [{} for _ in key_sets]
     total = rows.count() if key_sets else 0
-    shard_size = _shard_size(rows.sparkSession, total)
+    shard_size = min(_shard_size(rows.sparkSession, total), MAX_SHARD_ROWS)
     if total > shard_size:
         values = rows.selectExpr(f"posexplode(array({', '.join(map(_fingerprint, key_sets))})) AS (key_set, value)")
         frequent = values.groupBy("key_set", "value").count().where(F.col("count") > shard_size)
-        for key_set, fingerprint, count in frequent.collect():
+        bound = len(key_sets) * max(MAX_HOT_KEYS, _partitions(rows.sparkSession) * SHARDS_PER_PARTITION)
+        for key_set, fingerprint, count in frequent.orderBy(F.desc("count"), "value").take(bound):
             shards[key_set][fingerprint] = _power_of_two(count / shard_size)
     return {keys: HotKeys(keys, found) for keys, found in zip(key_sets, shards)}
 
