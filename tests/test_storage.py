@@ -94,6 +94,19 @@ def test_a_merged_batch_counts_once_also_across_a_snapshot(spark, amounts, tmp_p
     assert dict(table.read().collect()) == {"a": 111, "b": 1, "c": 1}
 
 
+def test_a_merge_reads_only_the_parts_of_its_rows(spark, amounts, tmp_path):
+    table, opened = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3, part="length(key)"), []
+
+    def add_up_and_note_parts(rows):
+        opened.append({path.split("/")[-2] for path in rows.inputFiles()})
+        return add_up(rows)
+
+    for batch_id, batch in enumerate([{}, {"a": 1, "bb": 1}, {"bb": 10}, {"a": 10, "ccc": 1}, {}]):
+        table.merge(batch_id, amounts(**batch), add_up_and_note_parts)
+    assert opened == [set(), {"part=2"}, {"part=1"}, set()]
+    assert dict(table.read().collect()) == {"a": 11, "bb": 11, "ccc": 1}
+
+
 def test_a_batch_that_fails_or_is_half_written_stays_invisible(spark, amounts, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(0, amounts(a=1))

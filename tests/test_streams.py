@@ -1,12 +1,16 @@
 """Streams must reach the same result however their input is cut up and whenever they are stopped."""
 
 import random
+import shutil
+from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.campaigns import read_rows, write_rows
 from tests.comparing import assert_matches_sql
+from vouchercast.operators.slices import SCORING
 from vouchercast.plans import feeds_sql
 from vouchercast.sources.batch_tables import AppendTable
 from vouchercast.sources.tables import FEED_LINES, SCORING_RECEIPTS, STORE_LOG, WEB_LOG, tables_in
@@ -77,6 +81,38 @@ def test_an_empty_delivery_and_a_repeated_one_add_no_receipt(spark, tmp_path):
         assert ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path)).count() == 1
 
 
+def test_a_stream_that_lost_its_progress_is_refused_instead_of_dropping_rows(spark, tmp_path):
+    write_rows(tmp_path, STORE_LOG, [(1, 2, 3, "20:1", None, "20160301", None)], "first")
+    ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path))
+    shutil.rmtree(tmp_path / "labelled_receipts" / "progress")
+    write_rows(tmp_path, STORE_LOG, [(4, 2, 3, "20:1", None, "20160301", None)], "second")
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+            ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path))
+
+
+def test_features_stored_for_one_split_do_not_serve_another_of_the_same_name(spark, odd_campaign, tmp_path):
+    serving.stream_receipt_enrichment(spark, odd_campaign, str(tmp_path))
+    august = replace(SCORING, label_start=date(2016, 8, 1))
+    with pytest.raises(ValueError, match="belongs to another split"):
+        serving.stream_receipt_enrichment(spark, odd_campaign, str(tmp_path), split=august)
+
+
+def test_a_batch_of_one_day_opens_no_file_of_another(spark, tmp_path):
+    first, second = ((1, 2, 3, "20:1", None, day, None) for day in ("19700102", "19700103"))
+    write_rows(tmp_path, STORE_LOG, [first, second], "both days")
+    ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path))
+    (other_day,) = tmp_path.glob("labelled_receipts/receipts/batch-*/part=2/*.parquet")
+    intact = other_day.read_bytes()
+    # Damaged on purpose, so that opening it would fail.
+    other_day.write_bytes(b"unreadable")
+    write_rows(tmp_path, STORE_LOG, [first, (9, *first[1:])], "first day")
+    ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path))
+    other_day.write_bytes(intact)
+    table = AppendTable(spark, str(other_day.parents[2])).read()
+    assert sorted(row.user_id for row in table.collect()) == [1, 1, 9]
+
+
 def test_csv_files_stream_with_state_on_disk_and_an_idle_run_changes_nothing(spark, tmp_path):
     deliveries = tmp_path / "online_log.csv"
     deliveries.mkdir()

@@ -21,7 +21,7 @@ from vouchercast.operators.feeds import (
     route_lines,
     winning_lines,
 )
-from vouchercast.sources.batch_tables import KeyedTable
+from vouchercast.sources.batch_tables import KeyedTable, by_day
 from vouchercast.sources.storage import join_path, output_path, stage, write_table
 from vouchercast.sources.tables import FEED_LINES, Source, read_table
 
@@ -58,7 +58,8 @@ def receipt_state_upsert(spark: SparkSession, source: Source, output_dir: str |
     The feed announces a receipt and later sends it again with its redemption or a correction, not
     always in that order. ``winning_lines`` decides which line stands.
     """
-    table = KeyedTable(spark, output_path(spark, output_dir, "receipt_state"), DELIVERY_KEYS)
+    path = output_path(spark, output_dir, "receipt_state")
+    table = KeyedTable(spark, path, DELIVERY_KEYS, part=by_day("date_received"))
     receipts = delivered_receipts(read_table(spark, source, FEED_LINES))
     month = F.trunc("delivered_at", "month").cast("string")
     by_month = stage(receipts.withColumn("month", month), partition_by=["month"])

@@ -4,6 +4,6 @@ Every job works off the files that have arrived in its input table, stops, and r
 it maintains. Called again with the same ``output_dir`` it continues where it left off. No job
 sets a watermark: rows come up to weeks late and all of them must count.
 
-What has arrived is one batch, which is cheapest. ``batch_bytes`` cuts it into smaller ones, so that
-less work is lost to a failure.
+What has arrived is cut into batches of ``batch_bytes``. Larger ones are cheaper, and smaller ones lose
+less work to a failure.
 """

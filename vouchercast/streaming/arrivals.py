@@ -13,29 +13,20 @@ from pyspark.sql import functions as F
 from vouchercast.sources.batch_tables import AppendTable
 
 
-def append_by_day(table: AppendTable, batch_id: int, rows: DataFrame, day: str) -> None:
-    """Append ``rows`` in the order of the column ``day``, so that scans can skip the days they do not need."""
-    table.append(batch_id, rows.sortWithinPartitions(day))
-
-
-def earlier_rows(table: AppendTable, batch_id: int, batch: DataFrame, day: str) -> DataFrame | None:
-    """What earlier batches stored for the days in ``batch``; None for the first batch."""
+def earlier_rows(table: AppendTable, batch_id: int, batch: DataFrame) -> DataFrame | None:
+    """What earlier batches stored in the parts that ``batch`` touches; None for the first batch."""
     earlier_batches = [n for n in table.batch_ids() if n < batch_id]
-    if not earlier_batches:
-        return None
-    # The calendar bounds this list. A range would do too, until one mistyped year stretches it over all days.
-    days = [text for (text,) in batch.select(day).distinct().select(F.col(day).cast("string")).collect()]
-    return table.read(earlier_batches).where(F.col(day).isin([F.lit(text).cast("date") for text in days]))
+    return table.read(earlier_batches, table.parts_of(batch)) if earlier_batches else None
 
 
-def append_unseen(table: AppendTable, batch_id: int, rows: DataFrame, day: str) -> None:
+def append_unseen(table: AppendTable, batch_id: int, rows: DataFrame) -> None:
     """Append the distinct ``rows`` that no earlier batch has stored. NULLs count as equal."""
     unseen = rows.distinct()
-    earlier = earlier_rows(table, batch_id, rows, day)
+    earlier = earlier_rows(table, batch_id, rows)
     if earlier is not None:
         # Finding the copies first lets Spark broadcast a small batch instead of shuffling the stored days.
         unseen = _join_equal_rows(unseen, _join_equal_rows(earlier, unseen, "left_semi"), "left_anti")
-    append_by_day(table, batch_id, unseen, day)
+    table.append(batch_id, unseen)
 
 
 def _join_equal_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:

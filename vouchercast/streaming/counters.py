@@ -14,21 +14,24 @@ from vouchercast.functions.outcomes import is_receipt, safe_ratio
 from vouchercast.operators.measures import aggregate
 from vouchercast.operators.normalize import normalize_web_log, parse_scoring_receipts, parse_store_log
 from vouchercast.operators.slices import HISTORY, HISTORY_DAYS, VALIDATION
-from vouchercast.sources.batch_tables import AppendTable, KeyedTable
+from vouchercast.sources.batch_tables import AppendTable, KeyedTable, by_bucket, by_day
 from vouchercast.sources.storage import join_path, output_path
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table_stream
 from vouchercast.streaming.arrivals import append_unseen
-from vouchercast.streaming.runner import drain
+from vouchercast.streaming.runner import DEFAULT_BATCH_BYTES, drain
 
 # Sliding histories start every 15 days, in step with the earliest history of the campaign calendar.
 SLIDE_DAYS = 15
 SLIDE_ANCHOR = VALIDATION.periods()[HISTORY].start
 
+# A table by user is cut into so many parts, of which a small batch needs few.
+USER_BUCKETS = 64
+
 _COUPON_MONTH = ("coupon_id", "month_start")
 
 
 def stream_web_user_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Keep the ten web features of every user current as actions arrive."""
     folder = output_path(spark, output_dir, "web_user_features")
@@ -41,7 +44,7 @@ def stream_web_user_features(
 
 
 def stream_sliding_merchant_history(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Keep each merchant's receipts and redemption rate current for overlapping 60-day windows.
 
@@ -74,7 +77,7 @@ def _add_popularity(counts: DataFrame) -> DataFrame:
 
 
 def stream_coupon_month_popularity(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Keep each coupon's receipts and its exact numbers of users and merchants current, month by month.
 
@@ -82,12 +85,12 @@ def stream_coupon_month_popularity(
     batch adds its receipts, and the members that are new to that list, to the stored counts.
     """
     folder = output_path(spark, output_dir, "coupon_month_popularity")
-    table = KeyedTable(spark, folder, _COUPON_MONTH)
-    seen = AppendTable(spark, join_path(folder, "members"))
+    table = KeyedTable(spark, folder, _COUPON_MONTH, part=by_day("month_start"))
+    seen = AppendTable(spark, join_path(folder, "members"), by_day("month_start"))
 
     def apply(batch_id: int, receipts: DataFrame) -> None:
         members = receipts.selectExpr(*_COUPON_MONTH, "stack(2, true, user_id, false, merchant_id) AS (is_user, id)")
-        append_unseen(seen, batch_id, members, "month_start")
+        append_unseen(seen, batch_id, members)
         arrived = receipts.selectExpr(*_COUPON_MONTH, "1 AS wc_receipts", "0 AS wc_users", "0 AS wc_merchants")
         newcomers = seen.read([batch_id]).selectExpr(
             *_COUPON_MONTH, "0 AS wc_receipts", "int(is_user) AS wc_users", "int(NOT is_user) AS wc_merchants"
@@ -134,14 +137,14 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def stream_first_last_receipts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Track each user's first and last receiving day per merchant, revising both when late receipts arrive.
 
     ``first_day_receipts`` and ``last_day_receipts`` count the receipts that tie on those days.
     """
     folder = output_path(spark, output_dir, "first_last_receipts")
-    table = KeyedTable(spark, folder, USER + MERCHANT)
+    table = KeyedTable(spark, folder, USER + MERCHANT, part=by_bucket("user_id", USER_BUCKETS))
     stream = read_table_stream(spark, source, SCORING_RECEIPTS, batch_bytes)
 
     def apply(batch_id: int, receipts: DataFrame) -> None:

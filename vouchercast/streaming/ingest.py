@@ -20,24 +20,24 @@ from vouchercast.operators.feeds import (
 )
 from vouchercast.operators.normalize import parse_store_log
 from vouchercast.operators.skew import balanced_join
-from vouchercast.sources.batch_tables import AppendTable, KeyedTable
+from vouchercast.sources.batch_tables import AppendTable, KeyedTable, by_day
 from vouchercast.sources.storage import cached, join_path, output_path
 from vouchercast.sources.tables import FEED_LINES, STORE_LOG, Source, read_table_stream
-from vouchercast.streaming.arrivals import append_by_day, append_unseen, earlier_rows
-from vouchercast.streaming.runner import drain
+from vouchercast.streaming.arrivals import append_unseen, earlier_rows
+from vouchercast.streaming.runner import DEFAULT_BATCH_BYTES, drain
 
 _FILE_KEYS = ("feed", "file_name")
 _STATUSES = (SKIPPED, ACCEPTED, REJECTED)
 
 
 def stream_labelled_receipts(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Type and label store receipts as they arrive, and append each distinct one exactly once."""
     folder = output_path(spark, output_dir, "labelled_receipts")
-    table = AppendTable(spark, join_path(folder, "receipts"))
+    table = AppendTable(spark, join_path(folder, "receipts"), by_day("date_received"))
     receipts = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
-    drain(receipts.withColumn("label", redemption_label()), folder, partial(append_unseen, table, day="date_received"))
+    drain(receipts.withColumn("label", redemption_label()), folder, partial(append_unseen, table))
     return table.read()
 
 
@@ -60,7 +60,7 @@ def _file_accounts(judged: DataFrame) -> DataFrame:
 
 
 def stream_csv_feed_load(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Append arriving lines to their feed's table or to the quarantine. Returns the account of every file."""
     folder = output_path(spark, output_dir, "feed_load")
@@ -94,7 +94,7 @@ def _pair_up(with_open_lines: DataFrame, with_used_lines: DataFrame) -> DataFram
 
 
 def stream_redemption_matching(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Pair each line that announces a receipt with each that reports its timely use, whichever comes first.
 
@@ -102,13 +102,14 @@ def stream_redemption_matching(
     lines are kept in a table, and each batch is joined to it with hot receipts split over many tasks.
     """
     folder = output_path(spark, output_dir, "redemption_matching")
-    lines, pairs = (AppendTable(spark, join_path(folder, name)) for name in ("lines", "pairs"))
+    lines = AppendTable(spark, join_path(folder, "lines"), by_day("date_received"))
+    pairs = AppendTable(spark, join_path(folder, "pairs"))
 
     def apply(batch_id: int, batch: DataFrame) -> None:
-        append_by_day(lines, batch_id, batch, "date_received")
+        lines.append(batch_id, batch)
         fresh = lines.read([batch_id])
         matches = _pair_up(fresh, fresh)
-        earlier = earlier_rows(lines, batch_id, fresh, "date_received")
+        earlier = earlier_rows(lines, batch_id, fresh)
         if earlier is not None:
             matches = matches.union(_pair_up(fresh, earlier)).union(_pair_up(earlier, fresh))
         pairs.append(batch_id, matches)

@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vouchercast.sources.storage import join_path
+from vouchercast.sources.storage import claim, join_path
+
+# The input of one batch. It bounds what a batch caches, and what a failure makes it do again.
+DEFAULT_BATCH_BYTES = 2**34
 
 # Without a watermark, state grows with the keys, so it is kept on disk rather than on the heap.
 STATE_SETTINGS = {
@@ -37,9 +40,18 @@ def drain(stream: DataFrame, folder: str, apply: Callable[[int, DataFrame], None
 
     Progress is kept below ``folder``. After a failure the last batch comes again under the same
     number, so ``apply`` must recognize it, as the tables of ``sources.batch_tables`` do.
+
+    A stream that has lost its progress would count from 0 again, and its new rows would pass for repeats.
+    It also gets a new id, so the folder is tied to the id of its first writer and refuses all others.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, batch_id: apply(batch_id, rows)).trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    spark = stream.sparkSession
+
+    def apply_as_owner(rows: DataFrame, batch_id: int) -> None:
+        claim(spark, folder, "stream", spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        apply(batch_id, rows)
+
+    writer = stream.writeStream.foreachBatch(apply_as_owner).trigger(availableNow=True)
+    with _state_on_disk(spark):
         query = writer.start(outputMode=output_mode, checkpointLocation=join_path(folder, "progress"))
     try:
         query.awaitTermination()
