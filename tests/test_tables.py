@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests.campaigns import write_rows
 from vouchercast.operators.normalize import normalize_store_log
-from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, read_table, tables_in
+from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, MultiLineCsv, read_table, tables_in
 
 STORE_HEADER = "User_id,Merchant_id,Coupon_id,Discount_rate,Distance,Date_received,Date"
 
@@ -57,6 +57,22 @@ def test_a_row_that_belongs_to_no_user_stops_the_job(spark, tmp_path):
         read_table(spark, str(tmp_path), STORE_LOG).collect()
 
 
+@pytest.mark.parametrize("line", ["1,2,3,0,95,1,20160301,20160302", "1,2,3,0.95,1,20160301", '1,2,3,"0.9\n",1,,'])
+def test_a_line_with_the_wrong_number_of_fields_stops_the_job_whatever_it_reads(spark, tmp_path, line):
+    (tmp_path / "offline_log.csv").write_text(f"{STORE_HEADER}\n1,2,3,0.9,1,20160301,\n{line}")
+    rows = read_table(spark, str(tmp_path), STORE_LOG)
+    for action in (rows.select("distance").collect, rows.where("date_received = '20160401'").collect, rows.count):
+        with pytest.raises(PySparkException, match="wrong number of fields"):
+            action()
+
+
+def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):
+    path = tmp_path / "log.csv"
+    path.write_text(f'{STORE_HEADER}\n1,2,3,"terms,\n""and"" more",1,20160301,\n4,5,6,0.9,,,20160302\n')
+    rows = read_table(spark, {STORE_LOG: MultiLineCsv(path)}, STORE_LOG)
+    assert rows.select("user_id", "discount_rate").collect() == [(1, 'terms,\n"and" more'), (4, "0.9")]
+
+
 def test_absent_tables_are_named(spark, tmp_path):
     folder = write_rows(tmp_path, STORE_LOG, [])
     assert list(tables_in(spark, folder)) == [STORE_LOG]

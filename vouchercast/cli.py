@@ -29,7 +29,7 @@ from vouchercast.plans import (
 )
 from vouchercast.session import build_session
 from vouchercast.sources.storage import join_path, write_table
-from vouchercast.sources.tables import SCHEMAS, Source, tables_in
+from vouchercast.sources.tables import SCHEMAS, MultiLineCsv, Source, tables_in
 from vouchercast.streaming import counters, ingest, serving
 
 _JOB_MODULES = (
@@ -93,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--table", action="append", default=[], type=_table_location, metavar="NAME=PATH", help="path of a single table"
     )
+    parser.add_argument("--multi-line", action="store_true", help="quoted CSV values may hold line breaks")
     parser.add_argument("--output", required=True, metavar="FOLDER", help="folder below which results are stored")
     parser.add_argument("--calendar", type=_calendar, metavar="FILE", help="JSON list of splits to use")
     parser.add_argument("--round-limit", type=int, metavar="N", help="most boosting rounds per model")
@@ -123,9 +124,10 @@ def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:
-    if not arguments.table:
-        return arguments.input
-    return {**(tables_in(spark, arguments.input) if arguments.input else {}), **dict(arguments.table)}
+    paths = {**(tables_in(spark, arguments.input) if arguments.input else {}), **dict(arguments.table)}
+    if arguments.multi_line:
+        return {table: MultiLineCsv(path) for table, path in paths.items()}
+    return paths if arguments.table else arguments.input
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -72,6 +72,14 @@ _REQUIRED_IDS = {
 }
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+_MALFORMED = "_malformed_line"
+
+
+class MultiLineCsv(str):
+    """A path, for use in a ``Source`` mapping, to CSV files whose quoted values may hold line breaks.
+
+    Such a file cannot be split and is read by a single task, so a large table should come in many.
+    """
 
 
 def _find(spark: SparkSession, folder: str, table: str) -> str | None:
@@ -93,29 +101,51 @@ def table_path(spark: SparkSession, source: Source, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Read an input table with the columns in ``SCHEMAS``; raise ``ValueError`` if one is absent."""
+    """Read an input table with the columns in ``SCHEMAS``; raise ``ValueError`` if one is absent.
+
+    A CSV line with too few or too many fields stops the job, whichever of its columns and rows the job needs.
+    """
     path = table_path(spark, source, table)
-    return _conform(spark.read.load(path, **_format_options(path)), table)
+    return _conform(_well_formed(spark.read.load(path, **_read_options(spark, source, table)), table), table)
 
 
-def read_table_stream(spark: SparkSession, source: Source, table: str, batch_bytes: int | None) -> DataFrame:
-    """Read an input table as a stream of its files: all new ones at once, or ``batch_bytes`` at a time."""
-    path = table_path(spark, source, table)
-    options = _format_options(path)
-    schema = spark.read.load(path, **options).schema
+def read_table_stream(spark: SparkSession, source: Source, table: str, batch_bytes: int) -> DataFrame:
+    """Read an input table as a stream of its files, about ``batch_bytes`` at a time."""
+    path, options = table_path(spark, source, table), _read_options(spark, source, table)
     if is_file(spark, path):
         # A file stream wants a folder or a pattern, so this is a pattern that matches the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    if batch_bytes is not None:
-        options["maxBytesPerTrigger"] = str(batch_bytes)
-    return _conform(spark.readStream.load(path, schema=schema, **options), table)
+    return _conform(_well_formed(spark.readStream.load(path, maxBytesPerTrigger=batch_bytes, **options), table), table)
 
 
-def _format_options(path: str) -> dict[str, str]:
-    if path.endswith(_CSV_SUFFIXES):
+def _read_options(spark: SparkSession, source: Source, table: str) -> dict[str, object]:
+    path = table_path(spark, source, table)
+    if not path.endswith(_CSV_SUFFIXES):
+        return {"format": "parquet", "schema": spark.read.parquet(path).schema}
+    options = {
+        "format": "csv",
+        "header": True,
+        "escape": '"',
+        "multiLine": isinstance(source, Mapping) and isinstance(source[table], MultiLineCsv),
         # A file whose header differs from that of the others is an error, not a shift of columns.
-        return {"format": "csv", "header": "true", "escape": '"', "enforceSchema": "false"}
-    return {"format": "parquet"}
+        "enforceSchema": False,
+        # A parser that skips unused fields cannot count them.
+        "columnPruning": False,
+        "columnNameOfCorruptRecord": _MALFORMED,
+    }
+    return {**options, "schema": spark.read.load(path, **options).schema.add(_MALFORMED, "string")}
+
+
+def _well_formed(raw: DataFrame, table: str) -> DataFrame:
+    """Make every use of a malformed line fail, so that no filter can drop it by its shifted values."""
+    if _MALFORMED not in raw.columns:
+        return raw
+    complaint = F.concat(F.lit(f"{table} has a line with the wrong number of fields: "), F.col(_MALFORMED))
+    failure = F.when(F.col(_MALFORMED).isNotNull(), F.raise_error(complaint))
+    fields = {name: F.coalesce(failure, F.col(f"`{name}`")) for name in raw.columns[:-1]}
+    # This keeps every row, and has the lines checked even for a count, which reads no field.
+    checked = raw.where(F.length(F.concat_ws("", fields[raw.columns[0]])) >= 0)
+    return checked.select(*(field.alias(name) for name, field in fields.items()))
 
 
 def _conform(raw: DataFrame, table: str) -> DataFrame:
