@@ -60,14 +60,12 @@ def merchant_features(spark: SparkSession, source: Source, split: Split) -> Data
     return merchants.table(as_facts(receipts)).selectExpr(*MERCHANT, *select_list(STORED_MERCHANT_FEATURES))
 
 
-def refresh_table(table: KeyedTable, wanted: DataFrame) -> DataFrame:
-    """Bring ``table`` to the state ``wanted`` by writing only what differs. Returns the comparison."""
-    comparison = stage(compare_tables(table.read(), wanted, table.keys))
-    changes = comparison.where(F.col("change_kind") != SAME)
+def refresh_table(table: KeyedTable, wanted: DataFrame) -> None:
+    """Bring ``table`` to the state ``wanted`` by writing only what differs."""
+    changes = stage(compare_tables(table.read(), wanted, table.keys).where(F.col("change_kind") != SAME))
     if not changes.isEmpty():
         marked = changes.withColumn("gone", F.col("change_kind") == DELETE).drop("change_kind")
         table.upsert(table.next_batch_id(), marked, deleted_if="gone")
-    return comparison
 
 
 def incremental_merchant_features(
@@ -75,9 +73,12 @@ def incremental_merchant_features(
 ) -> DataFrame:
     """Move the stored merchant features to the history of ``new``, and report each merchant's change.
 
-    If nothing is stored yet, the table is first built for the history of ``old``.
+    If nothing is stored yet, the table is first built for the history of ``old``. The report compares the two
+    histories, so a rerun returns it again, although it finds nothing left to write.
     """
     table = KeyedTable(spark, output_path(spark, output_dir, "merchant_features"), MERCHANT)
+    before, after = (stage(merchant_features(spark, source, split)) for split in (old, new))
     if table.next_batch_id() == 0:
-        table.upsert(0, merchant_features(spark, source, old))
-    return refresh_table(table, merchant_features(spark, source, new)).fillna(0)
+        table.upsert(0, before)
+    refresh_table(table, after)
+    return compare_tables(before, after, MERCHANT).fillna(0)
