@@ -72,11 +72,15 @@ SQL_OF_JOB = {
     datasets.extended_train_dataset: datasets_sql.EXTENDED_TRAIN_DATASET,
     datasets.importance_pruned_datasets: datasets_sql.IMPORTANCE_PRUNED_DATASETS,
     datasets.dataset_input_profile: datasets_sql.DATASET_INPUT_PROFILE,
+    datasets.point_in_time_train_dataset: datasets_sql.POINT_IN_TIME_TRAIN_DATASET,
+    datasets.input_correlations: datasets_sql.INPUT_CORRELATIONS,
     resumable.resumable_dataset_build: resumable_sql.DATASET_CONTROL_TOTALS,
     scores.blend_scores: scores_sql.BLEND_SCORES,
     scores.score_auc: scores_sql.SCORE_AUC,
     scores.coupon_auc: scores_sql.COUPON_AUC,
     scores.blend_weight_search: scores_sql.BLEND_WEIGHT_SEARCH,
+    scores.score_calibration: scores_sql.SCORE_CALIBRATION,
+    scores.score_file_reconciliation: scores_sql.SCORE_FILE_FINDINGS,
     audits.log_quality_report: audits_sql.LOG_QUALITY_REPORT,
     audits.history_coverage: audits_sql.HISTORY_COVERAGE,
     audits.outcome_leak_audit: audits_sql.OUTCOME_LEAK_AUDIT,

@@ -6,6 +6,8 @@ unreadable. None of them raises, whether or not the session runs in ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,13 @@ def may_be_day_between(column: str, first: int, last: int) -> Column:
     return F.expr(f"({column} >= '{first:08d}' AND {column} < '{last:08d}~') OR startswith({column}, ' ')")
 
 
+def may_be_day_in_months(column: str, months: Collection[int]) -> Column:
+    """``may_be_day_between`` for some months (yyyymm). One stray month does not let all those in between pass."""
+    first, last = min(months, default=0), max(months, default=0)
+    in_a_month = F.substring(F.trim(column), 1, 6).isin([f"{month:06d}" for month in months])
+    return may_be_day_between(column, 100 * first, 100 * last + 31) & in_a_month
+
+
 def parse_min_spend(column: str) -> Column:
     """X of a threshold offer ``X:Y`` ("spend X, save Y"); NULL for any other discount."""
     return _if_form(column, THRESHOLD_OFFER, _offer_part(column, 1))

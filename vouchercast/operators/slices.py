@@ -144,6 +144,12 @@ def is_label_row() -> Column:
     return (F.col(SLICE) == LABEL) & F.col("date_received").isNotNull()
 
 
+def without_later_uses(slices: DataFrame, day: date) -> DataFrame:
+    """The slices with a history as it looked on the eve of ``day``: a row used from then on is not used yet."""
+    unknown = (F.col(SLICE) == HISTORY) & (F.col("date_used") >= day)
+    return slices.withColumn("date_used", F.when(~unknown, F.col("date_used")))
+
+
 def belongs_to(splits: Iterable[Split]) -> Column:
     """Whether a row of slices or datasets is part of one of ``splits``."""
     return F.col(SPLIT).isin([split.name for split in splits])

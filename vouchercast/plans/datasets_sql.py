@@ -2,7 +2,7 @@
 
 from vouchercast.plans import history_features_sql as history
 from vouchercast.plans import window_features_sql as window
-from vouchercast.plans.inputs_sql import LONG_SLICES, PERIODS, STANDARD_SLICES, over_split, union
+from vouchercast.plans.inputs_sql import LONG_SLICES, PERIODS, STANDARD_SLICES, TRAIN_SLICES, day, over_split, union
 
 _USER = "user_id"
 _MERCHANT = "merchant_id"
@@ -102,6 +102,41 @@ SELECT user_id, coupon_id, date_received, is_late, x_merchant_unredeemed_share,
     m_redeemer_share, um_plain_purchases, label, {_INPUT_SUM}
 FROM ({EXTENDED_ROWS})"""
 
+_KNOWN_HISTORY = f"""
+SELECT * REPLACE (NULL::DATE AS date_used, 0 AS gap, 0 AS label)
+FROM ({TRAIN_SLICES["history"]}) WHERE date_used >= DATE '2016-05-16'
+UNION ALL
+SELECT * FROM ({TRAIN_SLICES["history"]}) WHERE coalesce(date_used < DATE '2016-05-16', true)"""
+
+POINT_IN_TIME_TRAIN_DATASET = f"""
+WITH online_log AS (
+    SELECT * FROM main.online_log
+    WHERE coalesce({day("date_received")} < DATE '2016-05-16', true)
+        AND coalesce({day("date_used")} < DATE '2016-05-16', true)
+)
+SELECT user_id, coupon_id, distance, date_received, discount_rate, min_spend, u_receipts, u_redeemed, u_mean_gap,
+    wu_receipts, m_redeem_rate, c_mean_gap, um_redeemed, o_actions, o_receives, o_unused, uc_unredeemed,
+    x_user_redeemed_share, label, {_INPUT_SUM}
+FROM ({_dataset("train", TRAIN_SLICES | {"history": _KNOWN_HISTORY}, _STANDARD_TABLES)})"""
+
+# Row 0 keeps the names in view when there is no other.
+INPUT_CORRELATIONS = f"""
+WITH amounts AS MATERIALIZED (
+    UNPIVOT (
+        SELECT row_no, coalesce(COLUMNS(* EXCLUDE (row_no, split_name, user_id, coupon_id, date_received)), 0)::DOUBLE
+        FROM (
+            SELECT row_number() OVER () AS row_no, * FROM ({ALL_STANDARD_ROWS}) WHERE split_name <> 'test'
+            UNION ALL BY NAME SELECT 0 AS row_no
+        )
+    )
+    ON COLUMNS(* EXCLUDE (row_no)) INTO NAME name VALUE amount
+)
+SELECT a.name AS first_name, b.name AS second_name, count(*) - 1 AS row_count,
+    nullif(corr(a.amount, b.amount) FILTER (row_no > 0), 'NaN') AS correlation
+FROM amounts AS a JOIN amounts AS b USING (row_no)
+WHERE a.name < b.name
+GROUP BY ALL"""
+
 # One row that belongs to no split keeps the input names in view when all datasets are empty.
 _INPUT_VALUES = f"""
 UNPIVOT (

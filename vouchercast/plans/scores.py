@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vouchercast.functions.outcomes import RECEIPT_KEYS
-from vouchercast.functions.parsing import may_be_day_between
+from vouchercast.functions.days import day_number
+from vouchercast.functions.outcomes import RECEIPT_KEYS, has_coupon
+from vouchercast.functions.parsing import may_be_day_in_months
 from vouchercast.model.evaluation import auc_by_coupon
 from vouchercast.operators.auc import approximate_auc, exact_auc
 from vouchercast.operators.blending import (
@@ -20,6 +21,9 @@ from vouchercast.operators.blending import (
     weighted_blend,
 )
 from vouchercast.operators.normalize import parse_store_log
+from vouchercast.operators.score_checks import calibration_by_band, reconcile
+from vouchercast.operators.slices import LABEL, VALIDATION, Split, is_label_row
+from vouchercast.plans.inputs import read_slices
 from vouchercast.sources.storage import output_path, stage, write_csv
 from vouchercast.sources.tables import OUTSIDE_SCORES, STORE_LOG, Source, read_table
 
@@ -32,11 +36,12 @@ BLENDS = {
 
 
 def _scores_and_labels(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    """The score files, and the labels of the days they cover, which are a small part of the log."""
+    """The score files, and the labels of the months they cover, which are a small part of the log."""
     scores = read_table(spark, source, OUTSIDE_SCORES)
-    days = scores.where(F.col("date_received").between(0, 99999999))
-    first, last = (day or 0 for day in days.agg(F.min("date_received"), F.max("date_received")).first())
-    covered = read_table(spark, source, STORE_LOG).where(may_be_day_between("date_received", first, last))
+    months = scores.selectExpr("date_received div 100 AS month").distinct()
+    # The calendar bounds this list.
+    real = [month for (month,) in months.where("month BETWEEN 101 AND 999912 AND month % 100 <= 12").collect()]
+    covered = read_table(spark, source, STORE_LOG).where(may_be_day_in_months("date_received", real))
     return scores, receipt_labels(parse_store_log(covered))
 
 
@@ -84,6 +89,24 @@ def coupon_auc(spark: SparkSession, source: Source) -> DataFrame:
     return auc_by_coupon(_labelled_scores(spark, source))
 
 
+def score_calibration(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare each model's probabilities with the observed redemption rate in each tenth of the scale.
+
+    Blending assumes that the models' scales agree, which holds only if each is calibrated.
+    """
+    return calibration_by_band(_labelled_scores(spark, source))
+
+
+def score_file_reconciliation(spark: SparkSession, source: Source, split: Split = VALIDATION) -> DataFrame:
+    """List the missing, unexpected, invalid, conflicting and repeated scores in each model's file.
+
+    A file should score every receipt of the label window of ``split`` exactly once.
+    """
+    receipts = read_slices(spark, source, [split], [LABEL]).where(is_label_row() & has_coupon())
+    expected = receipts.withColumn("date_received", day_number("date_received"))
+    return reconcile(read_table(spark, source, OUTSIDE_SCORES), expected)
+
+
 def blend_weight_search(spark: SparkSession, source: Source) -> DataFrame:
     """Try all 66 ways to weigh the three models in tenths, and mark those with the best AUC.
 

@@ -68,3 +68,31 @@ blends AS (
 )
 SELECT {_WEIGHTS}, coalesce(receipts, 0) AS receipts, auc, coalesce(auc = max(auc) OVER (), false) AS is_best
 FROM weights LEFT JOIN ({_auc("FROM blends", _WEIGHTS)}) USING ({_WEIGHTS})"""
+
+SCORE_CALIBRATION = f"""
+SELECT *, sum(receipts * abs(mean_prob - observed_rate)) OVER model / sum(receipts) OVER model
+    AS model_calibration_error
+FROM (
+    SELECT model_name, len(list_filter(range(1, 10), lambda n: score >= n::DOUBLE / 10))::INTEGER AS band,
+        count(*) AS receipts, sum(label)::BIGINT AS positives, avg(score) AS mean_prob, avg(label) AS observed_rate
+    FROM ({_MATCHED}) GROUP BY model_name, band
+)
+WINDOW model AS (PARTITION BY model_name)"""
+
+SCORE_FILE_FINDINGS = f"""
+WITH due AS (
+    SELECT unnest((SELECT list(DISTINCT model_name) FROM outside_scores)) AS model_name, {_KEYS}, true AS expected
+    FROM ({_LABELS}) WHERE coupon_id <> -1 AND date_received BETWEEN 20160331 AND 20160430
+),
+given AS (
+    SELECT model_name, {_KEYS}, count(*) AS total, count(*) - count(valid) AS invalid,
+        min(valid) AS min_prob, max(valid) AS max_prob
+    FROM (SELECT *, CASE WHEN prob BETWEEN 0 AND 1 AND NOT isnan(prob) THEN prob END AS valid FROM outside_scores)
+    GROUP BY ALL
+)
+SELECT model_name, {_KEYS},
+    CASE WHEN expected IS NULL THEN 'unexpected' WHEN total IS NULL THEN 'missing' WHEN invalid > 0 THEN 'invalid'
+        WHEN min_prob < max_prob THEN 'conflicting' WHEN total > 1 THEN 'repeated' END AS finding,
+    coalesce(total, 0) AS score_rows, coalesce(invalid, 0) AS invalid_rows, min_prob, max_prob
+FROM due FULL JOIN given USING (model_name, {_KEYS})
+WHERE finding IS NOT NULL"""
