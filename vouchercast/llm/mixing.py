@@ -75,13 +75,15 @@ def poisson_quantile(rate: Column, uniform: Column) -> Column:
     return walk(uniform * walk(F.lit(0.0)).excess).quantile
 
 
-def mix_sources(documents: DataFrame, plan: DataFrame, source: str = "source", seed: int = SEED) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, plan: DataFrame, source: str = "source", seed: int = SEED, details: bool = True
+) -> DataFrame:
     """Repeat the rows at the rates of a ``mixture_plan`` and put all copies in one random order.
 
-    Each copy has the columns of its row, its number ``copy`` out of ``n_copies``, its source's ``repeat_rate``
-    and the ``shuffle_key`` by which the result is sorted. Counts and order follow from ``seed`` and the documents
-    alone, so they survive retries and any partitioning. Repeated rows draw the same count, a null text is
-    repeated like any other of its source, and sources that the plan lacks are left out.
+    Each copy has the columns of its row. ``details`` adds its number ``copy`` out of ``n_copies``, its source's
+    ``repeat_rate`` and the ``shuffle_key`` by which the result is sorted. Counts and order follow from ``seed`` and
+    the documents alone, so they survive retries and any partitioning. Repeated rows draw the same count, a null
+    text is repeated like any other of its source, and sources that the plan lacks are left out.
     """
     rows = packed(
         documents,
@@ -94,4 +96,4 @@ def mix_sources(documents: DataFrame, plan: DataFrame, source: str = "source", s
     counted = look_up(rows, rates, "origin", spread_by="draw").withColumn("n_copies", count)
     copies = counted.select("*", F.posexplode(F.array_repeat(F.lit(True), "n_copies")).alias("copy", "present"))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy")).orderBy("shuffle_key")
-    return unpacked(shuffled, "copy", "n_copies", "repeat_rate", "shuffle_key")
+    return unpacked(shuffled, "copy", "n_copies", "repeat_rate", "shuffle_key") if details else unpacked(shuffled)
