@@ -33,7 +33,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and shuffle the documents so that the sources reach their target weights. Copies keep their id."""
-    return mix_sources(docs, mixture_plan(docs)).to(docs.schema)
+    return mix_sources(docs, mixture_plan(docs), details=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
