@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -13,8 +14,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from vouchercast.llm.batches import binary_array, chunks, offsets_of, ranges
 
 # The library takes many times a text's size while it encodes it, so it gets this much at a time.
-_BYTES_PER_CALL = 2**18
-_WORDS_PER_STRING = 256
+_BYTES_PER_CALL = 2**16
+_WORDS_PER_STRING = 64
 
 _SPACE = ord(" ")
 # The bytes that can begin neither white space, as four lead bytes of UTF-8 can, nor a special token.
@@ -25,6 +26,8 @@ class TextEncoder:
     """A tokenizer that neither truncates nor pads, and adds no special tokens."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core. The library's own threads would each keep a cache, also beyond the task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
