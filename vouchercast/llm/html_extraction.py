@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         "filter(members, member -> member.is_text).token AS fixed",
         "filter(members, member -> member.is_text AND member.fills_element).token AS dropped",
     )
-    joined = look_up(rows, known, "host", spread_by="html")
+    joined = look_up(rows, known, "host", spread_by="page_id")
     return joined.mapInArrow(_extract, "page_id bigint, url string, text string")
 
 
@@ -72,7 +72,8 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     """One row for each ``host`` with a template: its ``members`` and the token of its ``content`` element.
 
     Each member has its ``token``, its ``class`` and, as ``slot_after``, the token of a stronger class after which
-    that class is nested. Pages with the same HTML count once. A host whose pages have no varying prose gets no
+    that class is nested. A text ``fills_element`` if its element never occurs without it; only such a text is
+    cut out of an article. Pages with the same HTML count once. A host whose pages have no varying prose gets no
     template, since nothing tells its layout from its content.
     """
     outlined = pages.select(*_host_and_html()).mapInArrow(_outline, _OUTLINES)
@@ -112,12 +113,11 @@ def _equivalence_classes(outlines: DataFrame, settings: TemplateSettings) -> Dat
     sized = look_up(recurring, outlines.groupBy("host").agg(F.count("*").alias("pages")), "host", spread_by="token")
     frequent = sized.where(F.col("support") >= settings.min_share * F.col("pages"))
     # A text that recurs without any markup of its own is a popular sentence, not a part of the layout.
-    has_markup = F.bool_or(~F.col("is_text"))
-    return frequent.withColumns(
-        {
-            "large": has_markup.over(Window.partitionBy("host", "class")),
-            "fills_element": has_markup.over(Window.partitionBy("host", "class", F.expr("if(is_text, element, token)"))),
-        }
+    has_markup, element = F.bool_or(~F.col("is_text")), F.expr("if(is_text, element, token)")
+    return frequent.select(
+        "*",
+        has_markup.over(Window.partitionBy("host", "class")).alias("large"),
+        has_markup.over(Window.partitionBy("host", "class", element)).alias("fills_element"),
     ).where("large")
 
 

@@ -53,6 +53,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
 )
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -143,7 +145,7 @@ class _PageBuilder:
 
     def text(self, source: str) -> None:
         if not self.skipping:
-            self.pending.append(unescape(source))
+            self.pending.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", source)) if "&" in source else source)
             self.link_chars += self.in_link * len(self.pending[-1])
 
     def start(self, name: str, attributes: str) -> None:

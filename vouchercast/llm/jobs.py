@@ -123,6 +123,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(pages, deduce_templates(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as one marked-up text with its loss mask."""
+    return format_reply_trees(as_reply_chains(read_corpus_table(spark, folder, "conversations")))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format plain conversations, then read their turns and the text under their loss masks back as digests."""
     formatted = F.col("formatted")

@@ -67,7 +67,9 @@ def _best_leaves(jumps: list[DataFrame], paths_per_tree: int) -> DataFrame:
     """The last step of each chosen path. Spark keeps only the best of each tree in a task before it shuffles."""
     parents = jumps[0].selectExpr("above AS node").distinct()
     leaves = jumps[-1].where("above IS NULL").join(parents, "node", "left_anti")
-    paths = leaves.selectExpr("node", "node.message_id AS leaf_id", "total / length AS path_score", "length - 1 AS turn")
+    paths = leaves.selectExpr(
+        "node", "node.message_id AS leaf_id", "total / length AS path_score", "length - 1 AS turn"
+    )
     ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), F.desc("turn"), "leaf_id")
     return paths.withColumn("path_rank", F.row_number().over(ranking)).where(F.col("path_rank") <= paths_per_tree)
 
