@@ -48,7 +48,7 @@ def test_sources_reach_their_weights_in_one_order_whatever_the_partitioning(spar
 def test_odd_rows_are_repeated_like_others_and_own_columns_replace_clashing_ones(spark):
     documents = documents_of(spark, [*odd_texts(), (1, None, "en", "textless")])
     mixed = mix_sources(documents, mixture_plan(documents, epochs=20))
-    added = ["copy", "n_copies", "repeat_rate", "shuffle_key"]
+    added = ["copy", "n_copies", "target_share", "repeat_rate", "shuffle_key"]
     assert mixed.columns == [name for name in documents.columns if name != "Copy"] + added
     copies = Counter(map(tuple, mixed.select("doc_id", "text", "n_copies").collect()))
     assert {row[:2]: n // row[2] for row, n in copies.items()} == Counter(odd_texts())

@@ -81,19 +81,20 @@ def mix_sources(
     """Repeat the rows at the rates of a ``mixture_plan`` and put all copies in one random order.
 
     Each copy has the columns of its row. ``details`` adds its number ``copy`` out of ``n_copies``, its source's
-    ``repeat_rate`` and the ``shuffle_key`` by which the result is sorted. Counts and order follow from ``seed`` and
-    the documents alone, so they survive retries and any partitioning. Repeated rows draw the same count, a null
-    text is repeated like any other of its source, and sources that the plan lacks are left out.
+    ``target_share`` and ``repeat_rate``, and the ``shuffle_key`` by which the result is sorted. Counts and order
+    follow from ``seed`` and the documents alone, so they survive retries and any partitioning. Repeated rows draw the
+    same count, a null text is repeated like any other of its source, and sources that the plan lacks are left out.
     """
     rows = packed(
         documents,
         origin=F.struct(documents[source].cast("string").alias("source")),
         draw=F.xxhash64(F.lit(seed), document_key()),
     )
-    rates = plan.select(F.struct("source").alias("origin"), "repeat_rate")
+    rates = plan.select(F.struct("source").alias("origin"), "target_share", "repeat_rate")
     uniform = F.shiftrightunsigned("draw", 64 - _UNIFORM_BITS) / float(2**_UNIFORM_BITS)
     count = poisson_quantile(F.coalesce("repeat_rate", F.lit(0.0)), uniform).cast("int")
     counted = look_up(rows, rates, "origin", spread_by="draw").withColumn("n_copies", count)
     copies = counted.select("*", F.posexplode(F.array_repeat(F.lit(True), "n_copies")).alias("copy", "present"))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy")).orderBy("shuffle_key")
-    return unpacked(shuffled, "copy", "n_copies", "repeat_rate", "shuffle_key") if details else unpacked(shuffled)
+    added = ("copy", "n_copies", "target_share", "repeat_rate", "shuffle_key") if details else ()
+    return unpacked(shuffled, *added)

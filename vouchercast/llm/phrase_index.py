@@ -21,7 +21,7 @@ from vouchercast.llm.batches import NOT_ALPHANUMERIC, Words, chunks, offsets_of,
 from vouchercast.llm.frames import KEY_TYPE, keyed_texts, settle, utf8
 
 SEGMENT_BYTES = 2**22
-# The items are searched in blocks of this much text, which bounds what the driver holds and broadcasts.
+# The items are searched in blocks of this much text, which bounds each broadcast.
 ITEM_BLOCK_BYTES = 2**22
 # So many possible matches are followed up at a time.
 CANDIDATES_PER_STEP = 2**19
