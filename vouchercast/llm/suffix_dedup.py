@@ -27,6 +27,7 @@ from vouchercast.llm.anchors import anchored_pieces
 from vouchercast.llm.batches import offsets_of, slices, whole_groups
 from vouchercast.llm.bwt import seen_before
 from vouchercast.llm.frames import KEY_TYPE, keyed_texts, settle
+from vouchercast.sources.storage import join_path, passing_folder
 
 MIN_LENGTH = 100
 SHARD_BYTES = 2**18
@@ -77,7 +78,13 @@ def _shared_pieces(fragments: DataFrame, length: int, anchor_length: int, shard_
 
     A fragment is a ``text`` that begins at byte ``origin`` of the document ``key``.
     """
-    pieces = settle(fragments.mapInArrow(partial(_anchor, length, anchor_length), _PIECES))
+    with passing_folder(fragments.sparkSession) as folder:
+        anchored = fragments.mapInArrow(partial(_anchor, length, anchor_length), _PIECES)
+        places = _places_to_fetch(settle(anchored, join_path(folder, "pieces")), shard_bytes)
+    return fragments.join(places, ["key", "origin"]).mapInArrow(_fetch, _PIECE_TEXTS)
+
+
+def _places_to_fetch(pieces: DataFrame, shard_bytes: int) -> DataFrame:
     anchors = pieces.groupBy("anchor").agg(
         F.expr("count(*) > 1 OR any(echoes) AS recurs"), F.ceil(F.sum("size") / shard_bytes).alias("shard_count")
     )
@@ -88,8 +95,7 @@ def _shared_pieces(fragments: DataFrame, length: int, anchor_length: int, shard_
         F.expr("shard_count > 1 AS crowded"),
     )
     shared = pieces.join(settle(anchors.where("recurs").drop("recurs")), "anchor")
-    places = settle(shared.groupBy("key", "origin").agg(F.collect_set(place).alias("places")))
-    return fragments.join(places, ["key", "origin"]).mapInArrow(_fetch, _PIECE_TEXTS)
+    return settle(shared.groupBy("key", "origin").agg(F.collect_set(place).alias("places")))
 
 
 def _anchor(length: int, anchor_length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
