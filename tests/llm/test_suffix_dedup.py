@@ -76,6 +76,12 @@ def test_pieces_hold_every_string_once_and_equal_strings_share_their_anchor(text
     assert places == [(number, n) for number, text in enumerate(texts * 2) for n in range(len(text) - length + 1)]
 
 
+def test_a_shard_too_large_for_packed_keys_is_sorted_as_well():
+    text = random.Random(1).randbytes(1_100_000)
+    repeated = seen_before([text[start : start + 50] for start in range(0, len(text), 50)] * 2, 40)
+    assert not repeated[: len(repeated) // 2].any() and repeated[len(repeated) // 2 :].all()
+
+
 def test_odd_texts_and_repeats_at_the_length_limit(spark):
     passage = "".join(random.Random(1).choices("abcdefgh", k=100))
     texts = [(1, f"<{passage}>"), (2, f"({passage[:99]})"), (3, f"é{passage}é"), (4, passage[:50]), (5, passage[50:])]

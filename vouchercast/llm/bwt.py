@@ -14,33 +14,46 @@ from vouchercast.llm.batches import offsets_of
 
 # Two symbols come before the 256 bytes: the end of the whole text, and the end of each piece in it.
 _END, _SEPARATOR, _FIRST_BYTE = 0, 1, 2
-_SYMBOL_BITS = 9
-_SYMBOLS_PER_KEY = 7
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in ascending order, by prefix doubling. The last symbol must be the only 0."""
-    size = len(symbols)
-    padded = np.pad(symbols.astype(np.int64), (0, _SYMBOLS_PER_KEY))
-    keys = np.zeros(size, np.int64)
-    for offset in range(_SYMBOLS_PER_KEY):
-        keys <<= _SYMBOL_BITS
+    size, symbol_bits = len(symbols), max(int(symbols.max()).bit_length(), 1)
+    depth = (63 - size.bit_length()) // symbol_bits
+    padded, keys = np.pad(symbols.astype(np.int64), (0, depth)), np.zeros(size, np.int64)
+    for offset in range(depth):
+        keys <<= symbol_bits
         keys |= padded[offset : offset + size]
-    order, ranks = np.empty(size, np.int64), np.empty(size, np.int64)
+    ranks = np.empty(size, np.int32)
     suffixes = slots = np.arange(size)
-    depth = _SYMBOLS_PER_KEY
     while len(slots):
-        by_key = np.argsort(keys)
-        suffixes, keys = suffixes[by_key], keys[by_key]
-        opens = np.append(True, keys[1:] != keys[:-1])
-        order[slots] = suffixes
-        ranks[suffixes] = tie_starts = np.maximum.accumulate(slots * opens)
+        by_key, keys = _sorted_with_order(keys)
+        suffixes = suffixes.take(by_key)
+        bounds = np.concatenate([[True], keys[1:] != keys[:-1], [True]])
+        ranks[suffixes] = tie_starts = np.maximum.accumulate(slots * bounds[:-1])
         # Only suffixes that still tie are sorted again, by twice as many symbols.
-        tied = np.flatnonzero(~(opens & np.roll(opens, -1)))
-        suffixes, slots = suffixes[tied], slots[tied]
-        keys = tie_starts[tied] * size + ranks[suffixes + depth]
+        tied = np.flatnonzero(~(bounds[:-1] & bounds[1:]))
+        suffixes, slots = suffixes.take(tied), slots.take(tied)
+        keys = tie_starts.take(tied) * size + ranks.take(suffixes + depth)
         depth *= 2
-    return order
+    return _inverse(ranks)
+
+
+def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``argsort`` and the sorted keys. Where each key has room for its index, a plain sort is much faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return order, keys.take(order)
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed & (1 << bits) - 1, packed >> bits
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty(len(permutation), np.int32)
+    inverse[permutation] = np.arange(len(permutation), dtype=np.int32)
+    return inverse
 
 
 class _BackwardSearch:
@@ -48,29 +61,26 @@ class _BackwardSearch:
 
     def __init__(self, transform: np.ndarray) -> None:
         self.runs = np.cumsum(np.append(True, transform[1:] != transform[:-1]), dtype=np.int32)
-        self.last_to_first = np.empty(len(transform), np.int64)
-        self.last_to_first[np.argsort(transform, kind="stable")] = np.arange(len(transform))
+        self.last_to_first = _inverse(np.argsort(transform, kind="stable"))
         # A wavelet matrix from the lowest bit up. Its last level is sorted, as the suffixes' first symbols are.
         self.zeros_before = []
         for bit in range(int(transform.max()).bit_length()):
-            is_one = (transform >> bit & 1).astype(bool)
-            self.zeros_before.append(offsets_of(~is_one))
-            transform = transform[np.argsort(is_one, kind="stable")]
+            is_zero = transform & (1 << bit) == 0
+            self.zeros_before.append(np.cumsum(np.append(False, is_zero), dtype=np.int32))
+            transform = np.append(transform.compress(is_zero), transform.compress(~is_zero))
 
     def extend(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each interval and each symbol that precedes its string somewhere, the longer string's interval."""
-        one_symbol = self.runs[starts] == self.runs[ends - 1]
+        one_symbol = self.runs.take(starts) == self.runs.take(ends - 1)
         plain, mixed = np.flatnonzero(one_symbol), np.flatnonzero(~one_symbol)
-        plain_starts = self.last_to_first[starts[plain]]
-        plain_ends = plain_starts + (ends - starts)[plain]
-        starts, ends = starts[mixed], ends[mixed]
+        plain_starts = self.last_to_first.take(starts.take(plain))
+        plain_ends = plain_starts + (ends - starts).take(plain)
+        intervals = np.stack([starts.take(mixed), ends.take(mixed)])
         for zeros in self.zeros_before:
-            zero_starts, zero_ends = zeros[starts], zeros[ends]
-            starts = np.concatenate([zero_starts, zeros[-1] + starts - zero_starts])
-            ends = np.concatenate([zero_ends, zeros[-1] + ends - zero_ends])
-            filled = np.flatnonzero(starts < ends)
-            starts, ends = starts[filled], ends[filled]
-        return np.concatenate([plain_starts, starts]), np.concatenate([plain_ends, ends])
+            among_zeros = zeros.take(intervals)
+            intervals = np.hstack([among_zeros, zeros[-1] + intervals - among_zeros])
+            intervals = intervals.compress(intervals[0] < intervals[1], axis=1)
+        return np.append(plain_starts, intervals[0]), np.append(plain_ends, intervals[1])
 
 
 def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
@@ -83,13 +93,13 @@ def bounded_common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     search = _BackwardSearch(transform)
     shared = np.full(len(transform) + 1, limit, np.min_scalar_type(limit))
     shared[[0, -1]] = 0
-    starts, ends = np.array([0]), np.array([len(transform)])
+    starts, ends = np.array([[0], [len(transform)]], np.int32)
     for length in range(limit):
         starts, ends = search.extend(starts, ends)
-        new = np.flatnonzero(shared[ends] == limit)
+        new = np.flatnonzero(shared.take(ends) == limit)
         if not len(new):
             break
-        starts, ends = starts[new], ends[new]
+        starts, ends = starts.take(new), ends.take(new)
         shared[ends] = length
     return shared[:-1]
 
@@ -103,8 +113,10 @@ def seen_before(pieces: Sequence[bytes], length: int) -> np.ndarray:
     ends = offsets_of(sizes + 1)[1:] - 1
     symbols = np.frombuffer(b" ".join([*pieces, b" "]), np.uint8).astype(np.uint16) + _FIRST_BYTE
     symbols[ends], symbols[-1] = _SEPARATOR, _END
+    # Numbering only the symbols that occur makes keys deeper and the wavelet matrix flatter.
+    symbols = (np.cumsum(np.bincount(symbols) > 0, dtype=np.uint16) - 1).take(symbols)
     order = suffix_array(symbols)
-    opens = bounded_common_prefixes(symbols[order - 1], length) < length
+    opens = bounded_common_prefixes(symbols.take(order - 1), length) < length
     earliest = np.minimum.reduceat(order, np.flatnonzero(opens))
     repeated = np.ones(len(symbols), bool)
     repeated[earliest] = False
