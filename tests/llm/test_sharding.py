@@ -5,11 +5,13 @@ import re
 import zlib
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import plan_of, session_settings
 from tests.llm.corpora import documents_of, in_any_order, odd_texts, read_records
 from vouchercast.llm import jobs
+from vouchercast.llm.ordering import with_position
 from vouchercast.llm.sharding import hilbert_index, read_shards, shard_documents, write_shards
 from vouchercast.sources.reports import report_table
 
@@ -62,6 +64,14 @@ def test_shards_of_even_bytes_can_be_skipped_by_any_dimension(spark, many_ranges
         assert len(opened.split(",")) <= 8
 
 
+def test_tasks_get_even_bytes_where_long_rows_sort_together(spark):
+    rows = spark.range(4000).selectExpr("id", "IF(id < 3600, 1, 100) AS size")
+    numbered = with_position(rows, "id", "size")
+    assert numbered.where("position <> id").count() == 0
+    loads = [pq.read_table(path)["size"].to_numpy().sum() for path in numbered.inputFiles()]
+    assert max(loads) - min(loads) <= 200
+
+
 def test_an_empty_table_and_fewer_rows_than_shards(spark, tmp_path):
     empty = shard_documents(documents_of(spark, []), 4, ["lang"])
     assert write_shards(empty, str(tmp_path), ["lang"]).count() == 0

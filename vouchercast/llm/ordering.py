@@ -15,34 +15,44 @@ from pyspark.sql import functions as F
 from vouchercast.llm.frames import settle
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> DataFrame:
-    """Store ``rows`` in order, and give each its range's ``_first`` place and the weight of all ``_earlier`` ranges."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def _in_ranges(ordered: DataFrame, weight: Column) -> DataFrame:
+    """Store sorted ranges, and give each row its range's ``_first`` place and the weight of all ``_earlier`` ones."""
     stored = settle(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     totals = stored.groupBy("_range").agg(F.min("_place").alias("_first"), F.sum(weight).alias("_weight"))
     earlier = F.sum("_weight").over(Window.orderBy("_range")) - F.col("_weight")
     return stored.join(F.broadcast(totals.select("_range", "_first", earlier.alias("_earlier"))), "_range")
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``position``, which counts from 0 in ``order``. Ties are numbered one way or another, but for good."""
+def with_position(rows: DataFrame, value: str, size: str) -> DataFrame:
+    """Add ``position``, which counts from 0 in the order of ``value``. Ties are numbered in any order, but for good.
+
+    The ranges are even in the column ``size``, not in rows, so no task is swamped where large rows sort together.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = even_cuts(settle(rows.select(value, size)), value, size, tasks)
+    task = step_function(F.col(value), list(cuts.values()), list(cuts)).cast("int")
+    ordered = rows.repartitionById(tasks, task).sortWithinPartitions(value)
     position = F.col("_earlier") + F.col("_place") - F.col("_first")
-    return _in_ranges(rows, order, F.lit(1)).select(*rows.columns, position.alias("position"))
+    return _in_ranges(ordered, F.lit(1)).select(*rows.columns, position.alias("position"))
 
 
-def with_weight_before(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
+def with_weight_before(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
     """Add ``before``, the sum of the column ``weight`` over all rows that come earlier in ``order``."""
+    ranges = _in_ranges(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.col(weight))
     within = F.sum(weight).over(Window.partitionBy("_range").orderBy("_place")) - F.col(weight)
-    return _in_ranges(rows, order, F.col(weight)).select(*rows.columns, (F.col("_earlier") + within).alias("before"))
+    return ranges.select(*rows.columns, (F.col("_earlier") + within).alias("before"))
 
 
-def even_cuts(rows: DataFrame, value: str, weight: str, total: int, parts: int) -> dict[int, Any]:
-    """Cut rows with distinct values into ``parts`` runs of about equal weight, given their ``total`` weight.
+def even_cuts(rows: DataFrame, value: str, weight: str, parts: int) -> dict[int, Any]:
+    """Cut rows, which are read several times, into ``parts`` runs of ``value`` with about equal weight.
 
     Returns the least value of each part that has one. A row goes to the part that its middle falls in.
     """
+    (total,) = rows.agg(F.sum(weight)).first()
+    if not total:
+        return {}
     middle = F.col("before") + F.col(weight) / 2
-    part = F.least(F.floor(middle / max(total, 1) * parts), F.lit(parts - 1))
+    part = F.least(F.floor(middle / total * parts), F.lit(parts - 1))
     placed = with_weight_before(rows.select(value, weight), [value], weight)
     return dict(sorted(placed.groupBy(part).agg(F.min(value)).collect()))
 

@@ -22,6 +22,9 @@ BITS_PER_DIMENSION = 8
 # What a row takes beside its text.
 ROW_OVERHEAD_BYTES = 8
 
+# A sort key has 63 bits: at most so many for the place on the curve, and the rest for a hash that breaks ties.
+_MAX_CURVE_BITS = 40
+
 
 def document_size() -> Column:
     """The bytes that a document is reckoned to take in a shard."""
@@ -61,7 +64,7 @@ def hilbert_index(cell: Column, dimensions: int, bits: int) -> Column:
 def _quantile_cell(documents: DataFrame, dimension: str, cells: int) -> Column:
     """The cell of each row's value among ``cells`` that hold about equal shares of all rows; 0 for null."""
     values = documents.select(documents[dimension].alias("value")).where("value IS NOT NULL")
-    cuts = even_cuts(values.groupBy("value").count(), "value", "count", values.count(), cells)
+    cuts = even_cuts(values.groupBy("value").count(), "value", "count", cells)
     return step_function(documents[dimension], list(cuts.values()), list(cuts))
 
 
@@ -76,21 +79,23 @@ def shard_documents(
 
     The ``dimensions`` may be of any ordered type; each is cut at its exact quantiles, with nulls in the lowest
     cell. Shards are consecutive runs of the curve. Balanced by ``"rows"``, their counts are at most one apart.
-    Balanced by ``"bytes"``, each is within the largest document of the mean size. Ties on the curve go by
-    ``doc_id``, so even a cell with most of the rows is spread over tasks and shards. Repeated rows get a slot
-    each, and with fewer rows than shards some shards stay empty.
+    Balanced by ``"bytes"``, each is within the largest document of the mean size. Ties on the curve go by a hash
+    of the document, so even a cell with most of the rows is spread over tasks and shards. Repeated rows get a
+    slot each, and with fewer rows than shards some shards stay empty.
     """
-    if shard_count < 1 or balance not in ("rows", "bytes") or not 0 < bits * len(dimensions) < 64:
+    if shard_count < 1 or balance not in ("rows", "bytes") or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"Cannot cut {shard_count} shards by {balance} on {len(dimensions)} x {bits} bits")
     cell = F.array(*(_quantile_cell(documents, name, 2**bits) for name in dimensions))
     index = hilbert_index(cell, len(dimensions), bits)
-    rows = packed(documents, key=document_key(), size=document_size(), curve_index=index)
-    ordered = with_position(rows, ["curve_index", F.asc_nulls_last("key.doc_id"), "key.text_hash"])
-    row_count, total_bytes = ordered.agg(F.count("*"), F.sum("size")).first()
+    rows = packed(documents, draw=F.xxhash64(document_key()), size=document_size(), curve_index=index)
+    spare_bits = 63 - bits * len(dimensions)
+    sort_key = F.shiftleft("curve_index", spare_bits) + F.shiftrightunsigned("draw", 64 - spare_bits)
+    ordered = with_position(rows.withColumn("sort_key", sort_key), "sort_key", "size")
     if balance == "rows":
+        row_count = ordered.count()
         firsts = {shard: shard * row_count // shard_count for shard in range(shard_count)}
     else:
-        firsts = even_cuts(ordered, "position", "size", total_bytes or 0, shard_count)
+        firsts = even_cuts(ordered, "position", "size", shard_count)
     position, starts = F.col("position"), list(firsts.values())
     places = {
         "shard": step_function(position, starts, list(firsts)).cast("int"),
