@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
     yield from held
 
 
+def number_lists(column: pa.ListArray) -> Iterator[list]:
+    """A column of lists of numbers as Python lists, empty for null. ``to_pylist`` takes many times as long."""
+    values, offsets = column.flatten().to_numpy(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+    return (values[start:stop].tolist() for start, stop in pairwise(offsets.tolist()))
+
+
 def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The pieces of ``data`` between consecutive 64-bit byte ``offsets``, without a copy."""
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

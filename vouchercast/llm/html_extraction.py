@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vouchercast.llm.batches import slices
+from vouchercast.llm.batches import number_lists, slices
 from vouchercast.llm.frames import look_up, settle, utf8
 from vouchercast.llm.html_pages import ARTICLE, CONTAINER, FURNITURE, HEADLINE, TEXT, Page, parse_page
 
@@ -28,13 +28,13 @@ HEADLINE_WEIGHT = 500
 MAIN_SHARE = 2 / 3
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+_FIXED_TEXTS = "filter(members, member -> member.is_text).token AS fixed"
 _OUTLINE_FIELDS = {"tokens": pa.int64(), "parents": pa.int32(), "kinds": pa.int8(), "prose": pa.int32()}
 _OUTLINES = """
     host string, page bigint, tokens array<bigint>, parents array<int>, kinds array<tinyint>, prose array<int>,
     occurrences array<int>"""
 _USES = "host string, vote bigint, uses array<struct<class: bigint, order: bigint, slot_after: bigint>>"
 _USE_LIST = pa.list_(pa.struct([("class", pa.int64()), ("order", pa.int64()), ("slot_after", pa.int64())]))
-_PAGES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     known = templates.selectExpr(
         "host",
         "content",
-        "filter(members, member -> member.is_text).token AS fixed",
+        _FIXED_TEXTS,
         "filter(members, member -> member.is_text AND member.fills_element).token AS dropped",
     )
     joined = look_up(rows, known, "host", spread_by="page_id")
@@ -79,9 +79,9 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     outlined = pages.select(*_host_and_html()).mapInArrow(_outline, _OUTLINES)
     outlines = settle(outlined.dropDuplicates(["host", "page"]))
     classes = settle(_equivalence_classes(outlines, settings))
-    member = F.struct("token", "class", "support", "is_text")
-    by_host = settle(classes.groupBy("host").agg(F.collect_list(member).alias("members")))
-    with_classes = look_up(outlines, by_host, "host", spread_by="page").where("members IS NOT NULL")
+    gathered = classes.groupBy("host").agg(F.collect_list(F.struct("*")).alias("members"))
+    by_host = settle(gathered.selectExpr("host", "members.token", "members.class", "members.support", _FIXED_TEXTS))
+    with_classes = look_up(outlines, by_host, "host", spread_by="page").where("token IS NOT NULL")
     uses = settle(with_classes.mapInArrow(_find_uses, _USES))
     votes = uses.groupBy("host", F.col("vote").alias("token")).agg(F.count("*").alias("votes"))
     members = classes.join(_valid_classes(uses, settings), ["host", "class"]).join(votes, ["host", "token"], "left")
@@ -158,31 +158,30 @@ def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _find_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), _PAGES_PER_STEP):
-            rows, votes, uses = batch[first : first + _PAGES_PER_STEP], [], []
-            for row in rows.to_pylist():
-                page = Page(**{name: row[name] for name in _OUTLINE_FIELDS})
-                members = {member["token"]: member for member in row["members"]}
-                slot = content_element(page, {token for token, member in members.items() if member["is_text"]})
-                votes.append(None if slot is None else page.tokens[slot])
-                uses.append(class_uses(page.tokens, members))
-            yield pa.record_batch(
-                {"host": rows["host"], "vote": pa.array(votes, pa.int64()), "uses": pa.array(uses, _USE_LIST)}
-            )
-
-
-def class_uses(tokens: list[int], members: Mapping[int, Mapping]) -> list[tuple[int, int | None, int | None]]:
+        pages = map(Page, *(number_lists(batch[name]) for name in _OUTLINE_FIELDS))
+        of_hosts = zip(*(number_lists(batch[name]) for name in ("token", "class", "support", "fixed")))
+        votes, uses = [], []
+        for page, (tokens, classes, supports, fixed) in zip(pages, of_hosts):
+            slot = content_element(page, set(fixed))
+            votes.append(None if slot is None else page.tokens[slot])
+            uses.append(class_uses(page.tokens, dict(zip(tokens, zip(classes, supports)))))
+        yield pa.record_batch(
+            {"host": batch["host"], "vote": pa.array(votes, pa.int64()), "uses": pa.array(uses, _USE_LIST)}
+        )
+
+
+def class_uses(tokens: list[int], members: Mapping[int, tuple[int, int]]) -> list[tuple[int, int | None, int | None]]:
     """For each class on a page: a hash of the order of its tokens, and the token after which it is nested.
 
-    Classes are placed by falling support. The order is None if the class does not repeat one sequence, or if a
-    repetition straddles a token of a class that was placed before.
+    ``members`` gives tokens their class and its support. Classes are placed by falling support. The order is None
+    if the class does not repeat one sequence, or if a repetition straddles a token of a class placed before.
     """
     places = defaultdict(list)
     for place, token in enumerate(tokens):
         if token in members:
-            places[-members[token]["support"], members[token]["class"]].append(place)
+            places[members[token]].append(place)
     placed, uses = [], []
-    for (_, name), own in sorted(places.items(), key=lambda item: (item[0][0], item[1][0])):
+    for (name, _), own in sorted(places.items(), key=lambda item: (-item[0][1], item[1][0])):
         sequence = [tokens[place] for place in own]
         size = len(set(sequence))
         ordered = sequence == sequence[:size] * (len(own) // size)
@@ -239,6 +238,6 @@ def main_text(page: Page, content: int | None, fixed: Collection[int], dropped:
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        fixed, dropped = ((set(tokens or ()) for tokens in batch[name].to_pylist()) for name in ("fixed", "dropped"))
+        fixed, dropped = (map(set, number_lists(batch[name])) for name in ("fixed", "dropped"))
         texts = map(main_text, _parsed(batch), batch["content"].to_pylist(), fixed, dropped)
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
