@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,12 +20,8 @@ from xxhash import xxh64_intdigest
 
 from vouchercast.llm.batches import number_lists, slices
 from vouchercast.llm.frames import look_up, settle, utf8
-from vouchercast.llm.html_pages import ARTICLE, CONTAINER, FURNITURE, HEADLINE, TEXT, Page, parse_page
-
-# In the search for the article, a headline weighs as much as so many characters of prose.
-HEADLINE_WEIGHT = 500
-# Without a headline to follow, the search enters an element that has this share of its parent's prose.
-MAIN_SHARE = 2 / 3
+from vouchercast.llm.html_articles import content_element, main_text
+from vouchercast.llm.html_pages import TEXT, Page, parse_page
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _FIXED_TEXTS = "filter(members, member -> member.is_text).token AS fixed"
@@ -58,13 +54,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     vote decides. Null, empty and contentless pages give an empty text. Null addresses form one host.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), *_host_and_html())
-    known = templates.selectExpr(
-        "host",
-        "content",
-        _FIXED_TEXTS,
-        "filter(members, member -> member.is_text AND member.fills_element).token AS dropped",
-    )
-    joined = look_up(rows, known, "host", spread_by="page_id")
+    joined = look_up(rows, templates.selectExpr("host", "content", _FIXED_TEXTS), "host", spread_by="page_id")
     return joined.mapInArrow(_extract, "page_id bigint, url string, text string")
 
 
@@ -72,8 +62,7 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     """One row for each ``host`` with a template: its ``members`` and the token of its ``content`` element.
 
     Each member has its ``token``, its ``class`` and, as ``slot_after``, the token of a stronger class after which
-    that class is nested. A text ``fills_element`` if its element never occurs without it; only such a text is
-    cut out of an article. Pages with the same HTML count once. A host whose pages have no varying prose gets no
+    that class is nested. Pages with the same HTML count once. A host whose pages have no varying prose gets no
     template, since nothing tells its layout from its content.
     """
     outlined = pages.select(*_host_and_html()).mapInArrow(_outline, _OUTLINES)
@@ -86,7 +75,7 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     votes = uses.groupBy("host", F.col("vote").alias("token")).agg(F.count("*").alias("votes"))
     members = classes.join(_valid_classes(uses, settings), ["host", "class"]).join(votes, ["host", "token"], "left")
     templates = members.groupBy("host").agg(
-        F.collect_list(F.struct("token", "class", "slot_after", "is_text", "fills_element")).alias("members"),
+        F.collect_list(F.struct("token", "class", "slot_after", "is_text")).alias("members"),
         F.max(F.when(F.col("votes") > 0, F.struct("votes", "token"))).token.alias("content"),
     )
     return settle(templates.where("content IS NOT NULL"))
@@ -99,26 +88,18 @@ def _host_and_html() -> tuple[Column, Column]:
 
 def _equivalence_classes(outlines: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The frequent tokens of each host with their ``class``, a hash of their vector that adds up page by page."""
-    nodes = outlines.select(
-        "host",
-        "page",
-        F.expr("inline(arrays_zip(tokens, transform(parents, n -> tokens[n]), kinds, occurrences))"),
-    ).toDF("host", "page", "token", "element", "kind", "occurrences")
+    nodes = outlines.select("host", "page", F.inline(F.arrays_zip("tokens", "kinds", "occurrences")))
     vectors = (
         nodes.where("occurrences > 0")
-        .groupBy("host", "token", "element", (F.col("kind") == TEXT).alias("is_text"))
+        .groupBy("host", F.col("tokens").alias("token"), (F.col("kinds") == TEXT).alias("is_text"))
         .agg(F.count("*").alias("support"), F.bit_xor(F.xxhash64("page", "occurrences")).alias("class"))
     )
     recurring = settle(vectors.where(F.col("support") >= settings.min_pages))
     sized = look_up(recurring, outlines.groupBy("host").agg(F.count("*").alias("pages")), "host", spread_by="token")
     frequent = sized.where(F.col("support") >= settings.min_share * F.col("pages"))
     # A text that recurs without any markup of its own is a popular sentence, not a part of the layout.
-    has_markup, element = F.bool_or(~F.col("is_text")), F.expr("if(is_text, element, token)")
-    return frequent.select(
-        "*",
-        has_markup.over(Window.partitionBy("host", "class")).alias("large"),
-        has_markup.over(Window.partitionBy("host", "class", element)).alias("fills_element"),
-    ).where("large")
+    has_markup = F.bool_or(~F.col("is_text")).over(Window.partitionBy("host", "class"))
+    return frequent.withColumn("has_markup", has_markup).where("has_markup").select(*vectors.columns)
 
 
 def _valid_classes(uses: DataFrame, settings: TemplateSettings) -> DataFrame:
@@ -195,49 +176,7 @@ def class_uses(tokens: list[int], members: Mapping[int, tuple[int, int]]) -> lis
     return uses
 
 
-def content_element(page: Page, fixed: Collection[int], expected: int | None = None) -> int | None:
-    """The node that holds the article, or None if the page has no prose beside the ``fixed`` texts.
-
-    That is the fullest element with the ``expected`` token. Without one, the search descends from the root for as
-    long as one child has the article: it is marked as one, or has the headline, or most of the prose.
-    """
-    varying = [0 if token in fixed else size for token, size in zip(page.tokens, page.prose)]
-    titles = [size > 0 and page.kinds[parent] == HEADLINE for size, parent in zip(varying, page.parents)]
-    headlines = page.totals(titles, [FURNITURE])
-    prose = page.totals([size * (not title) for size, title in zip(varying, titles)], [FURNITURE])
-    children = defaultdict(list)
-
-    def weight(node: int) -> int:
-        return prose[node] + HEADLINE_WEIGHT * bool(headlines[node])
-
-    for node in page.content_below(0)[1:]:
-        if page.kinds[node] in (CONTAINER, ARTICLE) and (weight(node) or page.kinds[node] == ARTICLE):
-            children[page.parents[node]].append(node)
-    if instances := [node for nodes in children.values() for node in nodes if page.tokens[node] == expected]:
-        return max(instances, key=weight)
-    node = 0
-    while page.kinds[node] != ARTICLE and children[node]:
-        child = max(children[node], key=weight)
-        leads = headlines[child] and prose[child] or not headlines[node] and prose[child] >= MAIN_SHARE * prose[node]
-        if not leads and page.kinds[child] != ARTICLE:
-            break
-        node = child
-    return node if weight(node) else None
-
-
-def main_text(page: Page, content: int | None, fixed: Collection[int], dropped: Collection[int]) -> str:
-    """The blocks in the page's content element, but for the template's. A marked article keeps its headline."""
-    top = content_element(page, fixed, content)
-    if top is None:
-        return ""
-    spared = HEADLINE if page.kinds[top] == ARTICLE else None
-    texts = (node for node in page.content_below(top) if page.kinds[node] == TEXT)
-    kept = (node for node in texts if page.tokens[node] not in dropped or page.kinds[page.parents[node]] == spared)
-    return "\n\n".join(page.labels[node] for node in kept)
-
-
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        fixed, dropped = (map(set, number_lists(batch[name])) for name in ("fixed", "dropped"))
-        texts = map(main_text, _parsed(batch), batch["content"].to_pylist(), fixed, dropped)
+        texts = map(main_text, _parsed(batch), batch["content"].to_pylist(), map(set, number_lists(batch["fixed"])))
         yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})

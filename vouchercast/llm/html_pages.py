@@ -43,9 +43,10 @@ _IMPLIED_ENDS = {
 # Words by which a class, id or role names page furniture.
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sidebar social sponsor sponsored subscribe widget
+    ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary
+    consent contentinfo cookie cookies copyright dialog foot footer gdpr header masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply respond share sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
 
@@ -94,11 +95,11 @@ class Page:
                 totals[self.parents[node]] += totals[node]
         return totals
 
-    def content_below(self, top: int) -> list[int]:
-        """``top`` and the nodes below it that are not in furniture, in page order."""
+    def content_below(self, top: int, boxes: Container[int] = ()) -> list[int]:
+        """``top`` and the nodes below it that are not in furniture or ``boxes``, in page order."""
         inside = {top: None}
         for node in range(top + 1, len(self.tokens)):
-            if self.parents[node] in inside and self.kinds[node] != FURNITURE:
+            if self.parents[node] in inside and self.kinds[node] != FURNITURE and node not in boxes:
                 inside[node] = None
         return list(inside)
 
