@@ -59,7 +59,7 @@ def receipt_state_upsert(spark: SparkSession, source: Source, output_dir: str |
     always in that order. ``winning_lines`` decides which line stands.
     """
     path = output_path(spark, output_dir, "receipt_state")
-    table = KeyedTable(spark, path, DELIVERY_KEYS, part=by_day("date_received"))
+    table = KeyedTable(spark, path, DELIVERY_KEYS, part=by_day("trunc(date_received, 'month')"))
     receipts = delivered_receipts(read_table(spark, source, FEED_LINES))
     month = F.trunc("delivered_at", "month").cast("string")
     by_month = stage(receipts.withColumn("month", month), partition_by=["month"])
