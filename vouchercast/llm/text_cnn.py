@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -56,6 +57,16 @@ class TextCnn:
     weights: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, data: bytes) -> TextCnn:
+        """The inverse of ``to_bytes``."""
+        return cls(**np.load(BytesIO(data)))
+
+    def to_bytes(self) -> bytes:
+        """The weights as a compressed NumPy archive."""
+        np.savez_compressed(archive := BytesIO(), **vars(self))
+        return archive.getvalue()
+
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each whole text, the probability of label 1."""
         buckets, sequences = hashed_words(texts)

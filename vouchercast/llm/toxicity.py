@@ -22,7 +22,7 @@ THRESHOLD_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The network is fitted on the submitting machine, from a sample of the labelled documents.
+    """The network is fitted in one task, from a sample of the labelled documents.
 
     For each label the sample has at most ``sample_documents`` whole texts of together ``sample_bytes``. A language
     gets its own threshold if it has ``min_calibration_documents`` of each label; thresholds use all labels.
@@ -62,8 +62,17 @@ def drop_toxic(documents: DataFrame, labels: DataFrame, settings: ToxicitySettin
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> TextCnn:
     """Train on a bounded sample of the documents that ``labels`` gives one ``toxic`` of 0 or 1."""
-    sample = training_sample(documents, labels, settings).toArrow().sort_by("draw")
-    return train_cnn(sample["text"].to_pylist(), sample["toxic"].to_pylist(), settings.seed)
+    sample = training_sample(documents, labels, settings).repartition(1).sortWithinPartitions("draw")
+    fitted = sample.mapInArrow(partial(_train, settings.seed), "weights binary").collect()
+    return TextCnn.from_bytes(fitted[0].weights) if fitted else train_cnn([], [], settings.seed)
+
+
+def _train(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts, labels = [], []
+    for batch in batches:
+        texts += batch["text"].to_pylist()
+        labels += batch["toxic"].to_pylist()
+    yield pa.record_batch({"weights": [train_cnn(texts, labels, seed).to_bytes()]})
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
@@ -84,13 +93,13 @@ def training_sample(documents: DataFrame, labels: DataFrame, settings: ToxicityS
 
 def score_toxicity(documents: DataFrame, network: TextCnn) -> DataFrame:
     """``key``, ``doc_id``, ``lang`` and the ``score`` of each row's whole text."""
-    weights = documents.sparkSession.sparkContext.broadcast(vars(network))
+    weights = documents.sparkSession.sparkContext.broadcast(network.to_bytes())
     texts = keyed_texts(documents, F.col("lang").cast("string"))
     return texts.mapInArrow(partial(_score, weights), f"key {KEY_TYPE}, doc_id bigint, lang string, score double")
 
 
 def _score(weights: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    network = TextCnn(**weights.value)
+    network = TextCnn.from_bytes(weights.value)
     for batch in slices(batches, "text"):
         keys, scores = batch["key"], network.scores(batch["text"].to_pylist())
         yield pa.record_batch({"key": keys, "doc_id": keys.field("doc_id"), "lang": batch["lang"], "score": scores})
