@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from tests.comparing import plan_of, session_settings
 from tests.llm.corpora import documents_of, in_any_order, odd_texts, prose, read_records
 from vouchercast.llm import jobs
 from vouchercast.llm.bit_slices import close_pairs
@@ -87,7 +88,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second, third = (prose(n, 200) for n in range(3))
     texts = [(5, first), (4, first.upper().replace("Ü", "ü")), (None, first), (7, second), (7, second), (None, third)]
     documents = documents_of(spark, [*texts, (9, None), (8, " ")])
-    kept = drop_near_duplicates(documents)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents)
+        assert plan_of(kept).count("hashpartitioning") == 2
     assert kept.columns == documents.columns
     assert in_any_order(kept.select("doc_id").collect()) == [(4,), (7,), (8,), (None,)]
 

@@ -23,7 +23,8 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def document_key() -> Column:
     """What tells documents apart. As a struct it also joins where ``doc_id`` is null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(utf8("text")).alias("text_hash"))
+    # With the very type that it has once stored, a join needs no cast, and so can use an existing partitioning.
+    return F.struct("doc_id", F.xxhash64(utf8("text"))).cast(KEY_TYPE)
 
 
 def utf8(text: str) -> Column:
