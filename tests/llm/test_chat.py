@@ -4,10 +4,11 @@ import random
 from hashlib import sha256
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_any_order, with_clashing_columns
-from vouchercast.llm.chat import escaped, format_reply_trees, masked_texts, parsed_turns, unescaped
+from vouchercast.llm.chat import TURNS_PER_PART, escaped, format_reply_trees, masked_texts, parsed_turns, unescaped
 from vouchercast.llm.jobs import conversation_digests
 from vouchercast.llm.reply_trees import best_paths
 from vouchercast.sources.reports import report_table
@@ -30,7 +31,7 @@ def best_by_walking(rows, count):
             path.insert(0, parents[tree, path[0]])
         paths.setdefault(tree, []).append((-sum(scores[tree, n] for n in path) / len(path), -len(path), leaf, path))
     return [
-        (tree, leaf, rank, -score, turn, message)
+        (tree, leaf, rank, -score, len(path), turn, message)
         for tree, of_tree in paths.items()
         for rank, (score, _, leaf, path) in enumerate(sorted(of_tree)[:count], 1)
         for turn, message in enumerate(path)
@@ -43,7 +44,7 @@ def test_best_paths_of_deep_wide_and_broken_trees_are_those_of_a_walk(spark, eag
     # Some of these answer a message that is missing.
     links += [(tree, n, draw.randrange(-1, n)) for tree in (3, 4, None) for n in range(1, 30)]
     rows = [(*link, "user", "", float(draw.randrange(1, 4))) for link in links]
-    paths = best_paths(messages_of(spark, rows), paths_per_tree=3).drop("role", "text")
+    paths = best_paths(messages_of(spark, rows), paths_per_tree=3)
     assert in_any_order(paths.collect()) == in_any_order(best_by_walking(rows, 3))
 
 
@@ -77,7 +78,8 @@ def test_every_short_string_of_special_characters_is_escaped_reversibly(spark):
     assert rows.where(F.col("safe").contains("<|") | (unescaped(F.col("safe")) != F.col("text"))).count() == 0
 
 
-def test_plain_conversations_keep_every_row_in_turn_order(spark):
+@pytest.mark.parametrize("turns_per_part", [TURNS_PER_PART, 2])
+def test_plain_conversations_keep_every_row_in_turn_order(spark, turns_per_part):
     long = "long " * 50_000
     in_order = {
         1: [(0, "user", "hi"), (5, "assistant", "a"), (5, "assistant", "a"), (5, "assistant", "b"), (None, None, None)],
@@ -91,9 +93,33 @@ def test_plain_conversations_keep_every_row_in_turn_order(spark):
         loss = "".join(text or "" for _, role, text in turns if role == "assistant")
         hashes = [sha256(text.encode()).hexdigest() for text in (lines, loss)]
         expected.append((conv_id, len(turns), hashes[0], len(loss), hashes[1], len(lines) + 22 * len(turns)))
-    digests = conversation_digests(with_clashing_columns(report_table(spark, rows, TURNS)))
+    digests = conversation_digests(with_clashing_columns(report_table(spark, rows, TURNS)), turns_per_part)
     assert in_any_order(digests.collect()) == in_any_order(expected)
 
 
+def test_a_tree_with_most_rows_is_formatted_in_parts_that_join_up(spark, eager_salting):
+    trunk = [(1, n, n - 1, "assistant", f"reply {n}", 0.0) for n in range(10)]
+    rows = [*trunk, (1, 10, 9, "user", "good", 2.0), (1, 11, 9, "user", "fair", 1.0), (1, 12, 3, "user", "poor", 0.0)]
+    parts = (
+        format_reply_trees(messages_of(spark, [*rows, (2, 0, None, "user", "alone", 0.0)]), 2, turns_per_part=4)
+        .withColumn("texts", parsed_turns(F.col("formatted")).text)
+        .withColumn("loss", masked_texts(F.col("formatted"), F.col("loss_mask")))
+        .select("tree_id", "path_rank", "part", "n_parts", "texts", "loss")
+    )
+    replies = [text for *_, text, _ in trunk]
+    expected = [
+        (1, rank, part, 3, [*replies, last][4 * part : 4 * part + 4], replies[4 * part : 4 * part + 4])
+        for rank, last in enumerate(("good", "fair"), 1)
+        for part in range(3)
+    ]
+    assert sorted(parts.collect()) == [*expected, (2, 1, 0, 1, ["alone"], [])]
+
+
+def test_the_texts_of_ordinary_trees_are_shuffled_once(spark, capsys):
+    format_reply_trees(messages_of(spark, [(1, 1, None, "user", "hi", 0.0)])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_empty_table(spark):
     assert format_reply_trees(messages_of(spark, [])).count() == 0
+    assert conversation_digests(report_table(spark, [], TURNS)).count() == 0

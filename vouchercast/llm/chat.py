@@ -8,15 +8,22 @@ backslashes between them. Nothing else in a text changes, and taking one backsla
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vouchercast.llm.reply_trees import best_paths
+from vouchercast.llm.frames import settle
+from vouchercast.llm.ordering import with_weight_before
+from vouchercast.llm.reply_trees import best_paths, large_trees, precedence
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+# A conversation with more turns than this continues in further rows, so that none has to fit in a task.
+TURNS_PER_PART = 1024
+
+_PATH = ("leaf_id", "path_rank", "path_score")
 
 
 def escaped(text: Column) -> Column:
@@ -37,26 +44,92 @@ def _from_one_line(role: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(role, "%0A", "\n"), "%25", "%")
 
 
-def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1, trained_role: str = TRAINED_ROLE) -> DataFrame:
-    """Format each of the ``best_paths`` through the trees of ``messages`` as one conversation.
+def format_reply_trees(
+    messages: DataFrame, paths_per_tree: int = 1, trained_role: str = TRAINED_ROLE, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Format the ``role`` and ``text`` along each of the ``best_paths`` of ``messages`` as one conversation.
 
     Returns ``tree_id``, ``leaf_id``, ``path_rank``, ``path_score``, the ``formatted`` text and its ``loss_mask``:
-    for each turn of ``trained_role``, the ``start`` (from 0) and ``length`` of its text, in code points. Null roles
-    and texts are empty ones. A tree may be of any size, but one conversation is one row and must fit in a task.
+    for each turn of ``trained_role``, the ``start`` (from 0) and ``length`` of its text, in code points. A row holds
+    ``turns_per_part`` turns at most, and is ``part`` (from 0) of the ``n_parts`` that make up its conversation.
+
+    Null roles and texts are empty ones. Of rows for one message with equal precedence, the least by role and text
+    counts. Other columns are ignored, and an empty table gives an empty one.
     """
-    path = ("tree_id", "leaf_id")
+    contents = messages.select("tree_id", "message_id", F.struct(precedence(), "role", "text").alias("content"))
+    return _format_paths(best_paths(messages, paths_per_tree), contents, trained_role, turns_per_part)
+
+
+def format_conversations(
+    turns: DataFrame, trained_role: str = TRAINED_ROLE, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """``format_reply_trees`` for plain conversations (``conv_id``, ``turn``, ``role``, ``text``): trees of one branch.
+
+    Every row becomes a message, repeated ones too. Equal turns go by role and text, and nulls come last.
+    """
+    contents = _placed(turns)
+    places = contents.select("tree_id", "place", F.lit(1).alias("rows"))
+    numbered = settle(with_weight_before(places, ["tree_id", "place"], "rows"))
+    # The number before a first turn belongs to another tree, which makes that turn a root.
+    chains = numbered.selectExpr("tree_id", "before AS message_id", "before - 1 AS parent_id", "0D AS score")
+    steps = best_paths(chains).join(numbered.selectExpr("before AS message_id", "place"), "message_id")
+    by_place = (rows.withColumn("message_id", F.col("place")).drop("place") for rows in (steps, contents))
+    return _format_paths(*by_place, trained_role, turns_per_part)
+
+
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each row's ``content`` with a ``place`` of its own, by which it sorts. Only equal turns compare their texts."""
+    rows = turns.selectExpr("struct(conv_id, turn) AS slot", "struct(role, text) AS content")
+    shared = settle(rows.groupBy("slot").count().where("count > 1").select("slot"))
+    by_content = Window.partitionBy("slot").orderBy(*map(F.asc_nulls_last, ("content.role", "content.text")))
+    tied = settle(rows.join(shared, "slot", "left_semi").withColumn("tie", F.row_number().over(by_content)))
+    alone = rows.join(shared, "slot", "left_anti").withColumn("tie", F.lit(1))
+    return alone.union(tied).selectExpr(
+        "slot.conv_id AS tree_id", "struct(slot.turn IS NULL AS unnumbered, slot.turn AS turn, tie) AS place", "content"
+    )
+
+
+def _format_paths(steps: DataFrame, contents: DataFrame, trained_role: str, turns_per_part: int) -> DataFrame:
+    """Bring the steps of the paths together with the least ``content`` of their messages, and write the turns.
+
+    Rows that lie together by tree need no further shuffle, so most texts move once. Those of a large tree are
+    dealt out by message and then by part instead.
+    """
+    if turns_per_part < 1:
+        raise ValueError(f"turns_per_part must be positive, not {turns_per_part}")
+    step = F.struct(
+        *_PATH,
+        "turn",
+        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        F.ceil(F.col("n_turns") / turns_per_part).alias("n_parts"),
+    )
+    rows = contents.unionByName(steps.select("tree_id", "message_id", step.alias("step")), allowMissingColumns=True)
+    large = large_trees(contents)
+    shares = [rows.where(~large.holds()).repartition("tree_id"), *([rows.where(large.holds())] if large else [])]
+    return reduce(DataFrame.union, (_written(_turns_of(share), trained_role) for share in shares))
+
+
+def _turns_of(rows: DataFrame) -> DataFrame:
+    """One row per step, with its role and text. A message has no more steps than its tree has chosen paths."""
+    messages = rows.groupBy("tree_id", "message_id").agg(
+        F.min("content").alias("content"), F.collect_list("step").alias("steps")
+    )
+    return messages.select("tree_id", "content.role", "content.text", F.inline("steps"))
+
+
+def _written(turns: DataFrame, trained_role: str) -> DataFrame:
+    part = ("tree_id", *_PATH, "part", "n_parts")
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     head, body = F.col("head"), F.col("body")
     size = F.length(head) + F.length(body) + len(TURN_END)
-    start = F.sum(size).over(Window.partitionBy(*path).orderBy("turn")) - size + F.length(head)
-    turns = (
-        best_paths(messages, paths_per_tree)
-        .withColumn("head", F.concat(F.lit(TURN_START), escaped(_on_one_line(role)), F.lit("\n")))
+    start = F.sum(size).over(Window.partitionBy(*part).orderBy("turn")) - size + F.length(head)
+    marked = (
+        turns.withColumn("head", F.concat(F.lit(TURN_START), escaped(_on_one_line(role)), F.lit("\n")))
         .withColumn("body", escaped(text))
         .withColumn("span", F.struct(start.alias("start"), F.length(body).alias("length")))
     )
     written = F.struct("turn", F.concat(head, body, F.lit(TURN_END)).alias("written"))
-    return turns.groupBy(*path, "path_rank", "path_score").agg(
+    return marked.groupBy(*part).agg(
         F.array_join(F.sort_array(F.collect_list(written)).written, "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(role == trained_role, F.col("span")))).alias("loss_mask"),
     )

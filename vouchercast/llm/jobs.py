@@ -8,14 +8,14 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vouchercast.llm.chat import format_reply_trees, masked_texts, parsed_turns
+from vouchercast.llm.chat import TURNS_PER_PART, format_conversations
+from vouchercast.llm.chat_digests import digests_of
 from vouchercast.llm.decontamination import contamination
 from vouchercast.llm.frames import read_corpus_table, utf8
 from vouchercast.llm.html_extraction import deduce_templates, extract_main_text
 from vouchercast.llm.mixing import mix_sources, mixture_plan
 from vouchercast.llm.phrase_index import build_index
 from vouchercast.llm.quality import apply_quality_rules
-from vouchercast.llm.reply_trees import as_reply_chains
 from vouchercast.llm.sharding import document_size, shard_documents, write_shards
 from vouchercast.llm.simhash import near_duplicate_groups
 from vouchercast.llm.suffix_dedup import remove_repeats
@@ -125,23 +125,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation as one marked-up text with its loss mask."""
-    return format_reply_trees(as_reply_chains(read_corpus_table(spark, folder, "conversations")))
+    return format_conversations(read_corpus_table(spark, folder, "conversations"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format plain conversations, then read their turns and the text under their loss masks back as digests."""
-    formatted = F.col("formatted")
-    read_back = format_reply_trees(as_reply_chains(turns)).withColumns(
-        {"turns": parsed_turns(formatted), "loss": F.array_join(masked_texts(formatted, F.col("loss_mask")), "")}
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
-        F.col("tree_id").alias("conv_id"),
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    return digests_of(format_conversations(turns, turns_per_part=turns_per_part)).selectExpr(
+        "tree_id AS conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
     )
 
 

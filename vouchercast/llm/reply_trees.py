@@ -1,97 +1,108 @@
-"""The best root-to-leaf paths of reply trees, by self-joins that double their reach each round."""
+"""The best root-to-leaf paths of reply trees, by self-joins that double their reach each round.
+
+Only ids and scores take part, so no round moves a text.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchercast.llm.frames import look_up, settle
+from vouchercast.operators.skew import HotKeys, find_hot_keys
+
+# A left join with the arguments of ``look_up``.
+_Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
+def precedence() -> Column:
+    """Of several rows for one message, the least by this counts: the highest score, and then the least parent."""
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.struct((-score).alias("cost"), "parent_id")
 
-def _node(message_id: str) -> Column:
-    return F.struct("tree_id", F.col(message_id).alias("message_id"))
+
+def large_trees(messages: DataFrame) -> HotKeys:
+    """The values of ``tree_id`` with more rows than one task should get."""
+    (found,) = find_hot_keys(messages, [("tree_id",)]).values()
+    return found
 
 
 def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """The messages along the best paths of each tree, one row per path and message.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. A path's
-    ``path_score`` is the mean score of its messages, with null and NaN as 0. Paths get their ``path_rank``
-    from 1 by that, then by length, then by their ``leaf_id``. ``turn`` counts from 0 at the root.
+    ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``. A path's ``path_score`` is the mean
+    score of its ``n_turns`` messages, with null and NaN as 0. Paths get their ``path_rank`` from 1 by that, then
+    by length, then by their ``leaf_id``. ``turn`` counts from 0 at the root.
 
     A message is a root if its parent is null or not in its tree, so a tree may have several. Messages in or below
-    a cycle have no root and are left out. Null is an id like any other for trees and messages. Of rows with the
-    same ids, the one with the highest score counts, and then the least by parent, role and text.
+    a cycle have no root and are left out. Null is an id like any other for trees and messages. Rows with the same
+    ids go by ``precedence``.
     """
-    nodes = messages.select(
-        _node("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("above"),
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("total"),
-        "role",
-        "text",
+    chosen = messages.groupBy("tree_id", "message_id").agg(F.min(precedence()).alias("chosen"))
+    links = settle(
+        chosen.selectExpr(
+            "struct(tree_id, message_id) AS node",
+            "if(chosen.parent_id IS NULL, NULL, struct(tree_id, chosen.parent_id AS message_id)) AS above",
+            "1L AS length",
+            "-chosen.cost AS total",
+        )
     )
-    jumps = _jump_tables(_first_version(nodes.drop("role", "text")).withColumn("length", F.lit(1).cast("bigint")))
-    steps = _walk_up(_best_leaves(jumps, paths_per_tree), jumps)
-    contents = _first_version(nodes).select("node", "role", "text")
-    return look_up(steps, contents, "node", spread_by="leaf_id").select(
-        "node.tree_id", "leaf_id", "path_rank", "path_score", "turn", "node.message_id", "role", "text"
+    # No node is met by more rows than its tree has, so without a large tree no round needs to count its keys.
+    join = look_up if large_trees(links.select("node.tree_id")) else _plain_join
+    jumps = _jump_tables(links, join)
+    return _walk_up(_best_leaves(jumps, paths_per_tree), jumps, join).select(
+        "node.tree_id", "leaf_id", "path_rank", "path_score", "n_turns", "turn", "node.message_id"
     )
 
 
-def _first_version(nodes: DataFrame) -> DataFrame:
-    ties = [name for name in nodes.columns if name not in ("node", "total")]
-    version = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("total"), *ties))
-    return nodes.withColumn("version", version).where("version = 1").drop("version")
+def _plain_join(rows: DataFrame, table: DataFrame, key: str, _spread_by: str) -> DataFrame:
+    return rows.join(table, key, "left")
 
 
-def _jump_tables(links: DataFrame) -> list[DataFrame]:
-    """Table ``k`` gives each node the one ``2**k`` steps ``above`` it, and the ``length`` and ``total`` up to there.
+def _jump_tables(links: DataFrame, join: _Join) -> list[DataFrame]:
+    """Table ``k`` gives a node the one ``2**k`` steps ``above`` it, and the ``length`` and ``total`` up to there.
 
-    ``above`` is null once the root is passed. A round in which no further node passes it leaves only cycles.
+    ``above`` is null once the root is passed, and later tables leave the node out. A round in which no further
+    node passes its root leaves only cycles.
     """
-    jumps, climbing_before = [settle(links)], None
-    while (climbing := jumps[-1].where("above IS NOT NULL").count()) not in (0, climbing_before):
-        further = jumps[-1].selectExpr("node AS above", "struct(above, length, total) AS further")
-        doubled = look_up(jumps[-1].where("above IS NOT NULL"), further, "above", spread_by="node").selectExpr(
+    jumps, count_before = [links], None
+    while (count := (climbing := jumps[-1].where("above IS NOT NULL")).count()) not in (0, count_before):
+        further = _rooted(jumps).union(climbing).selectExpr("node AS above", "struct(above, length, total) AS further")
+        doubled = join(climbing, further, "above", "node").selectExpr(
             "node",
             "further.above",
             "length + coalesce(further.length, 0) AS length",
             "total + coalesce(further.total, 0) AS total",
         )
-        jumps.append(settle(doubled.unionByName(jumps[-1].where("above IS NULL"))))
-        climbing_before = climbing
+        jumps.append(settle(doubled))
+        count_before = count
     return jumps
 
 
+def _rooted(jumps: list[DataFrame]) -> DataFrame:
+    """The nodes that have passed their root, with the ``length`` and ``total`` of the whole way."""
+    return reduce(DataFrame.union, jumps).where("above IS NULL")
+
+
 def _best_leaves(jumps: list[DataFrame], paths_per_tree: int) -> DataFrame:
     """The last step of each chosen path. Spark keeps only the best of each tree in a task before it shuffles."""
     parents = jumps[0].selectExpr("above AS node").distinct()
-    leaves = jumps[-1].where("above IS NULL").join(parents, "node", "left_anti")
-    paths = leaves.selectExpr(
-        "node", "node.message_id AS leaf_id", "total / length AS path_score", "length - 1 AS turn"
+    paths = _rooted(jumps).join(parents, "node", "left_anti").selectExpr(
+        "node", "node.message_id AS leaf_id", "total / length AS path_score", "length AS n_turns", "length - 1 AS turn"
     )
     ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), F.desc("turn"), "leaf_id")
     return paths.withColumn("path_rank", F.row_number().over(ranking)).where(F.col("path_rank") <= paths_per_tree)
 
 
-def _walk_up(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+def _walk_up(leaves: DataFrame, jumps: list[DataFrame], join: _Join) -> DataFrame:
     """All steps of the paths. Each round jumps from all known steps, half as far as the round before."""
     steps = settle(leaves)
     for power, table in reversed(list(enumerate(jumps[:-1]))):
         able = steps.where(F.col("turn") >= 2**power)
-        jumped = look_up(able, table.select("node", "above"), "node", spread_by="leaf_id")
+        jumped = join(able, table.where("above IS NOT NULL").select("node", "above"), "node", "leaf_id")
         landed = jumped.withColumns({"node": F.col("above"), "turn": F.col("turn") - 2**power}).drop("above")
         steps = steps.unionByName(settle(landed))
     return steps
-
-
-def as_reply_chains(turns: DataFrame) -> DataFrame:
-    """Plain conversations (``conv_id``, ``turn``, ``role``, ``text``) as trees with one branch each.
-
-    Every row becomes a message, repeated ones too. Equal turns go by role and text, and nulls come last.
-    """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("message_id"))
-    return numbered.selectExpr(
-        "conv_id AS tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0D AS score"
-    )
