@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vouchercast.features.assembly import feature_table
 from vouchercast.features.dataset import build_datasets, dataset_of
@@ -23,6 +24,7 @@ from vouchercast.operators.slices import (
     by_purpose,
     cut_slices,
     slice_periods,
+    without_later_uses,
 )
 from vouchercast.sources.storage import stage, write_table
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table
@@ -67,6 +69,14 @@ def read_datasets(spark: SparkSession, source: Source, splits: Sequence[Split],
     return build_datasets(slices, read_web_actions(spark, source), splits, extended)
 
 
+def read_point_in_time_dataset(spark: SparkSession, source: Source, split: Split) -> DataFrame:
+    """The dataset of ``split`` with history and web features as they stood when its label window opened."""
+    slices = stage(without_later_uses(read_slices(spark, source, [split]), split.label_start))
+    last_day = F.greatest("date_received", "date_used")
+    web = read_web_actions(spark, source).where(last_day.isNull() | (last_day < split.label_start))
+    return dataset_of(build_datasets(slices, web, [split]), split)
+
+
 def store_datasets(
     spark: SparkSession, source: Source, splits: Sequence[Split], path: str | None = None, extended: bool = False
 ) -> DataFrame:
