@@ -89,8 +89,10 @@ def _rooted(jumps: list[DataFrame]) -> DataFrame:
 
 def _best_leaves(jumps: list[DataFrame], paths_per_tree: int) -> DataFrame:
     """The last step of each chosen path. Spark keeps only the best of each tree in a task before it shuffles."""
-    parents = jumps[0].selectExpr("above AS node").distinct()
-    paths = _rooted(jumps).join(parents, "node", "left_anti").selectExpr(
+    parents = jumps[0].selectExpr("above AS node", "true AS answered").distinct()
+    # An anti-join would be pushed into the union, and read all parents once for each of its tables.
+    leaves = _rooted(jumps).join(parents, "node", "left").where("answered IS NULL")
+    paths = leaves.selectExpr(
         "node", "node.message_id AS leaf_id", "total / length AS path_score", "length AS n_turns", "length - 1 AS turn"
     )
     ranking = Window.partitionBy("node.tree_id").orderBy(F.desc("path_score"), F.desc("turn"), "leaf_id")
