@@ -72,7 +72,7 @@ def format_conversations(
     numbered = settle(with_weight_before(places, ["tree_id", "place"], "rows"))
     # The number before a first turn belongs to another tree, which makes that turn a root.
     chains = numbered.selectExpr("tree_id", "before AS message_id", "before - 1 AS parent_id", "0D AS score")
-    steps = best_paths(chains).join(numbered.selectExpr("before AS message_id", "place"), "message_id")
+    steps = settle(best_paths(chains).join(numbered.selectExpr("before AS message_id", "place"), "message_id"))
     by_place = (rows.withColumn("message_id", F.col("place")).drop("place") for rows in (steps, contents))
     return _format_paths(*by_place, trained_role, turns_per_part)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vouchercast.llm.frames import look_up, settle
 from vouchercast.operators.skew import HotKeys, find_hot_keys
+from vouchercast.sources.storage import join_path, passing_folder
 
 # A left join with the arguments of ``look_up``.
 _Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
@@ -42,27 +43,28 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     ids go by ``precedence``.
     """
     chosen = messages.groupBy("tree_id", "message_id").agg(F.min(precedence()).alias("chosen"))
-    links = settle(
-        chosen.selectExpr(
-            "struct(tree_id, message_id) AS node",
-            "if(chosen.parent_id IS NULL, NULL, struct(tree_id, chosen.parent_id AS message_id)) AS above",
-            "1L AS length",
-            "-chosen.cost AS total",
-        )
-    )
-    # No node is met by more rows than its tree has, so without a large tree no round needs to count its keys.
-    join = look_up if large_trees(links.select("node.tree_id")) else _plain_join
-    jumps = _jump_tables(links, join)
-    return _walk_up(_best_leaves(jumps, paths_per_tree), jumps, join).select(
-        "node.tree_id", "leaf_id", "path_rank", "path_score", "n_turns", "turn", "node.message_id"
+    links = chosen.selectExpr(
+        "struct(tree_id, message_id) AS node",
+        "if(chosen.parent_id IS NULL, NULL, struct(tree_id, chosen.parent_id AS message_id)) AS above",
+        "1L AS length",
+        "-chosen.cost AS total",
     )
+    with passing_folder(messages.sparkSession) as folder:
+        links = settle(links, join_path(folder, "links"))
+        # No node is met by more rows than its tree has, so without a large tree no round needs to count its keys.
+        join = look_up if large_trees(links.select("node.tree_id")) else _plain_join
+        jumps = _jump_tables(links, join, folder)
+        steps = _walk_up(_best_leaves(jumps, paths_per_tree), jumps, join, folder)
+        return settle(
+            steps.select("node.tree_id", "leaf_id", "path_rank", "path_score", "n_turns", "turn", "node.message_id")
+        )
 
 
 def _plain_join(rows: DataFrame, table: DataFrame, key: str, _spread_by: str) -> DataFrame:
     return rows.join(table, key, "left")
 
 
-def _jump_tables(links: DataFrame, join: _Join) -> list[DataFrame]:
+def _jump_tables(links: DataFrame, join: _Join, folder: str) -> list[DataFrame]:
     """Table ``k`` gives a node the one ``2**k`` steps ``above`` it, and the ``length`` and ``total`` up to there.
 
     ``above`` is null once the root is passed, and later tables leave the node out. A round in which no further
@@ -77,7 +79,7 @@ def _jump_tables(links: DataFrame, join: _Join) -> list[DataFrame]:
             "length + coalesce(further.length, 0) AS length",
             "total + coalesce(further.total, 0) AS total",
         )
-        jumps.append(settle(doubled))
+        jumps.append(settle(doubled, join_path(folder, f"jumps-{len(jumps)}")))
         count_before = count
     return jumps
 
@@ -99,12 +101,12 @@ def _best_leaves(jumps: list[DataFrame], paths_per_tree: int) -> DataFrame:
     return paths.withColumn("path_rank", F.row_number().over(ranking)).where(F.col("path_rank") <= paths_per_tree)
 
 
-def _walk_up(leaves: DataFrame, jumps: list[DataFrame], join: _Join) -> DataFrame:
+def _walk_up(leaves: DataFrame, jumps: list[DataFrame], join: _Join, folder: str) -> DataFrame:
     """All steps of the paths. Each round jumps from all known steps, half as far as the round before."""
-    steps = settle(leaves)
+    steps = settle(leaves, join_path(folder, "leaves"))
     for power, table in reversed(list(enumerate(jumps[:-1]))):
         able = steps.where(F.col("turn") >= 2**power)
         jumped = join(able, table.where("above IS NOT NULL").select("node", "above"), "node", "leaf_id")
         landed = jumped.withColumns({"node": F.col("above"), "turn": F.col("turn") - 2**power}).drop("above")
-        steps = steps.unionByName(settle(landed))
+        steps = steps.unionByName(settle(landed, join_path(folder, f"steps-{power}")))
     return steps
