@@ -9,12 +9,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Arrays over this much text stay near the processor's cache, and far below a worker's memory.
 SLICE_BYTES = 2**21
+# So many rows at a time are turned into Python objects, or back.
+RECORDS_AT_ONCE = 256
 
 # The odd 64-bit constant nearest to 2**64 over the golden ratio.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -27,6 +30,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hashes_of(values: Iterable[bytes | str]) -> np.ndarray:
+    """An unsigned 64-bit hash of each value."""
+    return np.fromiter(map(xxh64_intdigest, values), np.uint64)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -38,6 +46,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def runs_of(values: np.ndarray) -> list[slice]:
+    """The longest stretches of equal neighbours."""
+    firsts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    return [slice(first, stop) for first, stop in pairwise(firsts) if first < stop]
+
+
 def chunks(weights: Sequence[int] | np.ndarray, limit: int) -> list[slice]:
     """Cut items into consecutive chunks that weigh less than ``limit`` without their last item."""
     firsts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // limit, prepend=-1)).tolist()
@@ -64,6 +78,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
     yield from held
 
 
+def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows as mappings, without converting a whole batch at once."""
+    for batch in batches:
+        for first in range(0, len(batch), RECORDS_AT_ONCE):
+            yield from batch[first : first + RECORDS_AT_ONCE].to_pylist()
+
+
 def number_lists(column: pa.ListArray) -> Iterator[list]:
     """A column of lists of numbers as Python lists, empty for null. ``to_pylist`` takes many times as long."""
     values, offsets = column.flatten().to_numpy(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
@@ -75,6 +96,19 @@ def binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
+def with_spaces(words: pa.Array) -> pa.Array:
+    """Each of some words as large binary, followed by a space."""
+    nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
+    return pc.binary_join_element_wise(words, nothing, space)
+
+
+def concatenated(pieces: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The inverse of ``binary_array``."""
+    offsets = np.frombuffer(pieces.buffers()[1], np.int64, len(pieces) + 1, 8 * pieces.offset)
+    data = pieces.buffers()[2][offsets[0] : offsets[-1]].to_pybytes() if offsets[-1] else b""
+    return data, offsets - offsets[0]
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text ``i`` are ``vocabulary[ids[offsets[i]:offsets[i + 1]]]``."""

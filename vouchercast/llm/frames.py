@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from vouchercast.llm.batches import RECORDS_AT_ONCE, records
 from vouchercast.operators.skew import Lookup, attach, find_hot_keys
 from vouchercast.sources.storage import join_path, scratch_folder
 
@@ -37,6 +42,32 @@ def keyed_texts(documents: DataFrame, *more: Column | str) -> DataFrame:
     return documents.select(document_key().alias("key"), utf8("text").alias("text"), *more)
 
 
+def text_bytes(documents: DataFrame) -> int:
+    """The size of all texts together."""
+    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_by(rows: DataFrame, number: str) -> DataFrame:
+    """Deal the units of work that the column ``number`` counts evenly to tasks, each with its rows together."""
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), F.col(number)).sortWithinPartitions(number)
+
+
+def map_records(rows: DataFrame, change: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """Pass the rows of each partition through ``change`` as mappings. Names that ``schema`` lacks are dropped."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(some, fields) for some in batched(change(records(batches)), RECORDS_AT_ONCE))
+
+    return rows.mapInArrow(convert, struct)
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """All columns in one struct ``row``, where no name can clash with the ``working`` columns beside it."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
