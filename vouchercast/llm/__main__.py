@@ -19,10 +19,13 @@ JOBS = {
         jobs.toxicity_scores,
         jobs.simhash_groups,
         jobs.repeated_passages,
+        jobs.repeated_windows,
+        jobs.top_collocations,
         jobs.benchmark_contamination,
         jobs.source_mixture,
         jobs.shard_contents,
         jobs.token_file_contents,
+        jobs.repaired_conversations,
         jobs.formatted_conversations,
     )
 }

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from vouchercast.llm.chat import TURNS_PER_PART, format_conversations
 from vouchercast.llm.chat_digests import digests_of
+from vouchercast.llm.collocations import mine_collocations
+from vouchercast.llm.conversation_repair import repair_conversations
 from vouchercast.llm.decontamination import contamination
 from vouchercast.llm.frames import read_corpus_table, utf8
 from vouchercast.llm.html_extraction import deduce_templates, extract_main_text
@@ -21,6 +23,7 @@ from vouchercast.llm.simhash import near_duplicate_groups
 from vouchercast.llm.suffix_dedup import remove_repeats
 from vouchercast.llm.token_files import read_token_files, write_token_files
 from vouchercast.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from vouchercast.llm.window_dedup import remove_repeated_windows
 from vouchercast.sources.storage import join_path, scratch_folder
 
 SHARD_COUNT = 24
@@ -148,3 +151,21 @@ def shard_contents(spark: SparkSession, folder: str, output_dir: str | None = No
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases: their count ``a``, those of their parts, and that of all words."""
+    return mine_collocations(_documents(spark, folder)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"
+    )
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation with its faults counted and its turns mended by the cheapest edits."""
+    return repair_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
+def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier window of 20 words, and a digest of the rest."""
+    results = remove_repeated_windows(_documents(spark, folder))
+    return results.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
