@@ -1,13 +1,16 @@
 """The exact and the estimated AUC against plain counting."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
 from tests.comparing import rank_auc, read_csv_parts, run_sql
 from vouchercast.operators.auc import INTEGER_BANDS, approximate_auc, auc_of_counts, exact_auc
+from vouchercast.operators.significance import compare_aucs
 from vouchercast.plans import scores, scores_sql
 from vouchercast.sources.reports import report_table
 
@@ -80,3 +83,32 @@ def test_blended_score_file_holds_the_receipts_that_all_three_models_scored(spar
     complete = [(*row[:3], row.blend_three) for row in blended if None not in (row.prob_a, row.prob_b, row.prob_c)]
     assert 0 < len(complete) < len(blended)
     assert sorted(written.itertuples(index=False, name=None)) == sorted(complete)
+
+
+def test_differences_in_auc_are_judged_as_by_comparing_all_pairs_of_receipts(spark, eager_salting):
+    draw = np.random.default_rng(1)
+    labels = np.append([1, 0, 0], draw.integers(0, 2, 300))
+    good = dict(enumerate((draw.random(len(labels)) + labels * 0.5).round(1) / 2))
+    models = {
+        "good": good,
+        "twin": {receipt: score / 2 for receipt, score in good.items()},
+        "Tied": dict.fromkeys(range(100, 303), 0.5),
+        "ünsure": dict(enumerate(draw.random(200))),
+        "one positive": {0: 0.9, 1: 0.2, 2: 0.9},
+        "no positive": {1: 0.0, 2: 1.0},
+    }
+    expected = []
+    for first, second in combinations(sorted(models), 2):
+        if shared := sorted(models[first].keys() & models[second].keys()):
+            is_positive = labels[shared] == 1
+            own = (np.array([models[name][receipt] for receipt in shared]) for name in (first, second))
+            one, other = ((np.sign(scores[is_positive, None] - scores[~is_positive]) + 1) / 2 for scores in own)
+            aucs, error = (one.mean(), other.mean()) if one.size else (None, None), None
+            if min(one.shape) > 1:
+                error = sum(leads.var(ddof=1) / len(leads) for leads in map((one - other).mean, (0, 1))) ** 0.5
+            is_significant = error is not None and bool(abs(aucs[0] - aucs[1]) > 1.96 * error)
+            expected.append(approx((first, second, len(shared), is_positive.sum(), *aucs, error, is_significant)))
+    rows = [(name, n, 1, 1, score, labels[n]) for name, scores in models.items() for n, score in scores.items()]
+    schema = "model_name string, user_id bigint, coupon_id bigint, date_received int, prob double, label int"
+    compared = sorted(map(tuple, compare_aucs(report_table(spark, rows, schema)).collect()))
+    assert compared == expected and {row[-1] for row in compared} == {True, False}

@@ -79,6 +79,7 @@ SQL_OF_JOB = {
     scores.score_auc: scores_sql.SCORE_AUC,
     scores.coupon_auc: scores_sql.COUPON_AUC,
     scores.blend_weight_search: scores_sql.BLEND_WEIGHT_SEARCH,
+    scores.model_pair_significance: scores_sql.AUC_DIFFERENCES,
     scores.score_calibration: scores_sql.SCORE_CALIBRATION,
     scores.score_file_reconciliation: scores_sql.SCORE_FILE_FINDINGS,
     audits.log_quality_report: audits_sql.LOG_QUALITY_REPORT,

@@ -22,6 +22,7 @@ from vouchercast.operators.blending import (
 )
 from vouchercast.operators.normalize import parse_store_log
 from vouchercast.operators.score_checks import calibration_by_band, reconcile
+from vouchercast.operators.significance import compare_aucs
 from vouchercast.operators.slices import LABEL, VALIDATION, Split, is_label_row
 from vouchercast.plans.inputs import read_slices
 from vouchercast.sources.storage import output_path, stage, write_csv
@@ -89,6 +90,14 @@ def coupon_auc(spark: SparkSession, source: Source) -> DataFrame:
     return auc_by_coupon(_labelled_scores(spark, source))
 
 
+def model_pair_significance(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell for every two models whether their AUCs on the receipts that both score differ by more than chance.
+
+    A small lead should not decide which model is submitted unless it exceeds 1.96 standard errors.
+    """
+    return compare_aucs(_labelled_scores(spark, source))
+
+
 def score_calibration(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each model's probabilities with the observed redemption rate in each tenth of the scale.
 

@@ -96,3 +96,30 @@ SELECT model_name, {_KEYS},
     coalesce(total, 0) AS score_rows, coalesce(invalid, 0) AS invalid_rows, min_prob, max_prob
 FROM due FULL JOIN given USING (model_name, {_KEYS})
 WHERE finding IS NOT NULL"""
+
+
+def _placement(score: str) -> str:
+    """A score's mean rank among all receipts, less that among its own label, counts the other label below it."""
+    pair = "first_model, second_model"
+    ranks = (
+        f"(2 * rank() OVER (PARTITION BY {keys} ORDER BY {score}) + count(*) OVER (PARTITION BY {keys}, {score}))"
+        for keys in (pair, f"{pair}, label")
+    )
+    others = f"count(*) OVER (PARTITION BY {pair}) - count(*) OVER (PARTITION BY {pair}, label)"
+    return f"abs(1 - label - ({' - '.join(ranks)}) / nullif(2 * ({others}), 0))"
+
+
+AUC_DIFFERENCES = f"""
+WITH matched AS ({_MATCHED}), pairs AS (
+    SELECT a.model_name AS first_model, b.model_name AS second_model, a.label, a.score AS one, b.score AS other
+    FROM matched a JOIN matched b USING ({_KEYS}) WHERE a.model_name < b.model_name
+), placed AS (
+    SELECT first_model, second_model, label, {_placement("one")} AS by_first, {_placement("other")} AS by_second
+    FROM pairs
+)
+SELECT first_model, second_model, count(*) AS receipts, sum(label)::BIGINT AS positives,
+    avg(by_first) FILTER (label = 1) AS first_auc, avg(by_second) FILTER (label = 1) AS second_auc,
+    sqrt(var_samp(by_first - by_second) FILTER (label = 1) / positives
+        + var_samp(by_first - by_second) FILTER (label = 0) / (receipts - positives)) AS standard_error,
+    coalesce(abs(first_auc - second_auc) > 1.96 * standard_error, false) AS is_significant
+FROM placed GROUP BY first_model, second_model"""
