@@ -3,13 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.campaigns import write_campaign
 from tests.comparing import assert_matches_sql, assert_same_rows, files_in
-from vouchercast.operators.slices import SCORING
+from vouchercast.operators.bitmaps import as_bitmaps, cardinality, united
+from vouchercast.operators.slices import HISTORY, LONG_SCORING, SCORING, TRAIN
 from vouchercast.plans import backfills, backfills_sql
 from vouchercast.plans.history_features import user_history_features
+from vouchercast.plans.merchant_days import MerchantDays
 from vouchercast.sources.batch_tables import KeyedTable
+from vouchercast.sources.reports import report_table
 
 
 def test_one_week_is_replaced_alone_and_agrees_with_the_user_history(spark, odd_campaign, tmp_path):
@@ -53,3 +57,37 @@ def test_refreshed_table_equals_a_fresh_build_and_a_second_refresh_writes_nothin
     before = files_in(tmp_path)
     assert refresh() == report
     assert files_in(tmp_path) == before
+
+
+def test_bitmaps_of_days_unite_to_exact_distinct_counts(spark):
+    members = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**32, 2**63 - 1]
+    rows = [("all", day, member) for day in range(3) for member in members[day:] * 2] + [("none", 0, None)]
+    daily = united(as_bitmaps(report_table(spark, rows, "key string, day int, id bigint"), "id"), ["key", "day"])
+    counts = united(daily, ["key"]).groupBy("key").agg(cardinality(F.lit(True)))
+    assert dict(counts.collect()) == {"all": len(members), "none": 0}
+
+
+def test_a_moved_window_parses_only_its_new_and_restated_days(spark, tmp_path):
+    def log_of(name, receipts):
+        return write_campaign(tmp_path / name, offline_log=[(u, 1, c, "0.9", "1", *days) for u, c, *days in receipts])
+
+    april, june = [(1, 5, "20160420", None), (2, 5, "20160421", None)], [(1, 6, "20160601", "20160602")]
+    earlier, later = (MerchantDays(spark, str(tmp_path), split.periods()[HISTORY]) for split in (TRAIN, SCORING))
+    assert len(earlier.complete(log_of("until_april", april))) == 60
+    with pytest.raises(FileNotFoundError, match="46 days from 2016-05-01 on"):
+        later.features()
+
+    # April has left the log by now, and in the end there is no log at all.
+    assert min(later.complete(log_of("from_may", june))) == date(2016, 5, 1)
+    assert later.complete({}) == []
+    assert_same_rows(later.features(), backfills.merchant_features(spark, log_of("whole", april + june), SCORING))
+
+    corrected, days = log_of("corrected", [(1, 5, "20160420", "20160501")]), [date(2016, 4, 20), date(2016, 4, 21)]
+    assert later.complete(corrected, restated=days) == days
+    assert later.features().collect() == [(1, 2, 2, 1, 2, 1.0)]
+
+
+def test_summaries_serve_a_history_that_goes_by_the_day_of_use(spark, odd_campaign, tmp_path):
+    days = MerchantDays(spark, str(tmp_path), LONG_SCORING.periods()[HISTORY])
+    days.complete(odd_campaign)
+    assert_same_rows(days.features(), backfills.merchant_features(spark, odd_campaign, LONG_SCORING))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from vouchercast.operators.changes import DELETE, SAME, compare_tables
 from vouchercast.operators.moving_windows import trailing_history, weekly_user_history
 from vouchercast.operators.slices import HISTORY, HISTORY_DAYS, SCORING, TRAIN, Split
 from vouchercast.plans.inputs import read_receipts, read_slices
+from vouchercast.plans.merchant_days import MerchantDays
 from vouchercast.sources.batch_tables import KeyedTable
-from vouchercast.sources.storage import join_path, output_path, stage, write_table
+from vouchercast.sources.storage import join_path, output_folder, output_path, stage, write_table
 from vouchercast.sources.tables import Source
 
 STORED_MERCHANT_FEATURES = {
@@ -54,7 +56,7 @@ def trailing_receipt_features(spark: SparkSession, source: Source, days: int = H
 
 
 def merchant_features(spark: SparkSession, source: Source, split: Split) -> DataFrame:
-    """The stored features of every merchant with a receipt in the history of ``split``."""
+    """The stored features of every merchant with a receipt in the history of ``split``, straight from the log."""
     receipts = read_slices(spark, source, [split], [HISTORY]).where(is_receipt())
     (merchants,) = grains_of(STORED_MERCHANT_FEATURES)
     return merchants.table(as_facts(receipts)).selectExpr(*MERCHANT, *select_list(STORED_MERCHANT_FEATURES))
@@ -69,15 +71,25 @@ def refresh_table(table: KeyedTable, wanted: DataFrame) -> None:
 
 
 def incremental_merchant_features(
-    spark: SparkSession, source: Source, output_dir: str | None = None, old: Split = TRAIN, new: Split = SCORING
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    old: Split = TRAIN,
+    new: Split = SCORING,
+    restated: Collection[date] = (),
 ) -> DataFrame:
     """Move the stored merchant features to the history of ``new``, and report each merchant's change.
 
     If nothing is stored yet, the table is first built for the history of ``old``. The report compares the two
-    histories, so a rerun returns it again, although it finds nothing left to write.
+    histories, so a rerun returns it again, although it finds nothing left to write. Features come from stored daily
+    summaries, so only new days are parsed, and those ``restated`` because the log has changed for them.
     """
-    table = KeyedTable(spark, output_path(spark, output_dir, "merchant_features"), MERCHANT)
-    before, after = (stage(merchant_features(spark, source, split)) for split in (old, new))
+    folder = output_folder(spark, output_dir)
+    table = KeyedTable(spark, join_path(folder, "merchant_features"), MERCHANT)
+    earlier, later = (MerchantDays(spark, join_path(folder, "merchant_days"), s.periods()[HISTORY]) for s in (old, new))
+    earlier.complete(source, restated)
+    later.complete(source)
+    before, after = stage(earlier.features()), stage(later.features())
     if table.next_batch_id() == 0:
         table.upsert(0, before)
     refresh_table(table, after)
