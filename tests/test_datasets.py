@@ -6,8 +6,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_matches_sql, files_in, run_sql
-from vouchercast.features.dataset import STANDARD_INPUTS, input_names
+from tests.comparing import assert_matches_sql, files_in, run_sql, session_settings
+from vouchercast.features.dataset import STANDARD_INPUTS, build_datasets, input_names
 from vouchercast.features.selection import check_same_inputs, surviving_inputs
 from vouchercast.operators.slices import SCORING, TRAIN
 from vouchercast.plans import datasets, datasets_sql
@@ -52,7 +52,7 @@ def test_scoring_dataset_has_no_label_and_reports_undated_receipts(spark, odd_ca
 def test_staged_build_continues_and_redoes_only_what_is_half_written(spark, odd_campaign, tmp_path):
     splits = [TRAIN, SCORING]
     first_run = StagedBuild(spark, odd_campaign, str(tmp_path), splits)
-    assert first_run.run(only=[TRAIN]) == ["calendar", "web_actions", "slices", "train_dataset"]
+    assert first_run.run(only=[TRAIN]) == ["calendar", "user_layout", "web_actions", "slices", "train_dataset"]
     finished = files_in(tmp_path)
 
     # A stop in mid-write leaves rows but no marker. The logs are out of reach from here on.
@@ -76,6 +76,29 @@ def test_staged_build_continues_and_redoes_only_what_is_half_written(spark, odd_
         StagedBuild(spark, odd_campaign, str(tmp_path), [replace(TRAIN, history_days=30), SCORING]).run()
 
 
+def steps_of(plan):
+    children = plan.children()
+    return [plan, *(step for n in range(children.size()) for step in steps_of(children.apply(n)))]
+
+
+def test_bucketed_stages_reach_the_user_features_without_a_shuffle(spark, odd_campaign, eager_salting, tmp_path):
+    build = StagedBuild(spark, odd_campaign, str(tmp_path / "a user's build"), [TRAIN])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        build.run(only=[])
+    slices, web = build.slices(TRAIN), build.web_actions()
+    assert slices.hot.count() > 0 and slices.hot.join(slices.ordinary, "user_id").isEmpty()
+    assert not spark.catalog.listTables(pattern="vouchercast*")
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = steps_of(build_datasets(slices, web, [TRAIN])._jdf.queryExecution().executedPlan())
+    joins = [step.toString() for step in steps if "Join" in step.nodeName()]
+    with_web = min((join for join in joins if "Window [count" in join), key=len)
+    assert with_web.count("Bucketed: true") == 2 and "Exchange" not in with_web
+
+    build.run()
+    assert_stored(spark, build.path("train_dataset"), datasets_sql.STANDARD_ROWS["train"], odd_campaign, 119)
+
+
 def test_only_exact_names_at_or_below_the_threshold_are_dropped(spark):
     listed = [("a", 10), ("b", 11), ("C", 0), ("d ", 0), ("label", 1), ("e", -5)]
     ratings = report_table(spark, listed, "feature_name string, importance bigint")

@@ -3,6 +3,7 @@
 Grains that include the user have nearly as many keys as there are rows, so aggregating and joining
 each would shuffle the log many times over. Instead the rows are shuffled once, by user, and all these
 grains become windows. Users with too many rows for one task are set aside and take the longer way.
+Rows that were stored in buckets by user need not even that one shuffle.
 
 The other grains describe offers. They shrink to small tables on the map side, are joined to each
 other, and then meet the rows in a single join.
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +24,7 @@ from vouchercast.features.definition import USER, WEB, Features, select_list
 from vouchercast.operators.measures import COUNT_DISTINCT, MEDIAN, Measure, aggregate, annotate
 from vouchercast.operators.skew import HotKeys, Keys, Lookup, attach, find_hot_keys
 from vouchercast.operators.slices import is_label_row
+from vouchercast.sources.buckets import Bucketed
 from vouchercast.sources.storage import stage
 
 _LABEL_ROWS = Measure("label_rows", "count", "*", "in_label")
@@ -68,40 +71,52 @@ def grains_of(features: Features, within: Keys = ()) -> list[Grain]:
 
 
 def measure_label_rows(
-    slices: DataFrame, columns: Sequence[str], grains: Sequence[Grain], web: DataFrame | None = None
+    slices: DataFrame | Bucketed,
+    columns: Sequence[str],
+    grains: Sequence[Grain],
+    web: DataFrame | Bucketed | None = None,
 ) -> DataFrame:
     """``columns`` of the label rows, with the measures of all grains. Equal rows may be merged.
 
-    ``slices`` is scanned several times and should be a stored table.
+    ``slices`` is scanned several times and should be a stored table. If it is bucketed, ``web`` must be bucketed alike.
     """
-    by_user = [grain for grain in grains if _by_user(grain.keys)]
+    in_store = [grain for grain in grains if _by_user(grain.keys) and WEB not in grain.origins]
+    on_web = [grain for grain in grains if WEB in grain.origins]
     by_offer = [grain for grain in grains if not _by_user(grain.keys)]
-    facts = as_facts(slices)
+    facts = as_facts(slices.rows if isinstance(slices, Bucketed) else slices)
     label_rows = facts.where("in_label")
-    hot_users, hot_offers = run_concurrently(
-        slices.sparkSession,
-        lambda: find_hot_keys(slices, [USER])[USER],
+    (users, web_tables), hot_offers = run_concurrently(
+        facts.sparkSession,
+        lambda: _arranged_by_user(slices, web, on_web),
         lambda: find_hot_keys(label_rows, _offer_key_sets([grain.keys for grain in by_offer])),
     )
-
-    in_store = [grain for grain in by_user if WEB not in grain.origins]
-    on_web = [grain.table(facts, web) for grain in by_user if WEB in grain.origins]
-    if hot_users:
-        # The web log is aggregated once for both ways, and the hot rows are picked out once for all grains.
-        is_hot, on_web = hot_users.holds(), list(map(stage, on_web))
-        hot_facts, hot_on_web = as_facts(stage(slices.where(is_hot))), [table.where(is_hot) for table in on_web]
-        rows = _measure_by_windows(slices.where(~is_hot), columns, in_store, on_web)
-        rows = rows.unionByName(_measure_by_joins(hot_facts, columns, in_store, hot_on_web))
-    else:
-        rows = _measure_by_windows(slices, columns, in_store, on_web)
+    rows = _measure_by_windows(users.ordinary, columns, in_store, [table.ordinary for table in web_tables])
+    if users.hot is not None:
+        hot_rows = _measure_by_joins(as_facts(users.hot), columns, in_store, [table.hot for table in web_tables])
+        rows = rows.unionByName(hot_rows)
     offer_lookups = [Lookup(grain.table(facts, label_keys_only=True), grain.keys) for grain in by_offer]
     return attach(rows, _folded_into_one(offer_lookups, label_rows, hot_offers), hot_offers, spread_by=columns)
 
 
+def _arranged_by_user(
+    slices: DataFrame | Bucketed, web: DataFrame | Bucketed | None, web_grains: Sequence[Grain]
+) -> tuple[Bucketed, list[Bucketed]]:
+    """The slices partitioned by user and the tables of the web grains, both with the hot users apart."""
+    if isinstance(slices, Bucketed):
+        return slices, [web.transform(partial(grain.table, slices.rows)) for grain in web_grains]
+    web_tables, hot_users = [grain.table(slices, web) for grain in web_grains], find_hot_keys(slices, [USER])[USER]
+    if not hot_users:
+        return Bucketed(slices.repartition(*USER), None), [Bucketed(table, None) for table in web_tables]
+    # The web log is aggregated once for both ways, and the hot rows are picked out once for all grains.
+    is_hot = hot_users.holds()
+    users = Bucketed(slices.where(~is_hot).repartition(*USER), stage(slices.where(is_hot)))
+    return users, [Bucketed(table, table.where(is_hot)) for table in map(stage, web_tables)]
+
+
 def _measure_by_windows(
     slices: DataFrame, columns: Sequence[str], grains: Sequence[Grain], user_tables: Sequence[DataFrame]
 ) -> DataFrame:
-    facts = annotate(as_facts(slices.repartition(*USER)), {grain.keys: grain.measures for grain in grains})
+    facts = annotate(as_facts(slices), {grain.keys: grain.measures for grain in grains})
     rows = facts.where("in_label").selectExpr(*columns, *(m.name for grain in grains for m in grain.measures))
     return attach(rows, [Lookup(table, USER) for table in user_tables], {})
 

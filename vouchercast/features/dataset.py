@@ -15,6 +15,7 @@ from vouchercast.functions.days import calendar_flags, day_number
 from vouchercast.functions.outcomes import RECEIPT_KEYS
 from vouchercast.operators.normalize import WEEKDAY_COLUMNS, with_receipt_inputs
 from vouchercast.operators.slices import SPLIT, Split, belongs_to
+from vouchercast.sources.buckets import Bucketed
 
 OWN_INPUTS = ("distance", "discount_rate", "is_threshold", "min_spend", *WEEKDAY_COLUMNS)
 OPTIONAL_OWN_INPUTS = ("is_sunday", "is_saturday", "is_early", "is_mid", "is_late")
@@ -74,7 +75,9 @@ def input_names(dataset: DataFrame) -> list[str]:
     return [name for name in dataset.columns if name not in (SPLIT, *RECEIPT_KEYS, "label")]
 
 
-def build_datasets(slices: DataFrame, web: DataFrame, splits: Sequence[Split], extended: bool = False) -> DataFrame:
+def build_datasets(
+    slices: DataFrame | Bucketed, web: DataFrame | Bucketed, splits: Sequence[Split], extended: bool = False
+) -> DataFrame:
     """The datasets of ``splits``: split name, receipt keys, inputs and label (NULL if still to be scored).
 
     ``slices`` is scanned several times and should be a stored table. Repeated log rows count in the
@@ -85,7 +88,8 @@ def build_datasets(slices: DataFrame, web: DataFrame, splits: Sequence[Split], e
     inputs = EXTENDED_INPUTS if extended else STANDARD_INPUTS
     # Numbers are cheaper than names to sort, hash and join by.
     names = F.lit([split.name for split in splits])
-    numbered = slices.where(belongs_to(splits)).withColumn("split_no", F.array_position(names, F.col(SPLIT)))
+    number = F.array_position(names, F.col(SPLIT))
+    numbered = slices.transform(lambda rows: rows.where(belongs_to(splits)).withColumn("split_no", number))
     own_columns = ("split_no", *RECEIPT_KEYS, "distance", "discount_rate", "min_spend", "label")
     measured = measure_label_rows(numbered, (*own_columns, "merchant_id"), grains_of(features, ("split_no",)), web)
     # The merchant is no input, so receipts at merchants with equal features merge as well.

@@ -22,11 +22,6 @@ from vouchercast.functions.parsing import may_be_day_between
 SPLIT = "split_name"
 SLICE = "slice_name"
 
-SLICES_SCHEMA = f"""
-    {SPLIT} string, {SLICE} string, user_id bigint, merchant_id bigint, coupon_id bigint,
-    distance int, discount_rate double, min_spend int, date_received date, date_used date
-"""
-
 HISTORY = "history"
 MIDDLE = "middle"
 LABEL = "label"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -11,18 +12,26 @@ from pyspark.sql import functions as F
 
 from vouchercast.concurrency import map_concurrently
 from vouchercast.features.dataset import build_datasets, dataset_of
-from vouchercast.operators.slices import SLICE, SLICES_SCHEMA, SPLIT, STANDARD_SPLITS, Split
+from vouchercast.features.definition import USER
+from vouchercast.operators.skew import HotKeys, find_hot_keys
+from vouchercast.operators.slices import SPLIT, STANDARD_SPLITS, Split
 from vouchercast.plans.inputs import read_slices, read_web_actions
+from vouchercast.sources.buckets import Bucketed, BucketedTable
 from vouchercast.sources.reports import report_table
 from vouchercast.sources.storage import is_complete, join_path, output_folder, write_table
-from vouchercast.sources.tables import Source
+from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table
 
 log = logging.getLogger(__name__)
 
 CALENDAR_STAGE = "calendar"
+LAYOUT_STAGE = "user_layout"
 WEB_STAGE = "web_actions"
 SLICES_STAGE = "slices"
 
+_SPLIT_PLACE = "split_place"
+# The stages that are saved in buckets, with the columns that they are partitioned by.
+_BUCKETED = {WEB_STAGE: (), SLICES_STAGE: (_SPLIT_PLACE,)}
+
 # One input of each feature group, whose totals show whether two builds agree.
 CONTROL_INPUTS = ("u_receipts", "m_users", "c_positive", "um_redeemed", "wu_receipts", "first_of_user", "o_actions")
 
@@ -37,6 +46,9 @@ class StagedBuild:
 
     A stage is finished once its table is completely written. Finished stages are trusted, so a
     folder belongs to one state of the logs. Continuing it with other splits is refused.
+
+    The web log and the slices are saved in the same sorted buckets by user. No dataset therefore shuffles them again
+    for its user features, whichever run builds it and with however many shuffle partitions.
     """
 
     def __init__(
@@ -53,12 +65,9 @@ class StagedBuild:
         computed = self._finish({CALENDAR_STAGE: partial(report_table, self.spark, calendar, "split string")})
         if sorted(self.read(CALENDAR_STAGE).collect()) != calendar:
             raise ValueError(f"{self.folder} holds a build with other splits")
-        computed += self._finish(
-            {
-                WEB_STAGE: partial(read_web_actions, self.spark, self.source),
-                SLICES_STAGE: partial(read_slices, self.spark, self.source, self.splits),
-            }
-        )
+        computed += self._finish({LAYOUT_STAGE: self._user_layout})
+        web_actions = partial(read_web_actions, self.spark, self.source)
+        computed += self._finish({WEB_STAGE: web_actions, SLICES_STAGE: self._numbered_slices})
         wanted = self.splits if only is None else [split for split in self.splits if split in only]
         return computed + self._finish({dataset_stage(split): partial(self._dataset, split) for split in wanted})
 
@@ -67,27 +76,61 @@ class StagedBuild:
         return join_path(self.folder, "stages", stage)
 
     def read(self, stage: str) -> DataFrame:
-        """The table of a finished stage."""
+        """The table of a finished stage that is not bucketed."""
         if not is_complete(self.spark, self.path(stage)):
             raise FileNotFoundError(f"Stage {stage} is not finished")
-        schema = SLICES_SCHEMA if stage == SLICES_STAGE else None
-        return self.spark.read.load(self.path(stage), format="parquet", schema=schema)
+        return self.spark.read.parquet(self.path(stage))
+
+    def web_actions(self) -> Bucketed:
+        """The saved web log."""
+        return self._bucketed(WEB_STAGE).read()
+
+    def slices(self, split: Split) -> Bucketed:
+        """The saved history and label slice of ``split``."""
+        return self._bucketed(SLICES_STAGE).read({_SPLIT_PLACE: self._split_names().index(split.name) + 1})
 
     def control_totals(self) -> DataFrame:
         """One row of counts and sums for each saved dataset."""
         return reduce(DataFrame.unionByName, map(self._totals, self.splits))
 
     def _finish(self, stages: Mapping[str, Callable[[], DataFrame]]) -> list[str]:
-        def save(name: str) -> None:
-            log.info("Computing the stage %s", name)
-            write_table(stages[name](), self.path(name), (SPLIT, SLICE) if name == SLICES_STAGE else ())
-
-        unfinished = [name for name in stages if not is_complete(self.spark, self.path(name))]
-        map_concurrently(self.spark, save, unfinished)
+        unfinished = [name for name in stages if not self._is_finished(name)]
+        map_concurrently(self.spark, lambda name: self._save(name, stages[name]()), unfinished)
         return unfinished
 
+    def _is_finished(self, stage: str) -> bool:
+        return self._bucketed(stage).is_complete() if stage in _BUCKETED else is_complete(self.spark, self.path(stage))
+
+    def _save(self, stage: str, rows: DataFrame) -> None:
+        log.info("Computing the stage %s", stage)
+        if stage not in _BUCKETED:
+            write_table(rows, self.path(stage))
+            return
+        layout = self.read(LAYOUT_STAGE).first()
+        is_hot = HotKeys(USER, layout.hot_users).holds() if layout.hot_users else None
+        self._bucketed(stage).write(rows, *USER, layout.bucket_count, is_hot, _BUCKETED[stage])
+
+    def _bucketed(self, stage: str) -> BucketedTable:
+        return BucketedTable(self.spark, self.path(stage))
+
+    def _user_layout(self) -> DataFrame:
+        """What both bucketed stages must agree on: the number of buckets, and the users that are hot in any log."""
+        tables = [STORE_LOG, WEB_LOG, *(SCORING_RECEIPTS for split in self.splits if split.scoring)]
+        logs = [read_table(self.spark, self.source, table) for table in tables]
+        found = map_concurrently(self.spark, lambda rows: find_hot_keys(rows, [USER])[USER].shards, logs)
+        layout = int(self.spark.conf.get("spark.sql.shuffle.partitions")), reduce(operator.or_, found)
+        return report_table(self.spark, [layout], "bucket_count int, hot_users map<bigint, bigint>")
+
+    def _split_names(self) -> list[str]:
+        return sorted(split.name for split in self.splits)
+
+    def _numbered_slices(self) -> DataFrame:
+        """A split's folder is named by a number, since its name may hold any character."""
+        place = F.array_position(F.lit(self._split_names()), F.col(SPLIT))
+        return read_slices(self.spark, self.source, self.splits).withColumn(_SPLIT_PLACE, place)
+
     def _dataset(self, split: Split) -> DataFrame:
-        return dataset_of(build_datasets(self.read(SLICES_STAGE), self.read(WEB_STAGE), [split]), split)
+        return dataset_of(build_datasets(self.slices(split), self.web_actions(), [split]), split)
 
     def _totals(self, split: Split) -> DataFrame:
         positives = F.lit(None).cast("bigint") if split.scoring else F.count_if(F.col("label") == 1)

@@ -48,6 +48,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all folders above it."""
+    file_system, hadoop_path = _file_system(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, which means the same place on every machine."""
     file_system, hadoop_path = _file_system(spark, path)
@@ -155,6 +161,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
+def write_unless_equal(rows: DataFrame, path: str) -> None:
+    """``write_table``, but leave a complete table alone that already holds just these rows."""
+    if is_complete(rows.sparkSession, path):
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        if stored.count() == rows.count() and not rows.exceptAll(stored).head():
+            return
+    write_table(rows, path)
+
+
 def write_csv(rows: DataFrame, path: str, header: bool = False) -> None:
     """Write ``rows`` as a folder of CSV parts in place of an earlier result."""
     rows.write.options(**_MARK_SUCCESS).csv(path, mode="overwrite", header=header)
