@@ -1,34 +1,32 @@
 """The learners, on rows with a planted signal."""
 
-import random
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.comparing import rank_auc, session_settings
-from vouchercast.model import boosting, shards
-from vouchercast.model.boosting import RedemptionModel, best_rounds, fit, train
+from tests.learning import INPUTS, nodes_of, planted_rows, replayed
+from vouchercast.model import examples, shards
+from vouchercast.model.boosting import RedemptionModel, best_rounds, fit, fit_subsets, train
 from vouchercast.model.ensembles import THREE_LEARNERS, score_with_ensemble
 from vouchercast.model.evaluation import Evaluation, evaluate
-from vouchercast.model.examples import MAX_LOCAL_BYTES_SETTING, Examples
-from vouchercast.model.settings import MAIN, SHALLOW
+from vouchercast.model.examples import Examples
+from vouchercast.model.growth import SplitSearch
+from vouchercast.model.settings import LEAF_WISE, MAIN, SHALLOW
+from vouchercast.model.shards import Shards
+from vouchercast.model.spark_ml import PipelineSettings, fit_pipeline, score_with_pipeline
 from vouchercast.model.subset_search import search_subsets
+from vouchercast.model.trees import Tree
 from vouchercast.sources.reports import report_table
 
-INPUTS = ("constant", "strong", "weak", "noise")
-QUICK = SHALLOW.limited_to(4)
-
-
-def planted_rows(spark, seed):
-    draw = random.Random(seed).random
-    values = [(n, 1, draw(), draw(), draw()) for n in range(1500)]
-    rows = [(*row, int(draw() < 0.7 * row[2] ** 2 + 0.3 * (row[3] > 0.5))) for row in values]
-    return report_table(spark, rows, "id int, constant int, strong double, weak double, noise double, label int")
+QUICK = replace(SHALLOW, level_share=1, block_rounds=1, round_limit=4)
+ALL_DRAWN = replace(MAIN, max_depth=3, row_share=1, input_share=1, level_share=1)
 
 
 @pytest.fixture(scope="module")
@@ -42,8 +40,13 @@ def holdout(spark):
 
 
 @pytest.fixture(scope="module")
-def model(training):
-    return train(training, INPUTS, QUICK)
+def data(training):
+    return Examples.of(training, INPUTS)
+
+
+@pytest.fixture(scope="module")
+def model(data):
+    return fit(data, QUICK)
 
 
 def probabilities(model, rows):
@@ -70,58 +73,114 @@ def test_training_does_not_depend_on_the_layout_of_its_rows(model, training, hol
     assert probabilities(again, holdout) == probabilities(model, holdout)
 
 
-def test_shards_on_executors_give_the_same_trees_and_survive_the_loss_of_their_cache(spark, training, monkeypatch):
-    settings = replace(MAIN, max_depth=2, round_limit=4)
-    expected = train(training, INPUTS, settings).node_table(spark).collect()
-    context, auc = spark.sparkContext, shards.ClusterShards.auc
+def test_any_partitioning_gives_the_same_trees_even_if_all_caches_keep_being_lost(spark, data, monkeypatch):
+    settings = replace(MAIN, max_depth=2, block_rounds=2, round_limit=7)
+    expected = nodes_of(spark, fit(data, settings))
+    context, aucs = spark.sparkContext, Shards.aucs
+    cached_before = set(context._jsc.getPersistentRDDs())
+    checkpoints_before = set(Path(urlparse(context.getCheckpointDir()).path).glob("rdd-*"))
 
-    def auc_after_a_loss(self):
+    def aucs_after_a_loss(*given):
         for rdd_id in context._jsc.getPersistentRDDs():
             context._jsc.sc().env().blockManager().master().removeRdd(rdd_id, True)
-        return auc(self)
-
-    monkeypatch.setattr(shards, "ROUNDS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(shards.ClusterShards, "auc", auc_after_a_loss)
-    with session_settings(spark, {MAX_LOCAL_BYTES_SETTING: "0"}):
-        for tasks in (2, 5):
-            assert train(training.repartition(tasks), INPUTS, settings).node_table(spark).collect() == expected
-    assert not context._jsc.getPersistentRDDs()
-    assert not list(Path(urlparse(context.getCheckpointDir()).path).glob("rdd-*"))
-
-
-def test_every_node_holds_the_sums_of_its_rows_and_the_best_split(spark, training):
-    settings = replace(MAIN, max_depth=3, row_share=1, input_share=1, level_share=1, learning_rate=0.5, round_limit=3)
-    data, frame = Examples.of(training, INPUTS), training.toPandas()
-    nodes = fit(data, settings).node_table(spark).toPandas()
-    margins = np.full(len(frame), np.log(frame.label.mean() / (1 - frame.label.mean())))
-    assert list(nodes.base_margin.unique()) == [approx(margins[0])]
-    for _, tree in nodes.groupby("round_no"):
-        probability = 1 / (1 + np.exp(-margins))
-        amounts, members = np.stack([frame.label - probability, probability * (1 - probability)]), {1: frame.id >= 0}
-        for node in tree.itertuples():
-            rows = members.pop(node.node_id)
-            residual, weight = amounts @ rows
-            assert (node.drawn_rows, node.residual, node.weight) == approx((rows.sum(), residual, weight), abs=1e-6)
-            if node.feature_name is None:
-                assert node.leaf_value == approx(0.5 * residual / (weight + 1))
-                margins += rows * node.leaf_value
-                continue
-            below = frame[node.feature_name] < node.threshold
-            others = (frame[name] < edge for name, edges in zip(INPUTS, data.edges) for edge in edges)
-            assert merit(amounts, rows, below) == approx(max(merit(amounts, rows, other) for other in others))
-            members |= {2 * node.node_id: rows & below, 2 * node.node_id + 1: rows & ~below}
-        assert not members
-        assert list(tree.train_auc.unique()) == [approx(rank_auc(margins, frame.label), abs=1e-12)]
-
-
-def merit(amounts, rows, below):
-    residuals, weights = amounts @ np.stack([rows & below, rows & ~below], axis=1)
-    return (residuals**2 / (weights + 1)).sum() * (weights.min() >= 1)
-
-
-def test_the_default_model_draws_its_share_of_rows_and_is_calibrated(training):
-    model = train(training, INPUTS, MAIN)
-    drawn = [each.drawn_rows[1] for each in model.rounds]
+        return aucs(*given)
+
+    monkeypatch.setattr(examples, "ROWS_PER_SHARD", 1)
+    monkeypatch.setattr(shards, "ROWS_PER_RANGE", 400)
+    monkeypatch.setattr(shards, "MAX_GATHERED_BYTES", 1)
+    monkeypatch.setattr(shards, "UPDATES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(Shards, "aucs", aucs_after_a_loss)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert nodes_of(spark, fit(replace(data, tasks=7), settings)).equals(expected)
+    assert set(context._jsc.getPersistentRDDs()) <= cached_before
+    assert set(Path(urlparse(context.getCheckpointDir()).path).glob("rdd-*")) <= checkpoints_before
+
+
+def test_rows_are_binned_once_and_a_round_takes_few_jobs(spark, data, monkeypatch):
+    context, as_shards = spark.sparkContext, Examples.shards
+    binned_rows = context.accumulator(0)
+
+    def counted(*given):
+        return as_shards(*given).map(lambda shard: binned_rows.add(len(shard["labels"])) or shard)
+
+    def jobs_for(settings):
+        context.setJobGroup(repr(settings), "training")
+        fit(data, settings)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(repr(settings)))
+
+    monkeypatch.setattr(Examples, "shards", counted)
+    one, three = (jobs_for(replace(MAIN, block_rounds=1, round_limit=limit)) for limit in (1, 3))
+    assert 0 < three - one <= 2 * (MAIN.max_depth + 2)
+    assert jobs_for(MAIN.limited_to(50)) < 50
+    assert binned_rows.value == 3 * data.row_count
+
+
+def gains_of_all_cuts(frame, amounts, rows, thresholds):
+    sides = np.array([frame[name] < edge for name, edges in zip(INPUTS, thresholds) for edge in edges])
+    left, whole = (amounts * rows) @ sides.T, amounts @ rows
+    right = whole[:, None] - left
+    gains = left[0] ** 2 / (left[1] + 1) + right[0] ** 2 / (right[1] + 1) - whole[0] ** 2 / (whole[1] + 1)
+    return np.where(np.minimum(left[1], right[1]) >= 1, gains, 0)
+
+
+def gain_of(tree, node_id):
+    merits = tree.residual**2 / (tree.weight + 1)
+    return merits[tree.parent_id == node_id].sum() - merits[tree.node_id == node_id].sum()
+
+
+@pytest.mark.parametrize("block_rounds", [1, 4])
+def test_every_node_holds_the_sums_of_its_rows_and_the_best_split(spark, training, data, block_rounds):
+    settings = replace(ALL_DRAWN, learning_rate=0.5, block_rounds=block_rounds, round_limit=2 * block_rounds + 1)
+    nodes, frame = nodes_of(spark, fit(data, settings)), training.toPandas()
+    assert list(nodes.base_margin.unique()) == [approx(np.log(frame.label.mean() / (1 - frame.label.mean())))]
+    for tree, amounts, members in list(replayed(nodes, frame, settings))[::block_rounds]:
+        for node_id in tree.node_id[tree.node_id < 8]:
+            best = gains_of_all_cuts(frame, amounts, members[node_id], data.bins.thresholds(halfway=True)).max()
+            assert max(gain_of(tree, node_id), 0) == approx(best, abs=1e-6)
+
+
+def test_a_block_is_fitted_exactly_as_one_tree_after_the_other(spark, training, data):
+    settings = ALL_DRAWN.limited_to(45)
+    assert len(list(replayed(nodes_of(spark, fit(data, settings)), training.toPandas(), settings))) == 45
+
+
+def test_a_split_that_became_too_light_is_undone():
+    tree = Tree.stump(7)
+    tree.split([1, 2, 3], inputs=0, thresholds=[4, 2, 6], lefts=[2, 4, 6])
+    leaf_sums = np.array([[0, 0, 0]] * 4 + [[5, 20, 10], [5, -10, 10], [1, 4, 9], [9, 56, 21]])
+    fitted = tree.fitted_to(leaf_sums, 0.1, replace(MAIN, learning_rate=1))
+    assert list(fitted.nodes) == [1, 2, 3, 4, 5] and list(fitted.rows[1:4]) == [20, 10, 10]
+    assert list(fitted.steps[3:]) == approx([1.5, 1, -0.5, 1.5, 1.5])
+
+
+@pytest.mark.parametrize("row_count", [1500, 40])
+def test_leaf_wise_splits_are_those_of_an_exhaustive_search_over_all_leaves(spark, training, row_count):
+    rows = training.where(F.col("id") < row_count)
+    data, frame = Examples.of(rows, INPUTS), rows.toPandas()
+    lows = [[each.min_value for each in bins] for bins in data.bins.by_input.values()]
+    for tree, amounts, members in replayed(nodes_of(spark, fit(data, LEAF_WISE.limited_to(2))), frame, LEAF_WISE):
+        best = {node_id: gains_of_all_cuts(frame, amounts, own, lows).max() for node_id, own in members.items()}
+        leaves = {1}
+        for number, parent in enumerate(tree.parent_id[1::2], 1):
+            assert gain_of(tree, parent) == approx(max(best[leaf] for leaf in leaves), abs=1e-6)
+            leaves ^= {parent, 2 * number, 2 * number + 1}
+        assert len(leaves) == 31 if row_count == 1500 else max(best[leaf] for leaf in leaves) <= 1e-6
+        for node in tree.dropna(subset="threshold").itertuples():
+            assert node.threshold in lows[INPUTS.index(node.feature_name)]
+
+
+def test_models_that_share_their_passes_equal_those_trained_alone(spark, data):
+    settings, subsets = replace(SHALLOW, round_limit=7, patience=2), [("constant",), (), ("noise", "strong")]
+    together = fit_subsets(data, settings, subsets)
+    assert [model.tree_count for model in together[:2]] == [3, 0] and together[2].tree_count > 3
+    assert nodes_of(spark, together[2]).equals(nodes_of(spark, *fit_subsets(data, settings, subsets[2:])))
+
+
+def test_the_default_model_draws_its_share_of_rows_and_is_calibrated(training, data):
+    model = fit(data, MAIN)
+    drawn = [tree.rows[1] for tree in model.trees]
     assert (np.mean(drawn), np.std(drawn)) == approx((0.9 * 1500, (0.09 * 1500) ** 0.5), abs=3)
     scored = model.score(training).toPandas()
     assert scored.prob.mean() == approx(scored.label.mean(), abs=0.01)
@@ -151,10 +210,9 @@ def test_with_nothing_to_learn_every_row_gets_the_base_rate(spark, training, hol
     assert list(set(probabilities(RedemptionModel.load(spark, str(tmp_path)), holdout).values())) == [rate]
 
 
-def test_auc_after_each_round_is_that_of_a_model_with_so_many_trees(training, holdout):
-    settings = replace(MAIN, max_depth=3, learning_rate=0.3)
-    data = Examples.of(training, INPUTS)
-    aucs = fit(data, settings.limited_to(5), watched=Examples.of(holdout, INPUTS, data.edges)).aucs
+def test_auc_after_each_round_is_that_of_a_model_with_so_many_trees(data, holdout):
+    settings = replace(MAIN, max_depth=3, learning_rate=0.3, block_rounds=3)
+    aucs = fit(data, settings.limited_to(5), watched=Examples.of(holdout, INPUTS, data.bins)).aucs
     for round_no in (1, 4, 5):
         scored = fit(data, settings.limited_to(round_no)).score(holdout).toPandas()
         assert aucs[round_no - 1] == approx(rank_auc(scored.prob, scored.label), abs=1e-12)
@@ -167,15 +225,21 @@ def test_the_earliest_best_round_counts():
 
 
 @pytest.mark.parametrize(("gains_at", "stop"), [((), 51), ((51,), 101), ((52,), 51), ((37, 60, 109), 159)])
-def test_a_gain_in_any_round_postpones_the_stop_and_no_tree_is_grown_in_vain(training, monkeypatch, gains_at, stop):
-    grown, grow_tree = [], boosting.grow_tree
-    monkeypatch.setattr(boosting, "grow_tree", lambda *given: grown.append(grow_tree(*given)) or grown[-1])
-    monkeypatch.setattr(shards.LocalShards, "auc", lambda _: 0.6 + len(grown) / 1000 * (len(grown) in gains_at))
-    assert train(training, INPUTS, SHALLOW.limited_to(5000)).tree_count == len(grown) == stop
+def test_a_gain_in_any_round_postpones_the_stop_and_no_tree_is_grown_in_vain(data, monkeypatch, gains_at, stop):
+    grown, grow = [], SplitSearch.grow
+
+    def aucs(_, blocks, skipped):
+        rounds = range(len(grown) + skipped - len(blocks[0]) + 1, len(grown) + 1)
+        return [0.6 + round_no / 1000 * (round_no in gains_at) for round_no in rounds]
+
+    monkeypatch.setattr(SplitSearch, "grow", lambda search: grown.append(search) or grow(search))
+    monkeypatch.setattr(Shards, "aucs", aucs)
+    settings = replace(MAIN, max_depth=1, learning_rate=1e-6, block_rounds=100, round_limit=5000)
+    assert fit(data, settings).tree_count == len(grown) == stop
 
 
 def test_training_stops_long_before_its_limit_once_the_auc_stalls(training):
-    settings = replace(SHALLOW, input_share=1, round_limit=5000, patience=2)
+    settings = replace(SHALLOW, input_share=1, level_share=1, round_limit=5000, patience=2)
     assert train(training.withColumn("strong", F.col("label")), INPUTS, settings).aucs == [1.0, 1.0, 1.0]
 
 
@@ -183,10 +247,9 @@ def test_there_is_no_learning_curve_without_both_labels(training):
     assert train(training.where("label = 0"), INPUTS, MAIN).aucs == []
 
 
-def test_watched_rows_end_a_training_that_overfits(training, holdout):
-    settings = replace(MAIN, learning_rate=0.3, round_limit=200, patience=5)
-    data = Examples.of(training, INPUTS)
-    aucs = fit(data, settings, watched=Examples.of(holdout, INPUTS, data.edges)).aucs
+def test_watched_rows_end_a_training_that_overfits(data, holdout):
+    settings = replace(MAIN, learning_rate=0.3, block_rounds=3, round_limit=30, patience=5)
+    aucs = fit(data, settings, watched=Examples.of(holdout, INPUTS, data.bins)).aucs
     assert len(aucs) == best_rounds(aucs)[-1] + 5 < fit(data, settings).tree_count
 
 
@@ -196,17 +259,25 @@ def test_round_limit_is_bounded(round_limit):
         MAIN.limited_to(round_limit)
 
 
-def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout):
-    scored = score_with_ensemble(THREE_LEARNERS, training, holdout, INPUTS, round_limit=5).toPandas()
+def test_three_learners_each_find_the_signal_in_their_own_way(training, holdout, tmp_path):
+    scored = score_with_ensemble(THREE_LEARNERS, training, holdout, INPUTS, 12, str(tmp_path)).toPandas()
     for column in (*THREE_LEARNERS, "prob"):
         assert scored[column].between(0, 1).all()
         assert rank_auc(scored[column], scored.label) > 0.75
         assert scored[column].mean() == approx(scored.label.mean(), abs=0.05)
     assert len({tuple(scored[column].rank()) for column in THREE_LEARNERS}) == 3
-    blend = 0.4 * scored.prob_newton + 0.2 * scored.prob_squares + 0.4 * scored.prob_gradient
+    blend = 0.4 * scored.prob_level_wise + 0.2 * scored.prob_leaf_wise + 0.4 * scored.prob_spark_ml
     assert list(scored.prob) == approx(list(blend))
 
 
+def test_a_spark_ml_pipeline_scores_the_same_after_reloading(training, holdout, tmp_path):
+    pipeline = fit_pipeline(training, INPUTS, PipelineSettings(round_limit=3))
+    pipeline.save(str(tmp_path / "pipeline"))
+    scored = score_with_pipeline(PipelineModel.load(str(tmp_path / "pipeline")), holdout)
+    assert scored.columns == [*holdout.columns, "prob"]
+    assert scored.collect() == score_with_pipeline(pipeline, holdout).collect()
+
+
 def test_subset_search_adds_what_helps_in_order_of_gain(training, holdout):
     families = {name: [name] for name in ("noise", "weak", "strong")}
     data, settings = Examples.of(training, INPUTS), replace(QUICK, input_share=1)

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, closing
+from contextlib import closing
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import accumulate, groupby
-from operator import itemgetter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,38 +16,30 @@ from pyspark.sql import functions as F
 
 from vouchercast.features.selection import input_values, value_matrix
 from vouchercast.model.examples import Examples, check_inputs
-from vouchercast.model.objectives import margin_of, probabilities
+from vouchercast.model.logistic import log_odds, probabilities
+from vouchercast.model.node_tables import node_table, rounds_in
+from vouchercast.model.rounds import Booster, BoostingRound, Start
 from vouchercast.model.settings import BoostingSettings
-from vouchercast.model.shards import Round, histograms
-from vouchercast.model.trees import NO_SPLIT, Tree, grow_tree
+from vouchercast.model.trees import Tree, leaves_of
 from vouchercast.sources.reports import report_table
 from vouchercast.sources.storage import is_complete, join_path, write_table
 
 log = logging.getLogger(__name__)
 
-_NODES = """
-    round_no int, node_id int, feature_name string, threshold double, drawn_rows bigint, residual double,
-    weight double, leaf_value double, base_margin double, train_auc double"""
-
-
-@dataclass(frozen=True)
-class BoostingRound:
-    """A tree, the number of drawn rows in each of its nodes, and the watched AUC of all trees up to it."""
-
-    tree: Tree
-    drawn_rows: np.ndarray
-    auc: float
-
 
 @dataclass(frozen=True)
 class RedemptionModel:
-    """Boosted trees with the names of their inputs. Without trees, every row gets the base rate."""
+    """Boosted trees with the names of their inputs. Without trees, every row gets the base margin."""
 
     inputs: tuple[str, ...]
-    objective: str
     base_margin: float
     rounds: tuple[BoostingRound, ...] = ()
 
+    @property
+    def trees(self) -> list[Tree]:
+        """The tree of each round."""
+        return [each.tree for each in self.rounds]
+
     @property
     def tree_count(self) -> int:
         """The number of boosting rounds that the model took."""
@@ -78,37 +68,24 @@ class RedemptionModel:
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """``score`` for a matrix with one row per input."""
         margins = np.full(values.shape[1], self.base_margin)
-        for each in self.rounds:
-            margins += each.tree.steps.take(each.tree.leaves_of(values))
-        return probabilities(self.objective, margins)
+        for tree in self.trees:
+            margins += tree.steps.take(leaves_of(tree.splits, values))
+        return probabilities(margins)
 
     def split_importance(self) -> dict[str, int]:
         """For every input, the number of nodes that split on it."""
-        counts = Counter(position for each in self.rounds for position in each.tree.inputs.tolist())
+        counts = Counter(position for tree in self.trees for position in tree.inputs.tolist())
         return {name: counts[position] for position, name in enumerate(self.inputs)}
 
-    def node_table(self, spark: SparkSession) -> DataFrame:
-        """One row per round and node, which is all that another system needs to score with the model.
-
-        Node ``n`` sends a row to ``2n`` if its ``feature_name`` is below ``threshold``, and else to ``2n + 1``.
-        The row's margin is ``base_margin`` plus the ``leaf_value`` that it reaches in each round.
-        """
-        return report_table(spark, self._nodes(), _NODES)
-
-    def _nodes(self) -> Iterator[tuple]:
-        for round_no, each in enumerate(self.rounds, 1):
-            tree = each.tree
-            for node in tree.nodes:
-                is_leaf = tree.inputs[node] == NO_SPLIT
-                split = (None, None) if is_leaf else (self.inputs[tree.inputs[node]], tree.thresholds[node])
-                sums = each.drawn_rows[node], tree.residuals[node], tree.weights[node]
-                yield round_no, node, *split, *sums, tree.steps[node] if is_leaf else None, self.base_margin, each.auc
+    def node_table(self, spark: SparkSession, after_round: int = 0) -> DataFrame:
+        """One row per round and node, which is all that another system needs to score with the model."""
+        return node_table(spark, self.inputs, self.base_margin, self.rounds[after_round:], after_round + 1)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model. Its description is written last and marks it as complete."""
         write_table(self.node_table(spark), join_path(path, "trees"))
-        description = [(list(self.inputs), self.objective, self.base_margin)]
-        schema = "inputs array<string>, objective string, base_margin double"
+        description = [(list(self.inputs), self.base_margin)]
+        schema = "inputs array<string>, base_margin double"
         write_table(report_table(spark, description, schema), join_path(path, "description"))
 
     @staticmethod
@@ -120,22 +97,8 @@ class RedemptionModel:
     def load(cls, spark: SparkSession, path: str) -> RedemptionModel:
         """Read a model that ``save`` stored."""
         saved = spark.read.parquet(join_path(path, "description")).first()
-        nodes = sorted(spark.read.parquet(join_path(path, "trees")).toArrow().to_pylist(), key=itemgetter("round_no"))
-        rounds = (_round_of(list(group), saved.inputs) for _, group in groupby(nodes, itemgetter("round_no")))
-        return cls(tuple(saved.inputs), saved.objective, saved.base_margin, tuple(rounds))
-
-
-def _round_of(nodes: Sequence[dict], inputs: Sequence[str]) -> BoostingRound:
-    tree = Tree.stump(max(node["node_id"] for node in nodes).bit_length() - 1)
-    drawn_rows = np.zeros(len(tree.steps), np.int64)
-    for node in nodes:
-        at = node["node_id"]
-        drawn_rows[at], tree.residuals[at], tree.weights[at] = node["drawn_rows"], node["residual"], node["weight"]
-        if node["feature_name"] is None:
-            tree.steps[at] = node["leaf_value"]
-        else:
-            tree.inputs[at], tree.thresholds[at] = inputs.index(node["feature_name"]), node["threshold"]
-    return BoostingRound(tree, drawn_rows, nodes[0]["train_auc"])
+        nodes = spark.read.parquet(join_path(path, "trees")).toArrow()
+        return cls(tuple(saved.inputs), saved.base_margin, rounds_in(nodes, saved.inputs))
 
 
 def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) -> RedemptionModel:
@@ -143,69 +106,58 @@ def train(rows: DataFrame, inputs: Sequence[str], settings: BoostingSettings) ->
     return fit(Examples.of(rows, inputs), settings)
 
 
-def fit(
-    data: Examples, settings: BoostingSettings, inputs: Sequence[str] | None = None, watched: Examples | None = None
-) -> RedemptionModel:
-    """Add one tree per round to the base rate, until the round limit or until the AUC stalls.
+def fit(data: Examples, settings: BoostingSettings, watched: Examples | None = None) -> RedemptionModel:
+    """``boost`` a new model on all inputs to its end."""
+    return fit_subsets(data, settings, [data.inputs], watched)[0]
+
+
+def fit_subsets(
+    data: Examples, settings: BoostingSettings, subsets: Sequence[Sequence[str]], watched: Examples | None = None
+) -> list[RedemptionModel]:
+    """``boost`` a new model on each of some subsets of the inputs to its end. All share their passes over the rows."""
+    return deque(boost(data, settings, [untrained(data, settings, inputs) for inputs in subsets], watched), 1).pop()
+
+
+def untrained(data: Examples, settings: BoostingSettings, inputs: Sequence[str]) -> RedemptionModel:
+    """The model that boosting starts from."""
+    base_margin = log_odds(data.base_rate) if settings.base_margin is None else settings.base_margin
+    return RedemptionModel(tuple(inputs), base_margin)
 
-    The exact AUC is taken after every round, on the training rows or else on ``watched`` ones, which must have
-    the same bins. Every tree is grown once and kept. ``inputs`` restricts the model to some of the examples'.
+
+def boost(
+    data: Examples, settings: BoostingSettings, models: Sequence[RedemptionModel], watched: Examples | None = None
+) -> Iterator[list[RedemptionModel]]:
+    """Add one tree per round to each model, until the round limit or until its AUC stalls.
+
+    Yields the models as given, and again whenever rounds are finished. The exact AUC is taken for every round, on
+    the training rows or else on ``watched`` ones, which must have the same bins. Only rounds that are certain to be
+    reached are begun, so every tree is grown once and kept.
     """
-    inputs = data.inputs if inputs is None else tuple(inputs)
-    model = RedemptionModel(inputs, settings.objective, margin_of(settings.objective, data.base_rate))
-    if not (inputs and data.has_both_labels and (watched or data).has_both_labels):
+    models = list(models)
+    yield list(models)
+    if not (data.has_both_labels and (watched or data).has_both_labels):
         log.warning("Nothing to learn from %d rows with %d positives", data.row_count, data.positives)
-        return model
-    rounds, best = [], 0
-    with closing(_boost(model, data, settings, watched)) as endless:
-        for position, latest in enumerate(endless):
-            log.info("AUC after round %d: %.6f", position + 1, latest.auc)
-            rounds.append(latest)
-            best = position if latest.auc > rounds[best].auc else best
-            if len(rounds) == settings.round_limit or position == best + settings.patience:
-                break
-    return replace(model, rounds=tuple(rounds))
+        return
+
+    def certain_round(number: int) -> int:
+        best_round = max(best_rounds(models[number].aucs), default=1)
+        return min(settings.round_limit, best_round + settings.patience)
+
+    numbers = [n for n, model in enumerate(models) if model.inputs and model.tree_count < certain_round(n)]
+    if not numbers:
+        return
+    starts = [Start(models[number].inputs, models[number].base_margin, models[number].trees) for number in numbers]
+    with closing(Booster(data, settings, starts, watched)) as booster:
+        going_on = dict(enumerate(numbers))
+        while going_on:
+            for place, rounds in booster.advance(going_on, min(map(certain_round, going_on.values()))).items():
+                model = models[numbers[place]]
+                models[numbers[place]] = replace(model, rounds=(*model.rounds, *rounds))
+                log.info("AUC after round %d: %.6f", booster.round_count, rounds[-1].auc)
+            yield list(models)
+            going_on = {place: n for place, n in going_on.items() if booster.round_count < certain_round(n)}
 
 
 def best_rounds(aucs: Sequence[float]) -> list[int]:
     """For each round, the earliest one with the best AUC so far. Rounds count from 1."""
     return list(accumulate(range(1, len(aucs) + 1), lambda best, now: now if aucs[now - 1] > aucs[best - 1] else best))
-
-
-def _boost(
-    start: RedemptionModel, data: Examples, settings: BoostingSettings, watched: Examples | None
-) -> Iterator[BoostingRound]:
-    """Grow a tree whenever one is asked for. Each row keeps one running margin, so no tree is applied twice."""
-    positions = [data.inputs.index(name) for name in start.inputs]
-    # A constant input would only take the place of another in the draws.
-    usable = np.array([position for position in positions if len(data.edges[position])] or positions)
-    # The finest unit in which a shard's sums stay exact as doubles, and those of all rows fit 64 bits.
-    unit = 2.0 ** -min(32, 62 - data.row_count.bit_length())
-    random = np.random.default_rng(settings.seed)
-
-    def next_round() -> Round:
-        return Round(settings.objective, settings.row_share, unit, int.from_bytes(random.bytes(8)))
-
-    with ExitStack() as stack:
-        every = [stack.enter_context(closing(examples.shards())) for examples in (data, watched) if examples]
-        training, current = every[0], next_round()
-        for shards in every:
-            shards.update(partial(current.prepare, margins=start.base_margin))
-        while True:
-            tree = grow_tree(
-                lambda *wanted: training.total(partial(histograms, *wanted)), unit, usable, settings, current.seed
-            )
-            current = next_round()
-            for shards in every:
-                shards.update(partial(current.follow, tree))
-            yield _finished(tree, training.total(itemgetter("leaf_rows")), every[-1].auc(), data, start.inputs)
-
-
-def _finished(tree: Tree, leaf_rows: np.ndarray, auc: float, data: Examples, inputs: Sequence[str]) -> BoostingRound:
-    """Restate a tree on bins as one on the values of ``inputs``, and count the rows of its inner nodes."""
-    positions, thresholds, drawn_rows = tree.inputs.copy(), tree.thresholds.copy(), leaf_rows.copy()
-    for node in np.flatnonzero(tree.inputs != NO_SPLIT)[::-1]:
-        positions[node] = inputs.index(data.inputs[tree.inputs[node]])
-        thresholds[node] = data.edges[tree.inputs[node]][int(tree.thresholds[node]) - 1]
-        drawn_rows[node] = drawn_rows[2 * node] + drawn_rows[2 * node + 1]
-    return BoostingRound(replace(tree, inputs=positions, thresholds=thresholds), drawn_rows, auc)

@@ -1,4 +1,4 @@
-"""Dataset rows in the form that trees are grown from: every input as the number of its quantile bin."""
+"""Dataset rows in the form that trees are grown from: every input as the number of its bin."""
 
 from __future__ import annotations
 
@@ -9,24 +9,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from vouchercast.features.selection import input_values, value_matrix
-from vouchercast.model.shards import BIN_COUNT, ClusterShards, LocalShards, Shard
-from vouchercast.sources.storage import stage
-
-# The edges of the bins come from about so many rows, picked by hash. All rows are then binned and learnt from.
-EDGE_SAMPLE_ROWS = 50_000
-# Examples that take up to so many bytes once binned are boosted on the submitting machine, all others on executors.
-MAX_LOCAL_BYTES_SETTING = "spark.vouchercast.maxLocalExampleBytes"
-DEFAULT_MAX_LOCAL_BYTES = 2**27
+from vouchercast.model.bins import ValueBins
+
 # The arrays of a shard this large still fit the processor's cache.
 ROWS_PER_SHARD = 2**17
+# Examples are spread over all cores as long as each gets enough rows to outweigh the histograms that it returns.
+MIN_ROWS_PER_TASK = 2**14
+MAX_ROWS_PER_TASK = 2**22
 
-_STATE_BYTES_PER_ROW = 34
 _BLOCKS = "bins binary, labels binary, places binary"
 
+# Arrays by name: ``bins`` with a row per input, and ``labels`` and ``places`` (hashes) with one entry per example.
+# A plain mapping can be stored and read back by executors that do not have this package.
+Shard = dict[str, np.ndarray]
+
 
 def check_inputs(rows: DataFrame, inputs: Sequence[str]) -> None:
     """Raise ``ValueError`` unless the rows have all inputs. These are matched by name, so column order is free."""
@@ -36,27 +37,35 @@ def check_inputs(rows: DataFrame, inputs: Sequence[str]) -> None:
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled, binned rows that any number of models can be fitted on. Bin ``b`` ends just below ``edges[b]``."""
+    """Labelled rows with their bins, which any number of models can be fitted on, in so many ``tasks``.
+
+    ``checksum`` tells whether two sets of examples have the same rows.
+    """
 
-    inputs: tuple[str, ...]
-    edges: Sequence[np.ndarray]
+    rows: DataFrame
+    bins: ValueBins
     row_count: int
     positives: int
-    blocks: DataFrame | Sequence[Shard]
+    checksum: int
+    tasks: int
 
     @classmethod
-    def of(cls, dataset: DataFrame, inputs: Sequence[str], edges: Sequence[np.ndarray] | None = None) -> Examples:
-        """The examples of a stored, labelled dataset, in bins of its own unless their ``edges`` are given."""
+    def of(cls, dataset: DataFrame, inputs: Sequence[str], bins: ValueBins | None = None) -> Examples:
+        """The examples of a stored, labelled dataset, in bins of its own unless those of other rows are given."""
         check_inputs(dataset, inputs)
-        row_count, positives = dataset.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        bins = bins or ValueBins.of(dataset, inputs)
         place = F.expr(f"xxhash64({', '.join(sorted(dataset.columns))})")
-        rows = dataset.select(input_values(inputs).alias("values"), "label", place.alias("place"))
-        edges = _quantile_edges(rows, len(inputs), row_count) if edges is None else edges
-        blocks = rows.mapInArrow(partial(_binned, edges), _BLOCKS)
-        bound = int(dataset.sparkSession.conf.get(MAX_LOCAL_BYTES_SETTING, str(DEFAULT_MAX_LOCAL_BYTES)))
-        is_small = row_count * (len(inputs) + _STATE_BYTES_PER_ROW) <= bound
-        stored = list(_as_shards(blocks.collect())) if is_small else stage(blocks)
-        return cls(tuple(inputs), edges, row_count, positives, stored)
+        rows = dataset.select(input_values(list(bins.by_input)).alias("values"), "label", place.alias("place"))
+        totals = rows.selectExpr("count(*)", "count_if(label = 1)", "sum(CAST(place AS DECIMAL(20, 0)))")
+        row_count, positives, checksum = totals.first()
+        busy_cores = min(dataset.sparkSession.sparkContext.defaultParallelism, math.ceil(row_count / MIN_ROWS_PER_TASK))
+        tasks = max(2, busy_cores, math.ceil(row_count / MAX_ROWS_PER_TASK))
+        return cls(rows, bins, row_count, positives, int(checksum or 0), tasks)
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The names of the inputs, in the order of a shard's rows."""
+        return tuple(self.bins.by_input)
 
     @property
     def base_rate(self) -> float:
@@ -68,36 +77,17 @@ class Examples:
         """Whether there is anything to tell apart."""
         return 0 < self.positives < self.row_count
 
-    def shards(self) -> LocalShards | ClusterShards:
-        """Fresh working state for one model, to be closed after use."""
-        if isinstance(self.blocks, DataFrame):
-            return ClusterShards(self.blocks.rdd.mapPartitions(_as_shards))
-        return LocalShards(self.blocks)
-
-
-def _quantile_edges(rows: DataFrame, input_count: int, row_count: int) -> list[np.ndarray]:
-    stride = max(1, math.ceil(row_count / EDGE_SAMPLE_ROWS))
-    # Copies of a row share their hash, and would otherwise let the sample grow without bound.
-    sample = rows.where(F.pmod("place", F.lit(stride)) == 0).select("place", "values").distinct()
-    return [_edges_of(values) for values in value_matrix(sample.toArrow()["values"].combine_chunks(), input_count)]
-
-
-def _edges_of(values: np.ndarray) -> np.ndarray:
-    """Edges halfway between values, so that bins are about equally full, apart from values that fill one alone."""
-    # Values that differ only in their last digits are not worth telling apart.
-    distinct, counts = np.unique(values[np.isfinite(values)].astype(np.float32), return_counts=True)
-    gaps = (distinct[:-1].astype(np.float64) + distinct[1:]) / 2
-    if len(distinct) <= BIN_COUNT:
-        return gaps
-    filled = np.cumsum(np.minimum(counts, counts.sum() / BIN_COUNT))
-    return np.unique(gaps.take(np.searchsorted(filled, filled[-1] * np.arange(1, BIN_COUNT) / BIN_COUNT), mode="clip"))
+    def shards(self, thresholds: Sequence[np.ndarray]) -> RDD[Shard]:
+        """The rows with each value replaced by the number of its input's ``thresholds`` that it reaches."""
+        blocks = self.rows.repartition(self.tasks).mapInArrow(partial(_binned, thresholds), _BLOCKS)
+        return blocks.rdd.mapPartitions(_as_shards)
 
 
-def _binned(edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _binned(thresholds: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        values = value_matrix(batch["values"], len(edges))
+        values = value_matrix(batch["values"], len(thresholds))
         arrays = {
-            "bins": np.array([np.searchsorted(*pair, side="right") for pair in zip(edges, values)], np.uint8),
+            "bins": np.array([np.searchsorted(*pair, side="right") for pair in zip(thresholds, values)], np.uint8),
             "labels": batch["label"].to_numpy(zero_copy_only=False) == 1,
             "places": batch["place"].to_numpy(),
         }

@@ -4,32 +4,37 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from vouchercast.model.objectives import NEWTON, OBJECTIVES
-
 MAX_ROUND_LIMIT = 5000
 
 # With the main settings, the AUC on a later window has all but levelled off by then; see ``validation_early_stop``.
 DEFAULT_ROUND_LIMIT = 400
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class BoostingSettings:
-    """How trees are grown.
+    """How trees are grown: level by level down to ``max_depth``, or best leaf first up to ``max_leaves``.
 
     Every tree draws ``row_share`` of the rows and ``input_share`` of the inputs, and each of its levels
     ``level_share`` of those. A leaf's step is ``learning_rate`` times its residual over its weight plus
-    ``leaf_penalty``. Training ends at ``round_limit`` trees, or after ``patience`` rounds without a gain in AUC.
+    ``leaf_penalty``. Margins start at ``base_margin``, by default the log-odds of the base rate. Training ends at
+    ``round_limit`` trees, or after ``patience`` rounds without a gain in AUC.
+
+    The splits of ``block_rounds`` consecutive trees are searched in the same passes over the rows, on the margins
+    before the first of them. Every tree's sums, steps and AUC still take all earlier trees into account. That costs
+    no quality while ``block_rounds * learning_rate`` is well below 1. With 1, every split sees the latest margins.
     """
 
-    max_depth: int
     learning_rate: float
-    row_share: float
-    input_share: float
+    max_depth: int | None = None
+    max_leaves: int | None = None
+    row_share: float = 1.0
+    input_share: float = 1.0
     level_share: float = 1.0
     leaf_penalty: float = 1.0
     min_leaf_weight: float = 1.0
     min_split_gain: float = 0.0
-    objective: str = NEWTON
+    base_margin: float | None = None
+    block_rounds: int = 1
     round_limit: int = DEFAULT_ROUND_LIMIT
     patience: int = 50
     seed: int = 2016
@@ -37,10 +42,10 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if not 1 <= self.round_limit <= MAX_ROUND_LIMIT:
             raise ValueError(f"round_limit must lie between 1 and {MAX_ROUND_LIMIT}, not {self.round_limit}")
-        if min(self.patience, self.max_depth, self.min_leaf_weight) <= 0:
-            raise ValueError(f"patience, max_depth and min_leaf_weight must be positive: {self}")
-        if self.objective not in OBJECTIVES:
-            raise ValueError(f"objective must be one of {OBJECTIVES}, not {self.objective}")
+        if bool(self.max_depth) == bool(self.max_leaves):
+            raise ValueError("Give either max_depth or max_leaves")
+        if min(self.patience, self.max_depth or self.max_leaves, self.min_leaf_weight, self.block_rounds) <= 0:
+            raise ValueError(f"patience, the size of a tree, min_leaf_weight and block_rounds must be positive: {self}")
 
     def limited_to(self, round_limit: int) -> BoostingSettings:
         """The same settings with another round limit."""
@@ -48,14 +53,23 @@ class BoostingSettings:
 
 
 # The two parameter sets: deep and slow, and shallow and fast.
-MAIN = BoostingSettings(max_depth=5, learning_rate=0.01, row_share=0.9, input_share=0.7, level_share=0.7)
+MAIN = BoostingSettings(
+    max_depth=5, learning_rate=0.01, row_share=0.9, input_share=0.7, level_share=0.7, block_rounds=40
+)
 SHALLOW = BoostingSettings(
     max_depth=2,
     learning_rate=0.1,
     row_share=0.7,
     input_share=0.763,
+    level_share=0.71,
     leaf_penalty=11,
     min_leaf_weight=1.04,
     min_split_gain=0.22,
+    block_rounds=4,
 )
 PARAMETER_SETS = {"main": MAIN, "shallow": SHALLOW}
+
+# A fixed number of trees, each on all rows and inputs, from even odds.
+LEAF_WISE = BoostingSettings(
+    max_leaves=31, learning_rate=0.1, min_split_gain=1e-6, base_margin=0.0, round_limit=100, patience=MAX_ROUND_LIMIT
+)

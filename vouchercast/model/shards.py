@@ -1,168 +1,165 @@
-"""Binned examples with their running margins, in shards that can be worked on side by side.
+"""Examples on the executors while models are trained on them, and the passes over them. Only sums come back.
 
-Rows are drawn by a hash of their values, and sums are kept in whole numbers, which add up the same in any
-order. A model is therefore the same to the last bit however the rows are sharded and wherever the shards lie.
+The bin matrix never changes, and is cached and checkpointed once. What changes is a narrow state of margins and
+leaf numbers, in a second RDD with the same partitions. Only the passes that search splits read the matrix. These
+are RDDs because training makes thousands of small jobs, each of which would otherwise be planned as a query.
 """
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby, islice
 
 import numpy as np
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 
-from vouchercast.model.objectives import probabilities, row_weights
+from vouchercast.model import shard_sums
+from vouchercast.model.examples import Examples
+from vouchercast.model.growth import Question
+from vouchercast.model.shard_sums import State, Steps, contest, margins_by_round, tally
 from vouchercast.model.trees import Tree
-from vouchercast.sources.storage import discard_checkpoint
-
-BIN_COUNT = 64
-# After so many rounds the margins are written to the shared folder, so a lost executor costs no more than these.
-ROUNDS_PER_CHECKPOINT = 25
-
-_PROBES_PER_PARTITION = 32
-
-# Arrays by name: ``bins`` with a row per input, and ``labels``, ``places`` (hashes) and more with one entry per
-# example. A plain mapping can be stored and read back by executors that do not have this package.
-Shard = dict[str, np.ndarray]
-
-
-@dataclass(frozen=True)
-class Round:
-    """What a shard needs to know to get ready for a tree."""
-
-    objective: str
-    row_share: float
-    unit: float
-    seed: int
-
-    def prepare(self, shard: Shard, margins: np.ndarray | float) -> Shard:
-        """The shard with new ``margins``, and the residuals and weights (``amounts``) of the ``drawn`` rows."""
-        margins = np.broadcast_to(margins, shard["labels"].shape)
-        probability = probabilities(self.objective, margins)
-        amounts = np.stack([shard["labels"] - probability, row_weights(self.objective, probability)])
-        # Multiplying by a random odd number is a universal hash.
-        drawn = shard["places"] * np.uint64(self.seed | 1) >> np.uint64(32) < self.row_share * 2**32
-        return {**shard, "margins": margins, "amounts": np.rint(amounts / self.unit), "drawn": drawn}
-
-    def follow(self, tree: Tree, shard: Shard) -> Shard:
-        """Take the steps of the last round's tree, note its ``leaf_rows``, and prepare for this round."""
-        leaves = tree.leaves_of(shard["bins"])
-        leaf_rows = np.bincount(leaves[shard["drawn"]], minlength=len(tree.steps))
-        return {**self.prepare(shard, shard["margins"] + tree.steps.take(leaves)), "leaf_rows": leaf_rows}
-
-
-def histograms(tree: Tree, leaves: np.ndarray, inputs: np.ndarray, shard: Shard) -> np.ndarray:
-    """The sums of both amounts over the shard's drawn rows, by leaf, input and bin."""
-    first_cells = np.full(len(tree.steps), -1)
-    first_cells[leaves] = np.arange(len(leaves)) * BIN_COUNT
-    first_cells = first_cells.take(tree.leaves_of(shard["bins"]))
-    rows = np.flatnonzero((first_cells >= 0) & shard["drawn"])
-    # As the two parts of a complex number, both amounts are added in one pass.
-    amounts, first_cells = shard["amounts"].T.take(rows, axis=0).view(complex).ravel(), first_cells.take(rows)
-    sums = np.zeros((len(inputs), len(leaves) * BIN_COUNT), complex)
-    for cells, bins in zip(sums, shard["bins"].take(inputs, axis=0).take(rows, axis=1)):
-        np.add.at(cells, first_cells + bins, amounts)
-    return sums.view(float).reshape(len(inputs), len(leaves), BIN_COUNT, 2).transpose(3, 1, 0, 2).astype(np.int64, "C")
-
-
-def _tally(shard: Shard) -> np.ndarray:
-    return _merged_ties(shard["margins"], 1 - shard["labels"], shard["labels"])
-
-
-def _merged_ties(margins: np.ndarray, negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """Three rows: the distinct margins, ascending, and the negatives and the positives at each."""
-    distinct, which = np.unique(margins, return_inverse=True)
-    return np.stack([distinct, np.bincount(which, negatives), np.bincount(which, positives)])
-
-
-def _contest(tallies: Iterable[np.ndarray]) -> tuple[int, int, int]:
-    """The numbers of negatives and of positives in some tallies, and of the positives' wins, counted in halves."""
-    tallies = list(tallies)
-    merged = tallies[0] if len(tallies) == 1 else _merged_ties(*np.hstack(tallies))
-    # Pairs can outgrow 64 bits only if there are billions of rows.
-    negatives, positives = merged[1:].astype(np.int64).astype(np.int64 if merged[1:].sum() < 2**31 else object)
-    return int(negatives.sum()), int(positives.sum()), int(positives @ (2 * negatives.cumsum() - negatives))
-
-
-def _probes(shards: Iterable[Shard]) -> list[np.ndarray]:
-    """A few margins from a partition, picked by hash."""
-    return [shard["margins"][np.argsort(shard["places"])[:_PROBES_PER_PARTITION]] for shard in islice(shards, 1)]
-
-
-def _by_range(bounds: np.ndarray, shard: Shard) -> Iterator[tuple[int, np.ndarray]]:
-    tally = _tally(shard)
-    pieces = np.hsplit(tally, np.searchsorted(tally[0], bounds))
-    return ((number, piece) for number, piece in enumerate(pieces) if piece.size)
-
-
-class LocalShards:
-    """Shards in this process, for examples so few that a Spark job per tree level would be all overhead."""
-
-    def __init__(self, shards: Sequence[Shard]) -> None:
-        self._shards = shards
-
-    def update(self, change: Callable[[Shard], Shard]) -> None:
-        """Replace every shard."""
-        self._shards = list(map(change, self._shards))
-
-    def total(self, measure: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """The sum of ``measure`` over all shards."""
-        return reduce(operator.add, map(measure, self._shards))
-
-    def auc(self) -> float:
-        """The exact AUC of the margins."""
-        negatives, positives, half_wins = _contest(map(_tally, self._shards))
-        return half_wins / (2 * negatives * positives)
-
-    def close(self) -> None:
-        """Release the shards."""
-        self._shards = []
-
-
-class ClusterShards:
-    """Shards that stay on the executors, with the methods of ``LocalShards``. Only sums come back."""
-
-    def __init__(self, shards: RDD) -> None:
-        self._shards = shards
-        self._updates = 0
-        self._checkpointed = None
-
-    def update(self, change: Callable[[Shard], Shard]) -> None:
-        """Replace every shard, and release what that supersedes."""
-        previous, self._shards = self._shards, self._shards.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+from vouchercast.sources.storage import discard_checkpoint, shared_folder
+
+# Every so often the state is written to the shared folder, so a lost executor repeats no more updates than these.
+UPDATES_PER_CHECKPOINT = 4
+# Sums are added up in as many stages as it takes for no process to receive more than about this.
+MAX_GATHERED_BYTES = 2**28
+# For the AUC, margins are compared within ranges of about so many rows.
+ROWS_PER_RANGE = 2**20
+
+_PROBES_PER_RANGE = 16
+
+
+class Shards:
+    """The examples in the bins between ``thresholds``, with a margin per row for each of some numbered models.
+
+    ``starts`` gives each model's base margin and the trees of its finished blocks. Sums count in whole ``unit``s.
+    """
+
+    def __init__(
+        self,
+        examples: Examples,
+        thresholds: Sequence[np.ndarray],
+        starts: Mapping[int, tuple[float, Sequence[Tree]]],
+        row_share: float,
+    ) -> None:
+        shared_folder(examples.rows.sparkSession)
+        # The finest unit in which a shard's sums stay exact as doubles, and those of all rows fit 64 bits.
+        self.unit = 2.0 ** -min(32, 62 - examples.row_count.bit_length())
+        self._row_share, self._bin_counts, self._tasks = row_share, examples.bins.counts, examples.tasks
+        self._range_count = math.ceil(examples.row_count / ROWS_PER_RANGE)
+        self._finished, self._updates = {}, 0
+        self._matrix = _kept(examples.shards(thresholds), checkpoint=True)
+        self._matrix.count()
+        histories = {model: (base, [(t.splits, t.steps) for t in trees]) for model, (base, trees) in starts.items()}
+        # The newest state, after those that it would be recomputed from.
+        self._states = [_kept(self._matrix.map(partial(shard_sums.first_state, histories)), checkpoint=True)]
+        self._states[0].count()
+
+    def histograms(self, questions: Sequence[tuple[int, int, Question]]) -> list[np.ndarray]:
+        """Answer questions, each with the number of its model and the seed of its round, in one pass."""
+        cells = sum(len(leaves) * self._bin_counts[inputs].sum() for *_, (_, leaves, inputs) in questions)
+        given = self._finished, questions, self._bin_counts, self._row_share, self.unit
+        return self._total(self._matrix.zip(self._states[-1]), partial(shard_sums.histograms, *given), 16 * cells)
+
+    def route(self, blocks: Mapping[int, Sequence[Tree]]) -> None:
+        """Have the next pass note the leaves of all rows in each model's current block. Other models are dropped."""
+        self._release_superseded()
         self._updates += 1
-        if self._updates % ROUNDS_PER_CHECKPOINT == 0:
-            self._shards.checkpoint()
-        self._shards.count()
-        previous.unpersist()
-        if self._shards.isCheckpointed():
-            self._replace_checkpoint(self._shards)
-
-    def total(self, measure: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """The sum of ``measure`` over all shards, added up in a tree of tasks."""
-        return self._shards.map(measure).treeReduce(operator.add)
-
-    def auc(self) -> float:
-        """The exact AUC of the margins. Pairs are counted within ranges of margins, and then between the ranges."""
-        probes = np.sort(np.concatenate(self._shards.mapPartitions(_probes).collect()))
-        bounds = np.unique(probes[::_PROBES_PER_PARTITION])
-        contests = self._shards.flatMap(partial(_by_range, bounds)).groupByKey(len(bounds)).mapValues(_contest)
-        negatives = positives = half_wins = 0
-        for _, (more_negatives, more_positives, wins_within) in sorted(contests.collect()):
-            half_wins += wins_within + 2 * more_positives * negatives
-            negatives, positives = negatives + more_negatives, positives + more_positives
-        return half_wins / (2 * negatives * positives)
+        splits = {model: [tree.splits for tree in block] for model, block in blocks.items()}
+        states = self._matrix.zip(self._states[-1]).map(partial(shard_sums.next_state, self._finished, splits))
+        self._states.append(_kept(states, checkpoint=self._updates % UPDATES_PER_CHECKPOINT == 0))
+        self._finished = {}
+
+    def leaf_sums(self, blocks: Mapping[int, Sequence[Tree]], seeds: Sequence[int], skipped: int) -> list[np.ndarray]:
+        """For each routed block, the sums in the leaves of its trees if the trees before take their present steps."""
+        measure = partial(shard_sums.leaf_sums, _steps_of(blocks), seeds, skipped, self._row_share, self.unit)
+        return self._total(self._states[-1], measure, sum(3 * t.steps.nbytes for b in blocks.values() for t in b))
+
+    def aucs(self, blocks: Mapping[int, Sequence[Tree]], skipped: int) -> list[float]:
+        """The exact AUC after each tree of the routed blocks but their first ``skipped``, model by model.
+
+        Pairs are counted within ranges of margins, each in one task, and then between the ranges.
+        """
+        by_round = partial(margins_by_round, _steps_of(blocks), skipped)
+        pieces = self._states[-1].flatMap(partial(_by_range, by_round, self._range_bounds(by_round)))
+        contests = sorted(pieces.groupByKey(self._tasks).mapValues(contest).collect())
+        return [_auc_of(result for _, result in ranges) for _, ranges in groupby(contests, lambda each: each[0][0])]
+
+    def finish(self, blocks: Mapping[int, Sequence[Tree]]) -> None:
+        """Let all later passes start from the margins after these routed blocks."""
+        self._finished = _steps_of(blocks)
 
     def close(self) -> None:
-        """Release the shards."""
-        self._shards.unpersist()
-        self._replace_checkpoint(None)
-
-    def _replace_checkpoint(self, newest: RDD | None) -> None:
-        if self._checkpointed is not None:
-            discard_checkpoint(self._checkpointed)
-        self._checkpointed = newest
+        """Release the caches and the checkpoints."""
+        for kept in (*self._states, self._matrix):
+            _release(kept)
+
+    def _total(self, items: RDD, measure: Callable[..., list[np.ndarray]], size: int) -> list[np.ndarray]:
+        depth = math.ceil(math.log(self._tasks, max(2, MAX_GATHERED_BYTES // size)))
+        return items.map(measure).treeReduce(lambda some, more: list(map(operator.add, some, more)), max(1, depth))
+
+    def _range_bounds(self, by_round: Callable[[State], Iterator[np.ndarray]]) -> dict[int, np.ndarray]:
+        """For each round, margins that cut the rows into even ranges. They shape the work, not the result."""
+        if self._range_count == 1:
+            return {}
+        count = math.ceil(self._range_count * _PROBES_PER_RANGE / self._tasks)
+        probes = np.hstack(self._states[-1].mapPartitions(partial(_probes, by_round, count)).collect())
+        return dict(enumerate(np.sort(probes)[:, _PROBES_PER_RANGE::_PROBES_PER_RANGE]))
+
+    def _release_superseded(self) -> None:
+        *older, newest = self._states
+        if newest.isCheckpointed():
+            self._states = [newest]
+            for state in older:
+                _release(state)
+        elif older:
+            older[-1].unpersist()
+
+
+def _kept(items: RDD, checkpoint: bool) -> RDD:
+    # Unless both sides are pickled item by item, ``zip`` first sends each through a Python worker of its own.
+    items = items._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    if checkpoint:
+        items.checkpoint()
+    return items
+
+
+def _release(kept: RDD) -> None:
+    if kept.is_cached:
+        kept.unpersist()
+    if kept.isCheckpointed():
+        discard_checkpoint(kept)
+
+
+def _steps_of(blocks: Mapping[int, Sequence[Tree]]) -> Steps:
+    return {model: [tree.steps for tree in block] for model, block in blocks.items()}
+
+
+def _probes(by_round: Callable[[State], Iterator[np.ndarray]], count: int, states: Iterable[State]) -> Iterator:
+    """The margins of a few rows of a partition, picked by hash."""
+    for state in islice(states, 1):
+        rows = np.argsort(state["places"])[:count]
+        yield np.array([margins[rows] for margins in by_round(state)])
+
+
+def _by_range(
+    by_round: Callable[[State], Iterator[np.ndarray]], bounds: Mapping[int, np.ndarray], state: State
+) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    for number, margins in enumerate(by_round(state)):
+        counted = tally(margins, 1 - state["labels"], state["labels"])
+        pieces = np.hsplit(counted, np.searchsorted(counted[0], bounds.get(number, ())))
+        yield from (((number, place), piece) for place, piece in enumerate(pieces) if piece.size)
+
+
+def _auc_of(contests: Iterable[tuple[int, int, int]]) -> float:
+    """From the contests within ascending ranges. Every positive beats all negatives of the ranges below its own."""
+    negatives = positives = half_wins = 0
+    for more_negatives, more_positives, wins_within in contests:
+        half_wins += wins_within + 2 * more_positives * negatives
+        negatives, positives = negatives + more_negatives, positives + more_positives
+    return half_wins / (2 * negatives * positives)

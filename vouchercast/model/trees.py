@@ -1,9 +1,7 @@
-"""One regression tree: how it routes rows, and how it grows level by level from histograms."""
+"""One regression tree: how it routes rows, and how its steps follow from the sums in its leaves."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,94 +11,105 @@ from vouchercast.model.settings import BoostingSettings
 ROOT = 1
 NO_SPLIT = -1
 
-# A smaller gain is rounding noise.
-_LEAST_GAIN = 1e-9
+# A tree's ``inputs``, ``thresholds`` and ``lefts``, which is all that a task needs to route rows.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Arrays by node. Node ``n`` sends a row to ``2n`` if its input is below the threshold, else to ``2n + 1``.
+    """Arrays by node. A row goes to the node in ``lefts`` if its input is below the threshold, else to the one after.
 
-    ``residuals`` and ``weights`` are sums over the rows that the tree was grown on. Nodes that do not exist
-    weigh nothing, and only leaves have ``steps``.
+    Children have higher numbers than their parent. ``rows``, ``residuals`` and ``weights`` are sums over the rows
+    that the tree was fitted on. Only the ``steps`` of leaves are taken.
     """
 
     inputs: np.ndarray
     thresholds: np.ndarray
+    lefts: np.ndarray
+    rows: np.ndarray
     residuals: np.ndarray
     weights: np.ndarray
     steps: np.ndarray
 
     @classmethod
-    def stump(cls, max_depth: int) -> Tree:
+    def stump(cls, last_node: int) -> Tree:
         """A tree that is only a root, with room to grow."""
-        size = 2 ** (max_depth + 1)
-        return cls(np.full(size, NO_SPLIT), *np.zeros((4, size)))
+        size = last_node + 1
+        return cls(np.full(size, NO_SPLIT), np.zeros(size), *np.zeros((2, size), np.int64), *np.zeros((3, size)))
+
+    def split(self, nodes: np.ndarray, inputs: np.ndarray, thresholds: np.ndarray, lefts: np.ndarray) -> None:
+        """Give children to one node or several."""
+        self.inputs[nodes], self.thresholds[nodes], self.lefts[nodes] = inputs, thresholds, lefts
+
+    @property
+    def splits(self) -> Splits:
+        """The tree without its sums."""
+        return self.inputs, self.thresholds, self.lefts
+
+    @property
+    def inner_nodes(self) -> np.ndarray:
+        """The nodes that split, ascending."""
+        return np.flatnonzero(self.inputs != NO_SPLIT)
+
+    @property
+    def parents(self) -> np.ndarray:
+        """The parent of each node; 0 for the root and for nodes that do not exist."""
+        parents, inner = np.zeros(len(self.inputs), np.int64), self.inner_nodes
+        parents[self.lefts[inner]] = parents[self.lefts[inner] + 1] = inner
+        return parents
 
     @property
     def nodes(self) -> np.ndarray:
         """The nodes that exist, ascending."""
-        inner = np.flatnonzero(self.inputs != NO_SPLIT)
-        return np.sort(np.concatenate([[ROOT], 2 * inner, 2 * inner + 1]))
+        return np.append(ROOT, np.flatnonzero(self.parents))
+
+    def fitted_to(self, leaf_sums: np.ndarray, unit: float, settings: BoostingSettings) -> Tree:
+        """The tree with the steps that follow from each leaf's rows, residual and weight, the last two in ``unit``.
+
+        A split that leaves a child too light is undone. The nodes that it cuts off take over the step of the new
+        leaf, so rows that were routed to them need not be routed again.
+        """
+        totals, inputs, inner = leaf_sums.copy(), self.inputs.copy(), self.inner_nodes
+        for _ in range(depth_of(self.splits)):
+            totals[inner] = totals[self.lefts[inner]] + totals[self.lefts[inner] + 1]
+        rows, (residuals, weights) = totals[:, 0], totals[:, 1:].T * unit
+        steps, is_cut_off = steps_for(residuals, weights, settings), weights < settings.min_leaf_weight
+        for node, left in zip(inner.tolist(), self.lefts[inner].tolist()):
+            if is_cut_off[node] or is_cut_off[left] or is_cut_off[left + 1]:
+                inputs[node], is_cut_off[left : left + 2], steps[left : left + 2] = NO_SPLIT, True, steps[node]
+        return Tree(inputs, self.thresholds, self.lefts, rows, residuals, weights, steps)
+
 
-    def leaves_of(self, values: np.ndarray) -> np.ndarray:
-        """The leaf that each example ends in. ``values`` has one contiguous row per input."""
-        count = values.shape[1]
-        inner, nodes = self.inputs != NO_SPLIT, np.arange(len(self.inputs))
-        # A leaf leads to itself, so that all examples can take the same number of steps.
-        right, limits = np.where(inner, 2 * nodes + 1, nodes), np.where(inner, self.thresholds, -np.inf)
-        starts, examples, at = inner * self.inputs * count, np.arange(count), np.full(count, ROOT)
-        for _ in range(int(nodes[inner].max(initial=0)).bit_length()):
-            at = right.take(at) - (values.take(starts.take(at) + examples) < limits.take(at))
-        return at
+def steps_for(residuals: np.ndarray, weights: np.ndarray, settings: BoostingSettings) -> np.ndarray:
+    """The shrunk and penalized Newton steps of leaves with these sums."""
+    penalized = weights + settings.leaf_penalty
+    return np.divide(settings.learning_rate * residuals, penalized, out=np.zeros(len(weights)), where=penalized > 0)
 
 
-# Given the tree so far, some of its leaves and some inputs: the sums of residual and weight by leaf, input and bin.
-Histograms = Callable[[Tree, np.ndarray, np.ndarray], np.ndarray]
+def depth_of(splits: Splits) -> int:
+    """The most splits that a row can meet."""
+    inputs, _, lefts = (array.tolist() for array in splits)
+    depth, level = 0, [ROOT]
+    while level := [lefts[node] + side for node in level if inputs[node] != NO_SPLIT for side in (0, 1)]:
+        depth += 1
+    return depth
 
 
-def grow_tree(histograms: Histograms, unit: float, inputs: np.ndarray, settings: BoostingSettings, seed: int) -> Tree:
-    """Grow the tree that lowers the penalized loss most, with bin numbers as thresholds.
+def as_moves(splits: Splits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every node an input, a threshold, and the next node of a row that is not below it.
 
-    ``histograms`` counts in whole multiples of ``unit``. It is asked once per level, and only about the lighter
-    child of each split, since the other is the exact difference to their parent.
+    A leaf leads to itself, so that all rows can make the same number of moves.
     """
-    random, tree, nodes = np.random.default_rng(seed), Tree.stump(settings.max_depth), np.array([ROOT])
-    inputs = inputs[_draw(random, len(inputs), settings.input_share)]
-    sums = histograms(tree, nodes, inputs)
-    tree.residuals[ROOT], tree.weights[ROOT] = sums[:, 0, 0].sum(axis=-1) * unit
-    for level in range(settings.max_depth):
-        seen = _draw(random, len(inputs), settings.level_share)
-        below = sums[:, :, seen].cumsum(axis=-1)
-        left, right = below * unit, (below[..., -1:] - below) * unit
-        splitting, chosen, bins = _best_splits(left, right, settings)
-        nodes = nodes[splitting]
-        tree.inputs[nodes], tree.thresholds[nodes] = inputs[seen[chosen]], bins + 1
-        for children, side in ((2 * nodes, left), (2 * nodes + 1, right)):
-            tree.residuals[children], tree.weights[children] = side[:, splitting, chosen, bins]
-        if level == settings.max_depth - 1 or not len(nodes):
-            break
-        lighter = 2 * nodes + (tree.weights[2 * nodes + 1] < tree.weights[2 * nodes])
-        measured = histograms(tree, lighter, inputs)
-        nodes, sums = np.append(lighter, lighter ^ 1), np.hstack([measured, sums[:, splitting] - measured])
-    leaves = (tree.inputs == NO_SPLIT) & (tree.weights + settings.leaf_penalty > 0)
-    shrunk = settings.learning_rate * tree.residuals[leaves]
-    tree.steps[leaves] = shrunk / (tree.weights[leaves] + settings.leaf_penalty)
-    return tree
-
-
-def _draw(random: np.random.Generator, count: int, share: float) -> np.ndarray:
-    return np.sort(random.permutation(count)[: math.ceil(share * count)])
-
-
-def _best_splits(left: np.ndarray, right: np.ndarray, settings: BoostingSettings) -> tuple[np.ndarray, ...]:
-    """The nodes that are worth splitting, and for each the best input and the last bin to go left."""
-
-    def merit(residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return residual * residual / (np.maximum(weight, settings.min_leaf_weight) + settings.leaf_penalty)
-
-    allowed = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
-    merits = ((merit(*left) + merit(*right)) * allowed).reshape(len(allowed), -1)
-    gains = merits.max(axis=1) - merit(*left[:, :, 0, -1])
-    splitting = np.flatnonzero(gains > max(settings.min_split_gain, _LEAST_GAIN))
-    return splitting, *np.divmod(merits[splitting].argmax(axis=1), left.shape[-1])
+    inputs, thresholds, lefts = splits
+    is_inner = inputs != NO_SPLIT
+    return inputs * is_inner, np.where(is_inner, thresholds, -np.inf), np.where(is_inner, lefts + 1, range(len(lefts)))
+
+
+def leaves_of(splits: Splits, values: np.ndarray) -> np.ndarray:
+    """The leaf that each example ends in. ``values`` has one contiguous row per input."""
+    inputs, limits, rights = as_moves(splits)
+    count = values.shape[1]
+    starts, examples, at = inputs * count, np.arange(count), np.full(count, ROOT)
+    for _ in range(depth_of(splits)):
+        at = rights.take(at) - (values.take(starts.take(at) + examples) < limits.take(at))
+    return at

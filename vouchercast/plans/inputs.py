@@ -85,6 +85,11 @@ def store_datasets(
     return write_table(datasets, path, [SPLIT]) if path else stage(datasets, [SPLIT])
 
 
+def stacked_dataset(spark: SparkSession, source: Source, splits: Sequence[Split]) -> DataFrame:
+    """The stored datasets of ``splits`` as one table to learn from."""
+    return dataset_of(store_datasets(spark, source, splits), *splits)
+
+
 def training_and_scoring(
     spark: SparkSession, source: Source, splits: Sequence[Split], extended: bool = False
 ) -> tuple[DataFrame, DataFrame]:
