@@ -22,6 +22,7 @@ from vouchercast.plans import (
     feeds,
     history_features,
     logs,
+    models,
     resumable,
     scores,
     submissions,
@@ -39,6 +40,7 @@ _JOB_MODULES = (
     window_features,
     datasets,
     resumable,
+    models,
     experiments,
     scores,
     estimates,
@@ -97,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", required=True, metavar="FOLDER", help="folder below which results are stored")
     parser.add_argument("--calendar", type=_calendar, metavar="FILE", help="JSON list of splits to use")
     parser.add_argument("--round-limit", type=int, metavar="N", help="most boosting rounds per model")
+    parser.add_argument("--model-table", metavar="PATH", help="published model to score with, instead of training one")
     parser.add_argument("--extended", action="store_true", default=None, help="also use the optional inputs")
     parser.add_argument("--batch-bytes", type=int, metavar="N", help="input per batch of a stream")
     parser.add_argument("--master", metavar="URL", help="Spark master, if not run through spark-submit")
@@ -106,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict[str, object]:
     """The job's keyword arguments. An option that the job would ignore is an error."""
     accepted = inspect.signature(JOBS[arguments.job]).parameters
-    given = {name: getattr(arguments, name) for name in ("round_limit", "extended", "batch_bytes")}
+    given = {name: getattr(arguments, name) for name in ("round_limit", "extended", "batch_bytes", "model_table")}
     options = {name: value for name, value in given.items() if value is not None}
     for name in options.keys() - accepted:
         parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
