@@ -1,11 +1,25 @@
-"""Finding the article on one parsed page, given which of its texts belong to the host's template."""
+"""Finding the article on one parsed page, given what the host's template says about the page."""
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection
-
-from vouchercast.llm.html_pages import ARTICLE, BLOCK, CONTAINER, FURNITURE, HEADLINE, TEXT, Page
+from dataclasses import dataclass
+from itertools import pairwise
+
+from vouchercast.llm.html_pages import (
+    ARTICLE,
+    BLOCK,
+    CALL_FOR_COMMENTS,
+    CELL,
+    CONTAINER,
+    FURNITURE,
+    HEADING,
+    HEADLINE,
+    LIST,
+    TEXT,
+    Page,
+)
 
 # In the search for the article, a headline weighs as much as so many characters of prose.
 HEADLINE_WEIGHT = 500
@@ -13,15 +27,28 @@ HEADLINE_WEIGHT = 500
 MAIN_SHARE = 2 / 3
 # An element with a smaller share of its text outside links is a menu or an advert.
 MIN_PROSE_SHARE = 0.25
-# After so many characters of prose, the article has begun.
-LEAD_CHARACTERS = 100
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The tokens of a page that its template explains. The default stands for a page without a template.
+
+    ``slots`` are the template's elements, and ``content`` is the one that holds the article. ``fixed`` are its own
+    texts. Those in ``list_captions`` are followed by a list of records on some pages and by none on others.
+    """
+
+    slots: Collection[int] = ()
+    content: int | None = None
+    fixed: Collection[int] = ()
+    list_captions: Collection[int] = ()
 
 
 def content_element(page: Page, fixed: Collection[int], expected: int | None = None) -> int | None:
     """The node that holds the article, or None if the page has no prose beside the ``fixed`` texts.
 
     That is the fullest element with the ``expected`` token. Without one, the search descends from the root for as
-    long as one child has the article: it is marked as one, or has the headline, or most of the prose.
+    long as one child has the article: it is marked as one, or has the headline, or most of the prose. Of equally full
+    elements, the first on the page counts.
     """
     varying = [0 if token in fixed else size for token, size in zip(page.tokens, page.prose)]
     titles = [size > 0 and page.kinds[parent] == HEADLINE for size, parent in zip(varying, page.parents)]
@@ -33,7 +60,7 @@ def content_element(page: Page, fixed: Collection[int], expected: int | None = N
         return prose[node] + HEADLINE_WEIGHT * bool(headlines[node])
 
     for node in page.content_below(0)[1:]:
-        if page.kinds[node] in (CONTAINER, ARTICLE) and (weight(node) or page.kinds[node] == ARTICLE):
+        if page.kinds[node] in (CELL, CONTAINER, ARTICLE) and (weight(node) or page.kinds[node] == ARTICLE):
             children[page.parents[node]].append(node)
     if instances := [node for nodes in children.values() for node in nodes if page.tokens[node] == expected]:
         return max(instances, key=weight)
@@ -47,32 +74,49 @@ def content_element(page: Page, fixed: Collection[int], expected: int | None = N
     return node if weight(node) else None
 
 
-def main_text(page: Page, content: int | None = None, fixed: Collection[int] = ()) -> str:
-    """The blocks in the page's content element, without boxes and without the template's ``fixed`` texts.
+def article_texts(page: Page, layout: Layout = Layout()) -> list[int]:
+    """The nodes of the article's texts in page order: its headline, and what fills its element, without boxes.
 
-    A fixed text stays where it is just another block of the article: in a role that also holds varying text, or in
-    an unnamed element of a marked article.
+    A text of the template stays where it is just another block of the article: as a heading above varying text, in a
+    role that also holds varying text, or in an unnamed element of a marked article.
     """
-    top = content_element(page, fixed, content)
+    top = content_element(page, layout.fixed, layout.content)
     if top is None:
-        return ""
-    boxes = _link_boxes(page, top) | _captioned_boxes(page, top, fixed)
-    texts = {node: page.parents[node] for node in page.content_below(top, boxes) if page.kinds[node] == TEXT}
-    marked = page.kinds[top] == ARTICLE
-    running = {
-        page.tokens[element]
-        for node, element in texts.items()
-        if page.kinds[element] in (BLOCK, HEADLINE)
-        and (page.tokens[node] not in fixed or marked and " " not in page.labels[element])
-    }
-    kept = (node for node in texts if page.tokens[node] not in fixed or page.tokens[texts[node]] in running)
-    return "\n\n".join(page.labels[node] for node in kept)
+        return []
+    boxes = _link_boxes(page, top) | _comment_boxes(page, top, layout.list_captions)
+    texts = [node for node in page.content_below(top, boxes) if page.kinds[node] == TEXT]
+    varying = {node for node in texts if page.tokens[node] not in layout.fixed}
+    varying_roles = {page.tokens[page.parents[node]] for node in varying}
+    kept = []
+    for node, following in pairwise([*texts, None]):
+        element = page.parents[node]
+        is_plain = page.kinds[top] == ARTICLE and " " not in page.labels[element]
+        is_running = page.tokens[element] in varying_roles and page.kinds[element] in (BLOCK, HEADING, HEADLINE)
+        if node in varying or is_plain or is_running or page.kinds[element] == HEADING and following in varying:
+            kept.append(node)
+    has_headline = any(page.kinds[page.parents[node]] == HEADLINE for node in kept)
+    return kept if has_headline or not kept else _headline_before(page, top, layout.fixed) + kept
+
+
+def main_text(page: Page, layout: Layout = Layout()) -> str:
+    """The blocks of the article, joined by empty lines."""
+    return "\n\n".join(page.labels[node] for node in article_texts(page, layout))
+
+
+def _headline_before(page: Page, top: int, fixed: Collection[int]) -> list[int]:
+    """The nearest headline above the article's element, unless it is a link or the template's, like a site's name."""
+    return [
+        node
+        for node in page.content_below(0)
+        if node < top and page.kinds[page.parents[node]] == HEADLINE
+        if page.prose[node] and page.tokens[node] not in fixed
+    ][-1:]
 
 
 def _link_boxes(page: Page, top: int) -> set[int]:
     """Elements that hold little but links. Lists count too, unless they stand in a marked article."""
-    tags = ("div", "section") if page.kinds[top] == ARTICLE else ("div", "section", "ul", "ol")
-    suspects = [n for n in page.content_below(top)[1:] if page.kinds[n] != TEXT and page.labels[n].startswith(tags)]
+    kinds = (CONTAINER,) if page.kinds[top] == ARTICLE else (CONTAINER, LIST)
+    suspects = [node for node in page.content_below(top)[1:] if page.kinds[node] in kinds]
     if not suspects:
         return set()
     sizes = page.totals([len(label) * (kind == TEXT) for label, kind in zip(page.labels, page.kinds)], [FURNITURE])
@@ -80,19 +124,19 @@ def _link_boxes(page: Page, top: int) -> set[int]:
     return {node for node in suspects if prose[node] < MIN_PROSE_SHARE * sizes[node] and not headlines[node]}
 
 
-def _captioned_boxes(page: Page, top: int, fixed: Collection[int]) -> set[int]:
-    """Containers that the template opens with a caption, such as "Readers say", once the article has begun.
+def _comment_boxes(page: Page, top: int, list_captions: Collection[int]) -> set[int]:
+    """Containers that hold nothing but a caption and records, where the caption calls for comments or may stand alone.
 
-    One whose own paragraphs outweigh all that came before is rather the article's body.
+    A section of the article differs even if all pages share its heading: it is never empty, or has text of its own.
     """
-    holders, own_prose, leads, lead = {top: top}, Counter({top: 0}), {}, 0
+    holders, own_texts = {top: top}, defaultdict(list)
     for node in page.content_below(top)[1:]:
-        holder = holders[node] = node if page.kinds[node] == CONTAINER else holders[page.parents[node]]
+        holders[node] = node if page.kinds[node] in (LIST, CONTAINER, ARTICLE) else holders[page.parents[node]]
         if page.kinds[node] == TEXT:
-            is_fixed = page.tokens[node] in fixed
-            if is_fixed and holder not in own_prose:
-                leads[holder] = lead
-            size = 0 if is_fixed or page.kinds[page.parents[node]] == HEADLINE else page.prose[node]
-            own_prose[holder] += size
-            lead += size
-    return {box for box, before in leads.items() if before >= max(LEAD_CHARACTERS, own_prose[box])}
+            own_texts[holders[node]].append(node)
+    return {
+        box
+        for box, (caption, *others) in own_texts.items()
+        if page.kinds[box] == CONTAINER and not others
+        if page.tokens[caption] in list_captions or page.kinds[page.parents[caption]] == CALL_FOR_COMMENTS
+    }

@@ -4,32 +4,41 @@ Tokens that one part of a template writes occur equally often on every page. So
 occurrences across a host's pages form an equivalence class. A class is valid if pages show its tokens in one
 order and nested in a slot of the stronger classes. The valid classes are the template, and what varies fills
 the slots between their tokens. The pages then vote on which element of the template holds their article.
+
+To extract, a page is matched against the nested classes. What they do not explain are the fillers of their slots,
+and the article is made of those in the content slot.
 """
 
 from __future__ import annotations
 
 from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from vouchercast.llm.batches import number_lists, slices
 from vouchercast.llm.frames import look_up, settle, utf8
-from vouchercast.llm.html_articles import content_element, main_text
-from vouchercast.llm.html_pages import TEXT, Page, parse_page
+from vouchercast.llm.html_articles import Layout, article_texts, content_element
+from vouchercast.llm.html_pages import ARTICLE, CONTAINER, TEXT, Page, parse_page
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_FIXED_TEXTS = "filter(members, member -> member.is_text).token AS fixed"
+_MEMBER_FIELDS = ("token", "class", "kind", "support", "slot_after")
+_FILLERS = "page_id bigint, url string, place int, slot string, text string, in_article boolean"
+_FIXED_TEXTS = f"filter(members, member -> member.kind = {TEXT}).token AS fixed"
 _OUTLINE_FIELDS = {"tokens": pa.int64(), "parents": pa.int32(), "kinds": pa.int8(), "prose": pa.int32()}
 _OUTLINES = """
     host string, page bigint, tokens array<bigint>, parents array<int>, kinds array<tinyint>, prose array<int>,
     occurrences array<int>"""
-_USES = "host string, vote bigint, uses array<struct<class: bigint, order: bigint, slot_after: bigint>>"
+_USES = "host string, vote bigint, prose bigint, uses array<struct<class: bigint, order: bigint, slot_after: bigint>>"
 _USE_LIST = pa.list_(pa.struct([("class", pa.int64()), ("order", pa.int64()), ("slot_after", pa.int64())]))
 
 
@@ -45,25 +54,48 @@ class TemplateSettings:
     min_agreement: float = 0.8
 
 
+class Filler(NamedTuple):
+    """A text that fills a slot, which is named by the tag and the names of the template's nearest element around it."""
+
+    slot: str
+    text: str
+    in_article: bool
+
+
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row, given the result of ``deduce_templates``.
 
-    The text is what fills the template's content element, without the template's own texts and without elements
-    that declare themselves furniture. References are decoded, white space in a block becomes one space, and
-    blocks are joined by an empty line. Where the host has no template or the page another layout, the page's own
-    vote decides. Null, empty and contentless pages give an empty text. Null addresses form one host.
+    The text is what fills the template's content slot, without elements that declare themselves furniture.
+    References are decoded, white space in a block becomes one space, and blocks are joined by an empty line.
+    ``by_template`` is false where the host has no template or the page another layout; the page's own vote then
+    decides. Of equally full articles the first counts. Null, empty and contentless pages give an empty text, repeated
+    rows each get theirs, and null addresses form one host.
     """
+    schema = "page_id bigint, url string, text string, by_template boolean"
+    return _with_templates(pages, templates).mapInArrow(_extract, schema)
+
+
+def extract_slots(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """All that the templates leave unexplained, such as bylines, prices and comments: one row per page and ``Filler``.
+
+    ``place`` counts a page's fillers from 0. Those ``in_article`` make up the text of ``extract_main_text``.
+    """
+    fields = to_arrow_schema(StructType.fromDDL(_FILLERS))
+    return _with_templates(pages, templates).mapInArrow(partial(_list_fillers, fields), _FILLERS)
+
+
+def _with_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), *_host_and_html())
-    joined = look_up(rows, templates.selectExpr("host", "content", _FIXED_TEXTS), "host", spread_by="page_id")
-    return joined.mapInArrow(_extract, "page_id bigint, url string, text string")
+    return look_up(rows, templates, "host", spread_by="page_id")
 
 
 def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """One row for each ``host`` with a template: its ``members`` and the token of its ``content`` element.
 
-    Each member has its ``token``, its ``class`` and, as ``slot_after``, the token of a stronger class after which
-    that class is nested. Pages with the same HTML count once. A host whose pages have no varying prose gets no
-    template, since nothing tells its layout from its content.
+    Each member has its ``token`` and ``kind``, its ``class`` with the ``support`` of so many pages and, as
+    ``slot_after``, the token of a stronger class after which that class is nested. Pages with the same HTML count once.
+    A tied vote goes to the element with more prose, and then to the greater token. A host whose pages have no
+    varying prose gets no template, since nothing tells its layout from its content.
     """
     outlined = pages.select(*_host_and_html()).mapInArrow(_outline, _OUTLINES)
     outlines = settle(outlined.dropDuplicates(["host", "page"]))
@@ -72,11 +104,13 @@ def deduce_templates(pages: DataFrame, settings: TemplateSettings = TemplateSett
     by_host = settle(gathered.selectExpr("host", "members.token", "members.class", "members.support", _FIXED_TEXTS))
     with_classes = look_up(outlines, by_host, "host", spread_by="page").where("token IS NOT NULL")
     uses = settle(with_classes.mapInArrow(_find_uses, _USES))
-    votes = uses.groupBy("host", F.col("vote").alias("token")).agg(F.count("*").alias("votes"))
+    votes = uses.groupBy("host", F.col("vote").alias("token")).agg(
+        F.count("*").alias("votes"), F.sum("prose").alias("prose")
+    )
     members = classes.join(_valid_classes(uses, settings), ["host", "class"]).join(votes, ["host", "token"], "left")
     templates = members.groupBy("host").agg(
-        F.collect_list(F.struct("token", "class", "slot_after", "is_text")).alias("members"),
-        F.max(F.when(F.col("votes") > 0, F.struct("votes", "token"))).token.alias("content"),
+        F.collect_list(F.struct(*_MEMBER_FIELDS)).alias("members"),
+        F.max(F.when(F.col("votes") > 0, F.struct("votes", "prose", "token"))).token.alias("content"),
     )
     return settle(templates.where("content IS NOT NULL"))
 
@@ -91,14 +125,18 @@ def _equivalence_classes(outlines: DataFrame, settings: TemplateSettings) -> Dat
     nodes = outlines.select("host", "page", F.inline(F.arrays_zip("tokens", "kinds", "occurrences")))
     vectors = (
         nodes.where("occurrences > 0")
-        .groupBy("host", F.col("tokens").alias("token"), (F.col("kinds") == TEXT).alias("is_text"))
-        .agg(F.count("*").alias("support"), F.bit_xor(F.xxhash64("page", "occurrences")).alias("class"))
+        .groupBy("host", F.col("tokens").alias("token"))
+        .agg(
+            F.min("kinds").alias("kind"),
+            F.count("*").alias("support"),
+            F.bit_xor(F.xxhash64("page", "occurrences")).alias("class"),
+        )
     )
     recurring = settle(vectors.where(F.col("support") >= settings.min_pages))
     sized = look_up(recurring, outlines.groupBy("host").agg(F.count("*").alias("pages")), "host", spread_by="token")
     frequent = sized.where(F.col("support") >= settings.min_share * F.col("pages"))
     # A text that recurs without any markup of its own is a popular sentence, not a part of the layout.
-    has_markup = F.bool_or(~F.col("is_text")).over(Window.partitionBy("host", "class"))
+    has_markup = F.bool_or(F.col("kind") != TEXT).over(Window.partitionBy("host", "class"))
     return frequent.withColumn("has_markup", has_markup).where("has_markup").select(*vectors.columns)
 
 
@@ -141,14 +179,14 @@ def _find_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages = map(Page, *(number_lists(batch[name]) for name in _OUTLINE_FIELDS))
         of_hosts = zip(*(number_lists(batch[name]) for name in ("token", "class", "support", "fixed")))
-        votes, uses = [], []
+        votes, prose, uses = [], [], []
         for page, (tokens, classes, supports, fixed) in zip(pages, of_hosts):
             slot = content_element(page, set(fixed))
             votes.append(None if slot is None else page.tokens[slot])
+            prose.append(page.totals(page.prose)[slot or 0])
             uses.append(class_uses(page.tokens, dict(zip(tokens, zip(classes, supports)))))
-        yield pa.record_batch(
-            {"host": batch["host"], "vote": pa.array(votes, pa.int64()), "uses": pa.array(uses, _USE_LIST)}
-        )
+        columns = batch["host"], pa.array(votes, pa.int64()), pa.array(prose, pa.int64()), pa.array(uses, _USE_LIST)
+        yield pa.record_batch(list(columns), ["host", "vote", "prose", "uses"])
 
 
 def class_uses(tokens: list[int], members: Mapping[int, tuple[int, int]]) -> list[tuple[int, int | None, int | None]]:
@@ -176,7 +214,53 @@ def class_uses(tokens: list[int], members: Mapping[int, tuple[int, int]]) -> lis
     return uses
 
 
+def match_template(page: Page, members: Mapping[int, dict], content: int | None) -> Layout:
+    """Which ``members`` of a template, given by token, a page shows where the template nests their class.
+
+    A class that comes before the token that it belongs after is no part of the layout here, only a look-alike.
+    """
+    ahead, in_place, shown = set(page.tokens), {}, {}
+    for member in (members[token] for token in page.tokens if token in members):
+        if in_place.setdefault(member["class"], member["slot_after"] not in ahead):
+            shown[member["token"]] = member
+        ahead.discard(member["token"])
+    fixed = {token for token, member in shown.items() if member["kind"] == TEXT}
+    records = (member for member in members.values() if member["kind"] in (CONTAINER, ARTICLE))
+    captioned = (member for member in records if member["slot_after"] in fixed)
+    captions = {each["slot_after"] for each in captioned if each["support"] < members[each["slot_after"]]["support"]}
+    return Layout(shown.keys() - fixed, content if content in shown else None, fixed, captions)
+
+
+def slot_fillers(page: Page, layout: Layout) -> Iterator[Filler]:
+    """The texts that are not the template's, or are a part of the article all the same, in page order."""
+    article, slots = set(article_texts(page, layout)), [0]
+    for node, token in enumerate(page.tokens[1:], 1):
+        slots.append(node if token in layout.slots else slots[page.parents[node]])
+        if node in article or page.kinds[node] == TEXT and token not in layout.fixed:
+            yield Filler(page.labels[slots[node]], page.labels[node], node in article)
+
+
+def _matched(batch: pa.RecordBatch) -> Iterator[tuple[Layout, Sequence[Filler]]]:
+    by_host = {}
+    for row, (page, host) in enumerate(zip(_parsed(batch), batch["host"].to_pylist())):
+        if host not in by_host:
+            members = {member["token"]: member for member in batch["members"][row].as_py() or ()}
+            by_host[host] = members, batch["content"][row].as_py()
+        layout = match_template(page, *by_host[host])
+        yield layout, list(slot_fillers(page, layout))
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        texts = map(main_text, _parsed(batch), batch["content"].to_pylist(), map(set, number_lists(batch["fixed"])))
-        yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": pa.array(texts, pa.string())})
+        layouts, fillers = zip(*_matched(batch))
+        texts = ["\n\n".join(filler.text for filler in own if filler.in_article) for own in fillers]
+        by_template = [layout.content is not None for layout in layouts]
+        columns = {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "by_template": by_template}
+        yield pa.record_batch(columns)
+
+
+def _list_fillers(fields: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "html"):
+        pages = zip(batch.select(["page_id", "url"]).to_pylist(), _matched(batch))
+        rows = [{**page, "place": n, **filler._asdict()} for page, (_, own) in pages for n, filler in enumerate(own)]
+        yield pa.RecordBatch.from_pylist(rows, fields)

@@ -10,18 +10,24 @@ from html import unescape
 
 from xxhash import xxh64_intdigest
 
-# What a node is. A container may hold an article, a block is a part of one, and furniture is none of it.
-TEXT, BLOCK, HEADLINE, CONTAINER, ARTICLE, FURNITURE = range(6)
+# What a node is. Containers and cells may hold an article, blocks, lists and headings are parts of one, and furniture
+# is none of it. A call for comments is a heading that announces what readers wrote.
+TEXT, BLOCK, LIST, HEADING, CALL_FOR_COMMENTS, HEADLINE, CELL, CONTAINER, ARTICLE, FURNITURE = range(10)
 
 # Elements by their part in a page, as the HTML standard describes them.
 _KINDS = {
     **dict.fromkeys("address blockquote caption dd details dl dt fieldset figcaption figure".split(), BLOCK),
-    **dict.fromkeys("h2 h3 h4 h5 h6 hgroup li ol p pre summary th thead tfoot ul".split(), BLOCK),
-    **dict.fromkeys("center div main section table tbody td tr".split(), CONTAINER),
+    **dict.fromkeys("hgroup li p pre summary th thead tfoot".split(), BLOCK),
+    **dict.fromkeys("ol ul".split(), LIST),
+    **dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING),
+    **dict.fromkeys("table tbody td tr".split(), CELL),
+    **dict.fromkeys("center div main section".split(), CONTAINER),
     **dict.fromkeys("aside dialog footer form header menu nav".split(), FURNITURE),
     "article": ARTICLE,
     "h1": HEADLINE,
 }
+# The elements that can be furniture by their name. On others, such as headings and rows, a name tells their topic.
+_BOXES = frozenset("article center div dl figure ol p section table ul".split())
 _INLINE_FURNITURE = frozenset("audio button canvas label object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PAGE_FRAME = frozenset("html head body".split())
@@ -50,6 +56,20 @@ _FURNITURE_WORDS = frozenset(
     """.split()
 )
 
+# Those of them that are just as often the last word of a topic, as in "market-share".
+_EVERYDAY_WORDS = frozenset("alert foot notice related reply respond share social".split())
+# Words that only tell the place or the shape of an element.
+_LAYOUT_WORDS = frozenset(
+    """
+    area article articles bar block body bottom box button buttons col container content entry global inner item items
+    js left link links list main media outer page panel post posts primary reader right secondary section site slot
+    stories text thread top unit user wrap wrapper
+    """.split()
+)
+# The only names that take an element out of the middle of a sentence.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement sponsored".split())
+_CALL_FOR_COMMENTS = re.compile(r"\W*(\d+ |readers?'? |user )?(comments?|replies|responses)[\W\d]*", re.IGNORECASE)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
@@ -123,12 +143,22 @@ def parse_page(html: str) -> Page:
     return builder.finished()
 
 
-def _read_attributes(source: str) -> tuple[str, bool]:
-    """An element's class, id and role, and whether the attributes mark it as furniture or hide it."""
+def _read_attributes(source: str) -> tuple[list[str], bool]:
+    """An element's classes, id and role, and whether the attributes hide it."""
+    if not source:
+        return [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = " ".join(_INCIDENTAL_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role"))).split())
+    names = _INCIDENTAL_NAME.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role"))).split()
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return names, bool(hidden) or any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    return names, bool(hidden)
+
+
+def _names_furniture(tag: str, name: str) -> bool:
+    """Whether a name as a whole means furniture, as "related-posts" does and "related-work" does not."""
+    words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _LAYOUT_WORDS]
+    if tag not in _BOXES or not words or words[-1] not in _FURNITURE_WORDS:
+        return False
+    return _FURNITURE_WORDS.issuperset(words) or tag == "div" and words[-1] not in _EVERYDAY_WORDS
 
 
 class _PageBuilder:
@@ -155,13 +185,14 @@ class _PageBuilder:
         elif name == "hr":
             self._end_block()
         elif name in _KINDS:
-            self._start_block(name, *(_read_attributes(attributes) if attributes else ("", False)))
+            self._start_block(name, *_read_attributes(attributes))
         elif name not in _VOID and name not in _PAGE_FRAME:
             self.in_link |= name == "a"
             if self.skipping:
                 skip = name == self.skipping[0]
             else:
-                skip = name in _INLINE_FURNITURE or attributes and _read_attributes(attributes)[1]
+                names, hidden = _read_attributes(attributes)
+                skip = name in _INLINE_FURNITURE or hidden or not _ADVERT_NAMES.isdisjoint(names)
             if skip and not attributes.endswith("/"):
                 self.skipping.append(name)
 
@@ -182,13 +213,16 @@ class _PageBuilder:
         _acquit_wrappers(self.page)
         return self.page
 
-    def _start_block(self, name: str, names: str, is_furniture: bool) -> None:
+    def _start_block(self, name: str, names: list[str], hidden: bool) -> None:
         self._end_block()
         for ended in ("p", *_IMPLIED_ENDS.get(name, ())):
             if self.open[-1][0] == ended:
                 self._close()
+        # Whatever it is called, the first article is no comment on another.
+        is_suspect = name != "article" or "article" in self.open_counts
+        is_furniture = hidden or is_suspect and any(_names_furniture(name, each) for each in names)
         kind = FURNITURE if is_furniture else _KINDS[name]
-        self.open.append((name, self.page.add(self.open[-1][1], kind, f"{name} {names}".strip())))
+        self.open.append((name, self.page.add(self.open[-1][1], kind, " ".join([name, *names]))))
         self.open_counts[name] += 1
 
     def _close(self) -> str:
@@ -199,7 +233,10 @@ class _PageBuilder:
 
     def _end_block(self) -> None:
         if self.pending and (text := " ".join("".join(self.pending).split())):
-            self.page.add(self.open[-1][1], TEXT, text, max(len(text) - self.link_chars, 0))
+            _, element = self.open[-1]
+            self.page.add(element, TEXT, text, max(len(text) - self.link_chars, 0))
+            if self.page.kinds[element] == HEADING and _CALL_FOR_COMMENTS.fullmatch(text):
+                self.page.kinds[element] = CALL_FOR_COMMENTS
         self.pending, self.link_chars, self.skipping = [], 0, []
 
 
@@ -209,12 +246,17 @@ def _acquit_wrappers(page: Page) -> None:
     A frame, such as a form around everything, also has most of the page's prose beside its headlines.
     """
     headlines = page.totals([kind == HEADLINE for kind in page.kinds])
-    suspects = [node for node, kind in enumerate(page.kinds) if kind == FURNITURE and headlines[node]]
+    titled = {page.parents[node] for node, kind in enumerate(page.kinds) if kind == HEADING}
+    suspects = [
+        node
+        for node, kind in enumerate(page.kinds)
+        if kind == FURNITURE and (headlines[node] or node in titled and "header" in page.labels[node])
+    ]
     if not suspects:
         return
     prose = page.totals([size * (page.kinds[parent] != HEADLINE) for size, parent in zip(page.prose, page.parents)])
     for node in suspects:
-        if page.kinds[page.parents[node]] == ARTICLE:
+        if page.labels[page.parents[node]].startswith(("article", "main")):
             page.kinds[node] = BLOCK
         elif 2 * prose[node] > prose[0] and headlines[node] == headlines[0] and "header" not in page.labels[node]:
             page.kinds[node] = CONTAINER

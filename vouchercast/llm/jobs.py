@@ -121,9 +121,10 @@ def token_file_contents(
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each page."""
+    """The main text of each page, and whether it came from the content slot of its host's template."""
     pages = read_corpus_table(spark, folder, "pages")
-    return extract_main_text(pages, deduce_templates(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+    texts = extract_main_text(pages, deduce_templates(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "by_template")
 
 
 def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
