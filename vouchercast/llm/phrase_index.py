@@ -1,28 +1,34 @@
 """A positional inverted index over a corpus, and the search for exact and nearly exact phrases in it.
 
 The index is partitioned by document, as in a search engine: each row of its table is a segment of a few
-megabytes of text, with its own terms and their positions. Building and searching therefore need no shuffle,
+megabytes of text, with its own terms and their positions. Building it therefore needs no shuffle,
 and even the commonest word has no list longer than a segment.
+
+A small set of items is sent to every segment. A large one stays a table, whose windows are joined to the segments
+by their rarest term. Either way the index is read a fixed number of times, and the matches are the same.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vouchercast.llm.batches import NOT_ALPHANUMERIC, Words, chunks, offsets_of, ranges, slices
-from vouchercast.llm.frames import KEY_TYPE, keyed_texts, settle, utf8
+from vouchercast.llm.frames import KEY_TYPE, keyed_texts, look_up, map_records, settle, utf8
+from vouchercast.operators.skew import balanced_join
 
 SEGMENT_BYTES = 2**22
-# The items are searched in blocks of this much text, which bounds each broadcast.
-ITEM_BLOCK_BYTES = 2**22
+# Items of up to this size in all are broadcast.
+MAX_BROADCAST_BYTES = 2**22
+# Otherwise a segment is searched for so many of the windows that were routed to it at a time.
+WINDOWS_PER_SEARCH = 2**17
 # So many possible matches are followed up at a time.
 CANDIDATES_PER_STEP = 2**19
 
@@ -37,6 +43,7 @@ _INDEX_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_SEPARATORS_TO_SPACE = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
 _POSITION_BITS = 32
 _NO_TERM = -1
 _NEVER = np.iinfo(np.int64).max
@@ -76,36 +83,48 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def find_phrases(
-    index: DataFrame, items: DataFrame, window: int, slack: int = 0, block_bytes: int = ITEM_BLOCK_BYTES
+    index: DataFrame, items: DataFrame, window: int, slack: int = 0, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """Find every run of ``window`` words of the ``items`` (``item_id``, ``text``) in the indexed documents.
 
     An item with fewer words is one window, and one without words has none. A match is ``exact`` if the words
     follow each other, and a proximity match if they come in order with up to ``slack`` other words among them.
-    Matches of one kind, item and document that overlap are merged. ``start`` and ``end`` (exclusive) count the
+    Matches of one kind, item and document that overlap may be merged. ``start`` and ``end`` (exclusive) count the
     document's words from 0. ``item_id`` is returned as text, null as the empty one.
     """
     if window < 1 or slack < 0:
         raise ValueError(f"window must be positive and slack not negative, not {window} and {slack}")
-    context = index.sparkSession.sparkContext
-    searches = (
-        index.mapInArrow(partial(_search, context.broadcast(_windows_of(block, window)), slack), _MATCHES)
-        for block in _item_blocks(items, block_bytes)
-    )
-    return reduce(DataFrame.union, searches)
-
-
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """At least one block, each of less than ``block_bytes`` without its last item."""
-    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), utf8("text"))
-    block, size = [], 0
-    for item_id, text in rows.toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(item_id) + len(text) + 1
-    yield block
+    texts = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), utf8("text")).toDF("item_id", "text")
+    (size,) = texts.agg(F.sum(F.octet_length("item_id") + F.length("text") + 1)).first()
+    if (size or 0) <= max_broadcast_bytes:
+        windows = _windows_of([(item_id, bytes(text)) for item_id, text in texts.collect()], window)
+        shared = index.sparkSession.sparkContext.broadcast(windows)
+        return index.mapInArrow(partial(_search_all, shared, slack), _MATCHES)
+    segments = index.withColumn("segment", F.xxhash64("keys"))
+    searches = segments.join(_routed_windows(segments, texts, window), "segment")
+    return searches.mapInArrow(partial(_search_routed, window, slack), _MATCHES)
+
+
+def _routed_windows(segments: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Each ``segment`` with lists of the ``windows`` whose rarest term it holds. No other window can match there."""
+    windows = map_records(texts, partial(_spell_windows, width), "item_id string, words array<binary>")
+    uses = settle(windows.distinct()).withColumn("term", F.explode(F.array_distinct("words")))
+    postings = segments.select("segment", F.explode("terms").alias("term"))
+    holders = settle(postings.join(uses.select("term").distinct(), "term", "left_semi"))
+    counted = look_up(uses, holders.groupBy("term").count(), "term", spread_by="words").fillna(0, ["count"])
+    rarest = settle(counted.groupBy("item_id", "words").agg(F.min(F.struct("count", "term")).term.alias("term")))
+    # A window of nothing but common words has a common rarest term, whose work is split over tasks.
+    routed = balanced_join(rarest, holders, ("term",))
+    place = F.row_number().over(Window.partitionBy("segment").orderBy("item_id", "words"))
+    searches = routed.withColumn("search_no", F.floor(place / WINDOWS_PER_SEARCH)).groupBy("segment", "search_no")
+    return searches.agg(F.collect_list(F.struct("item_id", "words")).alias("windows"))
+
+
+def _spell_windows(width: int, items: Iterable[dict]) -> Iterator[dict]:
+    for item in items:
+        words = item["text"].lower().translate(_SEPARATORS_TO_SPACE).split()
+        for start in range(max(len(words) - width + 1, bool(words))):
+            yield {"item_id": item["item_id"], "words": words[start : start + width]}
 
 
 def _windows_of(items: Sequence[tuple[str, bytes]], width: int) -> tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]:
@@ -120,13 +139,14 @@ def _windows_of(items: Sequence[tuple[str, bytes]], width: int) -> tuple[pa.Arra
 
 
 class _Segment:
-    """One row of the index, ready for look-ups."""
+    """One row of the index, ready for look-ups of the terms in ``vocabulary``. Other postings are not unpacked."""
 
-    def __init__(self, row: pa.RecordBatch) -> None:
-        self.keys, n_words, self.terms, postings = (column.flatten() for column in row.columns)
+    def __init__(self, row: pa.RecordBatch, vocabulary: pa.Array) -> None:
+        self.keys, n_words, terms, postings = (row[name].flatten() for name in ("keys", "n_words", "terms", "postings"))
         self.document_starts = offsets_of(n_words.to_numpy())
-        # One more term without postings stands for all that the segment lacks.
-        self.frequencies = np.append(postings.value_lengths().to_numpy(), 0)
+        postings = postings.take(pc.index_in(vocabulary, terms))
+        # One more term without postings fills up short windows.
+        self.frequencies = np.append(postings.value_lengths().fill_null(0).to_numpy(), 0)
         self.list_starts = offsets_of(self.frequencies)
         self.positions = postings.flatten().to_numpy()
         owners = np.repeat(np.arange(len(self.frequencies)), self.frequencies)
@@ -140,12 +160,11 @@ class _Segment:
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.document_starts, positions, side="right") - 1
 
-    def matches(self, vocabulary: pa.Array, windows: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, ...]]:
+    def matches(self, windows: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Arrays of window, start, end and exactness, some windows at a time."""
-        known = pc.index_in(vocabulary, self.terms).fill_null(len(self.terms)).to_numpy()
-        possible = np.flatnonzero(((known < len(self.terms))[windows] | (windows == _NO_TERM)).all(axis=1))
+        possible = np.flatnonzero(((self.frequencies > 0)[windows] | (windows == _NO_TERM)).all(axis=1))
         filled = windows[possible] != _NO_TERM
-        terms, lengths = known[windows[possible]], filled.sum(axis=1)
+        terms, lengths = windows[possible] % len(self.frequencies), filled.sum(axis=1)
         frequencies = np.where(filled, self.frequencies[terms], _NEVER)
         for chunk in chunks(frequencies.min(axis=1) * (slack + 1), CANDIDATES_PER_STEP):
             by_rarity = np.argsort(frequencies[chunk], axis=1)
@@ -185,23 +204,39 @@ class _Segment:
         return found[kept], starts[kept], ends[kept]
 
 
-def _search(block: Broadcast, slack: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    item_ids, vocabulary, owners, windows = block.value
-    for segment in (_Segment(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
-        for found, starts, ends, exact in segment.matches(vocabulary, windows, slack):
-            # Spans are set apart by item, kind and document on one axis, so that one sweep merges them all.
-            shift = ((owners[found] * 2 + exact) << _POSITION_BITS) + segment.document_at(starts)
-            firsts, reach = _merged(starts + shift, ends + shift)
-            documents = segment.document_at(starts[firsts])
-            yield pa.record_batch(
-                {
-                    "key": segment.keys.take(documents),
-                    "item_id": item_ids.take(owners[found[firsts]]),
-                    "start": starts[firsts] - segment.document_starts[documents],
-                    "end": reach - shift[firsts] - segment.document_starts[documents],
-                    "exact": exact[firsts],
-                }
-            )
+def _single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
+def _search_all(windows: Broadcast, slack: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(batches):
+        yield from _search(row, *windows.value, slack)
+
+
+def _search_routed(width: int, slack: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _single_rows(batches):
+        windows = [(each["item_id"], b" ".join(each["words"])) for each in row["windows"].flatten().to_pylist()]
+        yield from _search(row, *_windows_of(windows, width), slack)
+
+
+def _search(
+    row: pa.RecordBatch, item_ids: pa.Array, vocabulary: pa.Array, owners: np.ndarray, windows: np.ndarray, slack: int
+) -> Iterator[pa.RecordBatch]:
+    segment = _Segment(row, vocabulary)
+    for found, starts, ends, exact in segment.matches(windows, slack):
+        # Spans are set apart by item, kind and document on one axis, so that one sweep merges them all.
+        shift = ((owners[found] * 2 + exact) << _POSITION_BITS) + segment.document_at(starts)
+        firsts, reach = _merged(starts + shift, ends + shift)
+        documents = segment.document_at(starts[firsts])
+        yield pa.record_batch(
+            {
+                "key": segment.keys.take(documents),
+                "item_id": item_ids.take(owners[found[firsts]]),
+                "start": starts[firsts] - segment.document_starts[documents],
+                "end": reach - shift[firsts] - segment.document_starts[documents],
+                "exact": exact[firsts],
+            }
+        )
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
