@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.comparing import rank_auc
+from tests.comparing import plan_of, rank_auc
 from tests.llm.corpora import documents_of, in_any_order, odd_texts, prose, read_records, with_clashing_columns
-from vouchercast.llm import jobs, text_cnn
-from vouchercast.llm.text_cnn import gradients, hashed_words, train_cnn
+from vouchercast.llm import jobs, text_cnn, toxicity
+from vouchercast.llm.text_cnn import LEAK, gradients, hashed_words, train_cnn
 from vouchercast.llm.toxicity import ToxicitySettings, calibrate, drop_toxic, judge_toxicity, training_sample
 from vouchercast.sources.reports import report_table
 
@@ -41,6 +41,20 @@ def test_one_word_at_the_end_of_a_long_text_counts_wherever_the_steps_fall(netwo
     assert network.scores(texts) == approx(scores)
 
 
+def test_scores_are_those_of_a_plain_convolution(network):
+    texts = [(text or "").encode()[:2000] for _, text in odd_texts()] + [text_of(n, n % 2).encode() for n in range(6)]
+    for text, score in zip(texts, network.scores(texts), strict=True):
+        buckets, (sequence,) = hashed_words([text])
+        known = dict(zip(network.buckets, network.embeddings))
+        nothing = np.zeros(network.embeddings.shape[1])
+        vectors = [sum(known.get(bucket, nothing) for bucket in buckets[word]) for word in sequence]
+        margin = network.bias
+        for taps, bias, weight in zip(network.filters, network.filter_biases, network.weights):
+            response = bias + max(sum(map(np.dot, taps, vectors[start:])) for start in range(len(vectors) + 1))
+            margin = margin + weight * max(response, LEAK * response)
+        assert score == approx(1 / (1 + np.exp(-margin)), rel=1e-4)
+
+
 def test_gradients_are_those_of_the_loss(network):
     random = np.random.default_rng(0)
     names = ("embeddings", "filters", "filter_biases", "weights", "bias")
@@ -83,6 +97,25 @@ def test_toxic_rows_go_and_odd_rows_and_labels_do_no_harm(spark):
     assert kept.columns == documents.columns
     expected = [row[:2] for row in texts if row[0] % 4] + odd_texts()
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(expected)
+    assert "hashpartitioning" not in plan_of(kept)
+
+
+def test_thresholds_rest_on_labels_that_the_network_never_saw(spark, network, monkeypatch):
+    seen = {}
+
+    def fitted(documents, *_):
+        seen["fit"] = {row.doc_id % 100 for row in documents.collect()}
+        return network
+
+    def calibrated(labelled, *given):
+        seen["calibration"] = {row.doc_id % 100 for row in labelled.collect()}
+        return calibrate(labelled, *given)
+
+    monkeypatch.setattr(toxicity, "fit_classifier", fitted)
+    monkeypatch.setattr(toxicity, "calibrate", calibrated)
+    twice_each = documents_of(spark, [(n, text_of(n % 100, n % 2)) for n in range(200)])
+    judge_toxicity(twice_each, labels_of(spark, [(n, n % 2) for n in range(200)]))
+    assert seen["fit"] ^ seen["calibration"] == set(range(100)) and 10 < len(seen["calibration"]) < 30
 
 
 def test_without_labels_nothing_is_rejected_and_without_documents_nothing_scored(spark):

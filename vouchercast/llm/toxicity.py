@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vouchercast.llm.batches import slices
-from vouchercast.llm.frames import KEY_TYPE, keyed_texts, look_up, settle, without_keys
+from vouchercast.llm.frames import document_key, keyed_texts, look_up, packed, settle, unpacked, utf8
 from vouchercast.llm.text_cnn import TextCnn, train_cnn
 
 DEFAULT_THRESHOLD = 0.5
@@ -24,15 +24,21 @@ THRESHOLD_STEPS = 100
 class ToxicitySettings:
     """The network is fitted in one task, from a sample of the labelled documents.
 
-    For each label the sample has at most ``sample_documents`` whole texts of together ``sample_bytes``. A language
-    gets its own threshold if it has ``min_calibration_documents`` of each label; thresholds use all labels.
+    For each label the sample has at most ``sample_documents`` whole texts of together ``sample_bytes``. One in
+    ``withhold_one_in`` texts is kept from the network, whose scores of its own examples would be too confident.
+    All labels of those texts calibrate the thresholds, for languages with ``min_calibration_documents`` of each label.
     """
 
     sample_documents: int = 8000
     sample_bytes: int = 24 * 2**20
+    withhold_one_in: int = 5
     min_calibration_documents: int = 30
     seed: int = 2016
 
+    def withholds(self, key: Column) -> Column:
+        """Whether the document with this key serves calibration. All copies of a text fall on the same side."""
+        return F.pmod(key.text_hash, F.lit(self.withhold_one_in)) == 0
+
 
 def judge_toxicity(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
@@ -43,21 +49,41 @@ def judge_toxicity(
     scores like an empty one. Null is a language like any other. Labels other than 0 and 1 or without a document
     are ignored, and a document labelled both ways is toxic. Without any toxic label, nothing is rejected.
     """
-    usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    known = settle(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    scored = settle(score_toxicity(documents, fit_classifier(documents, known, settings)))
-    scored = scored.withColumn("language", F.struct("lang"))
-    thresholds = calibrate(scored.join(known, "doc_id"), "language", settings.min_calibration_documents)
-    return (
-        look_up(scored, settle(thresholds), "language", spread_by="key")
-        .fillna(DEFAULT_THRESHOLD, ["threshold"])
-        .selectExpr("key", "doc_id", "lang", "score", "threshold", "score >= threshold AS rejected")
+    known, network = _learn(documents, labels, settings)
+    scored = settle(score_toxicity(documents, network))
+    return _with_thresholds(scored.withColumn("language", _language()), scored, known, settings).selectExpr(
+        "key", "doc_id", "lang", "score", "threshold", "score >= threshold AS rejected"
     )
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
-    """The rows of ``documents``, with all columns, that ``judge_toxicity`` does not reject."""
-    return without_keys(documents, judge_toxicity(documents, labels, settings).where("rejected"))
+    """The rows of ``documents``, with all columns, that ``judge_toxicity`` does not reject.
+
+    The thresholds are settled first, so that each text is scored and kept or dropped where it is read.
+    """
+    known, network = _learn(documents, labels, settings)
+    withheld = score_toxicity(documents.where(settings.withholds(document_key())), network)
+    rows = _with_thresholds(packed(documents, key=document_key(), language=_language()), withheld, known, settings)
+    return unpacked(rows.where(_scorer(documents.sparkSession, network)(utf8("row.text")) < F.col("threshold")))
+
+
+def _language() -> Column:
+    """As a struct it also joins where ``lang`` is null."""
+    return F.struct(F.col("lang").cast("string").alias("lang"))
+
+
+def _learn(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> tuple[DataFrame, TextCnn]:
+    """One usable label per document, and the network fitted on those that are not withheld."""
+    usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
+    known = settle(usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+    return known, fit_classifier(documents.where(~settings.withholds(document_key())), known, settings)
+
+
+def _with_thresholds(rows: DataFrame, scored: DataFrame, known: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Add the ``threshold`` of each row's ``language``, calibrated on the withheld documents among the ``scored``."""
+    labelled = scored.where(settings.withholds(F.col("key"))).withColumn("language", _language()).join(known, "doc_id")
+    thresholds = settle(calibrate(labelled, "language", settings.min_calibration_documents))
+    return look_up(rows, thresholds, "language", spread_by="key").fillna(DEFAULT_THRESHOLD, ["threshold"])
 
 
 def fit_classifier(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> TextCnn:
@@ -93,16 +119,22 @@ def training_sample(documents: DataFrame, labels: DataFrame, settings: ToxicityS
 
 def score_toxicity(documents: DataFrame, network: TextCnn) -> DataFrame:
     """``key``, ``doc_id``, ``lang`` and the ``score`` of each row's whole text."""
-    weights = documents.sparkSession.sparkContext.broadcast(network.to_bytes())
-    texts = keyed_texts(documents, F.col("lang").cast("string"))
-    return texts.mapInArrow(partial(_score, weights), f"key {KEY_TYPE}, doc_id bigint, lang string, score double")
+    score = _scorer(documents.sparkSession, network)("text").alias("score")
+    return keyed_texts(documents, F.col("lang").cast("string")).select("key", "key.doc_id", "lang", score)
+
+
+def _scorer(spark: SparkSession, network: TextCnn) -> Callable[[Column | str], Column]:
+    """A function from the bytes of a text to its score."""
+    weights = spark.sparkContext.broadcast(network.to_bytes())
 
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        local = TextCnn.from_bytes(weights.value)
+        for texts in columns:
+            batches = slices([pa.record_batch({"text": texts})], "text")
+            yield pa.array(np.concatenate([local.scores(batch["text"].to_pylist()) for batch in batches]))
 
-def _score(weights: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    network = TextCnn.from_bytes(weights.value)
-    for batch in slices(batches, "text"):
-        keys, scores = batch["key"], network.scores(batch["text"].to_pylist())
-        yield pa.record_batch({"key": keys, "doc_id": keys.field("doc_id"), "lang": batch["lang"], "score": scores})
+    return score
 
 
 def calibrate(labelled: DataFrame, group: str, min_documents: int) -> DataFrame:
