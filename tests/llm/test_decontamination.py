@@ -2,12 +2,15 @@
 
 import random
 import re
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.comparing import assert_matches_sql, plan_of
 from tests.llm.corpora import documents_of, in_any_order, odd_texts, prose, with_clashing_columns
-from vouchercast.llm import jobs, jobs_sql, phrase_index
+from vouchercast.llm import decontamination, jobs, jobs_sql, phrase_index
 from vouchercast.llm.decontamination import contamination, drop_contaminated
 from vouchercast.llm.phrase_index import build_index, find_phrases
 from vouchercast.sources.reports import report_table
@@ -43,8 +46,10 @@ def scanned(doc_id, text, items, width, slack):
     return doc_id, len(words), len(hit), len(near), sorted(found)
 
 
-@pytest.mark.parametrize(("width", "slack"), [(4, 2), (1, 0)])
-def test_hits_are_those_of_a_scan_on_dense_and_odd_texts(spark, monkeypatch, width, slack):
+@pytest.mark.parametrize(("width", "slack", "limit"), [(4, 2, 2**22), (1, 0, 2**22), (4, 2, 0)])
+def test_hits_are_those_of_a_scan_on_dense_and_odd_texts(spark, monkeypatch, eager_salting, width, slack, limit):
+    monkeypatch.setattr(decontamination, "find_phrases", partial(find_phrases, max_broadcast_bytes=limit))
+    monkeypatch.setattr(phrase_index, "WINDOWS_PER_SEARCH", 20)
     monkeypatch.setattr(phrase_index, "CANDIDATES_PER_STEP", 200)
     draw = random.Random(1)
     texts = [(n, prose(n, draw.randrange(40), vocabulary=5)) for n in range(80)] + odd_texts()
@@ -64,7 +69,7 @@ def test_a_stored_index_gives_exact_and_proximity_spans_that_never_cross_documen
     assert dict(zip(map(bytes, segment.terms), segment.postings))[b"quick"] == [2, 7, 12]
 
     items = items_of(spark, [(7, "the quick brown fox jumps"), (8, "fox brown quick the"), (9, "so the")])
-    matches = find_phrases(index, items, window=4, slack=1, block_bytes=1)
+    matches = find_phrases(index, items, window=4, slack=1)
     assert in_any_order(matches.select("key.doc_id", "item_id", "start", "end", "exact").collect()) == [
         (1, "7", 1, 6, True),
         (1, "9", 0, 2, True),
@@ -73,10 +78,35 @@ def test_a_stored_index_gives_exact_and_proximity_spans_that_never_cross_documen
     assert "Exchange" not in plan_of(matches)
 
 
-def test_only_contaminated_rows_are_dropped_and_columns_stay(spark):
+def test_the_index_is_read_twice_however_large_the_benchmark_and_nothing_is_broadcast(spark, monkeypatch):
+    index, reads = build_index(documents_of(spark, [(1, prose(1, 30))], 1)), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = index.mapInArrow(counted, index.schema)
+    monkeypatch.delattr(type(spark.sparkContext), "broadcast")
+    for searches, item_count in enumerate((2, 200), 1):
+        items = items_of(spark, [(n, prose(n, 30)) for n in range(item_count)])
+        matches = find_phrases(watched, items, window=10, max_broadcast_bytes=100).drop("key").collect()
+        assert sorted(matches) == [("1", start, start + 10, True) for start in range(21)]
+        assert reads.value == 2 * searches
+
+
+def test_only_contaminated_rows_are_dropped_and_columns_stay_but_no_index(spark, monkeypatch):
+    indexes = []
+
+    def noted(*given):
+        indexes.append(build_index(*given))
+        return indexes[-1]
+
+    monkeypatch.setattr(decontamination, "build_index", noted)
     passage = prose(5, 10)
     documents = documents_of(spark, [(1, f"start {passage} end"), (None, passage), (1, prose(5, 9)), (None, None)])
     clean = drop_contaminated(documents, items_of(spark, [(1, passage)]))
+    assert {Path(urlparse(file).path).exists() for file in indexes[0].inputFiles()} == {False}
     assert clean.columns == documents.columns
     assert in_any_order(clean.select("doc_id", "text").collect()) == [(1, prose(5, 9)), (None, None)]
 

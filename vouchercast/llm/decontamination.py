@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vouchercast.llm.frames import without_keys
 from vouchercast.llm.phrase_index import build_index, find_phrases, indexed_documents
+from vouchercast.sources.storage import join_path, passing_folder
 
 WINDOW_WORDS = 10
 PROXIMITY_SLACK = 2
@@ -48,5 +49,10 @@ def _newly_covered(counts: Column) -> Column:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows of ``documents``, with all columns, that hold no exact window of any benchmark item."""
-    return without_keys(documents, find_phrases(build_index(documents), benchmark, window))
+    """The rows of ``documents``, with all columns, that hold no exact window of any benchmark item.
+
+    The index is as large as the corpus, and is removed as soon as the keys of the matches are stored.
+    """
+    with passing_folder(documents.sparkSession) as folder:
+        index = build_index(documents, join_path(folder, "index"))
+        return without_keys(documents, find_phrases(index, benchmark, window))
