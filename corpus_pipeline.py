@@ -5,40 +5,60 @@ Each stage takes the session, all documents that the stage before kept, and the
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vouchercast.llm.decontamination import drop_contaminated
 from vouchercast.llm.frames import read_corpus_table, settle
 from vouchercast.llm.jobs import SHARD_COUNT, training_labels
 from vouchercast.llm.mixing import mix_sources, mixture_plan
-from vouchercast.llm.sharding import shard_documents
+from vouchercast.llm.sharding import shard_documents, with_reading_order
 from vouchercast.llm.simhash import drop_near_duplicates
 from vouchercast.llm.toxicity import drop_toxic
+from vouchercast.sources.storage import join_path, passing_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose score reaches the threshold of their language."""
+    """Drop the documents whose score reaches the threshold of their language.
+
+    A null text scores like an empty one, a long one is scored whole, and repeated rows share their verdict.
+    """
     return drop_toxic(docs, training_labels(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of linked fingerprints."""
+    """Keep the document with the least id of each group of linked fingerprints.
+
+    Null and wordless texts form one group, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Null and wordless texts stay, long ones are searched whole, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents so that the sources reach their target weights. Copies keep their id."""
+    """Repeat and shuffle the documents so that the sources reach their target weights. Copies keep their id.
+
+    Null is a source like any other, a null text is repeated at its source's rate, and a source without text goes.
+    """
     return mix_sources(docs, mixture_plan(docs), details=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and its slot there."""
-    return shard_documents(docs, SHARD_COUNT)
+    """Give every row its shard, its slot there, and the shuffled ``read_order`` in which to train on it.
+
+    Copies are told apart by their place in the stored mixture, so they do not end up side by side. Null metadata
+    sorts first, and with fewer rows than shards some shards stay empty.
+    """
+    return with_reading_order(shard_documents(docs, SHARD_COUNT, identity=F.monotonically_increasing_id()))
 
 
 STAGES = [
@@ -53,9 +73,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Each result is stored in the shared folder and read again.
 
-    Odd rows fare as each operator describes, and an empty table passes through all stages.
+    A result is removed once the next is written, so at most two exist at a time. An empty table passes through all
+    stages, and so do extra columns, unless the last stage has one of the same name.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as previous:
+        for stage in earlier:
+            with ExitStack() as current:
+                folder = current.enter_context(passing_folder(spark))
+                docs = settle(stage(spark, docs, sf_dir), join_path(folder, "documents"))
+                previous.close()
+                previous.push(current.pop_all())
+        return settle(last(spark, docs, sf_dir))

@@ -1,6 +1,9 @@
 """The stages together, on a corpus with planted cases. Its offending word is made up for the tests."""
 
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
@@ -28,18 +31,35 @@ def test_each_stage_takes_effect_and_leaves_clean_and_odd_rows_alone(spark, tmp_
     labels = [(n, int(n in toxic)) for n in range(150)]
     folder = write_corpus(spark, tmp_path, texts + odd_texts(), labels, [(1, prose(777, 30))])
     stored = [spark.read.parquet(f"{folder}/documents.parquet")]
-    monkeypatch.setattr(corpus_pipeline, "settle", lambda rows: stored.append(settle(rows)) or stored[-1])
+    ids, on_disk = [stored[0].select("doc_id").collect()], []
 
+    def noted(*given):
+        stored.append(settle(*given))
+        ids.append(stored[-1].select("doc_id").collect())
+        on_disk.append(sum(Path(urlparse(table.inputFiles()[0]).path).exists() for table in stored[1:]))
+        return stored[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "settle", noted)
     result = corpus_pipeline.run(spark, folder)
 
     assert {tuple(table.columns) for table in stored[:-1]} == {tuple(stored[0].columns)}
-    given, harmless, distinct, clean, mixed, sharded = (table.select("doc_id").collect() for table in stored)
+    given, harmless, distinct, clean, mixed, sharded = ids
     assert {row.doc_id for row in set(given) - set(harmless)} == toxic
     assert {row.doc_id for row in set(harmless) - set(distinct)} == {300, 902, 903, 2**63 - 1}
     assert set(distinct) - set(clean) == {(301,)}
     assert set(mixed) < set(clean) and len(set(mixed)) < len(mixed)
     assert in_any_order(sharded) == in_any_order(mixed)
     assert result.select("shard", "slot").distinct().count() == len(mixed)
+    assert on_disk == [1, 2, 2, 2, 2]
+
+
+def test_sharding_keeps_copies_and_sources_apart_in_reading_order(spark):
+    copies = [(n, prose(n, 3)[:9], "en", f"source{n % 4}") for n in range(400)] * 3
+    rows = corpus_pipeline.shard(spark, settle(documents_of(spark, copies)), "").collect()
+    by_slot, to_read = (sorted(rows, key=itemgetter(*order)) for order in (["shard", "slot"], ["read_order"]))
+    for order in (by_slot, to_read):
+        assert sum(one.doc_id == other.doc_id for one, other in pairwise(order)) < 0.02 * len(rows)
+    assert sum(one.source == other.source for one, other in pairwise(to_read)) < 0.3 * len(rows)
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

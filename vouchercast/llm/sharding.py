@@ -74,20 +74,23 @@ def shard_documents(
     dimensions: Sequence[str] = DIMENSIONS,
     balance: str = "rows",
     bits: int = BITS_PER_DIMENSION,
+    identity: Column | None = None,
 ) -> DataFrame:
     """Add to every row its ``curve_index``, its ``shard`` and its ``slot``, which counts from 0 in each shard.
 
     The ``dimensions`` may be of any ordered type; each is cut at its exact quantiles, with nulls in the lowest
     cell. Shards are consecutive runs of the curve. Balanced by ``"rows"``, their counts are at most one apart.
     Balanced by ``"bytes"``, each is within the largest document of the mean size. Ties on the curve go by a hash
-    of the document, so even a cell with most of the rows is spread over tasks and shards. Repeated rows get a
-    slot each, and with fewer rows than shards some shards stay empty.
+    of a row's ``identity``, by default its id and text, so even a cell with most of the rows is spread over tasks and
+    shards. Repeated rows get a slot each, side by side unless ``identity`` tells them apart. With fewer rows than
+    shards some shards stay empty.
     """
     if shard_count < 1 or balance not in ("rows", "bytes") or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"Cannot cut {shard_count} shards by {balance} on {len(dimensions)} x {bits} bits")
     cell = F.array(*(_quantile_cell(documents, name, 2**bits) for name in dimensions))
     index = hilbert_index(cell, len(dimensions), bits)
-    rows = packed(documents, draw=F.xxhash64(document_key()), size=document_size(), curve_index=index)
+    draw = F.xxhash64(document_key() if identity is None else identity)
+    rows = packed(documents, draw=draw, size=document_size(), curve_index=index)
     spare_bits = 63 - bits * len(dimensions)
     sort_key = F.shiftleft("curve_index", spare_bits) + F.shiftrightunsigned("draw", 64 - spare_bits)
     ordered = with_position(rows.withColumn("sort_key", sort_key), "sort_key", "size")
@@ -104,6 +107,15 @@ def shard_documents(
     return unpacked(ordered.withColumns(places), "curve_index", "shard", "slot")
 
 
+def with_reading_order(sharded: DataFrame, seed: int = 0) -> DataFrame:
+    """Add ``read_order``, by which a trainer should sort one shard or all. Each ``seed`` gives another order.
+
+    The curve puts like rows together, which serves skipping but not learning. This order is random over the slots,
+    so it separates sources, lengths and even the copies of one document.
+    """
+    return sharded.withColumn("read_order", F.xxhash64(F.lit(seed), "shard", "slot"))
+
+
 def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Store the result of ``shard_documents`` below the new folder ``path``, and return the stored rows.
 
