@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from vouchercast.sources.reports import report_table
 
@@ -64,3 +65,11 @@ def read_records(folder: str, table: str) -> list[dict]:
 def in_any_order(rows) -> list[tuple]:
     """Rows as tuples in an order that depends only on their values, nulls included."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def spark_hash(*values: bytes | int | None, seed: int = 42) -> int:
+    """Spark's ``xxhash64`` without a sign. Whole numbers count as ``bigint``."""
+    for value in values:
+        if value is not None:
+            seed = xxh64_intdigest(value if isinstance(value, bytes) else (value % 2**64).to_bytes(8, "little"), seed)
+    return seed

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.llm.corpora import documents_of, odd_texts
+from tests.llm.corpora import documents_of, in_any_order, odd_texts, prose, spark_hash
 from vouchercast.llm import jobs
 from vouchercast.llm.mixing import mix_sources, mixture_plan, poisson_quantile
 from vouchercast.sources.reports import report_table
@@ -54,6 +54,25 @@ def test_odd_rows_are_repeated_like_others_and_own_columns_replace_clashing_ones
     assert {row[:2]: n // row[2] for row, n in copies.items()} == Counter(odd_texts())
 
 
+def test_every_copy_and_its_place_follow_from_a_plain_draw(spark):
+    rows = [(*row, "en", None) for row in odd_texts()] + [(n, prose(n, 99), "en", f"s{n % 3}") for n in range(30)]
+    rows.append((0, prose(0, 99), "de", "s0"))
+    sizes, expected = Counter(), []
+    for _, text, _, source in rows:
+        sizes[source] += len((text or "").encode())
+    for doc_id, text, lang, source in rows:
+        rate = sizes.total() / sum(map(math.sqrt, sizes.values())) / math.sqrt(sizes[source])
+        draw = spark_hash((7).to_bytes(4, "little"), doc_id, spark_hash((text or "").encode()))
+        for copy in range(plain_quantile(rate, (draw >> 11) / 2**53)):
+            key = (spark_hash(draw, copy.to_bytes(4, "little")) + 2**63) % 2**64 - 2**63
+            expected.append((key, doc_id, lang, copy))
+    documents = documents_of(spark, rows)
+    mixed = mix_sources(documents, mixture_plan(documents), seed=7).select("shuffle_key", "doc_id", "lang", "copy")
+    got = mixed.collect()
+    assert in_any_order(got) == in_any_order(expected)
+    assert [row.shuffle_key for row in got] == sorted(row[0] for row in expected)
+
+
 def test_empty_table_and_unusable_weights(spark):
     documents = documents_of(spark, [])
     assert mix_sources(documents, mixture_plan(documents)).count() == 0

@@ -1,4 +1,8 @@
-"""The quality rules on hand-worked texts, and against their SQL."""
+"""The quality rules on hand-worked texts, against plain Python and against their SQL."""
+
+import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -57,6 +61,38 @@ def test_every_odd_row_gets_its_own_result(spark):
     assert in_any_order(rows) == in_any_order(expected)
 
 
+def plain_verdicts(rows, rules):
+    def normal(line):
+        return tuple(re.sub(rb"\d", b"0", line.lower()).split())
+
+    documents = [(doc_id, (text or "").encode(), host) for doc_id, text, _, host in rows]
+    hosts = Counter(host for *_, host in set(documents))
+    spread = Counter((host, line) for _, text, host in set(documents) for line in set(map(normal, text.split(b"\n"))))
+    for doc_id, text, host in documents:
+        words, lines = text.split(), text.split(b"\n")
+        limit = min(rules.max_line_documents, max(rules.max_line_share * hosts[host], rules.min_line_documents - 1))
+        clean = b"\n".join(line for line in lines if not line.split() or spread[host, normal(line)] <= limit)
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        counts = Counter(windows)
+        repeats = len({start + n for start, window in enumerate(windows) if counts[window] > 1 for n in range(5)})
+        worded = [line for line in lines if line.split()]
+        failed = len(words) < 10 or 5 * repeats > len(words)
+        measures = len(words), len(b"".join(words).decode()), len(re.findall(rb"[#*$%&|<>]", text))
+        kept = not failed and len(clean.split()) >= max(10, rules.min_clean_share * len(words))
+        yield doc_id, *measures, len(worded) - len(set(worded)), repeats, failed, clean.decode(), kept
+
+
+def test_every_row_gets_the_verdict_of_plain_python(spark):
+    draw = random.Random(4)
+    stock = [prose(n, 3 * n) for n in range(9)] + ["Page 1 | 2", " PAGE 7  | 3\r"]
+    texts = ("\n".join([prose(100 + n, n % 14), *draw.choices(stock, k=n % 4)]) for n in range(90))
+    rows = [(n, text, None, draw.choice(["big", "big", "big", "small", None])) for n, text in enumerate(texts)]
+    rows += rows[:9] + [(*row, None, None) for row in odd_texts()]
+    rules = QualityRules(max_line_documents=7, max_line_share=0.2, min_line_documents=3)
+    got = apply_quality_rules(documents_of(spark, rows), rules=rules).select("doc_id", *MEASURES, "clean_text", "kept")
+    assert in_any_order(got.collect()) == in_any_order(plain_verdicts(rows, rules))
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(documents_of(spark, [])).count() == 0
 

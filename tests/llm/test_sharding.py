@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import plan_of, session_settings
-from tests.llm.corpora import documents_of, in_any_order, odd_texts, read_records
+from tests.llm.corpora import documents_of, in_any_order, odd_texts, read_records, spark_hash
 from vouchercast.llm import jobs
 from vouchercast.llm.ordering import with_position
 from vouchercast.llm.sharding import hilbert_index, read_shards, shard_documents, write_shards
@@ -48,6 +48,37 @@ def test_odd_rows_and_a_cell_with_most_rows_give_counts_one_apart(spark, many_ra
     assert_runs_of_the_curve(rows)
 
 
+def drawn_curve(bits):
+    """The cells of the plane curve in order: four copies of the smaller curve, the first and the last one turned."""
+    if not bits:
+        return [(0, 0)]
+    smaller, half = drawn_curve(bits - 1), 2 ** (bits - 1)
+    upper = [(x + shift, y + half) for shift in (0, half) for x, y in smaller]
+    return [(y, x) for x, y in smaller] + upper + [(2 * half - 1 - y, half - 1 - x) for x, y in smaller]
+
+
+def test_cell_shard_and_slot_are_those_of_a_plain_sort(spark, many_ranges):
+    draw = random.Random(2)
+    rows = [(n, "x" * draw.randrange(30), None, draw.choice([None, *"aaaaabcdefgh"])) for n in range(150)]
+    rows += [(*row, None, "odd") for row in odd_texts()]
+
+    def cells(values):
+        known = [value for value in values if value is not None]
+        middles = (0 if own is None else sum(v < own for v in known) + known.count(own) / 2 for own in values)
+        return [int(middle / len(known) * 8) for middle in middles]
+
+    places = zip(cells([row[3] for row in rows]), cells([None if row[1] is None else len(row[1]) for row in rows]))
+    draws = (spark_hash(doc_id, spark_hash((text or "").encode())) for doc_id, text, *_ in rows)
+    ordered = sorted(zip(map(drawn_curve(3).index, places), draws, (row[0] for row in rows)))
+    expected = [
+        (doc_id, index, shard, slot)
+        for shard in range(7)
+        for slot, (index, _, doc_id) in enumerate(ordered[shard * len(rows) // 7 : (shard + 1) * len(rows) // 7])
+    ]
+    sharded = shard_documents(documents_of(spark, rows), 7, ("source", "n_chars"), bits=3)
+    assert in_any_order(sharded.select("doc_id", "curve_index", "shard", "slot").collect()) == in_any_order(expected)
+
+
 def test_shards_of_even_bytes_can_be_skipped_by_any_dimension(spark, many_ranges, tmp_path):
     draw = random.Random(1)
     texts = [(n, "x" * draw.randrange(200), None, f"source{draw.randrange(10, 50)}") for n in range(2000)]

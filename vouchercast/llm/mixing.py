@@ -82,8 +82,9 @@ def mix_sources(
 
     Each copy has the columns of its row. ``details`` adds its number ``copy`` out of ``n_copies``, its source's
     ``target_share`` and ``repeat_rate``, and the ``shuffle_key`` by which the result is sorted. Counts and order
-    follow from ``seed`` and the documents alone, so they survive retries and any partitioning. Repeated rows draw the
-    same count, a null text is repeated like any other of its source, and sources that the plan lacks are left out.
+    follow from ``seed`` and the documents alone, so they survive retries and any partitioning. Rows equal in id and
+    text draw the same count and keys, so they come out side by side, and in no fixed order among themselves. A null
+    text is repeated like any other of its source, and sources that the plan lacks are left out.
     """
     rows = packed(
         documents,
