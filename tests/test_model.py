@@ -87,6 +87,7 @@ def test_any_partitioning_gives_the_same_trees_even_if_all_caches_keep_being_los
 
     monkeypatch.setattr(examples, "ROWS_PER_SHARD", 1)
     monkeypatch.setattr(shards, "ROWS_PER_RANGE", 400)
+    monkeypatch.setattr(shards, "MAX_GATHERED_RANGES", 1)
     monkeypatch.setattr(shards, "MAX_GATHERED_BYTES", 1)
     monkeypatch.setattr(shards, "UPDATES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(Shards, "aucs", aucs_after_a_loss)
@@ -113,7 +114,7 @@ def test_rows_are_binned_once_and_a_round_takes_few_jobs(spark, data, monkeypatc
     monkeypatch.setattr(Examples, "shards", counted)
     one, three = (jobs_for(replace(MAIN, block_rounds=1, round_limit=limit)) for limit in (1, 3))
     assert 0 < three - one <= 2 * (MAIN.max_depth + 2)
-    assert jobs_for(MAIN.limited_to(50)) < 50
+    assert jobs_for(MAIN.limited_to(40)) < 40
     assert binned_rows.value == 3 * data.row_count
 
 

@@ -15,18 +15,25 @@ instalments, even by different processes, and the trees come out the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections import ChainMap
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 
 import numpy as np
 
+from vouchercast.concurrency import map_concurrently
 from vouchercast.model.examples import Examples
 from vouchercast.model.growth import SplitSearch
 from vouchercast.model.settings import BoostingSettings
 from vouchercast.model.shards import Shards
 from vouchercast.model.trees import Tree
 
+# Fewer trees are not worth passes of their own.
+MIN_TREES_PER_LANE = 14
+
 
 @dataclass(frozen=True)
 class BoostingRound:
@@ -53,6 +60,8 @@ class Booster:
     ) -> None:
         (self.round_count,) = {len(start.trees) for start in starts}
         self._settings, self._bin_counts = settings, data.bins.counts
+        self._spark = data.rows.sparkSession
+        self._lanes = max(1, self._spark.sparkContext.defaultParallelism // data.tasks)
         self._thresholds = data.bins.thresholds(halfway=not settings.max_leaves)
         self._positions = [np.array([data.inputs.index(name) for name in start.inputs]) for start in starts]
         trees = [[self._on_bins(model, tree) for tree in start.trees] for model, start in enumerate(starts)]
@@ -62,7 +71,7 @@ class Booster:
         before = {model: (start.base_margin, trees[model][:block_start]) for model, start in enumerate(starts)}
         self._shards = [Shards(each, self._thresholds, before, settings.row_share) for each in (data, watched) if each]
 
-    def advance(self, models: Iterable[int], last_round: int) -> dict[int, list[BoostingRound]]:
+    def advance(self, models: Collection[int], last_round: int) -> dict[int, list[BoostingRound]]:
         """The next rounds of ``models``: up to ``last_round`` or the end of the block. All others end here."""
         size = self._settings.block_rounds
         done = self.round_count % size
@@ -101,21 +110,29 @@ class Booster:
         usable = varying if len(varying) else positions
         return SplitSearch(usable, self._bin_counts, self._shards[0].unit, cautious, seed)
 
-    def _grow(self, models: Iterable[int], seeds: Sequence[int], done: int) -> dict[int, list[Tree]]:
-        """Each model's block, with new trees from the place ``done`` on. One pass answers all that are growing."""
-        blocks = {model: self._blocks[model] + [None] * (len(seeds) - done) for model in models}
-        places = [(model, place) for model in blocks for place in range(done, len(seeds))]
-        growing = {(model, place): self._search(model, place, seeds[place]).grow() for model, place in places}
-        questions = {key: next(growth) for key, growth in growing.items()}
+    def _grow(self, models: Collection[int], seeds: Sequence[int], done: int) -> dict[int, list[Tree]]:
+        """Each model's block, with new trees from the place ``done`` on.
+
+        If the examples leave cores idle, the trees grow in several lanes, each with passes of its own.
+        """
+        wanted = [(model, place) for model in models for place in range(done, len(seeds))]
+        lanes = batched(wanted, max(MIN_TREES_PER_LANE, math.ceil(len(wanted) / self._lanes)))
+        trees = ChainMap(*map_concurrently(self._spark, partial(self._grow_together, seeds), lanes))
+        return {model: self._blocks[model] + [trees[model, n] for n in range(done, len(seeds))] for model in models}
+
+    def _grow_together(self, seeds: Sequence[int], wanted: Sequence[tuple[int, int]]) -> dict[tuple[int, int], Tree]:
+        """The trees of some models and places. One pass answers the questions of all that are still growing."""
+        growing = {(model, place): self._search(model, place, seeds[place]).grow() for model, place in wanted}
+        questions, trees = {key: next(growth) for key, growth in growing.items()}, {}
         while questions:
             asked = [(model, seeds[place], question) for (model, place), question in questions.items()]
-            for (model, place), answer in zip(list(questions), self._shards[0].histograms(asked)):
+            for key, answer in zip(list(questions), self._shards[0].histograms(asked)):
                 try:
-                    questions[model, place] = growing[model, place].send(answer)
+                    questions[key] = growing[key].send(answer)
                 except StopIteration as end:
-                    blocks[model][place] = end.value
-                    del questions[model, place]
-        return blocks
+                    trees[key] = end.value
+                    del questions[key]
+        return trees
 
     def _fit_steps(self, grown: Mapping[int, list[Tree]], seeds: Sequence[int], settled: int) -> dict[int, list[Tree]]:
         """A tree is settled once a pass finds no step changed before it, so every pass settles at least one."""

@@ -11,14 +11,14 @@ import math
 import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import batched, groupby, islice
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.serializers import BatchedSerializer, CPickleSerializer
 
 from vouchercast.model import shard_sums
-from vouchercast.model.examples import Examples
+from vouchercast.model.examples import MAX_ROWS_PER_TASK, Examples
 from vouchercast.model.growth import Question
 from vouchercast.model.shard_sums import State, Steps, contest, margins_by_round, tally
 from vouchercast.model.trees import Tree
@@ -30,9 +30,14 @@ UPDATES_PER_CHECKPOINT = 4
 MAX_GATHERED_BYTES = 2**28
 # For the AUC, margins are compared within ranges of about so many rows.
 ROWS_PER_RANGE = 2**20
+# Rounds share that pass as long as they have no more ranges than this between them.
+MAX_GATHERED_RANGES = 2**18
 
 _PROBES_PER_RANGE = 16
 
+# Gives a shard's margins after each of some rounds.
+Margins = Callable[[State], Iterator[np.ndarray]]
+
 
 class Shards:
     """The examples in the bins between ``thresholds``, with a margin per row for each of some numbered models.
@@ -51,7 +56,7 @@ class Shards:
         # The finest unit in which a shard's sums stay exact as doubles, and those of all rows fit 64 bits.
         self.unit = 2.0 ** -min(32, 62 - examples.row_count.bit_length())
         self._row_share, self._bin_counts, self._tasks = row_share, examples.bins.counts, examples.tasks
-        self._range_count = math.ceil(examples.row_count / ROWS_PER_RANGE)
+        self._row_count, self._range_count = examples.row_count, math.ceil(examples.row_count / ROWS_PER_RANGE)
         self._finished, self._updates = {}, 0
         self._matrix = _kept(examples.shards(thresholds), checkpoint=True)
         self._matrix.count()
@@ -85,10 +90,10 @@ class Shards:
 
         Pairs are counted within ranges of margins, each in one task, and then between the ranges.
         """
-        by_round = partial(margins_by_round, _steps_of(blocks), skipped)
-        pieces = self._states[-1].flatMap(partial(_by_range, by_round, self._range_bounds(by_round)))
-        contests = sorted(pieces.groupByKey(self._tasks).mapValues(contest).collect())
-        return [_auc_of(result for _, result in ranges) for _, ranges in groupby(contests, lambda each: each[0][0])]
+        rounds = range(sum(len(block) - skipped for block in blocks.values()))
+        every_round = partial(margins_by_round, _steps_of(blocks), skipped)
+        at_once = max(1, MAX_GATHERED_RANGES // self._range_count)
+        return [auc for some in batched(rounds, at_once) for auc in self._aucs_of(every_round, some)]
 
     def finish(self, blocks: Mapping[int, Sequence[Tree]]) -> None:
         """Let all later passes start from the margins after these routed blocks."""
@@ -103,7 +108,18 @@ class Shards:
         depth = math.ceil(math.log(self._tasks, max(2, MAX_GATHERED_BYTES // size)))
         return items.map(measure).treeReduce(lambda some, more: list(map(operator.add, some, more)), max(1, depth))
 
-    def _range_bounds(self, by_round: Callable[[State], Iterator[np.ndarray]]) -> dict[int, np.ndarray]:
+    def _aucs_of(self, every_round: Margins, rounds: Sequence[int]) -> list[float]:
+        def by_round(state: State) -> Iterator[np.ndarray]:
+            return islice(every_round(state), rounds[0], rounds[-1] + 1)
+
+        pieces = self._states[-1].flatMap(partial(_by_range, by_round, self._range_bounds(by_round)))
+        tasks = max(self._tasks, len(rounds) * self._row_count // MAX_ROWS_PER_TASK)
+        contests = pieces.groupByKey(tasks).mapValues(contest)
+        results = sorted(contests.collect())
+        contests.cleanShuffleDependencies()
+        return [_auc_of(result for _, result in ranges) for _, ranges in groupby(results, lambda each: each[0][0])]
+
+    def _range_bounds(self, by_round: Margins) -> dict[int, np.ndarray]:
         """For each round, margins that cut the rows into even ranges. They shape the work, not the result."""
         if self._range_count == 1:
             return {}
@@ -140,7 +156,7 @@ def _steps_of(blocks: Mapping[int, Sequence[Tree]]) -> Steps:
     return {model: [tree.steps for tree in block] for model, block in blocks.items()}
 
 
-def _probes(by_round: Callable[[State], Iterator[np.ndarray]], count: int, states: Iterable[State]) -> Iterator:
+def _probes(by_round: Margins, count: int, states: Iterable[State]) -> Iterator:
     """The margins of a few rows of a partition, picked by hash."""
     for state in islice(states, 1):
         rows = np.argsort(state["places"])[:count]
@@ -148,7 +164,7 @@ def _probes(by_round: Callable[[State], Iterator[np.ndarray]], count: int, state
 
 
 def _by_range(
-    by_round: Callable[[State], Iterator[np.ndarray]], bounds: Mapping[int, np.ndarray], state: State
+    by_round: Margins, bounds: Mapping[int, np.ndarray], state: State
 ) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
     for number, margins in enumerate(by_round(state)):
         counted = tally(margins, 1 - state["labels"], state["labels"])
