@@ -101,6 +101,13 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys]) -> dict[Keys, HotKe
     return {keys: HotKeys(keys, found) for keys, found in zip(key_sets, shards)}
 
 
+def hot_keys_among(counts: DataFrame, keys: Keys) -> HotKeys:
+    """``find_hot_keys`` for a caller that has already stored the ``count`` of each value of ``keys``."""
+    shard_size = _shard_size(counts.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
+    frequent = counts.where(F.col("count") > shard_size).selectExpr(_fingerprint(keys), "count").collect()
+    return HotKeys(keys, {fingerprint: _power_of_two(count / shard_size) for fingerprint, count in frequent})
+
+
 def attach(
     rows: DataFrame, lookups: Iterable[Lookup], hot_keys: Mapping[Keys, HotKeys], spread_by: Sequence[str] = ()
 ) -> DataFrame:
