@@ -88,7 +88,7 @@ def test_odd_texts_and_repeats_at_the_length_limit(spark):
     assert_like_brute_force(spark, texts + odd_texts() + [(6, "ab" * 51), (7, "é" * 50), (8, "è" * 51)], 100)
 
 
-def test_anchors_that_are_too_common_for_one_shard_still_give_exact_results(spark, monkeypatch):
+def test_anchors_that_are_too_common_for_one_shard_still_give_exact_results(spark, monkeypatch, eager_salting):
     monkeypatch.setattr(anchors, "STRINGS_PER_PART", 50)
     common = prose(1, 12)
     texts = [(n, f"{prose(n, 6, vocabulary=9)} {common[: 14 + n % 40]} {prose(-n, 6)}") for n in range(10, 250)]

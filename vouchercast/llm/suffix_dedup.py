@@ -27,6 +27,7 @@ from vouchercast.llm.anchors import anchored_pieces
 from vouchercast.llm.batches import offsets_of, slices, whole_groups
 from vouchercast.llm.bwt import seen_before
 from vouchercast.llm.frames import KEY_TYPE, keyed_texts, settle
+from vouchercast.operators.skew import Lookup, attach, hot_keys_among
 from vouchercast.sources.storage import join_path, passing_folder
 
 MIN_LENGTH = 100
@@ -86,7 +87,9 @@ def _shared_pieces(fragments: DataFrame, length: int, anchor_length: int, shard_
 
 def _places_to_fetch(pieces: DataFrame, shard_bytes: int) -> DataFrame:
     anchors = pieces.groupBy("anchor").agg(
-        F.expr("count(*) > 1 OR any(echoes) AS recurs"), F.ceil(F.sum("size") / shard_bytes).alias("shard_count")
+        F.count("*").alias("count"),
+        F.bool_or("echoes").alias("echoes"),
+        F.ceil(F.sum("size") / shard_bytes).alias("shard_count"),
     )
     place = F.struct(
         "start",
@@ -94,7 +97,10 @@ def _places_to_fetch(pieces: DataFrame, shard_bytes: int) -> DataFrame:
         F.expr("xxhash64(anchor, pmod(xxhash64(key, start), shard_count)) AS shard"),
         F.expr("shard_count > 1 AS crowded"),
     )
-    shared = pieces.join(settle(anchors.where("recurs").drop("recurs")), "anchor")
+    recurring = Lookup(settle(anchors.where("count > 1 OR echoes").drop("echoes")), ("anchor",))
+    # The anchor of a passage that most documents share is dealt over several tasks.
+    hot_keys = {recurring.keys: hot_keys_among(recurring.table, recurring.keys)}
+    shared = attach(pieces, [recurring], hot_keys, spread_by=["key", "start"]).where("shard_count IS NOT NULL")
     return settle(shared.groupBy("key", "origin").agg(F.collect_set(place).alias("places")))
 
 
