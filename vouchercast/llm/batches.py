@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_intdigest
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -30,9 +30,9 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hashes_of(values: Iterable[bytes | str]) -> np.ndarray:
-    """An unsigned 64-bit hash of each value."""
-    return np.fromiter(map(xxh64_intdigest, values), np.uint64)
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each text. Through NumPy they reach Python many times faster than as a list."""
+    return np.fromiter(map(xxh3_64_intdigest, texts.to_numpy(zero_copy_only=False)), np.uint64)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -109,7 +109,7 @@ class _Suffixes:
 
     def prefix_hashes(self) -> np.ndarray:
         """A hash of each suffix's language and first words, in one row for each number of words."""
-        word_hashes, hashes = hashes_of(self.vocabulary.to_pylist()), [hashes_of(self.langs).take(self.paths[0])]
+        word_hashes, hashes = hashes_of(self.vocabulary), [hashes_of(pa.array(self.langs)).take(self.paths[0])]
         for ids in self.paths[1:]:
             hashes.append(scrambled(hashes[-1] + word_hashes.take(ids)))
         return np.array(hashes[1:])

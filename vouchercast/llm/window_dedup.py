@@ -125,7 +125,7 @@ def _window_starts(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _window_hashes(words: Words, width: int) -> np.ndarray:
     """A hash of the ``width`` words from each word on, by doubling the stretch that a hash covers."""
-    hashes, covered = hashes_of(words.vocabulary.to_pylist()).take(words.ids), 1
+    hashes, covered = hashes_of(words.vocabulary).take(words.ids), 1
     while step := min(covered, width - covered):
         hashes, covered = scrambled(scrambled(hashes[:-step]) + hashes[step:]), covered + step
     return hashes
