@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,8 @@ from vouchercast.operators.skew import Lookup, attach, find_hot_keys
 
 # A score is the Dice coefficient in millionths.
 SCORE_SCALE = 1_000_000
+# No task ranks the best phrases of more shares than this.
+SHARES_PER_RANKING = 64
 
 
 @dataclass(frozen=True)
@@ -20,14 +23,14 @@ class CollocationSettings:
     """Candidates have 2 to ``max_words`` words and occur ``min_count`` times. Each language reports its ``top`` best.
 
     A candidate gives way to a longer one that holds it and accounts for ``absorbing_percent`` of its occurrences.
-    ``group_suffixes`` is the memory budget of a task, at about 250 bytes a suffix, and does not change the result.
+    ``group_suffixes`` is the memory budget of a task, at about 300 bytes a suffix, and does not change the result.
     """
 
     max_words: int = 4
     min_count: int = 30
     absorbing_percent: int = 80
     top: int = 2000
-    group_suffixes: int = 2**20
+    group_suffixes: int = 2**19
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1 or self.max_words < 2:
@@ -54,10 +57,11 @@ def best_phrases(counts: DataFrame, settings: CollocationSettings) -> DataFrame:
     candidates = counts.where("n_words >= 2").withColumn("words", F.split("phrase", " "))
     scored = _at_weakest_cut(settle(_unabsorbed(candidates, settings)), counts)
     order = F.desc("score"), F.desc("count"), "phrase"
-    # One language may have most candidates, so its ranking starts from the best of several shares.
-    share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_tasks(counts.sparkSession)))
-    for within in (["lang", share], ["lang"]):
-        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("bigint")
+    # One language may have most candidates, so its ranking starts from the best of ever fewer shares.
+    stages = math.ceil(math.log(shuffle_tasks(counts.sparkSession), SHARES_PER_RANKING))
+    for stage in range(stages, -1, -1):
+        share = F.pmod(F.xxhash64("phrase"), F.lit(SHARES_PER_RANKING**stage))
+        rank = F.row_number().over(Window.partitionBy("lang", share).orderBy(*order)).cast("bigint")
         scored = scored.withColumn("rank", rank).where(F.col("rank") <= settings.top)
     totals = counts.where("n_words = 0").selectExpr("lang", "count AS lang_words")
     return look_up(settle(scored), totals, "lang", spread_by="phrase").select(

@@ -7,6 +7,7 @@ leaves below it. Only the nodes above the dividing prefixes span several groups,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -42,6 +43,8 @@ SEGMENT_BYTES = 2**22
 # With so many cells for each group, groups can be filled evenly.
 CELLS_PER_GROUP = 64
 BYTES_PER_WORD = 5
+# No process adds up the cell sizes of more tasks than this.
+VECTORS_PER_SUM = 16
 # A group merges equal suffixes whenever it holds the blocks of so many segments.
 BLOCKS_PER_MERGE = 2**15
 
@@ -153,11 +156,11 @@ def _end_in(vocabulary: pa.Array) -> int:
 
 
 def _count_longest(texts: DataFrame, plan: PrefixPlan) -> np.ndarray:
-    by_task = texts.mapInArrow(partial(_count_cells, plan), "cell bigint, size bigint")
-    cells, totals = by_task.groupBy("cell").sum("size").toArrow().columns
-    sizes = np.zeros(plan.extended.shape[1], np.int64)
-    sizes[cells.to_numpy()] = totals.to_numpy()
-    return sizes
+    """Each task sends one compressed vector of cell sizes, and the vectors are added up in a tree."""
+    vectors = texts.mapInArrow(partial(_count_cells, plan), "sizes binary").rdd
+    depth = max(1, math.ceil(math.log(max(vectors.getNumPartitions(), 1), VECTORS_PER_SUM)))
+    sizes = vectors.map(lambda row: np.frombuffer(zstandard.decompress(row.sizes), np.int64))
+    return sizes.treeAggregate(0, np.add, np.add, depth) + np.zeros(plan.extended.shape[1], np.int64)
 
 
 def _count_cells(plan: PrefixPlan, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +169,7 @@ def _count_cells(plan: PrefixPlan, batches: Iterable[pa.RecordBatch]) -> Iterato
     for batch in slices(batches, "text"):
         levels, cells = plan.locate(_Suffixes.of_texts(batch, depth).prefix_hashes())
         np.add.at(sizes, cells[levels == depth - 1], 1)
-    yield pa.record_batch({"cell": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+    yield pa.record_batch({"sizes": [zstandard.compress(sizes.tobytes(), 1)]})
 
 
 def _route(plan: PrefixPlan, depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
