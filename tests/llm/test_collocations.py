@@ -74,6 +74,7 @@ def test_groups_keep_their_budget_because_common_prefixes_are_extended():
 def test_counts_are_exact_under_any_budget(spark, monkeypatch, budget, min_count):
     monkeypatch.setattr(phrase_counts, "SEGMENT_BYTES", 1000)
     monkeypatch.setattr(phrase_counts, "BLOCKS_PER_MERGE", 3)
+    monkeypatch.setattr(phrase_counts, "MAX_FAN_OUT", 10)
     rows = crowded_corpus()
     expected = [
         (lang, b" ".join(words), len(words), count)

@@ -30,7 +30,7 @@ class CollocationSettings:
     min_count: int = 30
     absorbing_percent: int = 80
     top: int = 2000
-    group_suffixes: int = 2**19
+    group_suffixes: int = 2**18
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) < 1 or self.max_words < 2:

@@ -39,14 +39,16 @@ UNKNOWN_LANGUAGE = "und"
 # The characters that no phrase reaches across.
 BREAKS = b".,;:!?\n\v\f\r"
 
-SEGMENT_BYTES = 2**22
+SEGMENT_BYTES = 2**21
 # With so many cells for each group, groups can be filled evenly.
 CELLS_PER_GROUP = 64
 BYTES_PER_WORD = 5
 # No process adds up the cell sizes of more tasks than this.
 VECTORS_PER_SUM = 16
+# Suffixes travel in blocks, and are divided at most so many ways at a time so that the blocks stay large.
+MAX_FAN_OUT = 1024
 # A group merges equal suffixes whenever it holds the blocks of so many segments.
-BLOCKS_PER_MERGE = 2**15
+BLOCKS_PER_MERGE = 2**12
 
 # Stands for every break, and fills up a suffix that meets one.
 _END = b"."
@@ -71,8 +73,7 @@ def count_phrases(documents: DataFrame, max_words: int, min_count: int, group_su
     texts = documents.select(language.alias("lang"), utf8("text").alias("text"))
     cell_count = CELLS_PER_GROUP * max(tasks, text_bytes(documents) // (BYTES_PER_WORD * group_suffixes))
     plan = plan_groups(partial(_count_longest, texts), cell_count, max_words, group_suffixes, tasks)
-    blocks = dealt_by(texts.mapInArrow(partial(_route, plan, max_words), _BLOCKS), "group")
-    nodes = blocks.mapInArrow(partial(_build_subtrees, max_words, min_count), _NODES)
+    nodes = _in_groups(texts, plan, max_words).mapInArrow(partial(_build_subtrees, max_words, min_count), _NODES)
     totals = nodes.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
     return settle(totals.where(F.col("count") >= min_count))
 
@@ -101,14 +102,15 @@ class _Suffixes:
     @classmethod
     def of_blocks(cls, blocks: Sequence[dict], depth: int) -> tuple[_Suffixes, np.ndarray, np.ndarray]:
         """The inverse of ``as_blocks``, with the suffixes' counts and prefix lengths."""
-        words, langs, numbers = Words.split([zstandard.decompress(block["words"]) for block in blocks], b" "), {}, []
+        texts = pa.array([zstandard.decompress(block["words"])[:-1] for block in blocks], pa.large_binary())
+        words, langs, numbers = pc.split_pattern(texts, b" ").flatten().dictionary_encode(), {}, []
         for block in blocks:
             own = np.frombuffer(zstandard.decompress(block["numbers"]), np.int64).reshape(3, -1)
             renumbered = np.array([langs.setdefault(lang, len(langs)) for lang in block["langs"]])
             numbers.append([renumbered.take(own[0]), *own[1:]])
         lang_ids, counts, prefix_lengths = np.hstack(numbers)
-        paths = np.vstack([lang_ids.astype(np.int32), words.ids.reshape(-1, depth).T])
-        return cls(list(langs), words.vocabulary, paths), counts, prefix_lengths
+        paths = np.vstack([lang_ids.astype(np.int32), words.indices.to_numpy().reshape(-1, depth).T])
+        return cls(list(langs), words.dictionary, paths), counts, prefix_lengths
 
     def prefix_hashes(self) -> np.ndarray:
         """A hash of each suffix's language and first words, in one row for each number of words."""
@@ -172,19 +174,47 @@ def _count_cells(plan: PrefixPlan, batches: Iterable[pa.RecordBatch]) -> Iterato
     yield pa.record_batch({"sizes": [zstandard.compress(sizes.tobytes(), 1)]})
 
 
-def _route(plan: PrefixPlan, depth: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_groups(texts: DataFrame, plan: PrefixPlan, depth: int) -> DataFrame:
+    """Bring the suffixes to the tasks of their groups. Very many groups are reached in several hops.
+
+    A hop with a ``stride`` only aims at the right run of so many groups, any one of which then relays the suffixes.
+    """
+    hops = max(1, math.ceil(math.log(plan.groups.max() + 1, MAX_FAN_OUT)))
+    first, *later = (MAX_FAN_OUT**hop for hop in reversed(range(hops)))
+    # In a fixed order, a repeated task cuts the same segments and picks the same relays.
+    texts = texts.sortWithinPartitions(F.xxhash64("lang", "text")) if later else texts
+    blocks = dealt_by(texts.mapInArrow(partial(_route, plan, depth, first), _BLOCKS), "group")
+    for stride in later:
+        blocks = dealt_by(blocks.mapInArrow(partial(_relay, plan, depth, stride), _BLOCKS), "group")
+    return blocks
+
+
+def _route(plan: PrefixPlan, depth: int, stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", SEGMENT_BYTES):
         suffixes = _Suffixes.of_texts(batch, depth)
         if suffixes.paths.size:
-            hashes = suffixes.prefix_hashes()
-            levels, cells = plan.locate(hashes)
-            blocks = suffixes.as_blocks(hashes[-1], plan.groups[levels, cells], np.ones_like(levels), levels + 1)
-            yield pa.RecordBatch.from_pylist(blocks, _BLOCK_FIELDS)
+            yield _addressed(plan, stride, suffixes, np.ones(suffixes.paths.shape[1], np.int64))
 
 
-def _build_subtrees(depth: int, min_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _relay(plan: PrefixPlan, depth: int, stride: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (_addressed(plan, stride, suffixes, counts) for suffixes, counts, _ in _received(batches, depth))
+
+
+def _addressed(plan: PrefixPlan, stride: int, suffixes: _Suffixes, counts: np.ndarray) -> pa.RecordBatch:
+    hashes = suffixes.prefix_hashes()
+    levels, cells = plan.locate(hashes)
+    receivers = plan.groups[levels, cells] // stride * stride + int(hashes[-1] @ counts.view(np.uint64)) % stride
+    return pa.RecordBatch.from_pylist(suffixes.as_blocks(hashes[-1], receivers, counts, levels + 1), _BLOCK_FIELDS)
+
+
+def _received(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[tuple[_Suffixes, np.ndarray, np.ndarray]]:
     for _, blocks in groupby(records(batches), itemgetter("group")):
-        yield from _frequent_nodes(*_Suffixes.of_blocks(_condensed(blocks, depth), depth), min_count)
+        yield _Suffixes.of_blocks(_condensed(blocks, depth), depth)
+
+
+def _build_subtrees(depth: int, min_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in _received(batches, depth):
+        yield from _frequent_nodes(*group, min_count)
 
 
 def _condensed(blocks: Iterable[dict], depth: int) -> list[dict]:
