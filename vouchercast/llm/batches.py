@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
     yield from held
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[list[pa.RecordBatch]]:
+    """For each value of a column that the batches are sorted by, the parts of them that have it."""
+    parts = (batch[run] for batch in batches for run in runs_of(batch[column].to_numpy(zero_copy_only=False)))
+    return (list(group) for _, group in groupby(parts, lambda part: part[column][0]))
+
+
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows as mappings, without converting a whole batch at once."""
     for batch in batches:

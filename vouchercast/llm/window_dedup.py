@@ -12,8 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,12 @@ from xxhash import xxh3_128_digest
 from vouchercast.llm.batches import (
     WHITE_SPACE,
     Words,
+    groups_of,
     hashes_of,
     number_lists,
     offsets_of,
     ranges,
     records,
-    runs_of,
     scrambled,
     slices,
 )
@@ -40,15 +39,22 @@ from vouchercast.sources.storage import join_path, passing_folder
 # The sketch is sized for words of this length, their space included. Shorter ones only make it less sharp.
 BYTES_PER_WORD = 5
 
+_KEY = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 # A row is either a segment's sketch for one slice, or its directory: the ``keys`` and ``n_words`` of its documents.
 # ``starts`` counts words through the segment.
-_SUSPECTS = f"segment binary, starts binary, keys array<{KEY_TYPE}>, n_words binary"
-_SKETCHES = f"{_SUSPECTS}, slice int, codes binary, counts binary"
-_KEY = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
-_SUSPECT_FIELDS = pa.schema(
-    {"segment": pa.binary(), "starts": pa.binary(), "keys": pa.list_(_KEY), "n_words": pa.binary()}
+_SUSPECTS = f"segment binary, starts array<int>, keys array<{KEY_TYPE}>, n_words array<bigint>"
+_SKETCHES = f"{_SUSPECTS}, slice int, codes array<int>, counts array<tinyint>"
+_SKETCH_FIELDS = pa.schema(
+    {
+        "segment": pa.binary(),
+        "starts": pa.list_(pa.int32()),
+        "keys": pa.list_(_KEY),
+        "n_words": pa.list_(pa.int64()),
+        "slice": pa.int32(),
+        "codes": pa.list_(pa.int32()),
+        "counts": pa.list_(pa.int8()),
+    }
 )
-_SKETCH_FIELDS = pa.schema([*_SUSPECT_FIELDS, ("slice", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())])
 _BOUND_FIELDS = pa.schema({"key": _KEY, "bounds": pa.list_(pa.int32())})
 _PASSAGES = f"key {KEY_TYPE}, start int, words binary"
 _RESULTS = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start: int, end: int>>, kept binary"
@@ -59,15 +65,15 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 class WindowDedupSettings:
     """A window is ``window_words`` consecutive words. The other settings only shape the work.
 
-    With the defaults, about one unique window in 500 is suspected, and a slice of the sketch takes 128 MiB at most.
+    With the defaults, about one unique window in 500 is suspected, and a slice of the sketch takes 64 MiB at most.
     Each ``segment_bytes`` of a partition's text are sketched together.
     """
 
     window_words: int = 20
     sketch_depth: int = 4
     counters_per_window: float = 4.0
-    max_slice_width: int = 2**23
-    segment_bytes: int = 2**22
+    max_slice_width: int = 2**22
+    segment_bytes: int = 2**21
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) <= 0:
@@ -145,36 +151,43 @@ def _sketch(
         hashes, starts = hashes.take(order), starts.take(order).astype(np.int32)
         is_entry = np.append(True, hashes[1:] != hashes[:-1])
         # Only once and more than once need telling apart. The further occurrences are suspects without asking.
-        counts = (2 - np.append(is_entry[1:], True)[is_entry]).astype(np.uint8)
-        (numbers, codes), entries = shape.locate(hashes[is_entry]), starts[is_entry]
-        segment = xxh3_128_digest(repr(keys))
-        directory = {"keys": keys, "n_words": words.counts.tobytes(), "starts": starts[~is_entry].tobytes()}
-        rows = [{"segment": segment, "slice": int.from_bytes(segment) % shape.slices, **directory}]
-        for run in runs_of(numbers):
-            sparse = {"codes": codes[run].tobytes(), "counts": counts[run].tobytes(), "starts": entries[run].tobytes()}
-            rows.append({"segment": segment, "slice": numbers[run.start], **sparse})
-        yield pa.RecordBatch.from_pylist(rows, _SKETCH_FIELDS)
+        counts = (2 - np.append(is_entry[1:], True)[is_entry]).astype(np.int8)
+        (numbers, codes), segment = shape.locate(hashes[is_entry]), xxh3_128_digest(repr(keys))
+        directory = {"segment": segment, "keys": keys, "n_words": words.counts, "starts": starts[~is_entry]}
+        directory["slice"] = int.from_bytes(segment) % shape.slices
+        yield pa.RecordBatch.from_pylist([directory], _SKETCH_FIELDS)
+        edges = np.flatnonzero(np.diff(numbers, prepend=-1, append=-1)).astype(np.int32)
+        sparse = {"starts": starts[is_entry], "codes": codes.view(np.int32), "counts": counts}
+        columns = {field.name: pa.nulls(len(edges) - 1, field.type) for field in _SKETCH_FIELDS}
+        columns |= {"segment": pa.repeat(segment, len(edges) - 1), "slice": numbers[edges[:-1]]}
+        columns |= {name: pa.ListArray.from_arrays(edges, values) for name, values in sparse.items()}
+        yield pa.record_batch(columns, _SKETCH_FIELDS)
 
 
 def _merge_and_estimate(shape: SketchShape, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strike the windows that are counted once from each segment's ``starts``. Directories pass through."""
-    for _, of_slice in groupby(records(batches), itemgetter("slice")):
-        rows, merged = list(of_slice), SketchSlice(shape)
-        sketches = [(row, np.frombuffer(row["codes"], np.uint32)) for row in rows if row["codes"]]
-        for row, codes in sketches:
-            merged.merge(codes, np.frombuffer(row["counts"], np.uint8))
-        for row, codes in sketches:
-            row["starts"] = np.frombuffer(row["starts"], np.int32)[merged.estimate(codes) > 1].tobytes()
-        yield pa.RecordBatch.from_pylist([row for row in rows if row["starts"] or row["keys"]], _SUSPECT_FIELDS)
+    for parts in groups_of(batches, "slice"):
+        merged, sketches = SketchSlice(shape), [part.filter(part["keys"].is_null()) for part in parts]
+        codes = [part["codes"].flatten().to_numpy().view(np.uint32) for part in sketches]
+        for part, own in zip(sketches, codes):
+            merged.merge(own, part["counts"].flatten().to_numpy())
+        answers = [_keeping_starts(part, merged.estimate(own) > 1) for part, own in zip(sketches, codes)]
+        answers += [part.filter(part["keys"].is_valid()) for part in parts]
+        yield from (answer.drop_columns(["slice", "codes", "counts"]) for answer in answers if len(answer))
+
+
+def _keeping_starts(sketches: pa.RecordBatch, kept: np.ndarray) -> pa.RecordBatch:
+    edges = offsets_of(kept)[offsets_of(sketches["starts"].value_lengths().to_numpy())]
+    starts = pa.ListArray.from_arrays(edges, sketches["starts"].flatten().filter(kept), sketches["starts"].type)
+    return sketches.set_column(1, sketches.field(1), starts).filter(np.diff(edges) > 0)
 
 
 def _by_document(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, of_segment in groupby(records(batches), itemgetter("segment")):
-        rows = list(of_segment)
-        directory = next(row for row in rows if row["keys"])
-        offsets = offsets_of(np.frombuffer(directory["n_words"], np.int64))
+    for rows in map(pa.concat_batches, groups_of(batches, "segment")):
+        directory = next(records([rows.select(["keys", "n_words"]).drop_null()]))
+        offsets = offsets_of(directory["n_words"])
         suspected = np.zeros(offsets[-1], bool)
-        suspected[np.frombuffer(b"".join(row["starts"] for row in rows), np.int32)] = True
+        suspected[rows["starts"].flatten().to_numpy()] = True
         bounds = (_bounds_of(suspected[first:stop]) for first, stop in pairwise(offsets))
         found = [{"key": key, "bounds": own} for key, own in zip(directory["keys"], bounds) if len(own)]
         yield pa.RecordBatch.from_pylist(found, _BOUND_FIELDS)
