@@ -19,7 +19,7 @@ from vouchercast.model.bins import ValueBins
 # The arrays of a shard this large still fit the processor's cache.
 ROWS_PER_SHARD = 2**17
 # Examples are spread over all cores as long as each gets enough rows to outweigh the histograms that it returns.
-MIN_ROWS_PER_TASK = 2**14
+MIN_ROWS_PER_TASK = 2**15
 MAX_ROWS_PER_TASK = 2**22
 
 _BLOCKS = "bins binary, labels binary, places binary"
