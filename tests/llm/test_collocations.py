@@ -61,14 +61,18 @@ def test_groups_keep_their_budget_because_common_prefixes_are_extended():
 
     def count_longest(plan):
         levels, cells = plan.locate(hashes)
-        return np.bincount(cells[levels == len(plan.extended) - 1], minlength=512)
+        return np.bincount(cells[levels == len(plan.extended) - 1], minlength=plan.extended.shape[1])
 
     plan = plan_groups(count_longest, cell_count=512, depth=3, budget=2500, min_groups=2)
-    levels, cells = plan.locate(hashes)
-    sizes = np.bincount(plan.groups[levels, cells])
-    assert set(levels) == {0, 1, 2}
+    groups, prefix_lengths = plan.assign(hashes)
+    sizes = np.bincount(groups)
+    assert set(prefix_lengths) == {1, 2, 3}
     assert sizes.max() <= 2500 and len(sizes) <= 2 * 20_000 / 2500
 
+    # With far too few cells, no group gets more different suffixes than its budget either.
+    groups, _ = plan_groups(count_longest, cell_count=2, depth=3, budget=200, min_groups=2).assign(hashes)
+    assert Counter(group for group, _ in set(zip(groups, hashes[-1]))).most_common(1)[0][1] <= 200
+
 
 @pytest.mark.parametrize(("budget", "min_count"), [(40, 3), (2**20, 1)])
 def test_counts_are_exact_under_any_budget(spark, monkeypatch, budget, min_count):

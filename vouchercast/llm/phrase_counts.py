@@ -179,7 +179,7 @@ def _in_groups(texts: DataFrame, plan: PrefixPlan, depth: int) -> DataFrame:
 
     A hop with a ``stride`` only aims at the right run of so many groups, any one of which then relays the suffixes.
     """
-    hops = max(1, math.ceil(math.log(plan.groups.max() + 1, MAX_FAN_OUT)))
+    hops = max(1, math.ceil(math.log(plan.group_count, MAX_FAN_OUT)))
     first, *later = (MAX_FAN_OUT**hop for hop in reversed(range(hops)))
     # In a fixed order, a repeated task cuts the same segments and picks the same relays.
     texts = texts.sortWithinPartitions(F.xxhash64("lang", "text")) if later else texts
@@ -202,9 +202,9 @@ def _relay(plan: PrefixPlan, depth: int, stride: int, batches: Iterable[pa.Recor
 
 def _addressed(plan: PrefixPlan, stride: int, suffixes: _Suffixes, counts: np.ndarray) -> pa.RecordBatch:
     hashes = suffixes.prefix_hashes()
-    levels, cells = plan.locate(hashes)
-    receivers = plan.groups[levels, cells] // stride * stride + int(hashes[-1] @ counts.view(np.uint64)) % stride
-    return pa.RecordBatch.from_pylist(suffixes.as_blocks(hashes[-1], receivers, counts, levels + 1), _BLOCK_FIELDS)
+    groups, prefix_lengths = plan.assign(hashes)
+    receivers = groups // stride * stride + int(hashes[-1] @ counts.view(np.uint64)) % stride
+    return pa.RecordBatch.from_pylist(suffixes.as_blocks(hashes[-1], receivers, counts, prefix_lengths), _BLOCK_FIELDS)
 
 
 def _received(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[tuple[_Suffixes, np.ndarray, np.ndarray]]:

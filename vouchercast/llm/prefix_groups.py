@@ -14,16 +14,31 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# This bounds the plan, which all tasks receive, at 20 MiB per word of the longest prefix.
+# This bounds the plan, which all tasks receive, at 36 MiB per word of the longest prefix.
 MAX_CELLS = 2**22
 
 
 @dataclass(frozen=True)
 class PrefixPlan:
-    """Two tables with a row per prefix length and a column per cell: whether it is ``extended``, and else its group."""
+    """Tables with a row per prefix length and a column per cell: whether it is ``extended``, and else its groups.
+
+    A cell has ``spans`` consecutive groups from the one in ``groups`` on. That is one, unless it exceeds the budget.
+    """
 
     extended: np.ndarray
     groups: np.ndarray | None = None
+    spans: np.ndarray | None = None
+
+    @property
+    def group_count(self) -> int:
+        """Groups are numbered from 0."""
+        return int(self.groups[-1, -1] + self.spans[-1, -1])
+
+    def assign(self, prefix_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each suffix's group, and the length of the prefix that decides it."""
+        levels, cells = self.locate(prefix_hashes)
+        draws = (prefix_hashes[-1] >> np.uint64(40)).view(np.int64)
+        return self.groups[levels, cells] + draws % self.spans[levels, cells], levels + 1
 
     def locate(self, prefix_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and column at which each suffix settles, given the hashes of its prefixes in a row per length."""
@@ -42,8 +57,8 @@ def plan_groups(
     """Find prefixes of up to ``depth`` words, and groups of them with at most ``budget`` suffixes each.
 
     ``count_longest`` is one pass over the corpus: by cell, the suffixes that reach the last row of a plan. The budget
-    is lowered where that is needed for ``min_groups``. Only a cell of full-length prefixes can exceed it, and is then
-    a group of its own. Its suffixes are mostly one phrase, which takes a single leaf.
+    is lowered where that is needed for ``min_groups``. Only a cell of full-length prefixes can exceed it, and its
+    prefixes are then dealt over several groups. However often one of them occurs, it takes a single leaf.
     """
     extended, sizes = np.zeros((0, min(cell_count, MAX_CELLS)), bool), []
     while not sizes or extended[-1].any():
@@ -51,13 +66,15 @@ def plan_groups(
         sizes.append(count_longest(PrefixPlan(extended)))
         budget = min(budget, max(1, int(sizes[0].sum()) // min_groups))
         extended[-1] = (sizes[-1] > budget) & (len(sizes) < depth)
-    return PrefixPlan(extended, _packed(np.where(extended, 0, sizes).ravel(), budget).reshape(extended.shape))
+    tables = _packed(np.where(extended, 0, sizes).ravel(), budget)
+    return PrefixPlan(extended, *(table.astype(np.int32).reshape(extended.shape) for table in tables))
 
 
-def _packed(sizes: np.ndarray, budget: int) -> np.ndarray:
-    """Fill one group after the other with consecutive cells."""
-    totals, opens, first = np.cumsum(sizes), np.zeros(len(sizes), np.int32), 0
+def _packed(sizes: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fill one group after the other with consecutive cells. Returns each cell's first group, and how many it has."""
+    totals, spans = np.cumsum(sizes), np.maximum(1, -(-sizes // budget))
+    opened, first = np.zeros_like(spans), 0
     while first < len(sizes):
-        opens[first] = 1
-        first = int(np.searchsorted(totals, max(totals[first], totals[first] - sizes[first] + budget), side="right"))
-    return np.cumsum(opens, dtype=np.int32) - 1
+        opened[first] = spans[first]
+        first = max(first + 1, int(np.searchsorted(totals, totals[first] - sizes[first] + budget, side="right")))
+    return np.cumsum(opened) - spans, spans
