@@ -21,7 +21,7 @@ class BoostingSettings:
 
     The splits of ``block_rounds`` consecutive trees are searched in the same passes over the rows, on the margins
     before the first of them. Every tree's sums, steps and AUC still take all earlier trees into account. That costs
-    no quality while ``block_rounds * learning_rate`` is well below 1. With 1, every split sees the latest margins.
+    little quality while ``block_rounds * learning_rate`` is below 1. With 1, every split sees the latest margins.
     """
 
     learning_rate: float
