@@ -1,6 +1,8 @@
 """Shared folders, plain tables and the tables that change in batches."""
 
+import shutil
 import tempfile
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import session_settings
-from vouchercast.sources import storage
+from vouchercast.sources import batch_tables, storage
 from vouchercast.sources.batch_tables import AppendTable, KeyedTable
 from vouchercast.sources.reports import report_table
+from vouchercast.streaming.arrivals import append_unseen
 
 
 @pytest.fixture
@@ -23,6 +26,16 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
+def folders_read(rows, depth=1):
+    return sorted({"/".join(path.split("/")[-1 - depth : -1]) for path in rows.inputFiles()})
+
+
+def copy_without(source, unwanted, target):
+    """What a retention policy would leave of a table."""
+    shutil.copytree(source, target, ignore=lambda folder, names: [n for n in names if f"{folder}/{n}" in unwanted])
+    return str(target)
+
+
 def session_on(master, **settings):
     """Just enough of a session to ask for its shared folder. It records the checkpoint folder it is given."""
     given = []
@@ -120,3 +133,71 @@ def test_a_batch_that_fails_or_is_half_written_stays_invisible(spark, amounts, t
     assert table.read().collect() == [("a", 1)]
     table.merge(1, amounts(a=10), add_up)
     assert table.read().collect() == [("a", 11)]
+
+
+def test_batches_are_compacted_in_tiers_and_no_superseded_folder_is_opened(spark, amounts, tmp_path, monkeypatch):
+    table, batch_ids = AppendTable(spark, str(tmp_path / "all"), compact_every=2), [0, 1, 5, 6, 40, 41, 42]
+    for batch_id in batch_ids:
+        table.append(batch_id, amounts(a=batch_id, same=1))
+    expected = [("a", batch_id) for batch_id in batch_ids] + [("same", 1)] * len(batch_ids)
+    live = ["batch-00000042", "tier1-00000040-00000041", "tier2-00000000-00000006"]
+    assert table.batch_ids() == [6, 41, 42]
+    with pytest.raises(FileNotFoundError, match="compacted"):
+        table.read([5])
+
+    opened = []
+
+    def note_and_check(session, path):
+        opened.append(Path(path).name)
+        return storage.is_complete(session, path)
+
+    monkeypatch.setattr(batch_tables, "is_complete", note_and_check)
+    rows = table.read()
+    assert opened == folders_read(rows) == live
+    assert len(table.read([6]).inputFiles()) == 1
+    assert sorted(rows.collect()) == expected
+
+    kept = copy_without(table.path, table.superseded_folders(), tmp_path / "kept")
+    assert sorted(storage.names_in(spark, kept)) == sorted([*live, "columns"])
+    assert sorted(AppendTable(spark, kept).read().collect()) == expected
+
+
+def test_copies_are_recognized_across_a_compaction_and_a_second_delivery(spark, amounts, tmp_path):
+    table = AppendTable(spark, str(tmp_path), "length(key)", compact_every=3)
+    for batch_id, batch in [(0, {"a": 1, "bb": 1}), (1, {}), (2, {"a": 2}), *[(3, {"a": 1, "c": 1})] * 2]:
+        append_unseen(table, batch_id, amounts(**batch))
+    assert table.read([3]).collect() == [("c", 1)]
+    assert sorted(table.read().collect()) == [("a", 1), ("a", 2), ("bb", 1), ("c", 1)]
+    assert folders_read(table.read(parts=[2]), depth=2) == ["tier1-00000000-00000002/part=2"]
+
+
+def test_a_half_written_compaction_is_ignored_and_done_again(spark, amounts, tmp_path):
+    table = AppendTable(spark, str(tmp_path), compact_every=2)
+    for batch_id in range(2):
+        table.append(batch_id, amounts(a=batch_id))
+    unmarked = shutil.ignore_patterns(f"*{storage.SUCCESS_MARKER}*")
+    shutil.copytree(tmp_path / "batch-00000000", tmp_path / "tier1-00000000-00000001", ignore=unmarked)
+    assert sorted(table.read().collect()) == [("a", 0), ("a", 1)]
+    assert table.superseded_folders() == []
+    table.append(2, amounts(a=2))
+    assert table.batch_ids() == [1, 2]
+    assert sorted(table.read().collect()) == [("a", 0), ("a", 1), ("a", 2)]
+
+
+def test_large_batches_are_not_rewritten(spark, amounts, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_tables, "MAX_COMPACTED_BYTES", 1)
+    table = AppendTable(spark, str(tmp_path), compact_every=2)
+    for batch_id in range(3):
+        table.append(batch_id, amounts(a=batch_id))
+    assert table.batch_ids() == [0, 1, 2]
+
+
+def test_a_keyed_table_goes_on_without_its_superseded_folders(spark, amounts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "all"), ["key"], snapshot_every=2)
+    for batch_id in range(4):
+        table.merge(batch_id, amounts(a=1), add_up)
+    assert len(table.superseded_folders()) == 4
+    kept = KeyedTable(spark, copy_without(tmp_path / "all", table.superseded_folders(), tmp_path / "kept"), ["key"], 2)
+    for batch_id in (3, 4):
+        kept.merge(batch_id, amounts(a=1), add_up)
+    assert kept.read().collect() == [("a", 5)]

@@ -77,9 +77,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_pattern) or []]
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the completely written folders in ``parent``."""
-    return [marker.split("/")[-2] for marker in matching_paths(spark, join_path(parent, "*", SUCCESS_MARKER))]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of everything in ``folder``, from a single listing. A folder that does not exist holds nothing."""
+    file_system, hadoop_path = _file_system(spark, folder)
+    statuses = file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []
+    return [status.getPath().getName() for status in statuses]
+
+
+def bytes_below(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, hadoop_path = _file_system(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
 
 
 def claim(spark: SparkSession, folder: str, kind: str, owner: str) -> None:
