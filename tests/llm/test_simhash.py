@@ -60,10 +60,20 @@ def test_bit_sliced_counters_find_exactly_the_pairs_within_the_radius(radius):
     assert sorted(found) == [(i, j) for i, j in close_by_brute_force(values, radius) if j >= starts[i]]
 
 
-def test_buckets_that_are_cut_into_tiles_lose_no_link(spark):
+def test_keys_lengthen_with_the_corpus_so_that_buckets_stay_small():
+    sized = {count: SimHashSettings().sized_for(count) for count in (0, 10**6, 10**9, 5 * 10**10, 10**13)}
+    assert [settings.key_parts for settings in sized.values()] == [2, 2, 2, 3, 4]
+    for count, settings in sized.items():
+        shortest_key = min((mask % 2**64).bit_count() for mask in settings.bucket_masks())
+        assert count / 2**shortest_key < 256
+
+
+@pytest.mark.parametrize("key_parts", [2, 3, 4])
+def test_buckets_that_are_cut_into_tiles_lose_no_link(spark, key_parts):
     values = clustered_values(400, 1)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    links = close_links(report_table(spark, zip(signed), "fingerprint bigint"), SimHashSettings(tile_size=8)).collect()
+    settings = SimHashSettings(key_parts=key_parts, tile_size=8)
+    links = close_links(report_table(spark, zip(signed), "fingerprint bigint"), settings).collect()
     pairs = [(signed[i], signed[j]) for i, j in close_by_brute_force(values, 3)]
     assert least_reachable(signed, links) == least_reachable(signed, pairs)
 

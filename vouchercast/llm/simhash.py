@@ -6,8 +6,9 @@ Equal fingerprints are merged first. The distinct ones meet in buckets that no c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations, repeat
 
@@ -23,6 +24,8 @@ from vouchercast.llm.components import connected_components, merge_roots
 from vouchercast.llm.frames import KEY_TYPE, document_key, keyed_texts, look_up, packed, settle, unpacked
 
 _SHINGLES_PER_STEP = 2**16
+# Shuffling a copy of a fingerprint is taken to cost as much as having so many others in its bucket.
+_NEIGHBOURS_PER_COPY = 256
 
 
 @dataclass(frozen=True)
@@ -30,8 +33,9 @@ class SimHashSettings:
     """Fingerprints of ``shingle_words``-word shingles link if they differ in at most ``radius`` bits.
 
     The other settings only shape the work. Fingerprints are cut into ``radius + key_parts`` parts, and meet if
-    they agree in ``key_parts`` of them: more give smaller buckets, but more copies of each fingerprint. A
-    bucket with over ``tile_size`` fingerprints is cut into chunks, and each pair of chunks is a unit of work.
+    they agree in ``key_parts`` of them: more give smaller buckets, but more copies of each fingerprint. That
+    number is a minimum, which ``sized_for`` raises for a large corpus. A bucket with over ``tile_size``
+    fingerprints is cut into chunks, and each pair of chunks is a unit of work.
     """
 
     shingle_words: int = 3
@@ -44,6 +48,16 @@ class SimHashSettings:
         if min(self.shingle_words, self.key_parts, self.tile_size) < 1 or not 0 <= self.radius <= BITS - self.key_parts:
             raise ValueError(f"Unusable settings: {self}")
 
+    def sized_for(self, fingerprints: int) -> SimHashSettings:
+        """The settings with the ``key_parts`` that make the least work for so many distinct fingerprints."""
+
+        def work(key_parts: int) -> float:
+            parts = self.radius + key_parts
+            neighbours = fingerprints / 2 ** (BITS * key_parts / parts)
+            return math.comb(parts, key_parts) * (_NEIGHBOURS_PER_COPY + neighbours)
+
+        return replace(self, key_parts=min(range(self.key_parts, BITS - self.radius + 1), key=work))
+
     def bucket_masks(self) -> list[int]:
         """Signed bit masks, under one of which any two close fingerprints are equal."""
         count = self.radius + self.key_parts
@@ -78,7 +92,8 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
     )
     nulls_last = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     distinct = settle(fingerprinted.groupBy("fingerprint").agg(F.min(nulls_last).alias("leader")))
-    roots = connected_components(close_links(distinct, settings)).withColumnRenamed("node", "fingerprint")
+    links = close_links(distinct, settings.sized_for(distinct.count()))
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = settle(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = rooted.groupBy("root").agg(F.min("leader").alias("leader"))
     led = look_up(rooted.drop("leader"), leaders, "root", spread_by="fingerprint").drop("root")
