@@ -99,6 +99,7 @@ SQL_OF_JOB = {
     counters.stream_web_user_features: counters_sql.WEB_USER_FEATURES,
     counters.stream_coupon_month_popularity: counters_sql.COUPON_MONTH_POPULARITY,
     counters.stream_sliding_merchant_history: counters_sql.SLIDING_MERCHANT_HISTORY,
+    counters.stream_sliding_merchant_reach: counters_sql.SLIDING_MERCHANT_REACH,
     counters.stream_first_last_receipts: counters_sql.FIRST_LAST_RECEIPTS,
     serving.stream_receipt_enrichment: serving_sql.ENRICHED_RECEIPTS,
 }

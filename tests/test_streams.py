@@ -24,6 +24,7 @@ STREAMS = {
     counters.stream_web_user_features: (WEB_LOG, counters_sql.WEB_USER_FEATURES),
     counters.stream_coupon_month_popularity: (STORE_LOG, counters_sql.COUPON_MONTH_POPULARITY),
     counters.stream_sliding_merchant_history: (STORE_LOG, counters_sql.SLIDING_MERCHANT_HISTORY),
+    counters.stream_sliding_merchant_reach: (STORE_LOG, counters_sql.SLIDING_MERCHANT_REACH),
     counters.stream_first_last_receipts: (SCORING_RECEIPTS, counters_sql.FIRST_LAST_RECEIPTS),
     serving.stream_receipt_enrichment: (SCORING_RECEIPTS, serving_sql.ENRICHED_RECEIPTS),
 }
@@ -81,6 +82,20 @@ def test_an_empty_delivery_and_a_repeated_one_add_no_receipt(spark, tmp_path):
         assert ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path)).count() == 1
 
 
+def test_a_user_counts_once_in_each_window_however_late_and_often_they_return(spark, tmp_path):
+    march, february = (1, 2, 3, "0.9", None, "20160301", None), (1, 2, 4, "0.9", None, "20160229", "20160316")
+    for part, rows in enumerate([[march], [march, february, (2, *march[1:])]]):
+        write_rows(tmp_path, STORE_LOG, rows, f"delivery-{part}")
+        reach = counters.stream_sliding_merchant_reach(spark, str(tmp_path), str(tmp_path))
+    assert sorted(reach.drop("merchant_id").collect()) == [
+        (date(2016, 1, 1), 1, 1, 1, 1, 0, 1.0, 1.0),
+        (date(2016, 1, 16), 2, 1, 2, 1, 0, 0.5, 0.5),
+        (date(2016, 1, 31), 2, 1, 2, 1, 0, 0.5, 0.5),
+        (date(2016, 2, 15), 2, 1, 2, 1, 0, 0.5, 0.5),
+        (date(2016, 3, 1), 2, 0, 1, 0, 0, 0.0, 0.0),
+    ]
+
+
 def test_a_stream_that_lost_its_progress_is_refused_instead_of_dropping_rows(spark, tmp_path):
     write_rows(tmp_path, STORE_LOG, [(1, 2, 3, "20:1", None, "20160301", None)], "first")
     ingest.stream_labelled_receipts(spark, str(tmp_path), str(tmp_path))

@@ -25,6 +25,15 @@ def united(bitmaps: DataFrame, keys: Sequence[str], amounts: Sequence[str] = ())
     return bitmaps.groupBy(*keys, "word_no").agg(F.bit_or("word").alias("word"), *sums)
 
 
+def without(bitmaps: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's united set, less the members of its ``unwanted`` sets. Keys must not be NULL; empty words go."""
+    place = [*keys, "word_no"]
+    # Picking the words that matter first lets Spark broadcast a few bitmaps instead of shuffling many unwanted ones.
+    known = united(unwanted.join(bitmaps, place, "left_semi"), keys).withColumnRenamed("word", "known")
+    rest = bitmaps.join(known, place, "left").withColumn("word", F.expr("word & ~coalesce(known, 0L)"))
+    return rest.where("word <> 0").select(*bitmaps.columns)
+
+
 def cardinality(where: Column) -> Column:
     """An aggregate: the number of members in those words of a united set that meet a condition."""
     return F.coalesce(F.sum(F.when(where, F.bit_count("word"))), F.lit(0))

@@ -7,9 +7,12 @@ The stored table remembers the same, and a batch needs only the days that it tou
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vouchercast.operators.bitmaps import united, without
 from vouchercast.sources.batch_tables import AppendTable
 
 
@@ -29,6 +32,13 @@ def append_unseen(table: AppendTable, batch_id: int, rows: DataFrame) -> None:
     table.append(batch_id, unseen)
 
 
+def append_unseen_members(table: AppendTable, batch_id: int, bitmaps: DataFrame, keys: Sequence[str]) -> None:
+    """``append_unseen`` for sets of numbers. A key's stored sets are disjoint, so their sizes add up."""
+    unseen = united(bitmaps, keys)
+    earlier = earlier_rows(table, batch_id, bitmaps)
+    table.append(batch_id, unseen if earlier is None else without(unseen, earlier, keys))
+
+
 def _join_equal_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     equal = F.expr(" AND ".join(f"a.{name} <=> b.{name}" for name in left.columns))
     return left.alias("a").join(right.alias("b"), equal, how)

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from vouchercast.features.assembly import grains_of
 from vouchercast.features.definition import MERCHANT, USER, select_list
 from vouchercast.features.web import WEB_ACTIVITY
-from vouchercast.functions.outcomes import is_receipt, safe_ratio
+from vouchercast.functions.outcomes import REDEMPTION_DAYS, days_to_use, is_receipt, safe_ratio
+from vouchercast.operators.bitmaps import as_bitmaps, cardinality
 from vouchercast.operators.measures import aggregate
 from vouchercast.operators.normalize import normalize_web_log, parse_scoring_receipts, parse_store_log
 from vouchercast.operators.slices import HISTORY, HISTORY_DAYS, VALIDATION
 from vouchercast.sources.batch_tables import AppendTable, KeyedTable, by_bucket, by_day
 from vouchercast.sources.storage import join_path, output_path
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table_stream
-from vouchercast.streaming.arrivals import append_unseen
+from vouchercast.streaming.arrivals import append_unseen, append_unseen_members
 from vouchercast.streaming.runner import DEFAULT_BATCH_BYTES, drain
 
 # Sliding histories start every 15 days, in step with the earliest history of the campaign calendar.
@@ -28,6 +29,7 @@ SLIDE_ANCHOR = VALIDATION.periods()[HISTORY].start
 USER_BUCKETS = 64
 
 _COUPON_MONTH = ("coupon_id", "month_start")
+_MERCHANT_WINDOW = (*MERCHANT, "window_start")
 
 
 def stream_web_user_features(
@@ -43,6 +45,13 @@ def stream_web_user_features(
     return table.read()
 
 
+def _sliding_windows() -> Column:
+    """Every sliding history that a receipt lies in, as ``window``."""
+    offset = (SLIDE_ANCHOR - date(1970, 1, 1)).days % SLIDE_DAYS
+    midnight = F.col("date_received").cast("timestamp_ntz")
+    return F.window(midnight, f"{HISTORY_DAYS} days", f"{SLIDE_DAYS} days", f"{offset} days")
+
+
 def stream_sliding_merchant_history(
     spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
@@ -51,12 +60,9 @@ def stream_sliding_merchant_history(
     A window starts every 15 days, so each receipt is in four. Unfinished windows are included.
     """
     folder = output_path(spark, output_dir, "sliding_merchant_history")
-    table = KeyedTable(spark, folder, (*MERCHANT, "window_start"))
+    table = KeyedTable(spark, folder, _MERCHANT_WINDOW)
     receipts = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
-    offset = (SLIDE_ANCHOR - date(1970, 1, 1)).days % SLIDE_DAYS
-    midnight = F.col("date_received").cast("timestamp_ntz")
-    windows = F.window(midnight, f"{HISTORY_DAYS} days", f"{SLIDE_DAYS} days", f"{offset} days")
-    counts = receipts.groupBy(*MERCHANT, windows).agg(
+    counts = receipts.groupBy(*MERCHANT, _sliding_windows()).agg(
         F.count("*").alias("m_receipts"), F.count("date_used").alias("m_redeemed")
     )
     history = counts.select(
@@ -71,6 +77,54 @@ def stream_sliding_merchant_history(
     return table.read()
 
 
+def _reached() -> dict[str, Column]:
+    """By name of a distinct count, the member that a receipt adds to it, if any."""
+    redeemed, timely = F.col("date_used").isNotNull(), days_to_use().between(0, REDEMPTION_DAYS)
+    user, coupon = F.col("user_id"), F.col("coupon_id")
+    return {
+        "m_users": user,
+        "m_redeemers": F.when(redeemed, user),
+        "m_received_coupons": coupon,
+        "m_redeemed_coupons": F.when(redeemed, coupon),
+        "m_timely_coupons": F.when(timely, coupon),
+    }
+
+
+def _add_reach(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_MERCHANT_WINDOW).agg(*(F.sum(name).alias(name) for name in _reached()))
+
+
+def stream_sliding_merchant_reach(
+    spark: SparkSession, source: Source, output_dir: str | None = None, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """Keep each merchant's exact numbers of users, redeemers and coupons current for overlapping 60-day windows.
+
+    The windows are those of ``stream_sliding_merchant_history``. Whom a window has seen is stored as bitmaps, and a
+    batch adds only the bits that are new, so a late or repeated receipt counts once. Bitmaps meet word by word,
+    which spreads the busiest merchant over all tasks. Receipts without a merchant are left out.
+    """
+    folder = output_path(spark, output_dir, "sliding_merchant_reach")
+    table = KeyedTable(spark, folder, _MERCHANT_WINDOW, part=by_day("window_start"))
+    seen, reached = AppendTable(spark, join_path(folder, "members"), by_day("window_start")), _reached()
+
+    def apply(batch_id: int, bitmaps: DataFrame) -> None:
+        append_unseen_members(seen, batch_id, bitmaps, (*_MERCHANT_WINDOW, "kind"))
+        gains = (cardinality(F.col("kind") == kind).alias(name) for kind, name in enumerate(reached))
+        table.merge(batch_id, seen.read([batch_id]).groupBy(*_MERCHANT_WINDOW).agg(*gains), _add_reach)
+
+    receipts = parse_store_log(read_table_stream(spark, source, STORE_LOG, batch_bytes)).where(is_receipt())
+    each_member = F.posexplode(F.array(*reached.values())).alias("kind", "member")
+    members = receipts.select(*MERCHANT, "date_received", each_member).dropna().withColumn("window", _sliding_windows())
+    by_window = members.selectExpr(*MERCHANT, "date(window.start) AS window_start", "kind", "member")
+    drain(as_bitmaps(by_window, "member"), folder, apply)
+    return table.read().withColumns(
+        {
+            "m_redeemer_share": safe_ratio("m_redeemers", "m_users"),
+            "m_redeemed_coupon_share": safe_ratio("m_redeemed_coupons", "m_received_coupons"),
+        }
+    )
+
+
 def _add_popularity(counts: DataFrame) -> DataFrame:
     names = ("wc_receipts", "wc_users", "wc_merchants")
     return counts.groupBy(*_COUPON_MONTH).agg(*(F.sum(name).alias(name) for name in names))

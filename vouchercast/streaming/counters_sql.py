@@ -18,6 +18,17 @@ FROM (SELECT *, date_received - unnest(range(60))::INTEGER AS window_start FROM
 WHERE (window_start - DATE '2016-01-16') % 15 = 0
 GROUP BY ALL"""
 
+SLIDING_MERCHANT_REACH = f"""
+SELECT merchant_id, window_start, count(DISTINCT user_id) AS m_users,
+    count(DISTINCT user_id) FILTER (date_used IS NOT NULL) AS m_redeemers,
+    count(DISTINCT coupon_id) AS m_received_coupons,
+    count(DISTINCT coupon_id) FILTER (date_used IS NOT NULL) AS m_redeemed_coupons,
+    count(DISTINCT coupon_id) FILTER (date_used - date_received BETWEEN 0 AND 15) AS m_timely_coupons,
+    m_redeemers / m_users AS m_redeemer_share, m_redeemed_coupons / m_received_coupons AS m_redeemed_coupon_share
+FROM (SELECT *, date_received - unnest(range(60))::INTEGER AS window_start FROM ({ALL_RECEIPTS}))
+WHERE (window_start - DATE '2016-01-16') % 15 = 0 AND merchant_id IS NOT NULL
+GROUP BY merchant_id, window_start"""
+
 FIRST_LAST_RECEIPTS = f"""
 SELECT user_id, merchant_id, count(*) AS receipts, first_day, last_day,
     count(*) FILTER (date_received = first_day) AS first_day_receipts,
