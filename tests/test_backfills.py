@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.campaigns import write_campaign
 from tests.comparing import assert_matches_sql, assert_same_rows, files_in
-from vouchercast.operators.bitmaps import as_bitmaps, cardinality, united
+from vouchercast.operators.bitmaps import as_bitmaps, cardinality, united, without
 from vouchercast.operators.slices import HISTORY, LONG_SCORING, SCORING, TRAIN
 from vouchercast.plans import backfills, backfills_sql
 from vouchercast.plans.history_features import user_history_features
@@ -67,6 +67,16 @@ def test_bitmaps_of_days_unite_to_exact_distinct_counts(spark):
     assert dict(counts.collect()) == {"all": len(members), "none": 0}
 
 
+def test_a_difference_of_bitmaps_keeps_just_the_new_members(spark):
+    def sets_of(**members):
+        rows = [(key, member) for key, own in members.items() for member in own]
+        return as_bitmaps(report_table(spark, rows, "key string, id bigint"), "id")
+
+    given = united(sets_of(a=[-1, 0, 1, 63, 64, 2**63 - 1], b=[5], c=[5]), ["key"])
+    rest = without(given, sets_of(a=[0, 63, 63, 64, 65], b=[5], d=[5]), ["key"])
+    assert_same_rows(rest, united(sets_of(a=[-1, 1, 2**63 - 1], c=[5]), ["key"]))
+
+
 def test_a_moved_window_parses_only_its_new_and_restated_days(spark, tmp_path):
     def log_of(name, receipts):
         return write_campaign(tmp_path / name, offline_log=[(u, 1, c, "0.9", "1", *days) for u, c, *days in receipts])
@@ -91,3 +101,27 @@ def test_summaries_serve_a_history_that_goes_by_the_day_of_use(spark, odd_campai
     days = MerchantDays(spark, str(tmp_path), LONG_SCORING.periods()[HISTORY])
     days.complete(odd_campaign)
     assert_same_rows(days.features(), backfills.merchant_features(spark, odd_campaign, LONG_SCORING))
+
+
+def test_a_restatement_finds_and_rewrites_just_the_days_that_changed(spark, tmp_path):
+    def log_of(name, *receipts):
+        rows = [(user, merchant, 1, "0.9", "1", *days) for merchant, user, *days in receipts]
+        return write_campaign(tmp_path / name, offline_log=rows)
+
+    def restate(log):
+        changes = backfills.restated_merchant_features(spark, log, str(tmp_path))
+        return dict(changes.select("merchant_id", "change_kind").collect())
+
+    first = log_of("first", *((merchant, 1, f"2016050{merchant}", None) for merchant in range(1, 6)))
+    respelled, redeemed = (1, 1, " 20160501", "null"), (2, 1, "20160502", "20160620")
+    repeated, corrected, late = (3, 1, "20160503", None), (4, 9, "20160504", None), (6, 1, "20160506", None)
+    second = log_of("second", late, corrected, *[repeated] * 3, redeemed, respelled)
+
+    assert restate(first) == dict.fromkeys(range(1, 6), "same")
+    days = MerchantDays(spark, str(tmp_path / "merchant_days"), SCORING.periods()[HISTORY])
+    assert days.outdated(second) == [date(2016, 5, day) for day in range(2, 7)]
+    assert restate(second) == {1: "same", 2: "update", 3: "update", 4: "same", 5: "delete", 6: "insert"}
+    assert len(list(tmp_path.glob("merchant_days/*/batch-00000001/part=*"))) == 5
+    table = KeyedTable(spark, str(tmp_path / "merchant_features"), ["merchant_id"])
+    assert_same_rows(table.read(), backfills.merchant_features(spark, second, SCORING))
+    assert days.outdated(second) == []

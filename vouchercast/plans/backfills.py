@@ -85,11 +85,32 @@ def incremental_merchant_features(
     summaries, so only new days are parsed, and those ``restated`` because the log has changed for them.
     """
     folder = output_folder(spark, output_dir)
-    table = KeyedTable(spark, join_path(folder, "merchant_features"), MERCHANT)
     earlier, later = (MerchantDays(spark, join_path(folder, "merchant_days"), s.periods()[HISTORY]) for s in (old, new))
     earlier.complete(source, restated)
     later.complete(source)
-    before, after = stage(earlier.features()), stage(later.features())
+    return _move_merchant_features(folder, stage(earlier.features()), stage(later.features()))
+
+
+def restated_merchant_features(
+    spark: SparkSession, source: Source, output_dir: str | None = None, split: Split = SCORING
+) -> DataFrame:
+    """Correct the stored merchant features for what has reached the log late, and report each merchant's change.
+
+    Late receipts, redemptions and corrections belong to days that are already summarized. This finds those days in
+    the history of ``split`` by their checksums, summarizes only them anew and writes only the merchants that differ.
+    The table then equals a fresh build. If nothing was stored or nothing has changed, every merchant is ``same``.
+    """
+    folder = output_folder(spark, output_dir)
+    days = MerchantDays(spark, join_path(folder, "merchant_days"), split.periods()[HISTORY])
+    outdated = days.outdated(source)
+    days.complete(source)
+    before = stage(days.features())
+    after = stage(days.features()) if days.complete(source, outdated) else before
+    return _move_merchant_features(folder, before, after)
+
+
+def _move_merchant_features(folder: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    table = KeyedTable(after.sparkSession, join_path(folder, "merchant_features"), MERCHANT)
     if table.next_batch_id() == 0:
         table.upsert(0, before)
     refresh_table(table, after)

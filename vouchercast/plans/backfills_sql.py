@@ -29,13 +29,17 @@ JOIN ({_trailing("merchant", "merchant_id")}) USING (merchant_id, date_received)
 JOIN ({_trailing("pair", "user_id, merchant_id")}) USING (user_id, merchant_id, date_received)"""
 
 
-def _merchant_counts(first: str, last: str) -> str:
+def merchant_counts(first: str, last: str, used_until: str = "infinity") -> str:
+    """Each merchant's counts over the receipts of the days ``first`` to ``last``, with redemptions up to a day."""
+    redeemed = f"count(*) FILTER (date_used <= DATE '{used_until}')"
     return f"""
-    SELECT merchant_id, [count(*), count(date_used), count(DISTINCT user_id), count(DISTINCT coupon_id)] AS counts
+    SELECT merchant_id, [count(*), {redeemed}, count(DISTINCT user_id), count(DISTINCT coupon_id)] AS counts
     FROM receipts WHERE date_received BETWEEN DATE '{first}' AND DATE '{last}' GROUP BY merchant_id"""
 
 
-MERCHANT_FEATURE_CHANGES = f"""
+def merchant_changes(earlier: str, later: str) -> str:
+    """The features that follow from the ``later`` of two ``merchant_counts``, and how they differ from the earlier."""
+    return f"""
 WITH receipts AS MATERIALIZED ({ALL_RECEIPTS})
 SELECT merchant_id,
     coalesce(later.counts[1], 0) AS m_receipts,
@@ -45,5 +49,10 @@ SELECT merchant_id,
     {ratio("m_redeemed", "m_receipts")} AS m_redeem_rate,
     CASE WHEN earlier.counts IS NULL THEN 'insert' WHEN later.counts IS NULL THEN 'delete'
         WHEN earlier.counts = later.counts THEN 'same' ELSE 'update' END AS change_kind
-FROM ({_merchant_counts("2016-03-02", "2016-04-30")}) AS earlier
-FULL JOIN ({_merchant_counts("2016-04-17", "2016-06-15")}) AS later USING (merchant_id)"""
+FROM ({earlier}) AS earlier
+FULL JOIN ({later}) AS later USING (merchant_id)"""
+
+
+MERCHANT_FEATURE_CHANGES = merchant_changes(
+    merchant_counts("2016-03-02", "2016-04-30"), merchant_counts("2016-04-17", "2016-06-15")
+)

@@ -1,13 +1,14 @@
 """Daily summaries of each merchant's receipts, from which the features of any window follow without the log.
 
 Counts of days add up, but distinct counts do not. So a summary keeps the day's users and coupons as bitmaps, whose
-union is exact. Moving a window then parses only the days that it has not seen before.
+union is exact. Moving a window then parses only the days that it has not seen before. A checksum of each day's receipts
+tells later whether the log has changed for that day.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
@@ -44,25 +45,38 @@ class MerchantDays:
         """Summarize the days that are still lacking, and return them. If there are none, the log is not opened.
 
         A summary shows its day as the log then was. Name the days that have since got late rows or redemptions as
-        ``restated``, and they are summarized anew.
+        ``restated``, and they are summarized anew. ``outdated`` finds them.
         """
         days = sorted({*self._days} - self._newest_batches().keys() | {*restated})
         if days:
-            batch_id = max(self._table.batch_ids(), default=-1) + 1
+            batch_id = self._table.last_batch_id() + 1
             done = report_table(self._spark, zip(days), "day date")
             summaries = self._summaries(source, days).unionByName(done, allowMissingColumns=True)
             self._table.append(batch_id, summaries.withColumn("batch_id", F.lit(batch_id)))
         return days
 
+    def outdated(self, source: Source) -> list[date]:
+        """The summarized days whose receipts in the log have since been added to, removed, corrected or redeemed.
+
+        That takes one scan, which shuffles a row per day and task. The order and spelling of rows do not count.
+        """
+        newest = self._newest_batches()
+        if not newest:
+            return []
+        days = sorted(newest)
+        stored, found = (
+            dict(rows.groupBy("day").sum("checksum").collect())
+            for rows in (self._current(newest), self._receipts(source, days))
+        )
+        return [day for day in days if stored.get(day) != found.get(day)]
+
     def features(self) -> DataFrame:
         """Receipts, redemptions, distinct users and coupons and the redemption rate of each merchant with a receipt."""
         newest = self._newest_batches()
         if lacking := sorted({*self._days} - newest.keys()):
             raise FileNotFoundError(f"{len(lacking)} days from {lacking[0]} on are not summarized")
-        batch_of_day = F.lit([newest[day] for day in self._days])[F.datediff("day", F.lit(self._period.start))]
-        current = self._stored().where(F.col("merchant_id").isNotNull() & (F.col("batch_id") == batch_of_day))
         of_users, of_coupons = F.col("kind") == _USERS, F.col("kind") == _COUPONS
-        merchants = united(current, ["merchant_id", "kind"], _AMOUNTS).groupBy("merchant_id")
+        merchants = united(self._current(newest), ["merchant_id", "kind"], _AMOUNTS).groupBy("merchant_id")
         return merchants.agg(
             *(F.sum(F.when(of_coupons, F.col(name))).alias(f"m_{name}") for name in _AMOUNTS),
             cardinality(of_users).alias("m_users"),
@@ -72,23 +86,33 @@ class MerchantDays:
     def _stored(self) -> DataFrame:
         return self._table.read(parts=[(day - _EPOCH).days for day in self._days])
 
+    def _current(self, newest: Mapping[date, int]) -> DataFrame:
+        """The summaries of each day from its ``newest`` batch."""
+        batch_of_day = F.lit([newest.get(day, -1) for day in self._days])[F.datediff("day", F.lit(self._period.start))]
+        return self._stored().where(F.col("merchant_id").isNotNull() & (F.col("batch_id") == batch_of_day))
+
     def _newest_batches(self) -> dict[date, int]:
         if not self._table.batch_ids():
             return {}
         return dict(self._stored().where("merchant_id IS NULL").groupBy("day").max("batch_id").collect())
 
-    def _summaries(self, source: Source, days: Collection[date]) -> DataFrame:
+    def _receipts(self, source: Source, days: Collection[date]) -> DataFrame:
+        """All that a summary takes from the receipts of some ascending days, and a ``checksum`` of just that."""
         periods = list(self._stretches(days))
         raw = read_table(self._spark, source, STORE_LOG).where(reduce(operator.or_, map(Period.may_hold, periods)))
         receipts = parse_store_log(raw).where(is_receipt() & reduce(operator.or_, map(Period.holds, periods)))
-        members = receipts.select(
-            F.coalesce(*self._period.dated_by).alias("day"),
-            "merchant_id",
-            F.posexplode(F.array("user_id", "coupon_id")).alias("kind", "member"),
-            F.lit(1).alias("receipts"),
-            F.col("date_used").isNotNull().cast("int").alias("redeemed"),
-        )
-        return united(as_bitmaps(members, "member"), ["day", "merchant_id", "kind"], _AMOUNTS)
+        facts = "merchant_id", "user_id", "coupon_id", F.col("date_used").isNotNull().cast("int").alias("redeemed")
+        # Decimals, since sums of 64-bit hashes overflow.
+        checksum = F.xxhash64(*facts).cast("decimal(20, 0)").alias("checksum")
+        day = F.coalesce(*self._period.dated_by).alias("day")
+        return receipts.where("merchant_id IS NOT NULL").select(day, *facts, checksum)
+
+    def _summaries(self, source: Source, days: Collection[date]) -> DataFrame:
+        each_member = F.posexplode(F.array("user_id", "coupon_id")).alias("kind", "member")
+        members = self._receipts(source, days).select("*", each_member, F.lit(1).alias("receipts"))
+        # Coupons take far fewer words than users, so they carry the checksum.
+        members = members.withColumn("checksum", F.when(F.col("kind") == _COUPONS, F.col("checksum")))
+        return united(as_bitmaps(members, "member"), ["day", "merchant_id", "kind"], (*_AMOUNTS, "checksum"))
 
     def _stretches(self, days: Collection[date]) -> Iterator[Period]:
         """The fewest periods that hold just these ascending days."""
