@@ -2,10 +2,12 @@
 
 import pickle
 
+import numpy as np
 import pytest
 from pyspark import RDD
 
 from vouchercast.model.boosting import fit
+from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.examples import Examples
 from vouchercast.model.settings import LEAF_WISE, MAIN
 
@@ -20,3 +22,17 @@ def test_the_driver_receives_splits_and_no_histograms(spark, monkeypatch, settin
     assert all(len(tree.nodes) > 15 for tree in fit(data, settings).trees)
     one_histogram = 16 * data.bins.counts.sum()
     assert 0 < len(pickle.dumps(received)) < one_histogram
+
+
+def test_inputs_that_vary_together_take_one_addition_and_give_the_same_histograms():
+    random = np.random.default_rng(1)
+    merchants, unrelated = random.integers(200, size=(2, 30_000))
+    bins = np.vstack([random.integers(256, size=(20, 200))[:, merchants], unrelated]).astype(np.uint8)
+    arrays = bundled(bins, np.full(21, 256))
+    assert arrays["codes"].shape == (30_000, 2)
+
+    stored, amounts, counted = BundledBins(arrays), random.integers(-9, 9, 30_000), random.random(30_000) < 0.4
+    assert np.array_equal([stored[position] for position in range(21)], bins)
+    expected = np.concatenate([np.bincount(column, amounts * counted, 256) for column in bins])
+    sums = stored.sums_by_code(stored.codes_of(np.arange(21)), amounts, counted)
+    assert np.array_equal(stored.folded(sums, 21 * 256), expected)
