@@ -3,13 +3,16 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 
+from tests.comparing import rank_auc
 from vouchercast.model.boosting import fit
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.examples import Examples
 from vouchercast.model.settings import LEAF_WISE, MAIN
+from vouchercast.model.shard_sums import contest, tallies
 
 
 @pytest.mark.parametrize("settings", [MAIN.limited_to(3), LEAF_WISE.limited_to(1)])
@@ -36,3 +39,18 @@ def test_inputs_that_vary_together_take_one_addition_and_give_the_same_histogram
     expected = np.concatenate([np.bincount(column, amounts * counted, 256) for column in bins])
     sums = stored.sums_by_code(stored.codes_of(np.arange(21)), amounts, counted)
     assert np.array_equal(stored.folded(sums, 21 * 256), expected)
+
+
+def test_margins_that_all_differ_take_under_six_bytes_in_the_shuffle():
+    margins = np.random.default_rng(1).normal(-3, 1, 200_000)
+    assert len(pa.compress(pickle.dumps(list(tallies(0, margins, [-3]))), "lz4")) < 6 * len(margins)
+
+
+def test_packed_margins_give_the_exact_auc_across_signs_and_ties():
+    random = np.random.default_rng(1)
+    margins = random.choice([-2.5, -5e-324, -0.0, 0.0, 1.0, np.nextafter(1, 2), *random.normal(size=5)], 9000)
+    labels, thirds = random.integers(2, size=9000), np.arange(9000) % 3
+    found = (tallies(label, margins[(labels == label) & (thirds == n)], ()) for label in (0, 1) for n in range(3))
+    negatives, positives, half_wins = contest(piece for pieces in found for _, piece in pieces)
+    assert (negatives, positives) == tuple(np.bincount(labels))
+    assert half_wins / (2 * negatives * positives) == pytest.approx(rank_auc(margins, labels), abs=1e-12)
