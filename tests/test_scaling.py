@@ -129,3 +129,10 @@ def test_a_median_scans_its_rows_once(spark, odd_campaign):
 def test_the_dataset_plan_forces_no_broadcast_and_stays_in_the_jvm(spark, odd_campaign, as_if_large):
     plan = plan_of(read_datasets(spark, odd_campaign, [TRAIN]))
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow|collect_set", plan)
+
+
+def test_equal_dataset_rows_are_merged_without_a_shuffle_of_their_inputs(spark, odd_campaign, as_if_large):
+    plan = plan_of(read_datasets(spark, odd_campaign, [TRAIN]))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]: (.*)", plan, re.MULTILINE)
+    (wide_rows,) = [columns for count, columns in shuffled if int(count) > 50 and "user_id#" in columns]
+    assert "u_receipts#" not in wide_rows
