@@ -19,8 +19,9 @@ from vouchercast.operators.slices import HISTORY, HISTORY_DAYS, SCORING, TRAIN,
 from vouchercast.plans.inputs import read_receipts, read_slices
 from vouchercast.plans.merchant_days import MerchantDays
 from vouchercast.sources.batch_tables import KeyedTable
+from vouchercast.sources.sizing import sized_for
 from vouchercast.sources.storage import join_path, output_folder, output_path, stage, write_table
-from vouchercast.sources.tables import Source
+from vouchercast.sources.tables import STORE_LOG, Source
 
 STORED_MERCHANT_FEATURES = {
     name: MERCHANT_HISTORY[name] for name in ("m_receipts", "m_redeemed", "m_users", "m_coupons", "m_redeem_rate")
@@ -34,6 +35,7 @@ def rolling_window_features(
 
     Each Monday is a partition. Given a ``label_start``, only that one is computed and replaced.
     """
+    spark = sized_for(spark, source, STORE_LOG)
     path = output_path(spark, output_dir, "weekly_user_history")
     if label_start is None:
         return write_table(weekly_user_history(read_receipts(spark, source)), path, partition_by=["label_start"])
