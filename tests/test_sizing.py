@@ -5,6 +5,7 @@ import pytest
 from tests.comparing import assert_same_rows, session_settings
 from vouchercast.plans.backfills import rolling_window_features
 from vouchercast.plans.datasets import train_dataset
+from vouchercast.plans.resumable import LAYOUT_STAGE, StagedBuild
 from vouchercast.sources import sizing
 from vouchercast.sources.sizing import sized_for
 from vouchercast.sources.storage import bytes_below
@@ -39,3 +40,10 @@ def test_a_job_on_large_logs_takes_more_tasks_for_the_same_rows(spark, odd_campa
         rows = job(spark, odd_campaign)
         assert int(rows.sparkSession.conf.get(PARTITIONS)) >= 2
         assert_same_rows(rows, expected)
+
+
+def test_a_staged_build_of_large_logs_takes_more_buckets(spark, odd_campaign, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizing, "bytes_below", lambda *_: 4 * sizing.TASK_BYTES)
+    build = StagedBuild(spark, odd_campaign, str(tmp_path))
+    build.run(only=[])
+    assert build.read(LAYOUT_STAGE).first().bucket_count == 12

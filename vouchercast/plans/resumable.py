@@ -15,11 +15,12 @@ from vouchercast.features.dataset import build_datasets, dataset_of
 from vouchercast.features.definition import USER
 from vouchercast.operators.skew import HotKeys, find_hot_keys
 from vouchercast.operators.slices import SPLIT, STANDARD_SPLITS, Split
-from vouchercast.plans.inputs import read_slices, read_web_actions
+from vouchercast.plans.inputs import logs_of, read_slices, read_web_actions
 from vouchercast.sources.buckets import Bucketed, BucketedTable
 from vouchercast.sources.reports import report_table
+from vouchercast.sources.sizing import sized_for, sized_to
 from vouchercast.sources.storage import is_complete, join_path, output_folder, write_table
-from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table
+from vouchercast.sources.tables import Source, read_table
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +67,7 @@ class StagedBuild:
         if sorted(self.read(CALENDAR_STAGE).collect()) != calendar:
             raise ValueError(f"{self.folder} holds a build with other splits")
         computed += self._finish({LAYOUT_STAGE: self._user_layout})
+        self.spark = sized_to(self.spark, self.read(LAYOUT_STAGE).first().bucket_count)
         web_actions = partial(read_web_actions, self.spark, self.source)
         computed += self._finish({WEB_STAGE: web_actions, SLICES_STAGE: self._numbered_slices})
         wanted = self.splits if only is None else [split for split in self.splits if split in only]
@@ -115,10 +117,11 @@ class StagedBuild:
 
     def _user_layout(self) -> DataFrame:
         """What both bucketed stages must agree on: the number of buckets, and the users that are hot in any log."""
-        tables = [STORE_LOG, WEB_LOG, *(SCORING_RECEIPTS for split in self.splits if split.scoring)]
-        logs = [read_table(self.spark, self.source, table) for table in tables]
-        found = map_concurrently(self.spark, lambda rows: find_hot_keys(rows, [USER])[USER].shards, logs)
-        layout = int(self.spark.conf.get("spark.sql.shuffle.partitions")), reduce(operator.or_, found)
+        tables = logs_of(self.splits)
+        spark = sized_for(self.spark, self.source, *tables)
+        logs = [read_table(spark, self.source, table) for table in tables]
+        found = map_concurrently(spark, lambda rows: find_hot_keys(rows, [USER])[USER].shards, logs)
+        layout = int(spark.conf.get("spark.sql.shuffle.partitions")), reduce(operator.or_, found)
         return report_table(self.spark, [layout], "bucket_count int, hot_users map<bigint, bigint>")
 
     def _split_names(self) -> list[str]:

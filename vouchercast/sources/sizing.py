@@ -20,13 +20,17 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def sized_for(spark: SparkSession, source: Source, *tables: str) -> SparkSession:
-    """The session to read ``tables`` with, so that all work on them is cut into tasks of about ``TASK_BYTES``.
+    """The session to read ``tables`` with, so that all work on them is cut into tasks of about ``TASK_BYTES``."""
+    paths = (path for table in tables for path in matching_paths(spark, table_path(spark, source, table)))
+    return sized_to(spark, math.ceil(sum(bytes_below(spark, path) for path in paths) / TASK_BYTES))
+
 
-    For small tables that is ``spark``. Otherwise it is a new session on the same executors, with the same settings
+def sized_to(spark: SparkSession, tasks: int) -> SparkSession:
+    """The session for work that fills so many ``tasks``.
+
+    For few tasks that is ``spark``. Otherwise it is a new session on the same executors, with the same settings
     except for the size of tasks. The caller's own session, and so its other queries, are left as they are.
     """
-    paths = (path for table in tables for path in matching_paths(spark, table_path(spark, source, table)))
-    tasks = math.ceil(sum(bytes_below(spark, path) for path in paths) / TASK_BYTES)
     partitions = int(spark.conf.get(_PARTITIONS))
     if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
         return spark
