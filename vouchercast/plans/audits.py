@@ -12,6 +12,7 @@ from vouchercast.operators.quality import gap_distribution, log_quality, repeate
 from vouchercast.operators.slices import STANDARD_SPLITS, Split
 from vouchercast.operators.split_audits import coverage_by_grain, future_evidence
 from vouchercast.plans.inputs import read_receipts, read_slices, read_web_actions
+from vouchercast.sources.sizing import sized_for
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table
 
 
@@ -35,7 +36,7 @@ def duplicate_receipt_audit(spark: SparkSession, source: Source) -> DataFrame:
     key's rows, ``variants`` those that differ after typing, and ``conflicting`` says whether both
     labels occur.
     """
-    return repeated_receipts(read_receipts(spark, source))
+    return repeated_receipts(read_receipts(sized_for(spark, source, STORE_LOG), source))
 
 
 def redemption_gap_distribution(spark: SparkSession, source: Source) -> DataFrame:
