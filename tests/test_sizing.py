@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same_rows, session_settings
-from vouchercast.plans.audits import duplicate_receipt_audit
+from vouchercast.plans.audits import duplicate_receipt_audit, history_coverage
 from vouchercast.plans.backfills import rolling_window_features
 from vouchercast.plans.datasets import train_dataset
 from vouchercast.plans.resumable import LAYOUT_STAGE, StagedBuild
@@ -33,6 +33,7 @@ def test_tasks_follow_the_size_of_the_tables_and_the_callers_session_stays(spark
         train_dataset,
         rolling_window_features,
         duplicate_receipt_audit,
+        history_coverage,
     ],
 )
 def test_a_job_on_large_logs_takes_more_tasks_for_the_same_rows(spark, odd_campaign, monkeypatch, job):

@@ -6,7 +6,7 @@ is reduced on the map side.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +27,20 @@ HISTORY_GRAINS = {
 }
 WEB_GRAIN = "online"
 
-_ALL_KEYS = ("user_id", "merchant_id", "coupon_id", "discount_rate")
 
-
-def _every(values: Iterable[str], name: str) -> Column:
-    return F.explode(F.lit(list(values))).alias(name)
+def _every(count: int, name: str) -> Column:
+    return F.explode(F.lit(list(range(count)))).alias(name)
 
 
 def _in_history_with_coupon() -> Column:
     return (F.col(SLICE) == HISTORY) & has_coupon()
 
 
-def _grain_key(grain: str, keys: Sequence[str]) -> Column:
-    values = (F.when(F.lit(key in keys), F.col(key)).alias(key) for key in _ALL_KEYS)
-    return F.struct(F.lit(grain).alias("grain"), *values)
+def _grain_key(number: int, keys: Sequence[str]) -> Column:
+    """All grains share the same few numeric columns, which keeps rows cheap to hash and to shuffle."""
+    first, second, *_ = *(F.col(key) for key in keys if key != "discount_rate"), F.lit(0).cast("bigint")
+    rate = F.col("discount_rate") if "discount_rate" in keys else F.lit(0.0)
+    return F.struct(F.lit(number).alias("grain_no"), first.alias("first"), second.alias("second"), rate.alias("rate"))
 
 
 def _total(name: str, where: str = "true") -> Column:
@@ -50,27 +50,29 @@ def _total(name: str, where: str = "true") -> Column:
 def coverage_by_grain(slices: DataFrame, web: DataFrame, splits: Sequence[Split]) -> DataFrame:
     """Per split and grain, the label rows and those among them whose key has any history."""
     split_names, grains = [split.name for split in splits], {**HISTORY_GRAINS, WEB_GRAIN: ("user_id",)}
+    web_no = list(grains).index(WEB_GRAIN)
     keyed = slices.where(is_label_row() | _in_history_with_coupon()).select(
-        SPLIT,
+        (F.array_position(F.lit(split_names), F.col(SPLIT)).cast("int") - 1).alias("split_no"),
         (F.col(SLICE) != HISTORY).alias("is_label"),
-        F.inline(F.array(*(_grain_key(grain, keys) for grain, keys in grains.items()))),
+        "*",
     )
+    every_key = F.inline(F.array(*(_grain_key(number, keys) for number, keys in enumerate(grains.values()))))
     # Store history says nothing about the web, and a missing rate matches nothing.
-    telling = (F.col("grain") != WEB_GRAIN) & ~F.col("discount_rate").eqNullSafe(MISSING)
-    web_users = web.select("user_id").distinct()
-    web_keys = web_users.select(
-        _every(split_names, SPLIT), F.lit(False).alias("is_label"), F.lit(WEB_GRAIN).alias("grain"), "user_id"
-    )
+    telling = (F.col("grain_no") != web_no) & ~F.col("rate").eqNullSafe(MISSING)
+    web_users = web.select("user_id").distinct().select(_grain_key(web_no, grains[WEB_GRAIN]).alias("key"))
+    web_keys = web_users.select(_every(len(splits), "split_no"), F.lit(False).alias("is_label"), "key.*")
     per_key = (
-        keyed.where(F.col("is_label") | telling)
-        .unionByName(web_keys, allowMissingColumns=True)
-        .groupBy(SPLIT, "grain", *_ALL_KEYS)
+        keyed.select("split_no", "is_label", every_key)
+        .where(F.col("is_label") | telling)
+        .unionByName(web_keys)
+        .groupBy((F.col("split_no") * len(grains) + F.col("grain_no")).alias("line"), "first", "second", "rate")
         .agg(F.count_if("is_label").alias("label_rows"), F.bool_or(~F.col("is_label")).alias("covered"))
     )
-    every_split = slices.sparkSession.range(1, numPartitions=1).select(_every(split_names, SPLIT))
+    every_line = slices.sparkSession.range(1, numPartitions=1).select(_every(len(splits) * len(grains), "line"))
+    split_name = F.get(F.lit(split_names), F.expr(f"int(line div {len(grains)})")).alias(SPLIT)
     totals = (
-        per_key.unionByName(every_split.select(SPLIT, _every(grains, "grain")), allowMissingColumns=True)
-        .groupBy(SPLIT, "grain")
+        per_key.unionByName(every_line, allowMissingColumns=True)
+        .groupBy(split_name, F.get(F.lit(list(grains)), F.col("line") % len(grains)).alias("grain"))
         .agg(_total("label_rows").alias("label_rows"), _total("label_rows", "covered").alias("covered_rows"))
     )
     return totals.withColumn("coverage", safe_ratio("covered_rows", "label_rows"))

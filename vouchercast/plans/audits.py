@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vouchercast.operators.quality import gap_distribution, log_quality, repeated_receipts
 from vouchercast.operators.slices import STANDARD_SPLITS, Split
 from vouchercast.operators.split_audits import coverage_by_grain, future_evidence
-from vouchercast.plans.inputs import read_receipts, read_slices, read_web_actions
+from vouchercast.plans.inputs import logs_of, read_receipts, read_slices, read_web_actions
 from vouchercast.sources.sizing import sized_for
 from vouchercast.sources.tables import SCORING_RECEIPTS, STORE_LOG, WEB_LOG, Source, read_table
 
@@ -54,6 +54,7 @@ def history_coverage(spark: SparkSession, source: Source, splits: Sequence[Split
     A zero feature can mean either. A label row is covered if a history row with a coupon shares the
     grain's keys; for the grain ``online``, if its user is in the web log at all.
     """
+    spark = sized_for(spark, source, *logs_of(splits))
     return coverage_by_grain(read_slices(spark, source, splits), read_web_actions(spark, source), splits)
 
 
