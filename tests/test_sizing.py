@@ -7,6 +7,7 @@ from vouchercast.plans.audits import duplicate_receipt_audit, history_coverage
 from vouchercast.plans.backfills import rolling_window_features
 from vouchercast.plans.datasets import train_dataset
 from vouchercast.plans.resumable import LAYOUT_STAGE, StagedBuild
+from vouchercast.plans.scores import blend_weight_search
 from vouchercast.sources import sizing
 from vouchercast.sources.sizing import sized_for
 from vouchercast.sources.storage import bytes_below
@@ -34,6 +35,7 @@ def test_tasks_follow_the_size_of_the_tables_and_the_callers_session_stays(spark
         rolling_window_features,
         duplicate_receipt_audit,
         history_coverage,
+        blend_weight_search,
     ],
 )
 def test_a_job_on_large_logs_takes_more_tasks_for_the_same_rows(spark, odd_campaign, monkeypatch, job):

@@ -25,6 +25,7 @@ from vouchercast.operators.score_checks import calibration_by_band, reconcile
 from vouchercast.operators.significance import compare_aucs
 from vouchercast.operators.slices import LABEL, VALIDATION, Split, is_label_row
 from vouchercast.plans.inputs import read_slices
+from vouchercast.sources.sizing import sized_for
 from vouchercast.sources.storage import output_path, stage, write_csv
 from vouchercast.sources.tables import OUTSIDE_SCORES, STORE_LOG, Source, read_table
 
@@ -122,7 +123,7 @@ def blend_weight_search(spark: SparkSession, source: Source) -> DataFrame:
     Only receipts that all three models scored take part. Scores are rounded to eight decimals, after
     which blends and their ties are exact.
     """
-    scores, labels = _scores_and_labels(spark, source)
+    scores, labels = _scores_and_labels(sized_for(spark, source, OUTSIDE_SCORES, STORE_LOG), source)
     labelled = scores_side_by_side(scores, BLENDED_MODELS).join(labels, list(RECEIPT_KEYS))
     results = auc_by_weights(labelled, list(BLENDED_MODELS.values()))
     weights = [F.col("weights")[n].alias(name.replace("model", "weight")) for n, name in enumerate(BLENDED_MODELS)]
