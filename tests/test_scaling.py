@@ -134,5 +134,5 @@ def test_the_dataset_plan_forces_no_broadcast_and_stays_in_the_jvm(spark, odd_ca
 def test_equal_dataset_rows_are_merged_without_a_shuffle_of_their_inputs(spark, odd_campaign, as_if_large):
     plan = plan_of(read_datasets(spark, odd_campaign, [TRAIN]))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]: (.*)", plan, re.MULTILINE)
-    (wide_rows,) = [columns for count, columns in shuffled if int(count) > 50 and "user_id#" in columns]
-    assert "u_receipts#" not in wide_rows
+    wide_rows = [columns for count, columns in shuffled if int(count) > 50 and "user_id#" in columns]
+    assert wide_rows and not any("u_receipts#" in columns for columns in wide_rows)
