@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, session_settings
+from vouchercast.features import assembly
 from vouchercast.features.assembly import feature_table, grains_of, measure_label_rows
 from vouchercast.features.dataset import EXTENDED_FEATURES
 from vouchercast.features.definition import WEB
@@ -131,7 +132,8 @@ def test_the_dataset_plan_forces_no_broadcast_and_stays_in_the_jvm(spark, odd_ca
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InPandas|InArrow|collect_set", plan)
 
 
-def test_equal_dataset_rows_are_merged_without_a_shuffle_of_their_inputs(spark, odd_campaign, as_if_large):
+def test_equal_dataset_rows_are_merged_without_a_shuffle_of_their_inputs(spark, odd_campaign, as_if_large, monkeypatch):
+    monkeypatch.setattr(assembly, "MIN_LOT_ROWS", 1)
     plan = plan_of(read_datasets(spark, odd_campaign, [TRAIN]))
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]: (.*)", plan, re.MULTILINE)
     wide_rows = [columns for count, columns in shuffled if int(count) > 50 and "user_id#" in columns]
