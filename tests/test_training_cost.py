@@ -1,6 +1,7 @@
 """What keeps training affordable on many rows: little for the driver, small shuffles and few additions."""
 
 import pickle
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,11 @@ import pytest
 from pyspark import RDD
 
 from tests.comparing import rank_auc
+from vouchercast.model import shard_sums
 from vouchercast.model.boosting import fit
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.examples import Examples
+from vouchercast.model.growth import SplitSearch
 from vouchercast.model.settings import LEAF_WISE, MAIN
 from vouchercast.model.shard_sums import contest, tallies
 
@@ -54,3 +57,22 @@ def test_packed_margins_give_the_exact_auc_across_signs_and_ties():
     negatives, positives, half_wins = contest(piece for pieces in found for _, piece in pieces)
     assert (negatives, positives) == tuple(np.bincount(labels))
     assert half_wins / (2 * negatives * positives) == pytest.approx(rank_auc(margins, labels), abs=1e-12)
+
+
+def test_the_last_level_adds_up_only_the_inputs_it_may_split_on_and_finds_the_same_split(monkeypatch):
+    random, bin_counts, unit = np.random.default_rng(1), np.full(10, 50), 2.0**-32
+    shard = bundled(random.integers(50, size=(10, 2000), dtype=np.uint8), bin_counts)
+    shard |= {"labels": random.integers(2, size=2000), "places": random.integers(2**64, size=2000, dtype=np.uint64)}
+    pairs = [(shard, shard_sums.first_state({0: (0.0, [])}, shard))]
+    added, add_up = [], BundledBins.sums_by_code
+    monkeypatch.setattr(BundledBins, "sums_by_code", lambda *given: added.append(add_up(*given)) or added[-1])
+
+    def answer(question):
+        asked = {0: (0, 7, question)}
+        measured = shard_sums.histograms({}, asked, 1.0 - 2.0**-32, bin_counts, unit, pairs)
+        return dict(shard_sums.answers(asked, bin_counts, unit, measured))[0]
+
+    question = next(SplitSearch(np.arange(10), replace(MAIN, max_depth=1), 7).grow())
+    found = answer(question)
+    assert np.count_nonzero(added) == 5 * 50
+    assert all(map(np.array_equal, found, answer(question._replace(is_last=False))))
