@@ -1,6 +1,7 @@
 """What keeps training affordable on many rows: little for the driver, small shuffles and few additions."""
 
 import pickle
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -76,3 +77,14 @@ def test_the_last_level_adds_up_only_the_inputs_it_may_split_on_and_finds_the_sa
     found = answer(question)
     assert np.count_nonzero(added) == 5 * 50
     assert all(map(np.array_equal, found, answer(question._replace(is_last=False))))
+
+
+def test_a_split_decodes_its_own_input_and_not_the_whole_bundle():
+    random = np.random.default_rng(1)
+    bins = random.integers(256, size=(40, 200), dtype=np.uint8)[:, random.integers(200, size=30_000)]
+    stored = BundledBins(bundled(bins, np.full(40, 256)))
+    tracemalloc.start()
+    decoded, (held, _) = stored[17], tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(decoded, bins[17])
+    assert held < 10 * decoded.nbytes
