@@ -17,6 +17,7 @@ from vouchercast.model.examples import Examples
 from vouchercast.model.growth import SplitSearch
 from vouchercast.model.settings import LEAF_WISE, MAIN
 from vouchercast.model.shard_sums import contest, tallies
+from vouchercast.model.trees import Tree
 
 
 @pytest.mark.parametrize("settings", [MAIN.limited_to(3), LEAF_WISE.limited_to(1)])
@@ -88,3 +89,15 @@ def test_a_split_decodes_its_own_input_and_not_the_whole_bundle():
     tracemalloc.stop()
     assert np.array_equal(decoded, bins[17])
     assert held < 10 * decoded.nbytes
+
+
+@pytest.mark.parametrize("left", [2, 126, 254])
+def test_rows_are_drawn_once_when_they_are_routed_and_keep_their_leaves_in_trees_of_any_size(left):
+    random, tree = np.random.default_rng(1), Tree.stump(left + 1)
+    tree.split(1, inputs=0, thresholds=20, lefts=left)
+    bins, places = random.integers(50, size=(1, 900), dtype=np.uint8), random.integers(2**64, size=900, dtype=np.uint64)
+    shard = {**bundled(bins, np.array([50])), "labels": np.zeros(900), "places": places}
+    pair = shard, shard_sums.first_state({0: (0.0, [])}, shard)
+    (slots,) = shard_sums.next_state({}, {0: [tree.splits]}, [1], 0.5, pair)["slots"][0]
+    assert np.array_equal(slots // 2, np.where(bins[0] < 20, left, left + 1))
+    assert np.array_equal(slots % 2, places < 2**63)
