@@ -10,6 +10,7 @@ import pytest
 from pyspark import RDD
 
 from tests.comparing import rank_auc
+from tests.learning import INPUTS, planted_rows
 from vouchercast.model import shard_sums
 from vouchercast.model.boosting import fit
 from vouchercast.model.bundles import BundledBins, bundled
@@ -101,3 +102,11 @@ def test_rows_are_drawn_once_when_they_are_routed_and_keep_their_leaves_in_trees
     (slots,) = shard_sums.next_state({}, {0: [tree.splits]}, [1], 0.5, pair)["slots"][0]
     assert np.array_equal(slots // 2, np.where(bins[0] < 20, left, left + 1))
     assert np.array_equal(slots % 2, places < 2**63)
+
+
+def test_fitting_steps_gathers_only_the_sums_of_leaves_and_counts_their_rows_once(spark, monkeypatch):
+    gathered, reduce = [], RDD.treeReduce
+    monkeypatch.setattr(RDD, "treeReduce", lambda *given: gathered.append(reduce(*given)) or gathered[-1])
+    model = fit(Examples.of(planted_rows(spark, 1), INPUTS), replace(MAIN, max_depth=2, round_limit=3))
+    leaves = [len(tree.nodes) - len(tree.inner_nodes) for tree in model.trees]
+    assert [sums.shape for (sums,) in gathered] == [(sum(leaves), 3), (sum(leaves[1:]), 2)]
