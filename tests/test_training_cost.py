@@ -11,7 +11,7 @@ from pyspark import RDD
 
 from tests.comparing import rank_auc
 from tests.learning import INPUTS, planted_rows
-from vouchercast.model import shard_sums
+from vouchercast.model import bundles, shard_sums
 from vouchercast.model.boosting import fit
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.examples import Examples
@@ -110,3 +110,11 @@ def test_fitting_steps_gathers_only_the_sums_of_leaves_and_counts_their_rows_onc
     model = fit(Examples.of(planted_rows(spark, 1), INPUTS), replace(MAIN, max_depth=2, round_limit=3))
     leaves = [len(tree.nodes) - len(tree.inner_nodes) for tree in model.trees]
     assert [sums.shape for (sums,) in gathered] == [(sum(leaves), 3), (sum(leaves[1:]), 2)]
+
+
+def test_unrelated_inputs_are_told_apart_without_comparing_all_their_rows(monkeypatch):
+    bins = np.random.default_rng(1).integers(200, size=(20, 30_000), dtype=np.uint8)
+    compared, meet = [], bundles._Bundle.meet
+    monkeypatch.setattr(bundles._Bundle, "meet", lambda own, column: compared.append(len(column)) or meet(own, column))
+    assert bundled(bins, np.full(20, 200))["homes"].tolist() == list(range(20))
+    assert sum(compared) < 2 * bins.size
