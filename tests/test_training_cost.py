@@ -118,3 +118,10 @@ def test_unrelated_inputs_are_told_apart_without_comparing_all_their_rows(monkey
     monkeypatch.setattr(bundles._Bundle, "meet", lambda own, column: compared.append(len(column)) or meet(own, column))
     assert bundled(bins, np.full(20, 200))["homes"].tolist() == list(range(20))
     assert sum(compared) < 2 * bins.size
+
+
+def test_examples_are_counted_without_reading_their_inputs(spark):
+    data = Examples.of(planted_rows(spark, 1), INPUTS)
+    unreadable = (f"double(raise_error(string(id))) AS {name}" for name in INPUTS)
+    counted = Examples.of(spark.range(90).selectExpr(*unreadable, "int(id % 3 = 0) AS label"), INPUTS, data.bins)
+    assert (counted.row_count, counted.positives) == (90, 30)
