@@ -9,14 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark import RDD
 
-from tests.comparing import rank_auc
+from tests.comparing import plan_of, rank_auc
 from tests.learning import INPUTS, planted_rows
 from vouchercast.model import bundles, shard_sums
-from vouchercast.model.boosting import fit
+from vouchercast.model.boosting import fit, fit_subsets, scores_of
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.examples import Examples
 from vouchercast.model.growth import SplitSearch
-from vouchercast.model.settings import LEAF_WISE, MAIN
+from vouchercast.model.settings import LEAF_WISE, MAIN, SHALLOW
 from vouchercast.model.shard_sums import contest, tallies
 from vouchercast.model.trees import Tree
 
@@ -125,3 +125,13 @@ def test_examples_are_counted_without_reading_their_inputs(spark):
     unreadable = (f"double(raise_error(string(id))) AS {name}" for name in INPUTS)
     counted = Examples.of(spark.range(90).selectExpr(*unreadable, "int(id % 3 = 0) AS label"), INPUTS, data.bins)
     assert (counted.row_count, counted.positives) == (90, 30)
+
+
+def test_models_on_different_inputs_score_in_one_call_as_they_do_alone(spark):
+    rows = planted_rows(spark, 1)
+    models = fit_subsets(Examples.of(rows, INPUTS), SHALLOW.limited_to(1), [("weak", "noise"), (), ("strong", "weak")])
+    scored = rows.withColumn("together", scores_of(models, rows))
+    assert plan_of(scored).count("predict(") == 1
+    for column, model in zip("abc", models):
+        scored = model.score(scored, column)
+    assert all(row.together == [row.a, row.b, row.c] for row in scored.collect())
