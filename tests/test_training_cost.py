@@ -14,6 +14,7 @@ from tests.learning import INPUTS, planted_rows
 from vouchercast.model import bundles, shard_sums
 from vouchercast.model.boosting import fit, fit_subsets, scores_of
 from vouchercast.model.bundles import BundledBins, bundled
+from vouchercast.model.ensembles import TWO_SETTINGS, score_with_ensemble
 from vouchercast.model.examples import Examples
 from vouchercast.model.growth import SplitSearch
 from vouchercast.model.settings import LEAF_WISE, MAIN, SHALLOW
@@ -135,3 +136,21 @@ def test_models_on_different_inputs_score_in_one_call_as_they_do_alone(spark):
     for column, model in zip("abc", models):
         scored = model.score(scored, column)
     assert all(row.together == [row.a, row.b, row.c] for row in scored.collect())
+
+
+@pytest.fixture
+def binnings(spark, monkeypatch):
+    """Gets an entry whenever examples are binned. Afterwards none may be left in the cache."""
+    calls, as_shards, cached = [], Examples.shards, spark.sparkContext._jsc.getPersistentRDDs
+    monkeypatch.setattr(Examples, "shards", lambda *given: calls.append(given) or as_shards(*given))
+    cached_before = set(cached())
+    yield calls
+    assert set(cached()) <= cached_before
+
+
+def test_the_members_of_a_blend_share_one_bin_matrix(spark, binnings, tmp_path):
+    rows = planted_rows(spark, 1)
+    scored = score_with_ensemble(TWO_SETTINGS, rows, rows, INPUTS, 1, str(tmp_path))
+    assert len(binnings) == 1
+    alone = fit(Examples.of(rows, INPUTS), SHALLOW.limited_to(1)).score(scored, "alone")
+    assert all(row.prob_shallow == row.alone for row in alone.collect())
