@@ -10,7 +10,7 @@ import pytest
 from pyspark import RDD
 
 from tests.comparing import plan_of, rank_auc
-from tests.learning import INPUTS, planted_rows
+from tests.learning import INPUTS, nodes_of, planted_rows
 from vouchercast.model import bundles, shard_sums
 from vouchercast.model.boosting import fit, fit_subsets, scores_of
 from vouchercast.model.bundles import BundledBins, bundled
@@ -19,6 +19,7 @@ from vouchercast.model.examples import Examples
 from vouchercast.model.growth import SplitSearch
 from vouchercast.model.settings import LEAF_WISE, MAIN, SHALLOW
 from vouchercast.model.shard_sums import contest, tallies
+from vouchercast.model.shards import binned_once
 from vouchercast.model.trees import Tree
 
 
@@ -154,3 +155,11 @@ def test_the_members_of_a_blend_share_one_bin_matrix(spark, binnings, tmp_path):
     assert len(binnings) == 1
     alone = fit(Examples.of(rows, INPUTS), SHALLOW.limited_to(1)).score(scored, "alone")
     assert all(row.prob_shallow == row.alone for row in alone.collect())
+
+
+def test_leaf_wise_trees_are_the_same_on_the_bin_matrix_of_level_wise_ones(spark, binnings):
+    data, settings = Examples.of(planted_rows(spark, 1), INPUTS), replace(LEAF_WISE, max_leaves=5, round_limit=1)
+    with binned_once(data) as shared:
+        nodes = nodes_of(spark, fit(shared, settings))
+    assert len(binnings) == 1
+    assert nodes.equals(nodes_of(spark, fit(data, settings)))
