@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import RDD
+from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rank_auc
 from tests.learning import INPUTS, nodes_of, planted_rows
@@ -20,6 +21,7 @@ from vouchercast.model.growth import SplitSearch
 from vouchercast.model.settings import LEAF_WISE, MAIN, SHALLOW
 from vouchercast.model.shard_sums import contest, tallies
 from vouchercast.model.shards import binned_once
+from vouchercast.model.subset_search import search_subsets
 from vouchercast.model.trees import Tree
 
 
@@ -163,3 +165,11 @@ def test_leaf_wise_trees_are_the_same_on_the_bin_matrix_of_level_wise_ones(spark
         nodes = nodes_of(spark, fit(shared, settings))
     assert len(binnings) == 1
     assert nodes.equals(nodes_of(spark, fit(data, settings)))
+
+
+def test_all_steps_of_a_subset_search_share_one_bin_matrix(spark, binnings):
+    rows, settings = planted_rows(spark, 1), SHALLOW.limited_to(1)
+    data, families = Examples.of(rows, INPUTS), {"strong": ["strong"]}
+    trials = search_subsets(data, rows, F.col("id") < 1000, families, [], settings, ["noise"])
+    assert [(trial.family, trial.accepted) for trial in trials] == [(None, True), ("strong", True)]
+    assert len(binnings) == 1
