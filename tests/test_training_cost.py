@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tests.comparing import plan_of, rank_auc
 from tests.learning import INPUTS, nodes_of, planted_rows
 from vouchercast.model import bundles, shard_sums
-from vouchercast.model.boosting import fit, fit_subsets, scores_of
+from vouchercast.model.boosting import RedemptionModel, fit, fit_subsets, scores_of
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.ensembles import TWO_SETTINGS, score_with_ensemble
 from vouchercast.model.examples import Examples
 from vouchercast.model.growth import SplitSearch
+from vouchercast.model.rounds import BoostingRound
 from vouchercast.model.settings import LEAF_WISE, MAIN, SHALLOW
 from vouchercast.model.shard_sums import contest, tallies
 from vouchercast.model.shards import binned_once
@@ -173,3 +174,17 @@ def test_all_steps_of_a_subset_search_share_one_bin_matrix(spark, binnings):
     trials = search_subsets(data, rows, F.col("id") < 1000, families, [], settings, ["noise"])
     assert [(trial.family, trial.accepted) for trial in trials] == [(None, True), ("strong", True)]
     assert len(binnings) == 1
+
+
+@pytest.fixture
+def long_model():
+    """500 full trees of depth 5."""
+    tree, inner = Tree.stump(63), np.arange(1, 32)
+    tree.split(inner, inputs=0, thresholds=inner / 32, lefts=2 * inner)
+    return RedemptionModel(("strong",), 0.0, (BoostingRound(tree, 0.5),) * 500)
+
+
+def test_the_driver_holds_a_row_per_round_of_a_node_table_and_not_per_node(spark, long_model):
+    nodes = long_model.node_table(spark)
+    assert nodes._jdf.queryExecution().optimizedPlan().collectLeaves().head().data().size() == 500
+    assert nodes.select("round_no", "node_id").distinct().count() == 500 * 63
