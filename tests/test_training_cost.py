@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rank_auc
 from tests.learning import INPUTS, nodes_of, planted_rows
-from vouchercast.model import bundles, shard_sums
+from vouchercast.model import bundles, shard_sums, table_scoring
 from vouchercast.model.boosting import RedemptionModel, fit, fit_subsets, scores_of
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.ensembles import TWO_SETTINGS, score_with_ensemble
@@ -188,3 +188,12 @@ def test_the_driver_holds_a_row_per_round_of_a_node_table_and_not_per_node(spark
     nodes = long_model.node_table(spark)
     assert nodes._jdf.queryExecution().optimizedPlan().collectLeaves().head().data().size() == 500
     assert nodes.select("round_no", "node_id").distinct().count() == 500 * 63
+
+
+def test_trees_are_packed_for_scoring_without_an_object_per_number(spark, long_model):
+    table_scoring._constant_trees(spark, replace(long_model, rounds=long_model.rounds[:1]))
+    tracemalloc.start()
+    table_scoring._constant_trees(spark, long_model)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * 500 * 64
