@@ -1,6 +1,7 @@
 """Large logs are cut into more tasks, and give the same rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, session_settings
 from vouchercast.plans.audits import duplicate_receipt_audit, history_coverage
@@ -9,8 +10,8 @@ from vouchercast.plans.datasets import train_dataset
 from vouchercast.plans.resumable import LAYOUT_STAGE, StagedBuild
 from vouchercast.plans.scores import blend_weight_search
 from vouchercast.sources import sizing
-from vouchercast.sources.sizing import sized_for
-from vouchercast.sources.storage import bytes_below
+from vouchercast.sources.sizing import sized_for, sized_to
+from vouchercast.sources.storage import bytes_below, stage
 from vouchercast.sources.tables import STORE_LOG, table_path
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -52,3 +53,10 @@ def test_a_staged_build_of_large_logs_takes_more_buckets(spark, odd_campaign, mo
     build = StagedBuild(spark, odd_campaign, str(tmp_path))
     build.run(only=[])
     assert build.read(LAYOUT_STAGE).first().bucket_count == 12
+
+
+def test_what_one_task_stores_of_a_large_file_is_read_by_many(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 2**16)
+    stored = stage(sized_to(spark, 1000).range(200_000, numPartitions=1).select(F.xxhash64("id").alias("user_id")))
+    rows_by_task = stored.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
+    assert rows_by_task.sum() == 200_000 and rows_by_task.max() < 40_000

@@ -39,6 +39,8 @@ def sized_to(spark: SparkSession, tasks: int) -> SparkSession:
         _PARTITIONS: str(max(tasks, partitions)),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TASK_BYTES),
         "spark.sql.files.maxPartitionBytes": str(2 * TASK_BYTES),
+        # A scan cannot split a row group, so what one task wrote from a large file would be read by one task again.
+        "parquet.block.size": str(2 * TASK_BYTES),
     }
     for name, value in wanted.items() - sized.conf.getAll.items():
         sized.conf.set(name, value)
