@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, session_settings
+from vouchercast.plans import datasets, inputs
 from vouchercast.plans.audits import duplicate_receipt_audit, history_coverage
 from vouchercast.plans.backfills import rolling_window_features
 from vouchercast.plans.datasets import train_dataset
@@ -60,3 +61,23 @@ def test_what_one_task_stores_of_a_large_file_is_read_by_many(spark, monkeypatch
     stored = stage(sized_to(spark, 1000).range(200_000, numPartitions=1).select(F.xxhash64("id").alias("user_id")))
     rows_by_task = stored.select(F.spark_partition_id().alias("task")).toPandas().task.value_counts()
     assert rows_by_task.sum() == 200_000 and rows_by_task.max() < 40_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        datasets.stacked_training_set,
+    ],
+)
+def test_a_dataset_job_stores_the_slices_of_large_logs_in_row_groups_of_one_task(spark, odd_campaign, monkeypatch, job):
+    def stop_at(slices):
+        raise InterruptedError(slices.sparkSession.conf.getAll)
+
+    monkeypatch.setattr(sizing, "bytes_below", lambda *_: 100 * sizing.TASK_BYTES)
+    for module in (datasets, inputs):
+        monkeypatch.setattr(module, "stage", stop_at)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, odd_campaign)
+    (settings,) = stopped.value.args
+    assert int(settings[PARTITIONS]) >= 200
+    assert settings["parquet.block.size"] == settings["spark.sql.files.maxPartitionBytes"]
