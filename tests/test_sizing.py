@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, session_settings
-from vouchercast.plans import datasets, inputs
+from vouchercast.plans import datasets, inputs, models
 from vouchercast.plans.audits import duplicate_receipt_audit, history_coverage
 from vouchercast.plans.backfills import rolling_window_features
 from vouchercast.plans.datasets import train_dataset
@@ -68,6 +68,7 @@ def test_what_one_task_stores_of_a_large_file_is_read_by_many(spark, monkeypatch
     [
         datasets.stacked_training_set,
         datasets.input_correlations,
+        models.input_value_bins,
     ],
 )
 def test_a_dataset_job_stores_the_slices_of_large_logs_in_row_groups_of_one_task(spark, odd_campaign, monkeypatch, job):
