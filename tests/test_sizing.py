@@ -73,6 +73,7 @@ def test_what_one_task_stores_of_a_large_file_is_read_by_many(spark, monkeypatch
         datasets.dataset_input_profile,
         datasets.point_in_time_train_dataset,
         datasets.train_dataset,
+        datasets.scoring_dataset,
     ],
 )
 def test_a_dataset_job_stores_the_slices_of_large_logs_in_row_groups_of_one_task(spark, odd_campaign, monkeypatch, job):
