@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, session_settings
+from tests.comparing import assert_same_rows, plan_of, session_settings
 from vouchercast.plans import datasets, inputs, models
 from vouchercast.plans.audits import duplicate_receipt_audit, history_coverage
 from vouchercast.plans.backfills import rolling_window_features
@@ -88,3 +88,17 @@ def test_a_dataset_job_stores_the_slices_of_large_logs_in_row_groups_of_one_task
     (settings,) = stopped.value.args
     assert int(settings[PARTITIONS]) >= 200
     assert settings["parquet.block.size"] == settings["spark.sql.files.maxPartitionBytes"]
+
+
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
+    sized = sized_to(spark, 9)
+
+    def executed_join(user_count):
+        counts = (f"id % {n} AS count_{n}" for n in range(2, 12))
+        stored = stage(sized.range(user_count).selectExpr("id", *counts))
+        joined = sized.range(2_000_000).join(stored, "id", "left").select(F.max(F.hash("*")))
+        joined.collect()
+        return plan_of(joined).split("== Initial Plan ==")[0]
+
+    assert "Broadcast" not in executed_join(500_000)
+    assert "Broadcast" in executed_join(500)
