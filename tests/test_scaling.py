@@ -11,6 +11,7 @@ from vouchercast.features.assembly import feature_table, grains_of, measure_labe
 from vouchercast.features.dataset import EXTENDED_FEATURES
 from vouchercast.features.definition import WEB
 from vouchercast.features.user import USER_HISTORY
+from vouchercast.features.web import WEB_ACTIVITY
 from vouchercast.features.window import FIRST_LAST_FLAGS
 from vouchercast.operators import skew
 from vouchercast.operators.measures import exact_median
@@ -138,3 +139,13 @@ def test_equal_dataset_rows_are_merged_without_a_shuffle_of_their_inputs(spark,
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[(\d+)\]: (.*)", plan, re.MULTILINE)
     wide_rows = [columns for count, columns in shuffled if int(count) > 50 and "user_id#" in columns]
     assert wide_rows and not any("u_receipts#" in columns for columns in wide_rows)
+
+
+def test_setting_a_hot_user_aside_does_not_broadcast_the_web_measures_of_all_others(spark, eager_salting):
+    days = "DATE '2016-05-16' AS date_received", "date(NULL) AS date_used"
+    users = "'label' AS slice_name", "IF(id % 3 = 0, 0, id) AS user_id", "1L AS coupon_id"
+    slices = stage(spark.range(600).selectExpr(*users, *days))
+    web = spark.range(600).selectExpr("id AS user_id", "0 AS action_code", *days)
+    measured = measure_label_rows(slices, ["user_id"], grains_of(WEB_ACTIVITY), web)
+    ordinary_join, _ = re.findall(r"^\(\d+\) (\w+Join)", plan_of(measured), re.MULTILINE)
+    assert (ordinary_join, measured.dropna().count()) == ("SortMergeJoin", 401)

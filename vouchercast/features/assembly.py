@@ -143,7 +143,8 @@ def _arranged_by_user(
     # The web log is aggregated once for both ways, and the hot rows are picked out once for all grains.
     is_hot = hot_users.holds()
     users = Bucketed(slices.where(~is_hot).repartition(*USER), stage(slices.where(is_hot)))
-    return users, [Bucketed(table, table.where(is_hot)) for table in map(stage, web_tables)]
+    # A row per user packs into small files, which Spark would otherwise unpack on the driver to broadcast them.
+    return users, [Bucketed(table.hint("merge"), table.where(is_hot)) for table in map(stage, web_tables)]
 
 
 def _measure_by_windows(
