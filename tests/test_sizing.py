@@ -14,6 +14,7 @@ from vouchercast.sources import sizing
 from vouchercast.sources.sizing import sized_for, sized_to
 from vouchercast.sources.storage import bytes_below, stage
 from vouchercast.sources.tables import STORE_LOG, table_path
+from vouchercast.streaming import serving
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -102,3 +103,20 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark):
 
     assert "Broadcast" not in executed_join(500_000)
     assert "Broadcast" in executed_join(500)
+
+
+def test_stored_features_and_the_batches_that_meet_them_take_more_tasks_on_large_logs(spark, odd_campaign, monkeypatch):
+    expected, partitions = serving.stream_receipt_enrichment(spark, odd_campaign), {}
+
+    def noting(step):
+        def noted(rows, *given):
+            partitions[step.__name__] = int(rows.sparkSession.conf.get(PARTITIONS))
+            return step(rows, *given)
+
+        return noted
+
+    monkeypatch.setattr(sizing, "bytes_below", lambda *_: 10 * sizing.TASK_BYTES)
+    for step in (serving.write_table, serving.attach_stored_measures):
+        monkeypatch.setattr(serving, step.__name__, noting(step))
+    assert_same_rows(serving.stream_receipt_enrichment(spark, odd_campaign), expected)
+    assert partitions == {"write_table": 10, "attach_stored_measures": 20}
