@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rank_auc
 from tests.learning import INPUTS, nodes_of, planted_rows
-from vouchercast.model import bundles, shard_sums, table_scoring
+from vouchercast.model import bundles, shard_sums, spark_ml, table_scoring
 from vouchercast.model.boosting import RedemptionModel, fit, fit_subsets, scores_of
 from vouchercast.model.bundles import BundledBins, bundled
 from vouchercast.model.ensembles import TWO_SETTINGS, score_with_ensemble
@@ -197,3 +197,13 @@ def test_trees_are_packed_for_scoring_without_an_object_per_number(spark, long_m
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 50 * 500 * 64
+
+
+@pytest.mark.parametrize(("rows_per_core", "waves"), [(100, 1), (101, 2)])
+def test_spark_ml_gets_full_waves_of_bounded_partitions_however_many_are_read(spark, monkeypatch, rows_per_core, waves):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(spark_ml, "MAX_ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(spark_ml.Pipeline, "fit", lambda _, rows: rows)
+    rows = spark.range(rows_per_core * cores, numPartitions=20 * cores)
+    fitted_on = spark_ml.fit_pipeline(rows, ["id"], spark_ml.PipelineSettings())
+    assert (fitted_on.rdd.getNumPartitions(), fitted_on.count()) == (waves * cores, rows_per_core * cores)
