@@ -120,3 +120,15 @@ def test_stored_features_and_the_batches_that_meet_them_take_more_tasks_on_large
         monkeypatch.setattr(serving, step.__name__, noting(step))
     assert_same_rows(serving.stream_receipt_enrichment(spark, odd_campaign), expected)
     assert partitions == {"write_table": 10, "attach_stored_measures": 20}
+
+
+def test_rows_are_stored_by_split_without_being_held_for_a_sort(spark, tmp_path):
+    sized = sized_to(spark, 9)
+    sized.sql(f"CREATE TABLE by_split (id bigint) USING parquet PARTITIONED BY (split_no bigint) LOCATION '{tmp_path}'")
+    try:
+        (plan,) = sized.sql("EXPLAIN INSERT INTO by_split SELECT id, id % 3 FROM range(90)").first()
+    finally:
+        sized.sql("DROP TABLE by_split")
+    assert "WriteFiles" in plan and "Sort" not in plan
+    rows = sized.range(90, numPartitions=1).selectExpr("id", f"id % {2 * sizing.MAX_OPEN_FILES} AS split_no")
+    assert_same_rows(stage(rows, ["split_no"]), rows)
