@@ -149,3 +149,16 @@ def test_setting_a_hot_user_aside_does_not_broadcast_the_web_measures_of_all_oth
     measured = measure_label_rows(slices, ["user_id"], grains_of(WEB_ACTIVITY), web)
     ordinary_join, _ = re.findall(r"^\(\d+\) (\w+Join)", plan_of(measured), re.MULTILINE)
     assert (ordinary_join, measured.dropna().count()) == ("SortMergeJoin", 401)
+
+
+def test_screening_finds_the_same_hot_keys_and_counts_few_of_the_rare_ones(spark, as_if_large, monkeypatch):
+    # A shard has 100 rows, so the key -2 just outgrows it and -3 does not.
+    key = "CASE WHEN id < 900 THEN -1 WHEN id <= 1000 THEN -2 WHEN id <= 1100 THEN -3 WHEN id > 1400 THEN id END AS key"
+    rows, key_sets = spark.range(12_800).selectExpr("id", key), [("id",), KEY]
+    counted, screen = [], skew._in_overfull_cells
+    monkeypatch.setattr(skew, "MIN_SCREENED_ROWS", 1)
+    monkeypatch.setattr(skew, "_in_overfull_cells", lambda *given: counted.append(screen(*given)) or counted[-1])
+    found = find_hot_keys(rows, key_sets, screen=True)
+    assert found == find_hot_keys(rows, key_sets) and sorted(found[KEY].shards.values()) == [2, 4, 16]
+    assert counted[0].distinct().count() < 200
+    assert not find_hot_keys(rows, [("id",)], screen=True)["id",]

@@ -132,3 +132,13 @@ def test_rows_are_stored_by_split_without_being_held_for_a_sort(spark, tmp_path)
     assert "WriteFiles" in plan and "Sort" not in plan
     rows = sized.range(90, numPartitions=1).selectExpr("id", f"id % {2 * sizing.MAX_OPEN_FILES} AS split_no")
     assert_same_rows(stage(rows, ["split_no"]), rows)
+
+
+def test_large_jobs_store_their_tables_more_tightly_unless_the_caller_chose_a_codec(spark):
+    def stored_bytes():
+        rows = stage(sized_to(spark, 9).range(10**10, 10**10 + 300_000, numPartitions=1))
+        return sum(bytes_below(spark, path) for path in rows.inputFiles())
+
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        as_chosen = stored_bytes()
+    assert stored_bytes() < 0.7 * as_chosen

@@ -102,7 +102,7 @@ def measure_label_rows(
     (users, web_tables), hot_offers = run_concurrently(
         facts.sparkSession,
         lambda: _arranged_by_user(slices, web, on_web),
-        lambda: find_hot_keys(label_rows, [*key_sets, lot_keys] if lot_by else key_sets),
+        lambda: find_hot_keys(label_rows, [*key_sets, lot_keys] if lot_by else key_sets, screen=True),
     )
     rows = _measure_by_windows(users.ordinary, columns, in_store, [table.ordinary for table in web_tables])
     if users.hot is not None:
@@ -137,7 +137,8 @@ def _arranged_by_user(
     """The slices partitioned by user and the tables of the web grains, both with the hot users apart."""
     if isinstance(slices, Bucketed):
         return slices, [web.transform(partial(grain.table, slices.rows)) for grain in web_grains]
-    web_tables, hot_users = [grain.table(slices, web) for grain in web_grains], find_hot_keys(slices, [USER])[USER]
+    web_tables = [grain.table(slices, web) for grain in web_grains]
+    hot_users = find_hot_keys(slices, [USER], screen=True)[USER]
     if not hot_users:
         return Bucketed(slices.repartition(*USER), None), [Bucketed(table, None) for table in web_tables]
     # The web log is aggregated once for both ways, and the hot rows are picked out once for all grains.

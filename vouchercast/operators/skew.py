@@ -24,6 +24,9 @@ MIN_SHARD_ROWS = 10_000
 # However large the partitions, a key with more rows than this is split as well, if it is among so many heaviest.
 MAX_SHARD_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
+# Screening counts rows in cells that hold a shard between so many of them. For fewer rows it is not worth a pass.
+CELLS_PER_SHARD = 4
+MIN_SCREENED_ROWS = 2**19
 
 
 def _fingerprint(keys: Keys) -> str:
@@ -83,10 +86,11 @@ class Lookup:
     keys: Keys
 
 
-def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys]) -> dict[Keys, HotKeys]:
+def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys], screen: bool = False) -> dict[Keys, HotKeys]:
     """Count ``rows`` by each of ``key_sets`` and name the values that outgrow a shard.
 
-    ``rows`` is read twice and should be stored or cached.
+    ``rows`` is read twice and should be stored or cached. To ``screen`` them may take a third reading and gives the
+    same result, but spares the shuffle nearly all rare values.
     """
     key_sets = list(dict.fromkeys(key_sets))
     shards = [{} for _ in key_sets]
@@ -94,6 +98,8 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys]) -> dict[Keys, HotKe
     shard_size = min(_shard_size(rows.sparkSession, total), MAX_SHARD_ROWS)
     if total > shard_size:
         values = rows.selectExpr(f"posexplode(array({', '.join(map(_fingerprint, key_sets))})) AS (key_set, value)")
+        if screen and total >= MIN_SCREENED_ROWS:
+            values = _in_overfull_cells(values, math.ceil(CELLS_PER_SHARD * total / shard_size), shard_size)
         frequent = values.groupBy("key_set", "value").count().where(F.col("count") > shard_size)
         bound = len(key_sets) * max(MAX_HOT_KEYS, _partitions(rows.sparkSession) * SHARDS_PER_PARTITION)
         for key_set, fingerprint, count in frequent.orderBy(F.desc("count"), "value").take(bound):
@@ -101,6 +107,13 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Keys]) -> dict[Keys, HotKe
     return {keys: HotKeys(keys, found) for keys, found in zip(key_sets, shards)}
 
 
+def _in_overfull_cells(values: DataFrame, cell_count: int, shard_size: float) -> DataFrame:
+    """No value has more rows than its hash cell, so only those in cells that outgrow a shard can do so themselves."""
+    cell = F.expr(f"key_set * {cell_count}L + pmod(value, {cell_count})")
+    overfull = values.groupBy(cell).count().where(F.col("count") > shard_size).collect()
+    return values.where(cell.isin([number for number, _ in overfull]))
+
+
 def hot_keys_among(counts: DataFrame, keys: Keys) -> HotKeys:
     """``find_hot_keys`` for a caller that has already stored the ``count`` of each value of ``keys``."""
     shard_size = _shard_size(counts.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)

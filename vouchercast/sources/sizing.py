@@ -49,6 +49,7 @@ def sized_to(spark: SparkSession, tasks: int) -> SparkSession:
         # What a shuffle has measured is not compressed, so there the caller's limit holds.
         "spark.sql.adaptive.autoBroadcastJoinThreshold": str(broadcast_bytes),
         "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+        "spark.sql.parquet.compression.codec": "zstd",
     }
     sizes = {
         _PARTITIONS: str(max(tasks, partitions)),
